@@ -1,0 +1,211 @@
+"""Opening the source and the target that a job names."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from typing import Any, NamedTuple, Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rowferry.definition import TableDefinition
+from rowferry.filesystem import Location
+from rowferry.functions.columns import columns
+from rowferry.operators.merging import latest_per_key, surviving_rows
+from rowferry.plans import loading
+from rowferry.plans.hooks import action_of, execute_on_stored, name_target
+from rowferry.plans.job import Job
+from rowferry.sources.csv_files import CsvTable, read_csv
+from rowferry.sources.database import Database
+from rowferry.sources.scan import Scan, TableFolder, query_tables
+from rowferry.sources.stored import StoredTable
+
+POSITION = "source_position"
+"""The column that carries the load order through a transfer."""
+
+_STORED_KINDS = {"parquet": StoredTable, "csv": CsvTable}
+
+
+class Source(NamedTuple):
+    """The rows that meet a job's query and condition, before its column list is applied.
+
+    Attributes:
+        live: Reading twice may give different rows, so they must be copied out once.
+        unreadable: Records that could not be made into rows.
+    """
+
+    rows: DataFrame
+    live: bool = False
+    unreadable: DataFrame | None = None
+
+
+class Target(Protocol):
+    """A table to load. Rows come in its names and types, with `POSITION` if it has keys."""
+
+    definition: TableDefinition
+
+    def transaction(self) -> AbstractContextManager: ...
+    def count(self) -> int: ...
+    def read(self) -> DataFrame: ...
+    def execute(self, statement: str) -> Any: ...
+    def insert(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame) -> None: ...
+    def update(self, rows: DataFrame) -> None: ...
+
+
+def open_source(spark: SparkSession, job: Job) -> Source:
+    reader = job.reader
+    if reader.kind == "parquet":
+        return Source(TableFolder(spark, reader.parameter["path"]).filtered(reader.scan))
+    if reader.kind == "csv":
+        return _open_csv(spark, job)
+    database = Database.from_parameter(spark, reader.kind, reader.parameter)
+    rows = database.read(reader.scan, job.channels, reader.batch_size, reader.order_column)
+    return Source(rows, live=True)
+
+
+def open_target(spark: SparkSession, job: Job, if_new: TableDefinition) -> Target:
+    """A stored table that is missing is created from the writer's `definition`, else `if_new`."""
+    writer = job.writer
+    if writer.kind not in _STORED_KINDS:
+        return DatabaseTarget(Database.from_parameter(spark, writer.kind, writer.parameter), job)
+    declared = writer.parameter.get("definition")
+    table = _STORED_KINDS[writer.kind](spark, f"{writer.parameter['path']}/{writer.table}")
+    definition = TableDefinition.from_json(declared) if declared else if_new
+    return StoredTarget(table, writer.table, table.definition if table.exists() else definition)
+
+
+class StoredTarget:
+    """A Parquet or CSV table. Hooks and load become visible together."""
+
+    def __init__(self, table: StoredTable, name: str, definition: TableDefinition):
+        self._table = table
+        self._name = name
+        self.definition = definition
+
+    def transaction(self) -> AbstractContextManager:
+        table = self._table
+        if not table.exists():
+            self._table = table.create(table.spark, table.path, self.definition)
+        return self._table.transaction()
+
+    def count(self) -> int:
+        return self.read().count() if self._table.folders() else 0
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def execute(self, statement: str) -> Any:
+        return execute_on_stored(self._table, self._name, name_target(statement, self._name))
+
+    def insert(self, rows: DataFrame) -> None:
+        loading.append_rows(self._table, rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        loading.replace_rows(self._table, rows, POSITION)
+
+    def update(self, rows: DataFrame) -> None:
+        loading.update_rows(self._table, rows, POSITION)
+
+
+class DatabaseTarget:
+    """A database table. Each hook commits by itself, and a load is one transaction.
+
+    Parallel writers cannot share a transaction, so they fill a staging table that the database
+    then merges. Only a table that the job has just truncated is written directly.
+    """
+
+    def __init__(self, database: Database, job: Job):
+        self._database = database
+        self._dialect = database.dialect
+        self._job = job
+        self._table = job.writer.table
+        self._name = database.qualified(self._table)
+        self._truncated = False
+        self.definition = database.describe(self._table, job.writer.parameter.get("foldKeys"))
+
+    def transaction(self) -> AbstractContextManager:
+        return nullcontext()
+
+    def count(self) -> int:
+        return self._database.count(Scan(self._table))
+
+    def read(self) -> DataFrame:
+        job = self._job
+        return self._database.read(Scan(self._table), job.channels, job.writer.batch_size)
+
+    def execute(self, statement: str) -> Any:
+        statement = name_target(statement, self._name)
+        if action_of(statement) != "truncate":
+            return self._database.run(statement)[0]
+        before = self.count()
+        self._database.run(statement)
+        after = self.count()
+        self._truncated = after == 0
+        return before - after
+
+    def insert(self, rows: DataFrame) -> None:
+        self._store(rows, displaced=None)
+
+    def replace(self, rows: DataFrame) -> None:
+        survivors = surviving_rows(rows, self.definition.keys_within(rows.columns), POSITION)
+        self._store(survivors, displaced=rows.join(survivors, POSITION, "left_anti"))
+
+    def update(self, rows: DataFrame) -> None:
+        key = self.definition.keys_within(rows.columns)[0]
+        matched = rows.withColumn("_match", key.value(rows.schema))
+        names = self._target_columns(rows)
+        with self._staged(latest_per_key(matched, ["_match"], [POSITION]), names) as stage:
+            self._database.run(self._dialect.upsert_from(self._name, stage, names, key.columns))
+
+    def _store(self, rows: DataFrame, displaced: DataFrame | None) -> None:
+        """Insert rows. In replace mode, they and the displaced rows first remove their matches."""
+        names = self._target_columns(rows)
+        if self._truncated and not self._job.reader.use_cursor and not self.count():
+            self._fill(self._table, rows, names)
+            return
+        with ExitStack() as stages:
+            stage = stages.enter_context(self._staged(rows, names))
+            statements = []
+            if displaced is not None:
+                keys = self.definition.keys_within(names)
+                key_names = [n for n in names if any(n in key.columns for key in keys)]
+                displaced_stage = stages.enter_context(self._staged(displaced, key_names))
+                statements = [
+                    self._dialect.delete_matching(self._name, incoming, key.columns)
+                    for incoming in (stage, displaced_stage)
+                    for key in keys
+                ]
+            statements.append(self._dialect.insert_from(self._name, stage, names))
+            self._database.run_together(statements)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, names: Sequence[str]) -> Iterator[str]:
+        with self._database.staging_table(self._table, names) as stage:
+            self._fill(stage, rows, names)
+            yield self._database.qualified(stage)
+
+    def _fill(self, table: str, rows: DataFrame, names: Sequence[str]) -> None:
+        chosen = rows.select(columns(names))
+        self._database.fill(table, chosen, self._job.channels, self._job.writer.batch_size)
+
+    def _target_columns(self, rows: DataFrame) -> list[str]:
+        return [name for name in self.definition.columns if name in rows.columns]
+
+
+def _open_csv(spark: SparkSession, job: Job) -> Source:
+    """Table NAME is a table that a CSV writer stored, a folder NAME, or the file NAME.csv."""
+    scan, parameter = job.reader.scan, job.reader.parameter
+    path = f"{parameter['path']}/{scan.table}"
+    if CsvTable(spark, path).exists():
+        rows, unreadable = CsvTable(spark, path).read(), None
+    else:
+        declared = parameter.get("fields")
+        rows, unreadable = read_csv(
+            spark,
+            path if Location(spark, path).exists() else f"{path}.csv",
+            StructType.fromDDL(declared) if declared else None,
+            parameter.get("options"),
+        )
+    if scan.query:
+        rows = query_tables(spark, scan.query, {scan.table: rows})
+    return Source(rows.where(scan.where) if scan.where else rows, unreadable=unreadable)
