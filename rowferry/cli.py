@@ -19,6 +19,8 @@ from rowferry.sources.synthetic import DEFAULT_USER_COUNT
 
 log = logging.getLogger(__name__)
 
+_LOG_LEVELS = ("debug", "info", "warning", "error")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -78,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowferry", description=__doc__)
     parser.add_argument("--version", action="version", version=f"%(prog)s {__version__}")
     parser.add_argument("--local", metavar="CORES", help="run on this machine, not the cluster")
-    parser.add_argument("--log-level", default="info", choices=["debug", "info", "warning", "error"])
+    parser.add_argument("--log-level", default="info", choices=_LOG_LEVELS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     run = commands.add_parser("run", help="run job files and print one JSON report for each")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowferry.functions.columns import any_of
 from rowferry.functions.text import matches_whole
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -28,11 +29,14 @@ def unquote(field: Column) -> Column:
     return F.when(~field.isin("", '""'), value)
 
 
-def join_record(texts: Sequence[Column]) -> Column:
-    """One record without its line end. Null is an empty field and empty text is `""`."""
-    return F.concat_ws(",", *[F.coalesce(_quote(text), F.lit("")) for text in texts])
+def quote(text: Column) -> Column:
+    """Text as a field. Empty text is quoted, which tells it from null."""
+    special = any_of(text.contains(mark) for mark in '",\r\n')
+    fragile = (text == "") | (F.trim(text) != text)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(special | fragile, quoted).otherwise(text)
 
 
-def _quote(text: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\x00-\x1f]|\A(?:[ #]|\z)| \z'), quoted).otherwise(text)
+def join_record(fields: Sequence[Column]) -> Column:
+    """One record without its line end. Null is an empty field."""
+    return F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])

@@ -7,7 +7,8 @@ WITH catalogued AS (
     FROM catalog_indexes JOIN catalogued USING (db_name, table_name)
 ), chosen AS (
     SELECT * FROM resolved
-    WHERE (is_primary OR is_unique) AND len(key_names) > 0 AND list_count(key_names) = len(key_names)
+    WHERE (is_primary OR is_unique) AND len(key_names) > 0
+        AND list_count(key_names) = len(key_names)
     QUALIFY row_number() OVER (
         PARTITION BY db_name, table_name ORDER BY is_primary DESC, index_id
     ) = 1

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 JOB_FILES = Path(__file__).parent / "files"
 FILE_LIMITS = ErrorLimits(records=-1, share=0.02)
+_DATABASE = "spark.rowferry.database"
 
 
 def import_users_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -73,8 +74,8 @@ def database_round_trip(
     Without them, a local session uses one that lives in its own process.
     """
     work = work_folder(spark, work_dir)
-    login = {n: spark.conf.get(f"spark.rowferry.database.{n}", "") for n in ("username", "password")}
-    named = spark.conf.get("spark.rowferry.database.url", None)
+    login = {name: spark.conf.get(f"{_DATABASE}.{name}", "") for name in ("username", "password")}
+    named = spark.conf.get(f"{_DATABASE}.url", None)
     with nullcontext(named) if named else embedded_database(spark) as url:
         variables = {"source": data_dir, "target": work, "url": url, **login}
         there = load_job(JOB_FILES / "users_to_database.json", variables)

@@ -1,7 +1,6 @@
 """Checks on a source before it is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.definition import TableDefinition
@@ -39,7 +38,7 @@ def quarantine_rejects(
     screened = screen_with_keys(legacy, rules, "row_no")
     staging = StoredTable.holding(accepted(screened, rules), f"{work}/staging")
     set_aside(rejected(screened), staging.read(), legacy.count(), f"{work}/quarantine")
-    return screened.select("row_no", F.col(REASON).alias("reason"), F.col(COLUMN).alias("column_name"))
+    return screened.select("row_no", REASON, COLUMN).toDF("row_no", "reason", "column_name")
 
 
 def target_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:

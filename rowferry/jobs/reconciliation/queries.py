@@ -58,7 +58,9 @@ def trace_lost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.withColumnsRenamed({"first_key": "first_id", "last_key": "last_id"})
 
 
-def estimate_drift_by_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+def estimate_drift_by_sample(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1
+) -> DataFrame:
     """The share of users that are missing or changed in the target, from a sample of ids."""
     return estimate_drift(*_user_tables(spark, data_dir), ["id"], fraction)
 

@@ -52,7 +52,8 @@ def sync_users_backup(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def sync_users_query(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Reload a narrow, keyless user table from a source query."""
-    definition = TableDefinition(user_columns("username", "email", "age", "created_at", "updated_at"))
+    schema = user_columns("username", "email", "age", "created_at", "updated_at")
+    definition = TableDefinition(schema)
     return _sync(spark, data_dir, work_dir, "users_query", "dst_users", definition).target
 
 

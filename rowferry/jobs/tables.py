@@ -30,7 +30,9 @@ USER = StructType(
         StructField("updated_at", TimestampNTZType()),
     ]
 )
-USER_CHANGE = StructType([*(StructField(n, LongType()) for n in ("seq", "run_id", "batch_id")), *USER])
+USER_CHANGE = StructType(
+    [*(StructField(name, LongType()) for name in ("seq", "run_id", "batch_id")), *USER]
+)
 CSV_LINE = "file_id bigint, line_no bigint, line string"
 LOG_ENTRY = (
     "log_id bigint, run_id bigint, batch_id bigint, kind string, records int,"

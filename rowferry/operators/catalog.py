@@ -32,9 +32,8 @@ def paging_keys(columns: DataFrame, indexes: DataFrame) -> DataFrame:
         "is_primary",
         F.posexplode("key_positions").alias("part_no", "ordinal_position"),
     )
-    named = lookup(
-        parts, columns.select(*TABLE, "ordinal_position", "column_name"), [*TABLE, "ordinal_position"]
-    )
+    place = [*TABLE, "ordinal_position"]
+    named = lookup(parts, columns.select(*place, "column_name"), place)
     usable = (
         named.groupBy(*TABLE, "index_id", "is_primary")
         .agg(

@@ -11,35 +11,54 @@ from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
 from rowferry.functions.columns import column
-from rowferry.operators.skew import lookup
-from rowferry.workspace import materialize_counted
+from rowferry.operators.skew import lookup, will_be_broadcast
+from rowferry.workspace import materialize, materialize_counted
 
-CLAIM = ["key_no", "key_value"]
+CLAIM = ["key_hash", "key_no", "key_value"]
+"""What is claimed. The hash adds no meaning, but sorts far faster than texts that start alike."""
 
 
 def claims(rows: DataFrame, keys: Sequence[UniqueKey], owner: Column | str) -> DataFrame:
-    """One (owner, key_no, key_value) row per row and key. A null key claims nothing."""
+    """One row of owner and `CLAIM` per row and key. A null key claims nothing."""
     owner = column(owner) if isinstance(owner, str) else owner
     values = F.array(*[key.value(rows.schema) for key in keys])
-    exploded = rows.select(owner.alias("owner"), F.posexplode(values).alias(*CLAIM))
-    return exploded.where(F.col("key_value").isNotNull())
+    return (
+        rows.select(owner.alias("owner"), F.posexplode(values).alias("key_no", "key_value"))
+        .where(F.col("key_value").isNotNull())
+        .withColumn("key_hash", F.xxhash64("key_no", "key_value"))
+    )
 
 
-def contested_claims(
-    rows: DataFrame, keys: Sequence[UniqueKey], position: str
-) -> tuple[DataFrame, int]:
-    """The claims that may be made by more than one row, and their number.
+def contested_claims(rows: DataFrame, keys: Sequence[UniqueKey], position: str) -> DataFrame | None:
+    """Claims that include all those made by more than one row; None if no two rows collide.
 
     Most values of a unique key are in fact unique, and shuffling only their hashes shows that.
-    A hash collision merely lets a harmless claim through, as callers compare the values.
+    Positions are distinct, so a key that includes the position is never contested.
     """
-    hashed = claims(rows, keys, position).withColumn("hash", F.xxhash64(*CLAIM))
-    shared, count = materialize_counted(
-        hashed.groupBy("hash").count().where("count > 1").select("hash")
+    open_keys = [number for number, key in enumerate(keys) if position not in key.columns]
+    if not open_keys:
+        return None
+    made = claims(rows, keys, position).where(F.col("key_no").isin(open_keys))
+    repeated, count = materialize_counted(
+        made.groupBy("key_hash").count().where("count > 1").select("key_hash")
     )
-    if not count:
-        return hashed.drop("hash").limit(0), 0
-    return materialize_counted(lookup(hashed, shared, ["hash"], "left_semi").drop("hash"))
+    return _narrowed(made, repeated) if count else None
+
+
+def shared_claims(rows: DataFrame, keys: Sequence[UniqueKey], position: str) -> DataFrame:
+    """Exactly the claims made by more than one row, each with its value's first owner as leader."""
+    contested = contested_claims(rows, keys, position)
+    if contested is None:
+        return claims(rows, keys, position).withColumn("leader", F.col("owner")).limit(0)
+    values = contested.groupBy(*CLAIM).agg(F.min("owner").alias("leader"), F.count("*").alias("n"))
+    return lookup(contested, materialize(values.where("n > 1").drop("n")), CLAIM, "inner")
+
+
+def with_shared_hashes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts of both sides that include all rows whose key_hash the other side has too."""
+    ours, theirs = (side.select("key_hash").distinct() for side in (left, right))
+    shared = materialize(ours.join(theirs, "key_hash"))
+    return _narrowed(left, shared), _narrowed(right, shared)
 
 
 def last_claims(claimed: DataFrame) -> DataFrame:
@@ -54,4 +73,14 @@ def first_claims(claimed: DataFrame) -> DataFrame:
 
 def losers(claimed: DataFrame, winning: DataFrame) -> DataFrame:
     """The owner of each claim that did not win. Owners are matched, as values can be hot."""
-    return claimed.join(winning, ["key_no", "owner"], "left_anti").select("owner")
+    return claimed.join(winning, ["owner", "key_no"], "left_anti").select("owner")
+
+
+def _narrowed(claimed: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Only the claims with these hashes, unless choosing them would itself shuffle them all.
+
+    A hash collision merely lets a harmless claim through, as callers compare the values.
+    """
+    if not will_be_broadcast(hashes):
+        return claimed
+    return materialize(claimed.join(hashes, "key_hash", "left_semi"))

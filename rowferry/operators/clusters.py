@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
 from rowferry.functions.columns import column
-from rowferry.operators.claims import CLAIM, contested_claims, first_claims
+from rowferry.operators.claims import shared_claims
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialize, materialize_counted
 
@@ -24,8 +24,8 @@ def conflict_clusters(
     Rows are linked if they collide on a key, and a cluster is joined by chains of any length.
     `position` must be a bigint column of distinct values.
     """
-    contested, _ = contested_claims(rows, keys, position)
-    clustered = cluster_owners(contested, task_limit).withColumnRenamed("owner", position)
+    shared = shared_claims(rows, keys, position)
+    clustered = cluster_owners(shared, task_limit).withColumnRenamed("owner", position)
     return (
         rows.select(column(position))
         .join(clustered, position, "left")
@@ -37,18 +37,14 @@ def conflict_clusters(
     )
 
 
-def cluster_owners(claimed: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """One (owner, cluster_id, cluster_size) row per owner of a claim.
+def cluster_owners(led: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+    """One (owner, cluster_id, cluster_size) row per owner of a claim that names its leader.
 
     The first owner of a value leads all that share it. Only an owner with two different leaders
     links anything, so a value shared by a third of the table adds no links at all.
     """
-    leaders = first_claims(claimed).withColumnRenamed("owner", "leader")
-    owners = materialize(
-        lookup(claimed, leaders, CLAIM, "inner")
-        .groupBy("owner")
-        .agg(F.min("leader").alias("node"), F.collect_set("leader").alias("leaders"))
-    )
+    leaders = F.min("leader").alias("node"), F.collect_set("leader").alias("leaders")
+    owners = materialize(led.groupBy("owner").agg(*leaders))
     links = owners.select(F.col("node").alias("a"), F.explode("leaders").alias("b"))
     nodes = materialize(
         owners.groupBy("node")

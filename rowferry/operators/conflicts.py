@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
-from rowferry.functions.columns import column, columns
+from rowferry.functions.columns import all_of, column, columns, first_that_holds
 from rowferry.functions.text import fold_accents
-from rowferry.operators.claims import CLAIM, claims, first_claims
+from rowferry.operators.claims import with_shared_hashes
 from rowferry.operators.skew import lookup
-
-
-def key_name(keys: Sequence[UniqueKey], key_no: Column) -> Column:
-    return F.get(F.lit([key.name for key in keys]), key_no)
+from rowferry.workspace import materialize
 
 
 def insert_conflicts(
@@ -25,18 +22,22 @@ def insert_conflicts(
         The row's id; conflict, the key's name; target_id, the least target row that holds the
         value; and keys_hit, the number of keys on which the row collides.
     """
-    holders = first_claims(claims(target, keys, id_column)).withColumnRenamed("owner", "holder")
-    values = F.array(*[key.value(source.schema) for key in keys])
-    wanted = source.select(column(id_column), F.posexplode(values).alias(*CLAIM))
-    hit_key = F.when(F.col("holder").isNotNull(), F.col("key_no"))
-    return (
-        lookup(wanted, holders, CLAIM)
-        .groupBy(column(id_column))
-        .agg(
-            key_name(keys, F.min(hit_key)).alias("conflict"),
-            F.min_by("holder", hit_key).alias("target_id"),
-            F.count("holder").cast("int").alias("keys_hit"),
-        )
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        values = [key.value(rows.schema).alias(f"_key_{n}") for n, key in enumerate(keys)]
+        return rows.select(column(id_column), *values)
+
+    wanted = matched = keyed(source)
+    holders = [f"_holder_{number}" for number in range(len(keys))]
+    for value, holder in zip(wanted.columns[1:], holders):
+        held = keyed(target).groupBy(value).agg(F.min(column(id_column)).alias(holder))
+        matched = lookup(matched, held, [value], spread_by=[id_column], like=wanted).drop(value)
+    hits = [F.col(holder).isNotNull() for holder in holders]
+    return matched.select(
+        column(id_column),
+        first_that_holds(zip(hits, (key.name for key in keys))).alias("conflict"),
+        F.coalesce(*holders).alias("target_id"),
+        sum(hit.cast("int") for hit in hits).alias("keys_hit"),
     )
 
 
@@ -45,9 +46,9 @@ def replace_casualties(
 ) -> DataFrame:
     """Target rows that a replace load removes although no change has their id.
 
-    Rows and changes are never paired, since both may be numerous for one value. Changes are
-    counted per value of each combination of keys, and inclusion-exclusion turns those counts
-    into the number of distinct changes that hit a row.
+    Rows and changes are never paired, since both may be numerous for one value. Hashes first
+    narrow both sides to the values that they share. Changes are then counted per value of each
+    combination of keys, and inclusion-exclusion gives the distinct changes that hit a row.
 
     Returns:
         The row's id and key columns; by_<key> for each key; hits; first_<position>, the first
@@ -55,45 +56,49 @@ def replace_casualties(
     """
     shown = list(dict.fromkeys([id_column, *(name for key in keys for name in key.columns)]))
     first = f"first_{position}"
-    per_value = (
-        _by_key_subset(changes.select(columns([position, *shown])).distinct(), keys)
-        .groupBy("subset", "values")
-        .agg(
-            F.count("*").alias("hits"),
-            F.min(column(position)).alias(first),
-            F.min_by(column(id_column), column(position)).alias("taken_by"),
-        )
+    changed_ids = changes.select(column(id_column)).distinct()
+    unchanged = materialize(target.select(columns(shown)).join(changed_ids, id_column, "left_anti"))
+    held, taken = with_shared_hashes(
+        _by_key_subset(unchanged, keys),
+        _by_key_subset(changes.select(columns([position, *shown])), keys),
+    )
+    value = ["key_hash", "subset", "values"]
+    per_value = taken.groupBy(value).agg(
+        F.count_distinct(column(position)).alias("hits"),
+        F.min(column(position)).alias(first),
+        F.min_by(column(id_column), column(position)).alias("taken_by"),
     )
-    exposed = _by_key_subset(target.select(columns(shown)), keys)
     sign = F.when(F.bit_count("subset") % 2 == 1, 1).otherwise(-1)
     return (
-        lookup(exposed, per_value, ["subset", "values"], "inner", spread_by=[id_column])
+        lookup(held, per_value, value, "inner", spread_by=[id_column])
         .groupBy(columns(shown))
         .agg(
             *[
-                F.bool_or(F.col("subset") == 1 << bit).alias(f"by_{key.name}")
+                F.some(F.col("subset") == 1 << bit).alias(f"by_{key.name}")
                 for bit, key in enumerate(keys)
             ],
             F.sum(sign * F.col("hits")).alias("hits"),
             F.min(column(first)).alias(first),
             F.min_by("taken_by", column(first)).alias("taken_by"),
         )
-        .join(changes.select(column(id_column)).distinct(), id_column, "left_anti")
     )
 
 
 def _by_key_subset(rows: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:
-    """Repeat each row for every subset of its non-null keys, given as a bit mask and values."""
-    values = [key.value(rows.schema) for key in keys]
-    subsets = [
-        F.struct(
-            F.lit(mask).alias("subset"),
-            F.array(*[v for bit, v in enumerate(values) if mask >> bit & 1]).alias("values"),
-        )
-        for mask in range(1, 1 << len(keys))
-    ]
-    exploded = rows.select("*", F.inline(F.array(*subsets)))
-    return exploded.where(F.forall("values", lambda value: value.isNotNull()))
+    """Repeat each row for every subset of its non-null keys: a bit mask, values and their hash."""
+    keyed = rows.withColumn("_keys", F.array(*[key.value(rows.schema) for key in keys]))
+
+    def subset(mask: int) -> Column:
+        values = [F.col("_keys")[bit] for bit in range(len(keys)) if mask >> bit & 1]
+        entry = F.struct(F.lit(mask).alias("subset"), F.array(*values).alias("values"))
+        return F.when(all_of(value.isNotNull() for value in values), entry)
+
+    return (
+        keyed.select("*", F.inline(F.array(*[subset(mask) for mask in range(1, 1 << len(keys))])))
+        .where(F.col("subset").isNotNull())
+        .withColumn("key_hash", F.xxhash64("subset", "values"))
+        .drop("_keys")
+    )
 
 
 def spelling_conflicts(rows: DataFrame, text_columns: Sequence[str], position: str) -> DataFrame:

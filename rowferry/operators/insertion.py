@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
-from rowferry.operators.claims import CLAIM, contested_claims, first_claims, losers
+from rowferry.operators.claims import CLAIM, first_claims, losers, shared_claims
 from rowferry.operators.clusters import TASK_LIMIT, cluster_owners
 from rowferry.operators.ordering import number_rows
 from rowferry.operators.skew import lookup
@@ -26,14 +26,15 @@ def refused_inserts(
         The position of each refused row; blocked_by, the least position among the earlier
         accepted rows in its way; and key_no, the first key on which one of them is.
     """
-    contested, count = contested_claims(rows, keys, position)
-    if len(keys) == 1 or not count:
-        granted = first_claims(contested)
+    shared = shared_claims(rows, keys, position)
+    if len(keys) == 1:
+        held = shared.withColumnRenamed("leader", "holder")
     else:
-        granted = _granted_claims(contested, count, task_limit)
+        shared, count = materialize_counted(shared.drop("leader"))
+        granted = _granted_claims(shared, count, task_limit).withColumnRenamed("owner", "holder")
+        held = lookup(shared, granted, CLAIM, "inner")
     return (
-        lookup(contested, granted.withColumnRenamed("owner", "holder"), CLAIM, "inner")
-        .where("holder < owner")
+        held.where("holder < owner")
         .groupBy(F.col("owner").alias(position))
         .agg(F.min("holder").alias("blocked_by"), F.min("key_no").alias("key_no"))
     )
@@ -47,7 +48,7 @@ def _granted_claims(undecided: DataFrame, count: int, task_limit: int) -> DataFr
     but moves only two steps along a chain. So once that stops halving what is left, the rest is
     replayed in order, cluster by cluster.
     """
-    granted = []
+    granted = [undecided.limit(0)]
     leaders_pay_off = True
     while count:
         if leaders_pay_off:
@@ -71,12 +72,14 @@ def _replay(undecided: DataFrame, count: int, task_limit: int) -> DataFrame:
     A row's fate depends only on earlier rows of its cluster, so these verdicts are final, and
     later rows wait for the next sweep.
     """
-    wants = F.collect_list(F.concat_ws(":", *CLAIM)).alias("wants")
+    wants = F.collect_list(F.concat_ws(":", "key_no", "key_value")).alias("wants")
     rows = undecided.groupBy("owner").agg(wants)
     if count <= task_limit:
         rows = rows.withColumn("cluster_id", F.lit(0))
     else:
-        rows = materialize(rows.join(cluster_owners(undecided, task_limit), "owner"))
+        leaders = first_claims(undecided).withColumnRenamed("owner", "leader")
+        clusters = cluster_owners(lookup(undecided, leaders, CLAIM, "inner"), task_limit)
+        rows = materialize(rows.join(clusters, "owner"))
         rows = number_rows(rows, ["owner"], "turn", ["cluster_id"]).where(f"turn <= {task_limit}")
 
     def accept_in_order(batches):

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
 from rowferry.functions.columns import columns
-from rowferry.operators.claims import CLAIM, claims, contested_claims, last_claims, losers
+from rowferry.operators.claims import (
+    CLAIM,
+    claims,
+    contested_claims,
+    last_claims,
+    losers,
+    with_shared_hashes,
+)
 from rowferry.operators.skew import lookup
 
 
@@ -31,22 +38,25 @@ def surviving_rows(rows: DataFrame, keys: Sequence[UniqueKey], position: str) ->
     A row survives if no later row shares any key with it. A row that is displaced has still
     displaced others, so every key is judged on all rows. Positions must be distinct.
     """
-    if not keys:
-        return rows
-    contested, count = contested_claims(rows, keys, position)
-    if not count:
+    contested = contested_claims(rows, keys, position)
+    if contested is None:
         return rows
     displaced = losers(contested, last_claims(contested)).toDF(position)
     return rows.join(displaced, position, "left_anti").select(columns(rows.columns))
 
 
 def displaced_keys(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[UniqueKey], primary_key: Sequence[str]
+    target: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[UniqueKey],
+    primary_key: Sequence[str],
+    position: str,
 ) -> DataFrame:
-    """The primary key of each target row that shares a key with an incoming row."""
-    held = claims(target, keys, F.struct(*columns(primary_key)))
-    taken = claims(incoming, keys, F.lit(0)).select(CLAIM).distinct()
-    return lookup(held, taken, CLAIM, "left_semi").select("owner.*").distinct()
+    """The primary key of each target row that shares one of the keys with an incoming row."""
+    held, taken = with_shared_hashes(
+        claims(target, keys, F.struct(*columns(primary_key))), claims(incoming, keys, position)
+    )
+    return lookup(held, taken.select(CLAIM).distinct(), CLAIM, "left_semi").select("owner.*")
 
 
 def updated_rows(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rowferry.functions.columns import columns
+from rowferry.functions.columns import column, columns
 from rowferry.session import parallelism
 
 MAX_SLICES = 50_000
@@ -41,33 +41,37 @@ def running_totals(
         like: Rows with similarly spread keys that are cheaper to sample, such as the table that
             `rows` was aggregated from. It affects the balance of the slices, never the result.
     """
-    keys = columns([*partition_by, *order_by])
-    slice_number = _slice_number((rows if like is None else like).select(keys))
+    sliced = _with_slices(rows, [*partition_by, *order_by], rows if like is None else like)
     group = F.struct(F.lit(0).alias("_all"), *columns(partition_by))
-    sliced = rows.withColumns({"_slice": slice_number, "_group": group})
 
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice")
-    earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_group").orderBy("_slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    sums_before = [F.sum(F.col("_sums")[name]).over(earlier).alias(name) for name in totals]
     # Only one partition can reach into a slice from the one before: at most MAX_SLICES rows.
     carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+        sliced.groupBy("_slice", *columns(partition_by))
+        .agg(F.struct(*[F.sum(value).alias(name) for name, value in totals.items()]).alias("_sums"))
+        .select("_slice", group.alias("_group"), "_sums")
         .select(
-            "_group",
             "_slice",
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            F.struct(*[F.sum(n).over(earlier_slices).alias(n) for n in totals]).alias("_carried"),
+            "_group",
+            F.count("*").over(earlier).alias("_earlier"),
+            F.struct(*sums_before).alias("_carry"),
         )
         .where("_earlier > 0")
     )
 
-    so_far = Window.partitionBy("_slice", "_group").orderBy(*columns(order_by))
+    def with_carried(name: str) -> Column:
+        carry = F.when(F.col("_group") == group, F.col("_carry")[name])
+        return F.zeroifnull(column(name)) + F.zeroifnull(carry)
+
+    so_far = Window.partitionBy("_slice", *columns(partition_by)).orderBy(*columns(order_by))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .withColumns({n: F.zeroifnull(n) + F.zeroifnull(F.col("_carried")[n]) for n in totals})
-        .drop("_group", "_slice", "_earlier", "_carried")
+        .join(F.broadcast(carried), "_slice", "left")
+        .withColumns({name: with_carried(name) for name in totals})
+        .drop("_slice", "_group", "_earlier", "_carry")
     )
 
 
@@ -82,25 +86,30 @@ def number_rows(
     return running_totals(rows, order_by, {name: F.lit(1)}, partition_by, like)
 
 
-def _slice_number(keys: DataFrame) -> Column:
-    """An expression that never falls as the keys rise, and has about equally frequent values."""
+def _with_slices(rows: DataFrame, names: Sequence[str], like: DataFrame) -> DataFrame:
+    """Add `_slice`, the number of cuts at or below the row's key.
+
+    The binary search is spelled out step by step, which keeps it in generated code.
+    """
+    cuts, cut_count = _sampled_cuts(like.select(columns(names)))
+    key, passed = F.struct(*columns(names)), F.col("_slice")
+    rows = rows.withColumn("_slice", F.lit(0))
+    for power in reversed(range(cut_count.bit_length())):
+        further = passed + (1 << power)
+        reached = F.get(cuts, further - 1) <= key
+        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    return rows
+
+
+def _sampled_cuts(keys: DataFrame) -> tuple[Column, int]:
+    """A constant, sorted array of keys with about equally many rows between them, and its size."""
     total = max(keys.count(), 1)
     wanted = max(parallelism(keys.sparkSession) * _SLICES_PER_TASK, total // _ROWS_PER_SLICE)
     sample_size = min(wanted, MAX_SLICES) * _SAMPLES_PER_SLICE
-    key = F.struct(*columns(keys.columns))
+    sample = keys.sample(min(1.0, sample_size / total), seed=0)
 
-    ordered = F.sort_array(F.collect_list(key))
+    ordered = F.sort_array(F.collect_list(F.struct("*")))
     spaced = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    sampled_cuts = F.slice(spaced, 1, MAX_SLICES - 1)
-    cuts_json, cut_count = (
-        keys.sample(min(1.0, sample_size / total), seed=0)
-        .agg(F.to_json(sampled_cuts, _EXACT_TIMES), F.size(sampled_cuts))
-        .first()
-    )
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema), _EXACT_TIMES))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    halving_steps = [1 << power for power in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    cuts = F.slice(spaced, 1, MAX_SLICES - 1)
+    as_json, count = sample.agg(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
+    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema), _EXACT_TIMES)), count

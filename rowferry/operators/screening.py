@@ -12,7 +12,6 @@ from rowferry.functions.columns import column, first_that_holds, is_true
 from rowferry.functions.text import matches_whole
 from rowferry.functions.values import portable
 from rowferry.operators.claims import CLAIM, claims, first_claims
-from rowferry.operators.conflicts import key_name
 from rowferry.operators.insertion import refused_inserts
 from rowferry.operators.merging import latest_per_key
 from rowferry.operators.skew import lookup
@@ -104,7 +103,7 @@ def duplicate_keys(
     return refused.select(
         column(position),
         F.lit(DUPLICATE_KEY).alias(REASON),
-        key_name(keys, F.col("key_no")).alias(COLUMN),
+        F.get(F.lit([key.name for key in keys]), "key_no").alias(COLUMN),
     )
 
 

@@ -54,7 +54,8 @@ def count_each(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFr
 def plan_batches(tables: Mapping[str, DataFrame], cores: int, memory_mb: int) -> DataFrame:
     """Batch sizes and batch counts per table, for a writer with that many cores and memory."""
     rows = F.col("total_rows")
-    bounded = [(top, _clamp(quotient(rows, READ_BATCHES), *ends)) for top, *ends in READ_SIZE_BOUNDS]
+    share = quotient(rows, READ_BATCHES)
+    bounded = [(top, _clamp(share, least, most)) for top, least, most in READ_SIZE_BOUNDS]
     optimal = F.when(rows < SMALL_TABLE_ROWS, rows).otherwise(_tier(rows, bounded))
     adapts = (rows > SMALL_TABLE_ROWS) & (rows < DEFAULT_READ_SIZE)
     read_size = F.when(adapts, optimal).otherwise(DEFAULT_READ_SIZE)

@@ -34,7 +34,7 @@ def lookup(
         like: Rows with similarly spread keys that are cheaper to sample than `rows`.
     """
     on = list(on)
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         return rows.join(table, on, how)
     key_hash = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in on])
     hot_keys = _hot_keys_by_pieces(rows if like is None else like, key_hash)
@@ -47,7 +47,8 @@ def lookup(
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within its threshold for joining without a shuffle."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
@@ -60,7 +61,8 @@ def _hot_keys_by_pieces(rows: DataFrame, key_hash: Column) -> dict[int, list[int
     sample_size = parallelism(rows.sparkSession) * _PIECES_PER_TASK * _SAMPLES_PER_PIECE
     fraction = min(1.0, sample_size / max(rows.count(), 1))
     sample = rows.select(key_hash.alias("key")).sample(fraction, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") > _SAMPLES_PER_PIECE)
     hot_keys = defaultdict(list)
-    for key, count in sample.groupBy("key").count().where(f"count > {_SAMPLES_PER_PIECE}").collect():
+    for key, count in frequent.collect():
         hot_keys[1 << (count // _SAMPLES_PER_PIECE).bit_length()].append(key)
     return hot_keys

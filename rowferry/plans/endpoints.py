@@ -19,9 +19,6 @@ from rowferry.sources.database import Database
 from rowferry.sources.scan import Scan, TableFolder, query_tables
 from rowferry.sources.stored import StoredTable
 
-POSITION = "source_position"
-"""The column that carries the load order through a transfer."""
-
 _STORED_KINDS = {"parquet": StoredTable, "csv": CsvTable}
 
 
@@ -39,7 +36,7 @@ class Source(NamedTuple):
 
 
 class Target(Protocol):
-    """A table to load. Rows come in its names and types, with `POSITION` if it has keys."""
+    """A table to load. Rows come in its names and types, and `position` orders them."""
 
     definition: TableDefinition
 
@@ -48,8 +45,8 @@ class Target(Protocol):
     def read(self) -> DataFrame: ...
     def execute(self, statement: str) -> Any: ...
     def insert(self, rows: DataFrame) -> None: ...
-    def replace(self, rows: DataFrame) -> None: ...
-    def update(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame, position: str) -> None: ...
+    def update(self, rows: DataFrame, position: str) -> None: ...
 
 
 def open_source(spark: SparkSession, job: Job) -> Source:
@@ -100,11 +97,11 @@ class StoredTarget:
     def insert(self, rows: DataFrame) -> None:
         loading.append_rows(self._table, rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        loading.replace_rows(self._table, rows, POSITION)
+    def replace(self, rows: DataFrame, position: str) -> None:
+        loading.replace_rows(self._table, rows, position)
 
-    def update(self, rows: DataFrame) -> None:
-        loading.update_rows(self._table, rows, POSITION)
+    def update(self, rows: DataFrame, position: str) -> None:
+        loading.update_rows(self._table, rows, position)
 
 
 class DatabaseTarget:
@@ -146,15 +143,15 @@ class DatabaseTarget:
     def insert(self, rows: DataFrame) -> None:
         self._store(rows, displaced=None)
 
-    def replace(self, rows: DataFrame) -> None:
-        survivors = surviving_rows(rows, self.definition.keys_within(rows.columns), POSITION)
-        self._store(survivors, displaced=rows.join(survivors, POSITION, "left_anti"))
+    def replace(self, rows: DataFrame, position: str) -> None:
+        survivors = surviving_rows(rows, self.definition.keys_within(rows.columns), position)
+        self._store(survivors, displaced=rows.join(survivors, position, "left_anti"))
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, rows: DataFrame, position: str) -> None:
         key = self.definition.keys_within(rows.columns)[0]
         matched = rows.withColumn("_match", key.value(rows.schema))
         names = self._target_columns(rows)
-        with self._staged(latest_per_key(matched, ["_match"], [POSITION]), names) as stage:
+        with self._staged(latest_per_key(matched, ["_match"], [position]), names) as stage:
             self._database.run(self._dialect.upsert_from(self._name, stage, names, key.columns))
 
     def _store(self, rows: DataFrame, displaced: DataFrame | None) -> None:

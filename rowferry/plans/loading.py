@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.definition import UniqueKey
 from rowferry.errors import IntegrityError, JobRefused
 from rowferry.functions.columns import column, columns
 from rowferry.operators.mapping import with_defaults
@@ -45,21 +46,21 @@ def replace_rows(
 ) -> None:
     """Store each row after removing all that share any unique key with it.
 
-    Missing columns take their defaults, never the old row's values. If the rows can collide on
-    a key other than the primary one, positions must be distinct.
+    Missing columns take their defaults, never the old row's values. Positions must be distinct,
+    except that rows may be repeated if they can collide on the primary key alone.
     """
     with table.transaction():
         definition = table.definition
         keys = definition.keys_within(rows.columns)
+        further_keys = [key for key in keys if key in definition.unique_keys]
         if not keys:
             append_rows(table, rows, load_time)
-        elif set(keys).isdisjoint(definition.unique_keys):
+        elif further_keys or position in definition.primary_key:
+            survivors = _completed(table, surviving_rows(rows, keys, position), load_time)
+            table.merge(survivors, _removed_by(rows, table, further_keys, position))
+        else:
             latest = latest_per_key(rows, definition.primary_key, [position])
             table.merge(_completed(table, latest, load_time))
-        else:
-            survivors = _completed(table, surviving_rows(rows, keys, position), load_time)
-            displaced = displaced_keys(table.read(), rows, keys, definition.primary_key)
-            table.merge(survivors, displaced)
 
 
 def update_rows(
@@ -99,6 +100,21 @@ def update_if_newer(table: StoredTable, rows: DataFrame, order_by: Sequence[str]
         table.merge(newer_rows(touched, rows, key, order_by))
 
 
+def _removed_by(
+    rows: DataFrame, table: StoredTable, further_keys: Sequence[UniqueKey], position: str
+) -> DataFrame | None:
+    """The primary keys that rows take from the table, whether or not they survive themselves."""
+    if not (further_keys and table.folders()):
+        return None
+    key = list(table.definition.primary_key)
+    if not set(key) <= set(rows.columns):
+        return displaced_keys(table.read(), rows, further_keys, key, position)
+    own = materialize(rows.select(columns(key)).distinct())
+    needed = dict.fromkeys([*key, *(name for unique in further_keys for name in unique.columns)])
+    others = table.read().select(columns(needed)).join(own, key, "left_anti")
+    return own.union(displaced_keys(others, rows, further_keys, key, position))
+
+
 def _completed(table: StoredTable, rows: DataFrame, load_time: datetime | None) -> DataFrame:
     """Rows with all of the table's columns. Generated ids rise but have gaps."""
     definition = table.definition

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, LongType
 
 from rowferry.definition import TableDefinition
 from rowferry.errors import ErrorLimitPassed, IntegrityError, JobRefused
@@ -22,7 +22,7 @@ from rowferry.operators.screening import (
     rejected,
     screen,
 )
-from rowferry.plans.endpoints import POSITION, open_source, open_target
+from rowferry.plans.endpoints import open_source, open_target
 from rowferry.plans.hooks import run_hooks
 from rowferry.plans.job import Job
 from rowferry.plans.report import RunReport
@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 CURSOR = "source_cursor"
 """The column that carries the uncut value of the job's order column through a transfer."""
 
+POSITION = "source_position"
+"""The column that carries the load order, unless one of the target's own columns does."""
+
 
 class Transfer:
     """One run of a job. Making one opens both ends and maps the columns, but changes nothing.
@@ -58,6 +61,7 @@ class Transfer:
         self.rows = selected.toDF(*mapped, *selected.columns[len(mapped) :])
         self._keys = definition.keys_within(mapped)
         self._mode = job.writer.mode if self._keys else "insert"
+        self._position = self._position_among(mapped)
 
     def run(self) -> None:
         """Load everything in one go. Limits are judged before the first hook, and again later."""
@@ -73,7 +77,7 @@ class Transfer:
         """Fix the rows and their load order for all later steps, and cut their times."""
         must_copy = self._source.live
         if self._keys and self._cursor_is_position():
-            rows = rows.withColumn(POSITION, F.col(CURSOR).cast("long"))
+            rows = rows.withColumn(self._position, F.col(CURSOR).cast("long"))
         elif self._keys:
             ordered = rows.orderBy(CURSOR) if CURSOR in rows.columns else rows
             rows, must_copy = ordered.withColumn(POSITION, F.monotonically_increasing_id()), True
@@ -112,13 +116,17 @@ class Transfer:
     def load(self, rows: DataFrame, count: int) -> None:
         """Store `count` admitted rows in the job's mode, except those that a key refuses."""
         target = self.target
-        typed = convert(rows, target.definition)
+        typed = convert(rows.drop(CURSOR), target.definition)
         refusals, refused = self._key_refusals(typed)
         if refused:
-            self._reject(rows.join(refusals, POSITION), refused)
-            typed = typed.join(refusals, POSITION, "left_anti")
-        store = {"insert": target.insert, "replace": target.replace, "update": target.update}
-        store[self._mode](typed.drop(CURSOR))
+            self._reject(rows.join(refusals, self._position), refused)
+            typed = typed.join(refusals, self._position, "left_anti")
+        if self._mode == "insert":
+            target.insert(typed)
+        elif self._mode == "replace":
+            target.replace(typed, self._position)
+        else:
+            target.update(typed, self._position)
         self.report.processed_rows += count - refused
 
     def finish(self) -> None:
@@ -164,6 +172,14 @@ class Transfer:
             self.rows.schema[CURSOR].dataType, IntegralType
         )
 
+    def _position_among(self, mapped: Sequence[str]) -> str:
+        """A bigint primary key that is stored as it is needs no check for duplicates."""
+        target_of = dict(zip(map(str.lower, self.source_columns), mapped))
+        name = target_of.get(self.job.reader.primary_key.lower())
+        schemas = self.rows.schema, self.target.definition.schema
+        unchanged = name and all(isinstance(schema[name].dataType, LongType) for schema in schemas)
+        return name if unchanged else POSITION
+
     def _rules(self) -> TableDefinition:
         """The target's rules. An update also requires the key by which it finds its row."""
         definition = self.target.definition
@@ -177,7 +193,7 @@ class Transfer:
             return None, 0
         target = self.target.read() if self.target.count() else None
         match = self._keys[0] if self._mode == "update" else None
-        return materialize_counted(duplicate_keys(rows, guarded, POSITION, target, match))
+        return materialize_counted(duplicate_keys(rows, guarded, self._position, target, match))
 
     def _reject(self, rows: DataFrame, count: int) -> None:
         report = self.report

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from rowferry.functions.columns import column
-from rowferry.functions.csv_records import join_record
+from rowferry.functions.csv_records import join_record, quote
 from rowferry.functions.values import exact_text
 from rowferry.operators.ordering import number_rows
 from rowferry.operators.skew import lookup
@@ -48,8 +48,8 @@ class CsvTable(StoredTable):
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> None:
     """Write UTF-8 files, each with a header, into a new folder, without a shuffle."""
-    header = join_record([F.lit(name) for name in rows.columns])
-    record = join_record([exact_text(column(f.name), f.dataType) for f in rows.schema])
+    header = join_record([quote(F.lit(name)) for name in rows.columns])
+    record = join_record([_as_field(field) for field in rows.schema])
     # The lower 33 bits of this id count the rows of a task.
     opens_file = F.monotonically_increasing_id() % 2**33 % rows_per_file == 0
     text = rows.select(F.concat_ws(_LINE_END, F.when(opens_file, header), record))
@@ -102,5 +102,7 @@ def _read_options() -> dict[str, str]:
     return {"header": "true", "multiLine": "true", "escape": '"', "nullValue": uuid.uuid4().hex}
 
 
-def _header_field(name: str) -> str:
-    return name if name.isidentifier() else '"' + name.replace('"', '""') + '"'
+def _as_field(field: StructField) -> Column:
+    text = exact_text(column(field.name), field.dataType)
+    plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType)
+    return text if plain else quote(text)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from rowferry.definition import TableDefinition
 from rowferry.errors import ConcurrentWrite, JobRefused
 from rowferry.filesystem import Location
-from rowferry.functions.columns import column, columns, is_true
+from rowferry.functions.columns import column, is_true
 from rowferry.operators.merging import latest_per_key
 from rowferry.session import small_frame
 from rowferry.workspace import write_counted, write_parquet
@@ -118,7 +118,7 @@ class StoredTable:
             return rows
         patched = self._patched_keys(version)
         present = patched.where("_present").drop("_patch", "_present")
-        return present.unionByName(rows.join(patched, key, "left_anti")).select(columns(rows.columns))
+        return present.unionByName(rows.join(patched, key, "left_anti"))
 
     def count(self) -> int:
         version = self._version()

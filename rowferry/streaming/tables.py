@@ -41,7 +41,7 @@ def replace_on_all_keys(table: StoredTable, position: str, holders_path: str) ->
     The target must start empty and store `position`, a bigint.
     """
     definition = table.definition
-    schema = StructType.fromDDL("key_no int, key_value string, owner bigint")
+    schema = StructType.fromDDL("key_hash bigint, key_no int, key_value string, owner bigint")
     holders = StoredTable.open_or_create(
         table.spark, holders_path, TableDefinition(schema, tuple(CLAIM))
     )
