@@ -16,15 +16,17 @@ ROW_OVERHEAD_BYTES = 20
 FIXED_VALUE_BYTES = 8
 
 
-def batch_keys(rows: DataFrame, cursor: str, size: int) -> DataFrame:
+def batch_keys(rows: DataFrame, cursor: str, size: int, rows_before: int = 0) -> DataFrame:
     """One row per cursor value, with its row_count and the batch_id, from 1, of its rows.
 
     Rows that share a value are never split, so a batch can exceed `size` and numbers can be
-    skipped. For a unique cursor every batch but the last has exactly `size` rows.
+    skipped. For a unique cursor every batch but the last has exactly `size` rows. Numbering goes
+    on as if `rows_before` rows had come first.
     """
     counts = rows.groupBy(column(cursor)).agg(F.count("*").alias("row_count"))
-    totals = running_totals(counts, [cursor], {"batch_id": F.col("row_count")}, like=rows)
-    return totals.withColumn("batch_id", quotient(F.col("batch_id") - F.col("row_count"), size) + 1)
+    totals = running_totals(counts, [cursor], {"_so_far": F.col("row_count")}, like=rows)
+    before = F.col("_so_far") - F.col("row_count") + rows_before
+    return totals.withColumn("batch_id", quotient(before, size) + 1).drop("_so_far")
 
 
 def summarize_batches(keys: DataFrame, cursor: str) -> DataFrame:

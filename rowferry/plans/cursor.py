@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rowferry.definition import TableDefinition
 from rowferry.errors import JobRefused
+from rowferry.functions.columns import quotient
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.batching import batch_keys
 from rowferry.operators.ordering import number_rows
@@ -50,10 +51,9 @@ class CursorRun:
         with transfer.target.transaction():
             transfer.report.target_rows = transfer.target.count()
         resuming = ledger.exists() and ledger.state.get("running", False)
-        good = self._resume() if resuming else self._start()
+        batched = materialize(self._resume() if resuming else self._start())
         transfer.report.target_before = ledger.state["target_before"]
 
-        batched = materialize(self._with_batches(good))
         batches = materialize(
             batched.groupBy(F.col(_BATCH).alias("batch_id")).agg(
                 F.count("*").alias("row_count"),
@@ -71,6 +71,7 @@ class CursorRun:
         ledger.set_state(running=False)
 
     def _start(self) -> DataFrame:
+        """Screen the whole source, run the pre-load hooks, and return the rows to load."""
         transfer = self._transfer
         unreachable = Rule("null_cursor", transfer.job.reader.order_column, F.col(CURSOR).isNull())
         good = transfer.admit(transfer.extract(transfer.rows), [unreachable])
@@ -80,9 +81,10 @@ class CursorRun:
         schema.add("first_key", self._cursor_type).add("last_key", self._cursor_type)
         StoredTable.create(transfer.spark, self._ledger.path, TableDefinition(schema))
         self._ledger.set_state(running=True, confirmed=0, target_before=transfer.target.count())
-        return good
+        return self._with_batches(good, rows_before=0)
 
     def _resume(self) -> DataFrame:
+        """Settle a commit that was left open, and return the rows after the last recorded key."""
         transfer, ledger = self._transfer, self._ledger
         if ledger.state.get("rows_before_commit") == transfer.target.count():
             ledger.delete_where(F.col("batch_id") > ledger.state["confirmed"])
@@ -99,19 +101,19 @@ class CursorRun:
         transfer.quarantine.delete_where(remaining)
         refused = transfer.quarantine.read().where(F.col(REASON) == DUPLICATE_KEY).count()
         rows = transfer.extract(transfer.rows.where(remaining))
-        return transfer.admit(rows, processed_before=delivered - refused)
+        good = transfer.admit(rows, processed_before=delivered - refused)
+        # A short last batch stays closed, even if the source has grown since.
+        return self._with_batches(good, max(delivered, confirmed * transfer.job.reader.batch_size))
 
-    def _with_batches(self, rows: DataFrame) -> DataFrame:
+    def _with_batches(self, rows: DataFrame, rows_before: int) -> DataFrame:
         """Rows with the same cursor value share a batch, so that a restart loses none of them."""
         reader = self._transfer.job.reader
         if reader.primary_key:
-            batch = F.expr(f"({_BATCH} - 1) div {reader.batch_size} + 1")
-            batched = number_rows(rows, [CURSOR], _BATCH).withColumn(_BATCH, batch)
-        else:
-            keys = batch_keys(rows, CURSOR, reader.batch_size).select(CURSOR, "batch_id")
-            batched = lookup(rows, keys.toDF(CURSOR, _BATCH), [CURSOR], "inner")
-            batched = batched.sortWithinPartitions(_BATCH)
-        return batched.withColumn(_BATCH, F.col(_BATCH) + self._ledger.state["confirmed"])
+            batch = quotient(F.col(_BATCH) - 1 + rows_before, reader.batch_size) + 1
+            return number_rows(rows, [CURSOR], _BATCH).withColumn(_BATCH, batch)
+        keys = batch_keys(rows, CURSOR, reader.batch_size, rows_before)
+        batches = keys.select(CURSOR, F.col("batch_id").alias(_BATCH))
+        return lookup(rows, batches, [CURSOR], "inner").sortWithinPartitions(_BATCH)
 
     def _commits(self, batches: DataFrame) -> Iterator[Row]:
         """The first batch, last batch and row count of each commit, in order."""

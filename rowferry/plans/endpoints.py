@@ -42,6 +42,7 @@ class Target(Protocol):
 
     def transaction(self) -> AbstractContextManager: ...
     def count(self) -> int: ...
+    def recount(self) -> int: ...
     def read(self) -> DataFrame: ...
     def execute(self, statement: str) -> Any: ...
     def insert(self, rows: DataFrame) -> None: ...
@@ -86,7 +87,11 @@ class StoredTarget:
         return self._table.transaction()
 
     def count(self) -> int:
-        return self.read().count() if self._table.folders() else 0
+        return self._table.count()
+
+    def recount(self) -> int:
+        """Count the rows in the files, instead of trusting the table's record of them."""
+        return self.read().count()
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -126,6 +131,8 @@ class DatabaseTarget:
     def count(self) -> int:
         return self._database.count(Scan(self._table))
 
+    recount = count
+
     def read(self) -> DataFrame:
         job = self._job
         return self._database.read(Scan(self._table), job.channels, job.writer.batch_size)

@@ -69,7 +69,7 @@ class Transfer:
             self.report.target_rows = self.target.count()
             good = self.admit(self.extract(self.rows))
             self.run_hooks("pre")
-            self.report.target_before = self._recount("pre", self.report.target_rows)
+            self.report.target_before = self._count_after_hooks("pre", self.report.target_rows)
             self.load(good, self.report.source_rows - self.report.error_rows)
             self.finish()
 
@@ -132,7 +132,7 @@ class Transfer:
     def finish(self) -> None:
         """Check the counts while post-load hooks have not yet changed them, then run those."""
         report = self.report
-        report.target_after = self.target.count()
+        report.target_after = self.target.recount()
         report.read_batches = -(-report.source_rows // self.job.reader.batch_size)
         report.write_batches = -(-report.processed_rows // self.job.writer.batch_size)
         report.integrity = self._integrity()
@@ -145,7 +145,7 @@ class Transfer:
                 raise IntegrityError(finding)
             log.warning("%s: %s", self.job.name, finding)
         self.run_hooks("post")
-        report.target_rows = self._recount("post", report.target_after)
+        report.target_rows = self._count_after_hooks("post", report.target_after)
 
     def _select(self, rows: DataFrame) -> DataFrame:
         """The job's source columns, followed by `CURSOR` if it names an order."""
@@ -205,7 +205,7 @@ class Transfer:
         if self.job.limits.passed_by(errors, total - errors):
             raise ErrorLimitPassed(f"{errors} of {total} rows were rejected")
 
-    def _recount(self, phase: str, known: int) -> int:
+    def _count_after_hooks(self, phase: str, known: int) -> int:
         """The target's rows after a phase's hooks, given their number before."""
         changed = any(hook.phase == phase and hook.action != "count" for hook in self.report.hooks)
         return self.target.count() if changed else known

@@ -35,8 +35,9 @@ class CsvTable(StoredTable):
 
     def _read_rows(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        reader = self.spark.read.options(**_read_options(), lineSep=_LINE_END)
-        texts = reader.csv(list(paths), as_text)
+        # A lone null is a blank line, which Spark skips unless its CR counts as a separator.
+        marks = {"lineSep": _LINE_END} if len(schema) > 1 else {"sep": "\r", "lineSep": "\n"}
+        texts = self.spark.read.options(**_read_options(), **marks).csv(list(paths), as_text)
 
         def typed(field: StructField) -> Column:
             text = column(field.name)
