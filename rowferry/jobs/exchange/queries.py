@@ -58,7 +58,7 @@ def export_users_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Export the users as a folder of CSV files, and return what reading it back gives."""
     users = cut_times(TableFolder(spark, data_dir)["src_users"])
     export = CsvTable.holding(users, f"{work_folder(spark, work_dir)}/export")
-    expected, found = users.count(), export.read().count()
+    expected, found = users.count(), export.count()
     if found != expected:
         raise IntegrityError(f"the export reads back as {found} rows instead of {expected}")
     log.info("exported %d users to %s", found, ", ".join(export.folders()))

@@ -15,7 +15,8 @@ from rowferry.operators.claims import (
     losers,
     with_shared_hashes,
 )
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import lookup, will_be_broadcast
+from rowferry.workspace import materialize
 
 
 def latest_per_key(
@@ -32,6 +33,12 @@ def latest_per_key(
     return grouped.select("*", "_latest.*").select(columns([*rows.columns, *added]))
 
 
+def latest_per_value(rows: DataFrame, key: UniqueKey, position: str) -> DataFrame:
+    """The last row of each value of a unique key, compared as the key compares."""
+    matched = rows.withColumn("_value", key.value(rows.schema))
+    return latest_per_key(matched, ["_value"], [position]).drop("_value")
+
+
 def surviving_rows(rows: DataFrame, keys: Sequence[UniqueKey], position: str) -> DataFrame:
     """The rows that are left after replacing them one by one in ascending position.
 
@@ -42,6 +49,8 @@ def surviving_rows(rows: DataFrame, keys: Sequence[UniqueKey], position: str) ->
     if contested is None:
         return rows
     displaced = losers(contested, last_claims(contested)).toDF(position)
+    if not will_be_broadcast(displaced):
+        displaced = materialize(displaced.distinct())
     return rows.join(displaced, position, "left_anti").select(columns(rows.columns))
 
 

@@ -21,13 +21,8 @@ def page_at(
         raise ValueError("a page needs an offset of at least 0 and a size of at least 1")
     end = offset + size
     if end <= TOP_ROWS_LIMIT:
-        keyed = F.struct(F.struct(*columns(order_by)).alias("key"), F.struct("*").alias("row"))
-        top = rows.orderBy(columns(order_by)).limit(end).select(keyed.alias("keyed"))
-        numbered = (
-            top.agg(F.sort_array(F.collect_list("keyed")).alias("top"))
-            .select(F.posexplode("top").alias("index", "keyed"))
-            .select((F.col("index") + 1).cast("long").alias(position), "keyed.row.*")
-        )
+        indexed = _top_rows(rows, order_by, end).select(F.posexplode("top").alias("index", "row"))
+        numbered = indexed.select((F.col("index") + 1).cast("long").alias(position), "row.*")
     else:
         numbered = number_rows(rows, order_by, position).select(columns([position, *rows.columns]))
     return numbered.where(column(position).between(offset + 1, end))
@@ -36,11 +31,12 @@ def page_at(
 def page_after(rows: DataFrame, cursor: str, last: Any, size: int) -> DataFrame:
     """The next rows after a value of a unique cursor column, or the first ones after None.
 
-    Each row carries next_cursor, the value to go on from.
+    Each row carries next_cursor, the value to go on from. One task holds the page.
     """
     later = rows.where(column(cursor).isNotNull() if last is None else column(cursor) > last)
-    page = page_at(later, [cursor], 0, size, position="_position").drop("_position")
-    return page.withColumn("next_cursor", page.agg(F.max(column(cursor))).scalar())
+    next_cursor = F.try_element_at("top", F.lit(-1))[cursor].alias("next_cursor")
+    page = _top_rows(later, [cursor], size).select("top", next_cursor)
+    return page.select(F.inline("top"), "next_cursor")
 
 
 def number_pages(
@@ -49,3 +45,10 @@ def number_pages(
     """Add row_num and page_no, both from 1. For `like`, see `running_totals`."""
     numbered = number_rows(rows, order_by, "row_num", like=like)
     return numbered.withColumn("page_no", quotient(F.col("row_num") - 1, size) + 1)
+
+
+def _top_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """One row with `top`, the array of the first `count` rows in order."""
+    keyed = F.struct(F.struct(*columns(order_by)).alias("key"), F.struct("*").alias("row"))
+    first = rows.orderBy(columns(order_by)).limit(count).select(keyed.alias("keyed"))
+    return first.agg(F.sort_array(F.collect_list("keyed"))["row"].alias("top"))

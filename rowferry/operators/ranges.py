@@ -1,6 +1,6 @@
 """Key ranges for parallel readers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column, first_that_holds, quotient
@@ -46,16 +46,15 @@ def balanced_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
         range_no, first_key, last_key and the exact row_count.
     """
     keys = rows.select(column(key).alias("key"))
-    shares = [number / count for number in range(1, count + 1)]
     total, largest, cuts = keys.agg(
         F.count("*"),
         F.max(F.abs(F.col("key").cast("double"))),
-        F.percentile_approx("key", shares, _SKETCH_ACCURACY),
+        quantile_cuts("key", count),
     ).first()
 
     steps = min(total, _SKETCH_ACCURACY)
     if steps >= count * _SKETCH_STEPS_PER_RANGE and largest < _EXACT_IN_DOUBLE:
-        cases = ((F.col("key") <= cut, number) for number, cut in enumerate(cuts[:-1], 1))
+        cases = ((F.col("key") <= cut, number) for number, cut in enumerate(cuts, 1))
         number = first_that_holds(cases, count)
     else:
         keys = number_rows(keys, ["key"], "rank")
@@ -67,5 +66,11 @@ def balanced_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
     )
 
 
+def quantile_cuts(key: str, count: int) -> Column:
+    """An aggregate of the keys that end all but the last of `count` about equally full ranges."""
+    shares = [number / count for number in range(1, count + 1)]
+    return F.slice(F.percentile_approx(column(key), shares, _SKETCH_ACCURACY), 1, count - 1)
+
+
 def _bounds(keys: DataFrame) -> tuple[int | None, int | None]:
     return tuple(keys.agg(F.min("key"), F.max("key")).first())

@@ -15,8 +15,7 @@ from rowferry.operators.ordering import number_rows, running_totals
 from rowferry.session import parallelism
 from rowferry.workspace import materialize
 
-MAX_BLOCK_ROWS = 500_000
-_MAX_TREE_NODE_PHASES = 1_000_000
+MAX_BLOCK_ROWS = 50_000
 
 
 def tie_losses(
@@ -40,7 +39,7 @@ def tie_losses(
     )
     blocks = _blocks(ties, total, page_size, block_rows)
     exits = blocks.select("block", _exit_phases(page_size).alias("exits"))
-    fan_in = max(2, min(max_block_rows, _MAX_TREE_NODE_PHASES) // page_size)
+    fan_in = max(2, max_block_rows // page_size)
     entries = _entry_phases(exits, total // block_rows + 1, page_size, fan_in)
 
     cuts = materialize(blocks.join(entries, "block").select(F.inline(_cuts(page_size))))

@@ -2,13 +2,13 @@
 
 Spark reads all batches in parallel, so many are committed together. The stored table `batches`
 in the run's folder records each one. A commit's batches are recorded before it and confirmed
-after it. If a stop falls in between, the target's row count shows whether the commit happened;
-one that left the count unchanged is harmless to repeat.
+after it. If a stop falls in between, a replace or update is simply repeated. For an insert, the
+target's row count shows whether it happened, provided that nobody else has written meanwhile.
 """
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from rowferry.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_COMMITS = 50
+MAX_COMMITS = 16
 MIN_ROWS_PER_COMMIT = 10_000_000
 _BATCH = "source_batch"
 
@@ -45,48 +45,47 @@ class CursorRun:
         self._transfer = transfer
         self._cursor_type = transfer.rows.schema[CURSOR].dataType
         self._ledger = StoredTable(transfer.spark, f"{transfer.folder}/batches")
+        self._signature = repr((job.reader.scan, job.reader.order_column, job.writer.table))
 
     def run(self) -> None:
         transfer, ledger = self._transfer, self._ledger
         with transfer.target.transaction():
             transfer.report.target_rows = transfer.target.count()
-        resuming = ledger.exists() and ledger.state.get("running", False)
-        batched = materialize(self._resume() if resuming else self._start())
+        if ledger.exists() and ledger.state.get("running"):
+            batched, settled = self._resume(), None
+        else:
+            batched, settled = self._start()
         transfer.report.target_before = ledger.state["target_before"]
-
-        batches = materialize(
-            batched.groupBy(F.col(_BATCH).alias("batch_id")).agg(
-                F.count("*").alias("row_count"),
-                F.min(CURSOR).alias("first_key"),
-                F.max(CURSOR).alias("last_key"),
-            )
-        )
-        started, done_before = time.monotonic(), transfer.report.processed_rows
-        for first, last, count in self._commits(batches):
-            rows = batched.where(F.col(_BATCH).between(first, last))
-            self._commit(rows, batches.where(F.col("batch_id").between(first, last)), count, last)
-            self._log_progress(done_before, time.monotonic() - started)
+        if settled is None:
+            self._commit_all(batched, batched, transfer.load)
+        else:
+            self._commit_all(batched, settled, transfer.target.insert)
         with transfer.target.transaction():
             transfer.finish()
-        ledger.set_state(running=False)
+        ledger.set_state(running=None)
 
-    def _start(self) -> DataFrame:
-        """Screen the whole source, run the pre-load hooks, and return the rows to load."""
-        transfer = self._transfer
+    def _start(self) -> tuple[DataFrame, DataFrame | None]:
+        """Run everything up to the load. Returns the batched rows, and them `settle`d."""
+        transfer, ledger = self._transfer, self._ledger
         unreachable = Rule("null_cursor", transfer.job.reader.order_column, F.col(CURSOR).isNull())
-        good = transfer.admit(transfer.extract(transfer.rows), [unreachable])
+        batched = self._batched(transfer.admit(transfer.extract(transfer.rows), [unreachable]), 0)
+        settled = transfer.settle(batched)
         with transfer.target.transaction():
             transfer.run_hooks("pre")
         schema = StructType.fromDDL("batch_id bigint, row_count bigint")
         schema.add("first_key", self._cursor_type).add("last_key", self._cursor_type)
-        StoredTable.create(transfer.spark, self._ledger.path, TableDefinition(schema))
-        self._ledger.set_state(running=True, confirmed=0, target_before=transfer.target.count())
-        return self._with_batches(good, rows_before=0)
+        StoredTable.create(transfer.spark, ledger.path, TableDefinition(schema))
+        rows_left = transfer.target.count()
+        ledger.set_state(running=self._signature, confirmed=0, target_before=rows_left)
+        return batched, settled
 
     def _resume(self) -> DataFrame:
-        """Settle a commit that was left open, and return the rows after the last recorded key."""
+        """Close a commit that was left open, and batch the rows after the last recorded key."""
         transfer, ledger = self._transfer, self._ledger
-        if ledger.state.get("rows_before_commit") == transfer.target.count():
+        if ledger.state["running"] != self._signature:
+            raise JobRefused(f"{transfer.folder} holds an unfinished run of a different job")
+        uncommitted = ledger.state.get("rows_before_commit") == transfer.target.count()
+        if uncommitted or transfer.mode != "insert":
             ledger.delete_where(F.col("batch_id") > ledger.state["confirmed"])
         recorded = ledger.read().agg(
             F.zeroifnull(F.max("batch_id")),
@@ -103,17 +102,45 @@ class CursorRun:
         rows = transfer.extract(transfer.rows.where(remaining))
         good = transfer.admit(rows, processed_before=delivered - refused)
         # A short last batch stays closed, even if the source has grown since.
-        return self._with_batches(good, max(delivered, confirmed * transfer.job.reader.batch_size))
+        return self._batched(good, max(delivered, confirmed * transfer.job.reader.batch_size))
 
-    def _with_batches(self, rows: DataFrame, rows_before: int) -> DataFrame:
+    def _batched(self, rows: DataFrame, rows_before: int) -> DataFrame:
         """Rows with the same cursor value share a batch, so that a restart loses none of them."""
-        reader = self._transfer.job.reader
-        if reader.primary_key:
-            batch = quotient(F.col(_BATCH) - 1 + rows_before, reader.batch_size) + 1
-            return number_rows(rows, [CURSOR], _BATCH).withColumn(_BATCH, batch)
-        keys = batch_keys(rows, CURSOR, reader.batch_size, rows_before)
-        batches = keys.select(CURSOR, F.col("batch_id").alias(_BATCH))
-        return lookup(rows, batches, [CURSOR], "inner").sortWithinPartitions(_BATCH)
+        job = self._transfer.job
+        if self._transfer.source.keyed:
+            batch = quotient(F.col(_BATCH) - 1 + rows_before, job.reader.batch_size) + 1
+            batched = number_rows(rows, [CURSOR], _BATCH).withColumn(_BATCH, batch)
+        else:
+            keys = batch_keys(rows, CURSOR, job.reader.batch_size, rows_before)
+            batches = keys.select(CURSOR, F.col("batch_id").alias(_BATCH))
+            batched = lookup(rows, batches, [CURSOR], "inner").sortWithinPartitions(_BATCH)
+        if job.writer.batch_column:
+            batched = batched.withColumn(job.writer.batch_column, F.col(_BATCH))
+        return materialize(batched)
+
+    def _commit_all(
+        self, batched: DataFrame, rows: DataFrame, store: Callable[[DataFrame], None]
+    ) -> None:
+        """Record the batches of `batched`, and store their share of `rows`, commit by commit."""
+        transfer, ledger = self._transfer, self._ledger
+        batches = materialize(
+            batched.groupBy(F.col(_BATCH).alias("batch_id")).agg(
+                F.count("*").alias("row_count"),
+                F.min(CURSOR).alias("first_key"),
+                F.max(CURSOR).alias("last_key"),
+            )
+        )
+        started, delivered = time.monotonic(), 0
+        for first, last, count in self._commits(batches):
+            with ledger.transaction():
+                ledger.append(batches.where(F.col("batch_id").between(first, last)))
+                ledger.set_state(rows_before_commit=transfer.target.count())
+            with transfer.target.transaction():
+                store(rows.where(F.col(_BATCH).between(first, last)))
+            ledger.set_state(confirmed=last, rows_before_commit=None)
+            transfer.report.processed_rows += count
+            delivered += count
+            self._log_progress(delivered / (time.monotonic() - started))
 
     def _commits(self, batches: DataFrame) -> Iterator[Row]:
         """The first batch, last batch and row count of each commit, in order."""
@@ -125,21 +152,9 @@ class CursorRun:
         )
         return totals.orderBy("commit").drop("commit").toLocalIterator()
 
-    def _commit(self, rows: DataFrame, batches: DataFrame, count: int, last_batch: int) -> None:
-        transfer, ledger = self._transfer, self._ledger
-        with ledger.transaction():
-            ledger.append(batches)
-            ledger.set_state(rows_before_commit=transfer.target.count())
-        if batch_column := transfer.job.writer.batch_column:
-            rows = rows.withColumn(batch_column, F.col(_BATCH))
-        with transfer.target.transaction():
-            transfer.load(rows.drop(_BATCH), count)
-        ledger.set_state(confirmed=last_batch, rows_before_commit=None)
-
-    def _log_progress(self, done_before: int, seconds: float) -> None:
+    def _log_progress(self, speed: float) -> None:
         report = self._transfer.report
         done = report.processed_rows + report.error_rows
-        speed = max(report.processed_rows - done_before, 1) / seconds
         log.info(
             "%s: %.1f%% of %d rows, %.0f rows/s, about %.0f s left",
             report.job,

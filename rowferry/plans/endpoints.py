@@ -1,7 +1,7 @@
 """Opening the source and the target that a job names."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rowferry.definition import TableDefinition
 from rowferry.filesystem import Location
 from rowferry.functions.columns import columns
-from rowferry.operators.merging import latest_per_key, surviving_rows
+from rowferry.operators.merging import latest_per_value, surviving_rows
 from rowferry.plans import loading
 from rowferry.plans.hooks import action_of, execute_on_stored, name_target
 from rowferry.plans.job import Job
@@ -26,25 +26,31 @@ class Source(NamedTuple):
     """The rows that meet a job's query and condition, before its column list is applied.
 
     Attributes:
+        keyed: The values of the job's order column are unique.
         live: Reading twice may give different rows, so they must be copied out once.
         unreadable: Records that could not be made into rows.
     """
 
     rows: DataFrame
+    keyed: bool
     live: bool = False
     unreadable: DataFrame | None = None
 
 
 class Target(Protocol):
-    """A table to load. Rows come in its names and types, and `position` orders them."""
+    """A table to load. Rows come in its names and types, and `position` orders them.
+
+    `insert`, `replace` and `update` store all rows or none. `fill` is a quicker insert for a
+    table that the job has just emptied, and whose rows may then appear bit by bit.
+    """
 
     definition: TableDefinition
 
     def transaction(self) -> AbstractContextManager: ...
     def count(self) -> int: ...
-    def recount(self) -> int: ...
     def read(self) -> DataFrame: ...
     def execute(self, statement: str) -> Any: ...
+    def fill(self, rows: DataFrame) -> None: ...
     def insert(self, rows: DataFrame) -> None: ...
     def replace(self, rows: DataFrame, position: str) -> None: ...
     def update(self, rows: DataFrame, position: str) -> None: ...
@@ -53,12 +59,11 @@ class Target(Protocol):
 def open_source(spark: SparkSession, job: Job) -> Source:
     reader = job.reader
     if reader.kind == "parquet":
-        return Source(TableFolder(spark, reader.parameter["path"]).filtered(reader.scan))
+        rows = TableFolder(spark, reader.parameter["path"]).filtered(reader.scan)
+        return Source(rows, keyed=bool(reader.primary_key))
     if reader.kind == "csv":
         return _open_csv(spark, job)
-    database = Database.from_parameter(spark, reader.kind, reader.parameter)
-    rows = database.read(reader.scan, job.channels, reader.batch_size, reader.order_column)
-    return Source(rows, live=True)
+    return _open_database(spark, job)
 
 
 def open_target(spark: SparkSession, job: Job, if_new: TableDefinition) -> Target:
@@ -89,16 +94,15 @@ class StoredTarget:
     def count(self) -> int:
         return self._table.count()
 
-    def recount(self) -> int:
-        """Count the rows in the files, instead of trusting the table's record of them."""
-        return self.read().count()
-
     def read(self) -> DataFrame:
         return self._table.read()
 
     def execute(self, statement: str) -> Any:
         return execute_on_stored(self._table, self._name, name_target(statement, self._name))
 
+    def fill(self, rows: DataFrame) -> None:
+        self.insert(rows)
+
     def insert(self, rows: DataFrame) -> None:
         loading.append_rows(self._table, rows)
 
@@ -113,7 +117,7 @@ class DatabaseTarget:
     """A database table. Each hook commits by itself, and a load is one transaction.
 
     Parallel writers cannot share a transaction, so they fill a staging table that the database
-    then merges. Only a table that the job has just truncated is written directly.
+    then merges.
     """
 
     def __init__(self, database: Database, job: Job):
@@ -122,7 +126,6 @@ class DatabaseTarget:
         self._job = job
         self._table = job.writer.table
         self._name = database.qualified(self._table)
-        self._truncated = False
         self.definition = database.describe(self._table, job.writer.parameter.get("foldKeys"))
 
     def transaction(self) -> AbstractContextManager:
@@ -131,8 +134,6 @@ class DatabaseTarget:
     def count(self) -> int:
         return self._database.count(Scan(self._table))
 
-    recount = count
-
     def read(self) -> DataFrame:
         job = self._job
         return self._database.read(Scan(self._table), job.channels, job.writer.batch_size)
@@ -143,52 +144,46 @@ class DatabaseTarget:
             return self._database.run(statement)[0]
         before = self.count()
         self._database.run(statement)
-        after = self.count()
-        self._truncated = after == 0
-        return before - after
+        return before - self.count()
+
+    def fill(self, rows: DataFrame) -> None:
+        self._write(self._table, rows, self._target_columns(rows))
 
     def insert(self, rows: DataFrame) -> None:
-        self._store(rows, displaced=None)
+        names = self._target_columns(rows)
+        with self._staged(rows, names) as stage:
+            self._database.run(self._dialect.insert_from(self._name, stage, names))
 
     def replace(self, rows: DataFrame, position: str) -> None:
-        survivors = surviving_rows(rows, self.definition.keys_within(rows.columns), position)
-        self._store(survivors, displaced=rows.join(survivors, position, "left_anti"))
+        names = self._target_columns(rows)
+        keys = self.definition.keys_within(names)
+        key_names = [name for name in names if any(name in key.columns for key in keys)]
+        survivors = surviving_rows(rows, keys, position)
+        with (
+            self._staged(survivors, names) as staying,
+            self._staged(rows.join(survivors, position, "left_anti"), key_names) as displaced,
+        ):
+            deletes = [
+                self._dialect.delete_matching(self._name, stage, key.columns)
+                for stage in (staying, displaced)
+                for key in keys
+            ]
+            insert = self._dialect.insert_from(self._name, staying, names)
+            self._database.run_together([*deletes, insert])
 
     def update(self, rows: DataFrame, position: str) -> None:
-        key = self.definition.keys_within(rows.columns)[0]
-        matched = rows.withColumn("_match", key.value(rows.schema))
         names = self._target_columns(rows)
-        with self._staged(latest_per_key(matched, ["_match"], [position]), names) as stage:
+        key = self.definition.keys_within(names)[0]
+        with self._staged(latest_per_value(rows, key, position), names) as stage:
             self._database.run(self._dialect.upsert_from(self._name, stage, names, key.columns))
 
-    def _store(self, rows: DataFrame, displaced: DataFrame | None) -> None:
-        """Insert rows. In replace mode, they and the displaced rows first remove their matches."""
-        names = self._target_columns(rows)
-        if self._truncated and not self._job.reader.use_cursor and not self.count():
-            self._fill(self._table, rows, names)
-            return
-        with ExitStack() as stages:
-            stage = stages.enter_context(self._staged(rows, names))
-            statements = []
-            if displaced is not None:
-                keys = self.definition.keys_within(names)
-                key_names = [n for n in names if any(n in key.columns for key in keys)]
-                displaced_stage = stages.enter_context(self._staged(displaced, key_names))
-                statements = [
-                    self._dialect.delete_matching(self._name, incoming, key.columns)
-                    for incoming in (stage, displaced_stage)
-                    for key in keys
-                ]
-            statements.append(self._dialect.insert_from(self._name, stage, names))
-            self._database.run_together(statements)
-
     @contextmanager
     def _staged(self, rows: DataFrame, names: Sequence[str]) -> Iterator[str]:
         with self._database.staging_table(self._table, names) as stage:
-            self._fill(stage, rows, names)
+            self._write(stage, rows, names)
             yield self._database.qualified(stage)
 
-    def _fill(self, table: str, rows: DataFrame, names: Sequence[str]) -> None:
+    def _write(self, table: str, rows: DataFrame, names: Sequence[str]) -> None:
         chosen = rows.select(columns(names))
         self._database.fill(table, chosen, self._job.channels, self._job.writer.batch_size)
 
@@ -196,6 +191,18 @@ class DatabaseTarget:
         return [name for name in self.definition.columns if name in rows.columns]
 
 
+def _open_database(spark: SparkSession, job: Job) -> Source:
+    """A job's word that a column is unique counts only if the catalog confirms it."""
+    reader, scan = job.reader, job.reader.scan
+    database = Database.from_parameter(spark, reader.kind, reader.parameter)
+    rows = database.read(
+        scan, job.channels, reader.batch_size, reader.order_column, reader.balanced
+    )
+    declared = () if scan.query else database.describe(scan.table).keys
+    keyed = reader.primary_key.lower() in (key.name.lower() for key in declared)
+    return Source(rows, keyed, live=True)
+
+
 def _open_csv(spark: SparkSession, job: Job) -> Source:
     """Table NAME is a table that a CSV writer stored, a folder NAME, or the file NAME.csv."""
     scan, parameter = job.reader.scan, job.reader.parameter
@@ -212,4 +219,6 @@ def _open_csv(spark: SparkSession, job: Job) -> Source:
         )
     if scan.query:
         rows = query_tables(spark, scan.query, {scan.table: rows})
-    return Source(rows.where(scan.where) if scan.where else rows, unreadable=unreadable)
+    if scan.where:
+        rows = rows.where(scan.where)
+    return Source(rows, keyed=bool(job.reader.primary_key), unreadable=unreadable)

@@ -47,6 +47,13 @@ def name_target(statement: str, name: str) -> str:
     return re.sub(r"(?<=\s)@table\b", lambda _: name, statement)
 
 
+def leaves_empty(statements: Sequence[str], name: str) -> bool:
+    """Whether the last of the statements that is not a count removes all rows of the table."""
+    changes = [statement for statement in statements if action_of(statement) != "count"]
+    removal = _removal_from(name, name_target(changes[-1], name)) if changes else None
+    return removal is not None and not removal.get("condition")
+
+
 def run_hooks(
     phase: str, statements: Sequence[str], execute: Callable[[str], Any]
 ) -> Iterator[HookResult]:
@@ -67,12 +74,17 @@ def execute_on_stored(table: StoredTable, name: str, statement: str) -> Any:
     if action_of(statement) in ("count", "select"):
         first = query_tables(table.spark, statement, {name: table.read()}).first()
         return first[0] if first else None
-    removal = next(filter(None, (_match(form, statement) for form in _REMOVALS)), None)
-    if not removal or removal["table"].lower() != name.lower():
+    if (removal := _removal_from(name, statement)) is None:
         raise HookFailed(f"a stored table takes only SELECT, TRUNCATE and DELETE on {name} itself")
-    condition = removal.groupdict().get("condition")
+    condition = removal.get("condition")
     return table.delete_where(F.expr(condition)) if condition else table.truncate()
 
 
+def _removal_from(name: str, statement: str) -> dict[str, str | None] | None:
+    """The parts of a TRUNCATE or DELETE on the named table; None for any other statement."""
+    match = next(filter(None, (_match(form, statement) for form in _REMOVALS)), None)
+    return match.groupdict() if match and match["table"].lower() == name.lower() else None
+
+
 def _match(form: str, statement: str) -> re.Match | None:
     return re.fullmatch(form, statement.strip().rstrip("; "), re.IGNORECASE | re.DOTALL)

@@ -10,7 +10,6 @@ from rowferry.functions.columns import column
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.mapping import cut_times
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize
 
 
 class Increment(NamedTuple):
@@ -37,6 +36,7 @@ def _advance(
     """The mark is published in one step with the rows, so no stop can part them.
 
     It starts as the table's greatest value, and keeps the fractions that stored times lose.
+    Rows that a live source gains beyond the new mark meanwhile are left for the next run.
     """
     value, kind = column(mark_column), source.schema[mark_column].dataType
 
@@ -47,8 +47,8 @@ def _advance(
         marks = table.state.get("marks", {})
         old = marks.get(mark_column) or greatest(table.read())
         beyond = source if old is None else source.where(value > from_exact_text(old, kind))
-        taken = materialize(beyond)
-        new = greatest(taken) or old
-        store(cut_times(taken))
+        new = greatest(beyond) or old
+        taken = cut_times(beyond.where(value <= from_exact_text(new, kind)))
+        store(taken)
         table.set_state(marks={**marks, mark_column: new})
-    return Increment(cut_times(taken), from_exact_text(old, kind), from_exact_text(new, kind))
+    return Increment(taken, from_exact_text(old, kind), from_exact_text(new, kind))

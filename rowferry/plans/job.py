@@ -28,6 +28,7 @@ class Reader:
         primary_key: A column promised to be unique and never null. Rows load in its order.
         order_by: The load order if there is no primary key. Later rows replace earlier ones.
         use_cursor: Commit in batches along that order, so that a stopped run can go on.
+        balanced: Scan a database's keys first, to cut them into ranges of equal row count.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Reader:
     primary_key: str = ""
     order_by: str = ""
     use_cursor: bool = False
+    balanced: bool = False
 
     @property
     def order_column(self) -> str:
@@ -170,10 +172,11 @@ def _reader(side: _Section) -> Reader:
             where=parameter.get("where", "").strip(),
             query=parameter.get("selectSql", "").strip(),
         ),
-        batch_size=parameter.get("batchSize", DEFAULT_READ_SIZE),
+        batch_size=parameter.get("batchSize", 0) or DEFAULT_READ_SIZE,
         primary_key=parameter.get("primaryKey", ""),
         order_by=parameter.get("orderBy", ""),
         use_cursor=parameter.get("useCursor", False),
+        balanced=parameter.get("balancedRanges", False),
     )
 
 
@@ -184,10 +187,10 @@ def _writer(side: _Section) -> Writer:
         parameter=parameter.values,
         table=parameter.get("table", ""),
         columns=parameter.texts("columns"),
-        mode=parameter.get("writeMode", "insert").lower(),
+        mode=parameter.get("writeMode", "").lower() or "insert",
         pre_sql=parameter.texts("preSql"),
         post_sql=parameter.texts("postSql"),
-        batch_size=parameter.get("batchSize", DEFAULT_WRITE_SIZE),
+        batch_size=parameter.get("batchSize", 0) or DEFAULT_WRITE_SIZE,
         batch_column=parameter.get("batchColumn", ""),
         batches_per_commit=parameter.get("batchesPerCommit", 0),
     )

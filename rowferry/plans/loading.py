@@ -32,11 +32,11 @@ def append_rows(table: StoredTable, rows: DataFrame, load_time: datetime | None
 
 
 def append_verified(table: StoredTable, rows: DataFrame) -> int:
-    """Like `append_rows`, but published only if a recount shows that all rows arrived."""
+    """Like `append_rows`, but published only if the table has grown by all of the rows."""
     with table.transaction():
         expected, before = rows.count(), table.count()
         append_rows(table, rows)
-        if (growth := table.read().count() - before) != expected:
+        if (growth := table.count() - before) != expected:
             raise IntegrityError(f"the target grew by {growth} rows instead of {expected}")
         return growth
 

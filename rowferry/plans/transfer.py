@@ -13,6 +13,7 @@ from rowferry.definition import TableDefinition
 from rowferry.errors import ErrorLimitPassed, IntegrityError, JobRefused
 from rowferry.functions.columns import column, columns
 from rowferry.operators.mapping import WILDCARD, cut_times, map_by_position, resolve_columns
+from rowferry.operators.merging import latest_per_value, surviving_rows
 from rowferry.operators.screening import (
     COLUMN,
     REASON,
@@ -23,7 +24,7 @@ from rowferry.operators.screening import (
     screen,
 )
 from rowferry.plans.endpoints import open_source, open_target
-from rowferry.plans.hooks import run_hooks
+from rowferry.plans.hooks import leaves_empty, run_hooks
 from rowferry.plans.job import Job
 from rowferry.plans.report import RunReport
 from rowferry.sources.stored import StoredTable
@@ -48,11 +49,11 @@ class Transfer:
         self.spark, self.job, self.folder, self.report = spark, job, folder, report
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         try:
-            self._source = open_source(spark, job)
+            self.source = open_source(spark, job)
         except AnalysisException as error:
             raise JobRefused(f"the source cannot be read: {error.getMessage()}") from None
 
-        selected = self._select(self._source.rows)
+        selected = self._select(self.source.rows)
         self.source_columns = [name for name in selected.columns if name != CURSOR]
         self.target = open_target(spark, job, self._definition_like(selected.drop(CURSOR)))
         definition = self.target.definition
@@ -60,22 +61,29 @@ class Transfer:
         mapped = map_by_position(self.source_columns, job.writer.columns, open_columns)
         self.rows = selected.toDF(*mapped, *selected.columns[len(mapped) :])
         self._keys = definition.keys_within(mapped)
-        self._mode = job.writer.mode if self._keys else "insert"
+        self.mode = job.writer.mode if self._keys else "insert"
         self._position = self._position_among(mapped)
 
     def run(self) -> None:
-        """Load everything in one go. Limits are judged before the first hook, and again later."""
+        """Load everything in one go."""
+        report = self.report
         with self.target.transaction():
-            self.report.target_rows = self.target.count()
+            report.target_rows = self.target.count()
             good = self.admit(self.extract(self.rows))
+            admitted = report.source_rows - report.error_rows
+            settled = self.settle(good)
             self.run_hooks("pre")
-            self.report.target_before = self._count_after_hooks("pre", self.report.target_rows)
-            self.load(good, self.report.source_rows - self.report.error_rows)
+            report.target_before = self._count_after_hooks("pre", report.target_rows)
+            if settled is None:
+                self.load(good)
+            else:
+                self.target.fill(settled)
+            report.processed_rows += admitted
             self.finish()
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """Fix the rows and their load order for all later steps, and cut their times."""
-        must_copy = self._source.live
+        must_copy = self.source.live
         if self._keys and self._cursor_is_position():
             rows = rows.withColumn(self._position, F.col(CURSOR).cast("long"))
         elif self._keys:
@@ -96,7 +104,7 @@ class Transfer:
         bad = rejected(screened)
         total, errors = screened.agg(F.count("*"), F.count(REASON)).first()
         if processed_before is None:
-            if (unreadable := self._source.unreadable) is not None:
+            if (unreadable := self.source.unreadable) is not None:
                 malformed = unreadable.withColumn(REASON, F.lit("malformed"))
                 bad, lost = bad.unionByName(malformed, allowMissingColumns=True), malformed.count()
                 total, errors = total + lost, errors + lost
@@ -113,26 +121,35 @@ class Transfer:
         for result in run_hooks(phase, statements, self.target.execute):
             self.report.hooks.append(result)
 
-    def load(self, rows: DataFrame, count: int) -> None:
-        """Store `count` admitted rows in the job's mode, except those that a key refuses."""
-        target = self.target
-        typed = convert(rows.drop(CURSOR), target.definition)
-        refusals, refused = self._key_refusals(typed)
-        if refused:
-            self._reject(rows.join(refusals, self._position), refused)
-            typed = typed.join(refusals, self._position, "left_anti")
-        if self._mode == "insert":
-            target.insert(typed)
-        elif self._mode == "replace":
-            target.replace(typed, self._position)
+    def settle(self, rows: DataFrame) -> DataFrame | None:
+        """If the pre-load hooks empty the target, the admitted rows that it will then hold.
+
+        Those depend on nothing in the target. So all errors are known, and the limits judged,
+        before a database table is truncated for good.
+        """
+        if not leaves_empty(self.job.writer.pre_sql, self.job.writer.table):
+            return None
+        typed = self._without_duplicates(rows, against_target=False)
+        if self.mode == "replace":
+            return surviving_rows(typed, self._keys, self._position)
+        if self.mode == "update":
+            return latest_per_value(typed, self._keys[0], self._position)
+        return typed
+
+    def load(self, rows: DataFrame) -> None:
+        """Store admitted rows in the job's mode, except those that a key refuses."""
+        typed = self._without_duplicates(rows, against_target=True)
+        if self.mode == "replace":
+            self.target.replace(typed, self._position)
+        elif self.mode == "update":
+            self.target.update(typed, self._position)
         else:
-            target.update(typed, self._position)
-        self.report.processed_rows += count - refused
+            self.target.insert(typed)
 
     def finish(self) -> None:
         """Check the counts while post-load hooks have not yet changed them, then run those."""
         report = self.report
-        report.target_after = self.target.recount()
+        report.target_after = self.target.count()
         report.read_batches = -(-report.source_rows // self.job.reader.batch_size)
         report.write_batches = -(-report.processed_rows // self.job.writer.batch_size)
         report.integrity = self._integrity()
@@ -168,9 +185,7 @@ class Transfer:
         return TableDefinition(named.schema.toNullable())
 
     def _cursor_is_position(self) -> bool:
-        return bool(self.job.reader.primary_key) and isinstance(
-            self.rows.schema[CURSOR].dataType, IntegralType
-        )
+        return self.source.keyed and isinstance(self.rows.schema[CURSOR].dataType, IntegralType)
 
     def _position_among(self, mapped: Sequence[str]) -> str:
         """A bigint primary key that is stored as it is needs no check for duplicates."""
@@ -178,22 +193,30 @@ class Transfer:
         name = target_of.get(self.job.reader.primary_key.lower())
         schemas = self.rows.schema, self.target.definition.schema
         unchanged = name and all(isinstance(schema[name].dataType, LongType) for schema in schemas)
-        return name if unchanged else POSITION
+        return name if unchanged and self.source.keyed else POSITION
 
     def _rules(self) -> TableDefinition:
         """The target's rules. An update also requires the key by which it finds its row."""
         definition = self.target.definition
-        matched = self._keys[0].columns if self._mode == "update" else ()
+        matched = self._keys[0].columns if self.mode == "update" else ()
         return replace(definition, required=definition.required + matched)
 
-    def _key_refusals(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """An insert may take no held key value, and an update none held by another row."""
-        guarded = {"insert": self._keys, "update": self._keys[1:], "replace": []}[self._mode]
-        if not guarded:
-            return None, 0
-        target = self.target.read() if self.target.count() else None
-        match = self._keys[0] if self._mode == "update" else None
-        return materialize_counted(duplicate_keys(rows, guarded, self._position, target, match))
+    def _without_duplicates(self, rows: DataFrame, against_target: bool) -> DataFrame:
+        """The rows in the target's types, after quarantining those that a unique key refuses.
+
+        An insert may take no key value that is held, and an update none held by another row.
+        """
+        typed, position = convert(rows, self.target.definition), self._position
+        guarded = {"insert": self._keys, "update": self._keys[1:], "replace": []}[self.mode]
+        target = self.target.read() if guarded and against_target and self.target.count() else None
+        if target is None and all(position in key.columns for key in guarded):
+            return typed
+        match = self._keys[0] if self.mode == "update" else None
+        duplicates = duplicate_keys(typed, guarded, position, target, match)
+        refusals, count = materialize_counted(duplicates)
+        self._reject(rows.join(refusals, position), count)
+        self.report.processed_rows -= count
+        return typed.join(refusals, position, "left_anti") if count else typed
 
     def _reject(self, rows: DataFrame, count: int) -> None:
         report = self.report
@@ -214,7 +237,7 @@ class Transfer:
         """Rows that replace or update earlier ones may leave a filled target with less growth."""
         report = self.report
         growth = report.target_after - report.target_before
-        merges = self._mode != "insert" and report.target_before > 0
+        merges = self.mode != "insert" and report.target_before > 0
         if growth > report.processed_rows or (growth < report.processed_rows and not merges):
             return "target_mismatch"
         return "ok" if report.processed_rows == report.source_rows else "under_count"

@@ -1,6 +1,6 @@
 """Building a Spark session, and small helpers around one."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -14,21 +14,30 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+# One user runs many short queries, so whatever adds to the fixed cost of each is turned down.
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine. On a cluster, use the session that spark-submit provides."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("rowferry")
-        .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    chosen = {**_LOCAL_SETTINGS, "spark.driver.memory": memory, **(settings or {})}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("rowferry")
+    spark = builder.config(map=chosen).getOrCreate()
+    if _PARTITIONS not in chosen:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -40,7 +49,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that shuffled work should be able to keep busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(_PARTITIONS))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -51,9 +51,11 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MAX_ROWS_PER_F
     """Write UTF-8 files, each with a header, into a new folder, without a shuffle."""
     header = join_record([quote(F.lit(name)) for name in rows.columns])
     record = join_record([_as_field(field) for field in rows.schema])
-    # The lower 33 bits of this id count the rows of a task.
+    # The lower 33 bits of this id count the rows of a task. Without the explode, Spark would
+    # number the rows of a constant table while planning, before they are dealt to tasks.
+    records = rows.select(F.explode(F.array(record)).alias("record"))
     opens_file = F.monotonically_increasing_id() % 2**33 % rows_per_file == 0
-    text = rows.select(F.concat_ws(_LINE_END, F.when(opens_file, header), record))
+    text = records.select(F.concat_ws(_LINE_END, F.when(opens_file, header), "record"))
     text.write.option("maxRecordsPerFile", rows_per_file).text(folder, lineSep=_LINE_END)
 
 

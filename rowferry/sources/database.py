@@ -10,6 +10,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from itertools import pairwise
 from typing import Any, Self
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,7 @@ from pyspark.sql.types import (
 from rowferry.definition import TableDefinition, UniqueKey
 from rowferry.errors import IntegrityError, RowferryError
 from rowferry.operators.mapping import resolve_columns
+from rowferry.operators.ranges import quantile_cuts
 from rowferry.session import runs_in_one_process, small_frame
 from rowferry.sources.dialects import dialect_named, dialect_of
 from rowferry.sources.scan import Scan
@@ -95,35 +97,49 @@ class Database:
         return int(self.run(f"SELECT COUNT(*) FROM {self._resolve(scan)[0]}")[0])
 
     def read(
-        self, scan: Scan, readers: int, fetch_size: int, split_by: str | None = None
+        self,
+        scan: Scan,
+        readers: int,
+        fetch_size: int,
+        split_by: str | None = None,
+        balanced: bool = False,
     ) -> DataFrame:
         """A scan's rows before its column list is applied, read in parallel parts.
 
-        The parts are ranges of `split_by`, else of the table's key, else of any integer or date
-        column, else hash buckets. Together they cover every row, null keys included.
+        The parts are ranges of `split_by`, else of the table's key, else of the first column;
+        or hash buckets if that has no ranges. They cover every row, null keys included.
+
+        Args:
+            balanced: Read an integer key alone first, and cut it at its quantiles instead of
+                into equal widths. That pays if the key has wide gaps.
         """
         relation, schema = self._resolve(scan)
-        if split_by:
-            preferred = resolve_columns([split_by], schema.names)
-        else:
+        if not split_by:
             keys = () if scan.query else self.describe(scan.table).keys
-            preferred = [key.columns[0] for key in keys]
-        candidates = [*preferred, *schema.names]
-        reader = self._reader().option("fetchsize", fetch_size)
-
-        if name := next((n for n in candidates if _has_ranges(schema[n].dataType)), None):
-            quoted = self.dialect.quote(name)
-            low, high = self.run(f"SELECT MIN({quoted}), MAX({quoted}) FROM {relation}")
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=readers
-                )
-            return reader.jdbc(self._url, relation)
-        if bucket := self.dialect.hash_bucket(candidates[0], readers):
-            parts = [f"COALESCE({bucket}, 0) = {number}" for number in range(readers)]
-            return reader.jdbc(self._url, relation, predicates=parts)
-        log.warning("%s has no column to split on and is read by one task", scan.table)
-        return reader.jdbc(self._url, relation)
+            split_by = keys[0].columns[0] if keys else schema.names[0]
+        (name,) = resolve_columns([split_by], schema.names)
+
+        def read_parts(conditions: list[str] | None = None, **options: Any) -> DataFrame:
+            reader = self._reader().options(fetchsize=fetch_size, **options)
+            return reader.jdbc(self._url, relation, predicates=conditions)
+
+        if not _has_ranges(schema[name].dataType):
+            if bucket := self.dialect.hash_bucket(name, readers):
+                return read_parts([f"COALESCE({bucket}, 0) = {n}" for n in range(readers)])
+            if not (name := next((f.name for f in schema if _has_ranges(f.dataType)), None)):
+                log.warning("%s has no column to split on and is read by one task", scan.table)
+                return read_parts()
+
+        key = self.dialect.quote(name)
+        low, high = self.run(f"SELECT MIN({key}), MAX({key}) FROM {relation}")
+        if low is None or readers == 1:
+            return read_parts()
+        rows = read_parts(
+            partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=readers
+        )
+        if balanced and not isinstance(schema[name].dataType, DateType):
+            return read_parts(_between_cuts(key, rows.agg(quantile_cuts(name, readers)).first()[0]))
+        return rows
 
     def describe(self, table: str, fold_keys: bool | None = None) -> TableDefinition:
         """A table's columns, keys and constraints, as its database's catalog declares them.
@@ -263,6 +279,11 @@ def _unique_indexes(result: Any, schema: StructType) -> list[tuple[str, ...]]:
     return sorted({tuple(names) for names in parts.values() if set(names) <= set(schema.names)})
 
 
+def _between_cuts(key: str, cuts: Sequence[int]) -> list[str]:
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts) if low < high]
+    return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+
+
 def _has_ranges(data_type: DataType) -> bool:
     if isinstance(data_type, DecimalType):
         return data_type.scale == 0 and data_type.precision <= 18

@@ -22,7 +22,6 @@ from rowferry.filesystem import Location
 from rowferry.functions.columns import column, is_true
 from rowferry.operators.merging import latest_per_key
 from rowferry.session import small_frame
-from rowferry.workspace import write_counted, write_parquet
 
 
 class _Part(NamedTuple):
@@ -49,6 +48,7 @@ class StoredTable:
 
     MAX_PATCH_SHARE = 0.1
     MAX_PATCHES = 16
+    MAX_PARTS = 64
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -150,6 +150,8 @@ class StoredTable:
                 return self.merge(rows)
             written = self._write_part(rows)
             self._change(parts=self._draft.parts + written)
+            if len(self._draft.parts) > self.MAX_PARTS:
+                self._join_small_parts()
             return _total(written)
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -206,27 +208,40 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
-        write_parquet(rows, folder)
+        rows.write.parquet(folder)
 
     def _write_part(self, rows: DataFrame) -> tuple[_Part, ...]:
+        """The count on record is that of reading the files back."""
         folder = f"{self.path}/rows-{uuid.uuid4().hex}"
-        count = write_counted(self._conform(rows), folder, self._write_rows)
+        self._write_rows(self._conform(rows), folder)
+        count = self._read_rows([folder], self.definition.schema).count()
         return (_Part(folder, count),) if count else ()
 
     def _write_patch(self, patch: DataFrame, number: int) -> tuple[_Part, ...]:
         folder = f"{self.path}/patch-{uuid.uuid4().hex}"
-        count = write_counted(patch.withColumn("_patch", F.lit(number)), folder)
+        patch.withColumn("_patch", F.lit(number)).write.parquet(folder)
+        count = self._read_patches([folder]).count()
         return (_Part(folder, count),) if count else ()
 
+    def _read_patches(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.definition.schema))
+        schema.add("_present", "boolean").add("_patch", "integer")
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _patched_keys(self, version: _Version) -> DataFrame:
         """The last word on each patched key. Within a patch, a row outlasts a removal."""
-        schema = StructType(list(version.definition.schema))
-        schema.add("_present", "boolean").add("_patch", "integer")
-        patches = self.spark.read.schema(schema).parquet(*[part.path for part in version.patches])
+        patches = self._read_patches([part.path for part in version.patches])
         if len(version.patches) == 1:
             return patches
         return latest_per_key(patches, version.definition.primary_key, ["_patch", "_present"])
 
+    def _join_small_parts(self) -> None:
+        """Keep frequent appends from leaving ever more folders to list."""
+        by_size = sorted(self._draft.parts, key=lambda part: part.rows)
+        small, large = by_size[: len(by_size) // 2 + 1], by_size[len(by_size) // 2 + 1 :]
+        rows = self._read_rows([part.path for part in small], self.definition.schema)
+        self._change(parts=(*large, *self._write_part(rows)))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = self.definition.schema
         if [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in schema]:

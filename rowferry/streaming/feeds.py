@@ -19,6 +19,9 @@ Sink = Callable[[DataFrame], None]
 
 FILES_PER_DELIVERY = 10_000
 
+# By default Spark ignores a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def parquet_feed(
     spark: SparkSession,
@@ -30,8 +33,8 @@ def parquet_feed(
     if not Location(spark, path).is_folder():
         parent, _, name = path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(path)
+    options = {"maxFilesPerTrigger": files_per_delivery, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def follow(

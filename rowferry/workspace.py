@@ -6,12 +6,11 @@ safe when executors are lost.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.errors import RowferryError
 from rowferry.filesystem import ScratchFolder
@@ -48,28 +47,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(token)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write into a folder that must not exist yet."""
-    rows.write.parquet(folder)
-
-
-def write_counted(
-    rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None] = write_parquet
-) -> int:
-    """Write rows and return their number, counted in the same pass."""
-    written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")), folder)
-    return written.get["rows"]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute rows once into the shared folder; return them as stored, and their number."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and return them as stored."""
     spark = rows.sparkSession
     folder = f"{_scratch.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    count = write_counted(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and return them as stored."""
-    return materialize_counted(rows)[0]
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which Parquet gives without reading any."""
+    stored = materialize(rows)
+    return stored, stored.count()

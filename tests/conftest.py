@@ -9,10 +9,14 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
-    session.conf.set("spark.sql.shuffle.partitions", "8")
-    # A zone with daylight saving shows up any code that depends on the session's zone.
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any code that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        # Checksum files double the cost of the many tiny writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

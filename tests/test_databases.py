@@ -2,8 +2,10 @@
 
 from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
 from rowferry.plans.job import parse_job
@@ -82,6 +84,26 @@ def test_a_condition_narrows_the_whole_query(database, scan, count):
     assert database.count(scan) == database.read(scan, 2, 10).count() == count
 
 
+def test_balanced_ranges_bridge_a_wide_gap_in_the_keys(database):
+    keys = [*range(400), 10**15, "null"]
+    database.run(f"insert into incoming (k) values {', '.join(map(str, keys))}")
+    rows = database.read(Scan("INCOMING"), readers=4, fetch_size=100, split_by="k", balanced=True)
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == len(keys)
+    assert max(sizes) <= 102
+
+
+def test_a_job_over_its_limits_does_not_truncate(database, copy):
+    report = copy([(7, "gus", 1), (8, "gus", 2)], writer={"preSql": ["truncate table people"]})
+    assert (report.outcome, people(database)) == ("over_limit", bag(START))
+
+
+def test_a_column_wrongly_named_as_primary_key_loses_no_row(database, copy):
+    rows = [(7, "gus", 1), (8, "hal", 1), (9, "gus", 2)]
+    copy(rows, {"primaryKey": "years"}, {"writeMode": "replace"})
+    assert people(database) == bag([*START, *rows[1:]])
+
+
 def test_insert_quarantines_rows_that_the_database_would_refuse(database, copy):
     rows = [(1, "new", 1), (4, "bob", 1), (5, "longer", 1), (6, "dee", 1), (6, "eve", 1)]
     report = copy(rows, errorLimit={"record": 4})
@@ -161,3 +183,16 @@ def test_each_server_has_its_own_address_schema_and_quoting(spark, kind, url, ta
 )
 def test_each_server_has_its_own_upsert(kind, ending):
     assert dialect_named(kind).upsert_from("target", "stage", ["k", "v"], ["k"]).endswith(ending)
+
+
+def test_postgresql_statements_work_in_an_engine_with_its_grammar():
+    dialect, names = dialect_named("postgresql"), ["Key", "order"]
+    with duckdb.connect() as engine:
+        engine.sql('create table t ("Key" int primary key, "order" int, kept int)')
+        engine.sql("insert into t values (1, 1, 1), (2, 2, 2)")
+        engine.sql(dialect.create_empty_copy("stage", "t", names))
+        engine.sql("insert into stage values (2, null), (3, 9)")
+        engine.sql(dialect.upsert_from("t", "stage", names, ["Key"]))
+        assert bag(engine.table("t").fetchall()) == bag([(1, 1, 1), (2, None, 2), (3, 9, None)])
+        engine.sql(dialect.delete_matching("t", "stage", ["Key"]))
+        assert engine.table("t").fetchall() == [(1, 1, 1)]

@@ -68,6 +68,16 @@ def test_any_series_of_merges_equals_a_dictionary(spark, frame, table):
         assert bag(StoredTable(spark, table.path).read()) == bag(zip(expected.values(), expected))
 
 
+def test_many_appends_do_not_leave_many_folders(frame, table):
+    table.MAX_PARTS = 3
+    (large,) = table.folders()
+    for key in range(100, 105):
+        table.append(frame(SCHEMA, [("new", key)]))
+    assert len(table.folders()) <= 3
+    assert large in table.folders()
+    assert sorted(row.id for row in table.read().collect()) == list(range(105))
+
+
 def test_a_removed_key_can_be_appended_again(frame, table):
     table.merge(frame(SCHEMA, []), frame("id int", [(5,)]))
     table.append(frame(SCHEMA, [("back", 5)]))

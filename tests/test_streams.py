@@ -1,19 +1,25 @@
 """Streams give the batch result after every delivery, whatever its order, repeats and stops."""
 
+import os
 import random
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
+from rowferry.definition import TableDefinition
 from rowferry.jobs import sql_definition
 from rowferry.jobs.streams import queries as streams
 from rowferry.jobs.tables import LOG_ENTRY
 from rowferry.sources.stored import StoredTable
+from rowferry.streaming.feeds import follow, parquet_feed
 from rowferry.streaming.monitors import ErrorMonitor, StallMonitor
+from rowferry.streaming.tables import append_once
 from tests.support import bag, run_sql, stop_at_publish
 
 START = datetime(2025, 1, 1)
@@ -52,6 +58,25 @@ def test_overlapping_deliveries_with_a_stop_before_the_last_write(
         assert set(bag(StoredTable(spark, f"{work}/quarantine").read()).values()) == {1}
 
 
+def test_a_running_stream_takes_new_files_however_they_are_dated(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    definition = TableDefinition(StructType.fromDDL("id bigint"), ("id",))
+    table = StoredTable.create(spark, f"{tmp_path}/table", definition)
+    feed = parquet_feed(spark, str(arrivals), definition.schema)
+    query = follow(feed, append_once(table), f"{tmp_path}/checkpoint", every="100 milliseconds")
+    try:
+        for key, dated in [(1, START), (2, START - timedelta(days=400))]:
+            draft = tmp_path / f"{key}.parquet"
+            pq.write_table(pa.table({"id": [0, key]}), draft)
+            os.utime(draft, (dated.timestamp(), dated.timestamp()))
+            os.link(draft, arrivals / draft.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(table.read()) == bag([(0,), (1,), (2,)])
+
+
 @pytest.fixture
 def deliver(frame):
     """Hand a monitor one entry of run 1, and return its report."""

@@ -179,6 +179,21 @@ def test_a_cursor_run_stopped_around_a_commit_neither_loses_nor_repeats(jobs, st
     assert report.hooks == []
 
 
+@pytest.mark.parametrize(
+    "mode, ids, errors", [("insert", [1, 2], 2), ("replace", [3, 4], 0), ("update", [1, 2], 2)]
+)
+def test_a_resumed_cursor_run_still_keeps_unique_keys(jobs, mode, ids, errors):
+    jobs.source((1, "a", "1"), (2, "b", "1"), (3, "B", "1"), (4, "A", "1"))
+    reader = {"useCursor": True, "primaryKey": "key", "batchSize": 3}
+    writer = {"writeMode": mode, "batchesPerCommit": 1, **TRUNCATE}
+    with stop_at_publish(8):
+        assert "Stopped" in jobs.run(reader, writer, errorLimit=LENIENT).message
+    assert "different job" in jobs.run({**reader, "where": "key > 1"}, writer).message
+    report = jobs.run(reader, writer, errorLimit=LENIENT)
+    assert jobs.rows("people", "id") == bag((key,) for key in ids)
+    assert (report.source_rows, report.processed_rows, report.error_rows) == (4, 4 - errors, errors)
+
+
 def test_later_commits_displace_earlier_ones_and_a_finished_run_starts_anew(jobs):
     definition = {**PEOPLE, "columns": PEOPLE["columns"] + ", batch bigint"}
     reader = {"useCursor": True, "primaryKey": "key", "batchSize": 2}
