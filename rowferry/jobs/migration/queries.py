@@ -58,7 +58,7 @@ def snapshot_then_catch_up(
 ) -> DataFrame:
     """Migrate the live user table: a snapshot, then the good changes that are newer than it."""
     tables = TableFolder(spark, data_dir)
-    changes = tables["user_changes"].select(*USER.names, "seq").distinct()
+    changes = tables["user_changes"].select(*USER.names, "seq")
     work = work_folder(spark, work_dir)
     return migrate_live_table(tables["src_users"], changes, USER_RULES, "updated_at", "seq", work)
 

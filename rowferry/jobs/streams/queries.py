@@ -112,5 +112,5 @@ def _watch_log(
     work: str,
 ) -> DataFrame:
     entries = parquet_feed(spark, TableFolder(spark, data_dir).parquet_path("batch_log"), LOG_ENTRY)
-    drain(monitor.select(entries), monitor, f"{work}/checkpoint")
+    drain(entries, monitor, f"{work}/checkpoint")
     return monitor.table.read()

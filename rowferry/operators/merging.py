@@ -73,18 +73,20 @@ def updated_rows(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     kept = [name for name in target.columns if name not in changes.columns]
     if not kept:
         return changes
+    changed_keys = changes.select(columns(key))
+    # A left join cannot broadcast its left side, so few changes narrow the target beforehand.
+    if will_be_broadcast(changed_keys):
+        target = target.join(changed_keys, list(key), "left_semi")
     return changes.join(target.select(columns([*key, *kept])), list(key), "left")
 
 
 def newer_rows(
     target: DataFrame, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Like `updated_rows`, for each key's last change and only if it is later than the target's.
+    """Like `updated_rows`, but only the changes that are later than the target's row.
 
     The target must store the `order_by` columns; null there is earlier than any value.
     """
-    version = F.struct(*columns(order_by))
-    latest = latest_per_key(changes, key, order_by)
-    completed = updated_rows(target.withColumn("_stored", version), latest, key)
-    stored = F.col("_stored")
+    version, stored = F.struct(*columns(order_by)), F.col("_stored")
+    completed = updated_rows(target.withColumn("_stored", version), changes, key)
     return completed.where(stored.isNull() | (version > stored)).drop("_stored")

@@ -41,7 +41,8 @@ def lookup(
     if not hot_keys:
         return rows.join(table, on, how)
     pieces = first_that_holds(((key_hash.isin(keys), n) for n, keys in hot_keys.items()), 1)
-    row_hash = F.xxhash64(*columns(spread_by or rows.columns))
+    # The partition number also parts exact copies of a row, and is the same when a task reruns.
+    row_hash = F.xxhash64(F.spark_partition_id(), *columns(spread_by or rows.columns))
     salted = rows.withColumn(_SALT, F.pmod(row_hash, pieces).cast("int"))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

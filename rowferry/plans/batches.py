@@ -9,7 +9,7 @@ from rowferry.definition import TableDefinition
 from rowferry.functions.columns import column, columns
 from rowferry.operators.csv_lines import judge_files, rejected_lines, screen_lines
 from rowferry.operators.limits import ErrorLimits
-from rowferry.operators.screening import REASON, accepted, screen
+from rowferry.operators.screening import REASON, accepted, convert, screen
 from rowferry.operators.skew import lookup
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import materialize
@@ -20,15 +20,20 @@ def load_whole_batches(
 ) -> DataFrame:
     """Store batches without a bad row as table `target`, and the others as `failed_batches`.
 
+    Rows with the same position are copies, and count once.
+
     Returns:
         Per batch: row_count, bad_rows, committed, loaded_rows as counted in the target,
         error_records, which includes the good rows of a failed batch, and first_bad_<position>.
     """
-    screened = materialize(screen(rows, rules))
+    screened = screen(rows, rules)
     bad = F.col(REASON).isNotNull()
     first_bad = f"first_bad_{position}"
     verdicts = materialize(
-        screened.groupBy(columns(batch)).agg(
+        screened.select(columns([position, *batch, REASON]))
+        .distinct()
+        .groupBy(columns(batch))
+        .agg(
             F.count("*").alias("row_count"),
             F.count_if(bad).alias("bad_rows"),
             (F.count_if(bad) == 0).alias("committed"),
@@ -37,9 +42,9 @@ def load_whole_batches(
     )
     failed = verdicts.where("NOT committed").select(columns(batch))
     kept_back = lookup(screened, failed, batch, "left_semi", [position])
-    StoredTable.holding(kept_back, f"{folder}/failed_batches")
-    whole = accepted(lookup(screened, failed, batch, "left_anti", [position]), rules)
-    target = StoredTable.holding(whole, f"{folder}/target")
+    StoredTable.holding(kept_back.distinct(), f"{folder}/failed_batches")
+    whole = convert(lookup(rows, failed, batch, "left_anti", [position]), rules)
+    target = StoredTable.holding(whole.distinct(), f"{folder}/target")
     return _with_loaded_rows(verdicts, target, batch).select(
         *columns(batch),
         "row_count",
@@ -94,7 +99,7 @@ def replay_batches(
 
     catch_up_log()
     settled = committed.select(columns(batch)).union(load_log.read().select(columns(batch)))
-    recovery.append(lookup(rows.distinct(), settled.distinct(), batch, "left_anti", like=rows))
+    recovery.append(lookup(rows, materialize(settled.distinct()), batch, "left_anti").distinct())
     catch_up_log()
     return recovery
 

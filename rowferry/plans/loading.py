@@ -95,9 +95,9 @@ def update_if_newer(table: StoredTable, rows: DataFrame, order_by: Sequence[str]
     The table stores the `order_by` columns, and only a change that is later in them counts.
     """
     with table.transaction():
-        key = list(table.definition.primary_key)
-        touched = table.read().join(rows.select(columns(key)).distinct(), key, "left_semi")
-        table.merge(newer_rows(touched, rows, key, order_by))
+        key = table.definition.primary_key
+        latest = materialize(latest_per_key(rows, key, order_by))
+        table.merge(newer_rows(table.read(), latest, key, order_by))
 
 
 def _removed_by(

@@ -19,7 +19,6 @@ from rowferry.plans.runner import require_done, run_job
 from rowferry.session import side_by_side, small_frame
 from rowferry.sources.scan import Scan, TableFolder
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize_counted
 
 _EXACT_TIME = "exact_change_time"
 _LEDGER_SCHEMA = (
@@ -77,7 +76,7 @@ def migrate_live_table(
 
     Per primary key the latest `changed_at` wins, then the greatest `position`, which snapshot
     rows lack. Stored times are cut to whole seconds, so the exact one is kept beside them.
-    Changes that break the rules go to table `quarantine`.
+    Changes that break the rules go to table `quarantine`. Repeated changes count once.
 
     Returns:
         The target's rows, each with the position of the change that it came from.
@@ -95,8 +94,9 @@ def migrate_live_table(
             target.overwrite(start)
             target.set_state(snapshot_loaded=True)
 
-    screened, changes_read = materialize_counted(screen(changes, rules))
+    screened = screen(changes, rules)
     good = accepted(screened, rules)
-    set_aside(rejected(screened), good, changes_read, f"{folder}/quarantine")
+    all_once, good_once = (rows.select(column(position)).distinct() for rows in (changes, good))
+    set_aside(rejected(screened).distinct(), good_once, all_once.count(), f"{folder}/quarantine")
     update_if_newer(target, stored_form(good).select(start.columns), [_EXACT_TIME, position])
     return target.read().drop(_EXACT_TIME)

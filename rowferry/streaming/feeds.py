@@ -12,10 +12,10 @@ from rowferry.functions.columns import all_of, column, columns
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.skew import lookup
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize_counted, scratch_scope
+from rowferry.workspace import scratch_scope
 
 Sink = Callable[[DataFrame], None]
-"""Applies one delivery, which is not empty and holds no row twice."""
+"""Applies one delivery."""
 
 FILES_PER_DELIVERY = 10_000
 
@@ -44,9 +44,7 @@ def follow(
 
     def deliver(delivery: DataFrame, _: int) -> None:
         with scratch_scope(feed.sparkSession):
-            rows, count = materialize_counted(delivery.distinct())
-            if count:
-                sink(rows)
+            sink(delivery)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = feed.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)

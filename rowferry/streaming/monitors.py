@@ -1,7 +1,7 @@
 """Sinks that keep reports current from a feed of batch log entries.
 
-Each monitor keeps its tables in one folder. `select` narrows the feed to what it needs, calling
-it applies a delivery, and `table` is the report. A delivery recomputes only what it touches.
+Each monitor keeps its tables in one folder. Calling it applies a delivery, which recomputes only
+what it touches, and `table` is the report.
 """
 
 from datetime import timedelta
@@ -37,11 +37,9 @@ class ProgressMonitor:
         )
         self.table = _open(spark, f"{folder}/progress", window, *self._WINDOW)
 
-    def select(self, feed: DataFrame) -> DataFrame:
-        start = window_start(F.col("logged_at"), self._window_seconds)
-        return feed.select("log_id", "run_id", start.alias("window_start"), "kind", "records")
-
-    def __call__(self, delivery: DataFrame) -> None:
+    def __call__(self, entries: DataFrame) -> None:
+        start = window_start(F.col("logged_at"), self._window_seconds).alias("window_start")
+        delivery = entries.select("log_id", "run_id", start, "kind", "records")
         append_once(self._entries)(delivery)
         self.table.merge(
             rows_matching(self._entries, delivery, self._WINDOW)
@@ -74,10 +72,8 @@ class ErrorMonitor:
         )
         self.table = _open(spark, f"{folder}/alerts", alert, "run_id")
 
-    def select(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_kind(WRITTEN, FAILED)).select(self._outcomes.definition.columns)
-
-    def __call__(self, delivery: DataFrame) -> None:
+    def __call__(self, entries: DataFrame) -> None:
+        delivery = entries.where(is_kind(WRITTEN, FAILED)).select(self._outcomes.definition.columns)
         append_once(self._outcomes)(delivery)
         alerted = self.table.read().select("run_id", F.col("logged_at").alias("alerted_at"))
         unsettled = materialize(
@@ -105,9 +101,6 @@ class StallMonitor:
         self._batches = _open(spark, f"{folder}/batches", batch, *BATCH)
         self.table = _open(spark, f"{folder}/stalled", batch, *BATCH)
 
-    def select(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*BATCH, "kind", "records", "logged_at")
-
     def __call__(self, delivery: DataFrame) -> None:
         touched = materialize(self._updated_batches(delivery))
         self._batches.merge(touched)

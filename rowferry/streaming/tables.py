@@ -22,7 +22,11 @@ def append_once(table: StoredTable) -> Sink:
 
     def sink(delivery: DataFrame) -> None:
         with table.transaction():
-            table.append(delivery.join(rows_matching(table, delivery, key), key, "left_anti"))
+            rows = delivery.distinct()
+            if table.folders():
+                rows = materialize(rows)
+                rows = rows.join(rows_matching(table, rows, key), key, "left_anti")
+            table.append(rows)
 
     return sink
 
@@ -47,6 +51,7 @@ def replace_on_all_keys(table: StoredTable, position: str, holders_path: str) ->
     )
 
     def sink(delivery: DataFrame) -> None:
+        delivery = materialize(delivery.distinct())
         made = claims(delivery, definition.keys, position)
         known = holders.read().join(made.select(CLAIM).distinct(), CLAIM, "left_semi")
         rivals = made.unionByName(materialize(known)) if holders.folders() else made

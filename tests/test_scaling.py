@@ -43,6 +43,11 @@ def test_lookup_spreads_hot_keys_over_tasks(spark, skewed):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.3
 
 
+def test_lookup_spreads_exact_copies_of_a_row(spark, skewed):
+    copies = spark.range(ROWS, numPartitions=64).selectExpr("id div 25000 * id AS key")
+    assert largest_task_share(lookup(copies, skewed.select("id").toDF("key"), ["key"])) < 0.3
+
+
 def test_numbering_spreads_a_hot_partition_over_tasks(skewed):
     numbered = number_rows(skewed, ["id"], "n", ["key"])
     assert largest_task_share(numbered.where("n > 0")) < 0.3

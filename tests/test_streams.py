@@ -83,7 +83,7 @@ def deliver(frame):
 
     def apply(monitor, second, batch_id, kind, records=10):
         entry = (second, 1, batch_id, kind, records, START + timedelta(seconds=second))
-        monitor(monitor.select(frame(LOG_ENTRY, [entry])))
+        monitor(frame(LOG_ENTRY, [entry]))
         return [row.batch_id for row in monitor.table.read().collect()]
 
     return apply
