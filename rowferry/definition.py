@@ -98,6 +98,8 @@ class TableDefinition:
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> "TableDefinition":
         """Read what `to_json` wrote. Only `columns` is needed, and it may be DDL text."""
+        if unknown := set(document) - set(cls(StructType()).to_json()):
+            raise ValueError(f"the definition has unknown keys: {', '.join(sorted(unknown))}")
         declared = document["columns"]
         parse = StructType.fromDDL if isinstance(declared, str) else StructType.fromJson
         return cls(

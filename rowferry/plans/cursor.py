@@ -22,7 +22,8 @@ from rowferry.operators.batching import batch_keys
 from rowferry.operators.ordering import number_rows
 from rowferry.operators.screening import DUPLICATE_KEY, REASON, Rule
 from rowferry.operators.skew import lookup
-from rowferry.plans.transfer import CURSOR, Transfer
+from rowferry.plans.readers import CURSOR
+from rowferry.plans.transfer import Transfer
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import materialize
 
@@ -38,7 +39,7 @@ class CursorRun:
 
     def __init__(self, transfer: Transfer):
         job = transfer.job
-        if job.reader.order_column.lower() not in map(str.lower, transfer.source_columns):
+        if job.reader.order_column.lower() not in map(str.lower, transfer.source.columns):
             raise JobRefused(f"the cursor column {job.reader.order_column} is not read")
         if job.writer.batch_column not in ("", *transfer.target.definition.columns):
             raise JobRefused(f"the target has no column {job.writer.batch_column}")

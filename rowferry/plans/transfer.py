@@ -4,15 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType
 
 from rowferry.definition import TableDefinition
-from rowferry.errors import ErrorLimitPassed, IntegrityError, JobRefused
-from rowferry.functions.columns import column, columns
-from rowferry.operators.mapping import WILDCARD, cut_times, map_by_position, resolve_columns
+from rowferry.errors import ErrorLimitPassed, IntegrityError
+from rowferry.operators.mapping import cut_times, map_by_position
 from rowferry.operators.merging import latest_per_value, surviving_rows
 from rowferry.operators.screening import (
     COLUMN,
@@ -23,21 +21,16 @@ from rowferry.operators.screening import (
     rejected,
     screen,
 )
-from rowferry.plans.endpoints import open_source, open_target
 from rowferry.plans.hooks import leaves_empty, run_hooks
 from rowferry.plans.job import Job
+from rowferry.plans.readers import CURSOR, POSITION, open_source
 from rowferry.plans.report import RunReport
+from rowferry.plans.writers import open_target
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-CURSOR = "source_cursor"
-"""The column that carries the uncut value of the job's order column through a transfer."""
-
-POSITION = "source_position"
-"""The column that carries the load order, unless one of the target's own columns does."""
-
 
 class Transfer:
     """One run of a job. Making one opens both ends and maps the columns, but changes nothing.
@@ -48,18 +41,12 @@ class Transfer:
     def __init__(self, spark: SparkSession, job: Job, folder: str, report: RunReport):
         self.spark, self.job, self.folder, self.report = spark, job, folder, report
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        try:
-            self.source = open_source(spark, job)
-        except AnalysisException as error:
-            raise JobRefused(f"the source cannot be read: {error.getMessage()}") from None
-
-        selected = self._select(self.source.rows)
-        self.source_columns = [name for name in selected.columns if name != CURSOR]
-        self.target = open_target(spark, job, self._definition_like(selected.drop(CURSOR)))
+        self.source = open_source(spark, job)
+        self.target = open_target(spark, job, self.source)
         definition = self.target.definition
         open_columns = [name for name in definition.columns if name != job.writer.batch_column]
-        mapped = map_by_position(self.source_columns, job.writer.columns, open_columns)
-        self.rows = selected.toDF(*mapped, *selected.columns[len(mapped) :])
+        mapped = map_by_position(self.source.columns, job.writer.columns, open_columns)
+        self.rows = self.source.rows.toDF(*mapped, *self.source.rows.columns[len(mapped) :])
         self._keys = definition.keys_within(mapped)
         self.mode = job.writer.mode if self._keys else "insert"
         self._position = self._position_among(mapped)
@@ -83,13 +70,9 @@ class Transfer:
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """Fix the rows and their load order for all later steps, and cut their times."""
-        must_copy = self.source.live
-        if self._keys and self._cursor_is_position():
-            rows = rows.withColumn(self._position, F.col(CURSOR).cast("long"))
-        elif self._keys:
-            ordered = rows.orderBy(CURSOR) if CURSOR in rows.columns else rows
-            rows, must_copy = ordered.withColumn(POSITION, F.monotonically_increasing_id()), True
-        return cut_times(materialize(rows) if must_copy else rows, keep=[CURSOR])
+        if self.source.live:
+            rows = materialize(rows)
+        return cut_times(self._with_position(rows) if self._keys else rows, keep=[CURSOR])
 
     def admit(
         self, rows: DataFrame, first: Sequence[Rule] = (), processed_before: int | None = None
@@ -164,37 +147,24 @@ class Transfer:
         self.run_hooks("post")
         report.target_rows = self._count_after_hooks("post", report.target_after)
 
-    def _select(self, rows: DataFrame) -> DataFrame:
-        """The job's source columns, followed by `CURSOR` if it names an order."""
-        reader = self.job.reader
-        chosen: list[Column | str] = ["*"]
-        if not reader.scan.query:
-            chosen = columns(resolve_columns(reader.scan.columns, rows.columns))
-        if reader.order_column:
-            (order,) = resolve_columns([reader.order_column], rows.columns)
-            chosen.append(column(order).alias(CURSOR))
-        return rows.select(chosen)
-
-    def _definition_like(self, rows: DataFrame) -> TableDefinition:
-        """A keyless table that takes the rows as they are, under the writer's names."""
-        listed = self.job.writer.columns
-        renames = WILDCARD not in listed and len(listed) == len(rows.columns)
-        named = rows.toDF(*listed) if renames else rows
-        if batch_column := self.job.writer.batch_column:
-            named = named.withColumn(batch_column, F.lit(None).cast("long"))
-        return TableDefinition(named.schema.toNullable())
-
-    def _cursor_is_position(self) -> bool:
-        return self.source.keyed and isinstance(self.rows.schema[CURSOR].dataType, IntegralType)
-
     def _position_among(self, mapped: Sequence[str]) -> str:
         """A bigint primary key that is stored as it is needs no check for duplicates."""
-        target_of = dict(zip(map(str.lower, self.source_columns), mapped))
+        target_of = dict(zip(map(str.lower, self.source.columns), mapped))
         name = target_of.get(self.job.reader.primary_key.lower())
         schemas = self.rows.schema, self.target.definition.schema
         unchanged = name and all(isinstance(schema[name].dataType, LongType) for schema in schemas)
         return name if unchanged and self.source.keyed else POSITION
 
+    def _with_position(self, rows: DataFrame) -> DataFrame:
+        """Rows with distinct positions that rise in the job's order, or else in read order."""
+        if self.source.keyed and isinstance(rows.schema[CURSOR].dataType, IntegralType):
+            return rows.withColumn(self._position, F.col(CURSOR).cast("long"))
+        if CURSOR in rows.columns:
+            # Breaking ties lets the sort spread a frequent value over many tasks.
+            untied = rows.withColumn(POSITION, F.xxhash64("*", F.spark_partition_id()))
+            rows = untied.orderBy(CURSOR, POSITION)
+        return materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()))
+
     def _rules(self) -> TableDefinition:
         """The target's rules. An update also requires the key by which it finds its row."""
         definition = self.target.definition

@@ -1,42 +1,30 @@
-"""Opening the source and the target that a job names."""
+"""The target that a job's writer names: a stored table or a database table."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from typing import Any, NamedTuple, Protocol
+from typing import Any, Protocol
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from rowferry.definition import TableDefinition
-from rowferry.filesystem import Location
+from rowferry.errors import JobRefused
 from rowferry.functions.columns import columns
+from rowferry.operators.mapping import WILDCARD
 from rowferry.operators.merging import latest_per_value, surviving_rows
 from rowferry.plans import loading
 from rowferry.plans.hooks import action_of, execute_on_stored, name_target
-from rowferry.plans.job import Job
-from rowferry.sources.csv_files import CsvTable, read_csv
+from rowferry.plans.job import Job, Writer
+from rowferry.plans.readers import CURSOR, Source
+from rowferry.sources.csv_files import CsvTable
 from rowferry.sources.database import Database
-from rowferry.sources.scan import Scan, TableFolder, query_tables
+from rowferry.sources.scan import Scan
 from rowferry.sources.stored import StoredTable
 
 _STORED_KINDS = {"parquet": StoredTable, "csv": CsvTable}
 
 
-class Source(NamedTuple):
-    """The rows that meet a job's query and condition, before its column list is applied.
-
-    Attributes:
-        keyed: The values of the job's order column are unique.
-        live: Reading twice may give different rows, so they must be copied out once.
-        unreadable: Records that could not be made into rows.
-    """
-
-    rows: DataFrame
-    keyed: bool
-    live: bool = False
-    unreadable: DataFrame | None = None
-
-
 class Target(Protocol):
     """A table to load. Rows come in its names and types, and `position` orders them.
 
@@ -56,25 +44,14 @@ class Target(Protocol):
     def update(self, rows: DataFrame, position: str) -> None: ...
 
 
-def open_source(spark: SparkSession, job: Job) -> Source:
-    reader = job.reader
-    if reader.kind == "parquet":
-        rows = TableFolder(spark, reader.parameter["path"]).filtered(reader.scan)
-        return Source(rows, keyed=bool(reader.primary_key))
-    if reader.kind == "csv":
-        return _open_csv(spark, job)
-    return _open_database(spark, job)
-
-
-def open_target(spark: SparkSession, job: Job, if_new: TableDefinition) -> Target:
-    """A stored table that is missing is created from the writer's `definition`, else `if_new`."""
+def open_target(spark: SparkSession, job: Job, source: Source) -> Target:
+    """The job's target. A database table must exist; a stored table is created when loaded."""
     writer = job.writer
     if writer.kind not in _STORED_KINDS:
         return DatabaseTarget(Database.from_parameter(spark, writer.kind, writer.parameter), job)
-    declared = writer.parameter.get("definition")
     table = _STORED_KINDS[writer.kind](spark, f"{writer.parameter['path']}/{writer.table}")
-    definition = TableDefinition.from_json(declared) if declared else if_new
-    return StoredTarget(table, writer.table, table.definition if table.exists() else definition)
+    definition = table.definition if table.exists() else _new_definition(writer, source)
+    return StoredTarget(table, writer.table, definition)
 
 
 class StoredTarget:
@@ -191,34 +168,16 @@ class DatabaseTarget:
         return [name for name in self.definition.columns if name in rows.columns]
 
 
-def _open_database(spark: SparkSession, job: Job) -> Source:
-    """A job's word that a column is unique counts only if the catalog confirms it."""
-    reader, scan = job.reader, job.reader.scan
-    database = Database.from_parameter(spark, reader.kind, reader.parameter)
-    rows = database.read(
-        scan, job.channels, reader.batch_size, reader.order_column, reader.balanced
-    )
-    declared = () if scan.query else database.describe(scan.table).keys
-    keyed = reader.primary_key.lower() in (key.name.lower() for key in declared)
-    return Source(rows, keyed, live=True)
-
-
-def _open_csv(spark: SparkSession, job: Job) -> Source:
-    """Table NAME is a table that a CSV writer stored, a folder NAME, or the file NAME.csv."""
-    scan, parameter = job.reader.scan, job.reader.parameter
-    path = f"{parameter['path']}/{scan.table}"
-    if CsvTable(spark, path).exists():
-        rows, unreadable = CsvTable(spark, path).read(), None
-    else:
-        declared = parameter.get("fields")
-        rows, unreadable = read_csv(
-            spark,
-            path if Location(spark, path).exists() else f"{path}.csv",
-            StructType.fromDDL(declared) if declared else None,
-            parameter.get("options"),
-        )
-    if scan.query:
-        rows = query_tables(spark, scan.query, {scan.table: rows})
-    if scan.where:
-        rows = rows.where(scan.where)
-    return Source(rows, keyed=bool(job.reader.primary_key), unreadable=unreadable)
+def _new_definition(writer: Writer, source: Source) -> TableDefinition:
+    """What the job declares, else a keyless table of the source's types and the writer's names."""
+    if declared := writer.parameter.get("definition"):
+        try:
+            return TableDefinition.from_json(declared)
+        except (KeyError, TypeError, ValueError, ParseException) as error:
+            raise JobRefused(f"the writer's definition is faulty: {error}") from None
+    rows = source.rows.drop(CURSOR)
+    if WILDCARD not in writer.columns and len(writer.columns) == len(rows.columns):
+        rows = rows.toDF(*writer.columns)
+    if writer.batch_column:
+        rows = rows.withColumn(writer.batch_column, F.lit(None).cast("long"))
+    return TableDefinition(rows.schema.toNullable())

@@ -74,6 +74,10 @@ class MySql(Dialect):
     def hash_bucket(self, name: str, buckets: int) -> str:
         return f"MOD(CRC32({self.quote(name)}), {buckets})"
 
+    def delete_matching(self, table: str, stage: str, key: Sequence[str]) -> str:
+        """A join, since older servers would run the subquery once per row of the table."""
+        return f"DELETE t FROM {table} t JOIN {stage} s ON {self._pairs(key, 't.', 's.', ' AND ')}"
+
     def upsert_from(self, table: str, stage: str, names: Sequence[str], key: Sequence[str]) -> str:
         changes = self._pairs([name for name in names if name not in key] or key, "", "s.")
         return f"{self.insert_from(table, stage, names)} ON DUPLICATE KEY UPDATE {changes}"

@@ -66,7 +66,8 @@ class StoredTable:
     ) -> Self:
         """The table at a path. A new one is empty, or shares the Parquet files of `starting_from`.
 
-        Shared files are only ever read, so this copies a table of any size at no cost.
+        Shared files are only ever read, so this copies a table of any size at no cost. They must
+        stay as they are for as long as the table lists them among its `folders`.
         """
         table = cls(spark, path)
         if not table.exists():
@@ -260,8 +261,8 @@ class StoredTable:
             self._seen = _Version(
                 number,
                 TableDefinition.from_json(stored["definition"]),
-                tuple(_Part(*part) for part in stored["parts"]),
-                tuple(_Part(*part) for part in stored["patches"]),
+                self._located(stored["parts"]),
+                self._located(stored["patches"]),
                 stored["state"],
             )
         return self._seen
@@ -281,8 +282,8 @@ class StoredTable:
     def _publish(self, version: _Version) -> None:
         stored = {
             "definition": version.definition.to_json(),
-            "parts": version.parts,
-            "patches": version.patches,
+            "parts": self._relative(version.parts),
+            "patches": self._relative(version.patches),
             "state": version.state,
         }
         try:
@@ -291,6 +292,13 @@ class StoredTable:
             raise ConcurrentWrite(f"{self.path} was changed by another writer") from None
         self._seen = version
 
+    def _relative(self, parts: Sequence[_Part]) -> list[_Part]:
+        """The table's own folders are recorded by name alone, so that it can be moved or copied."""
+        return [_Part(path.removeprefix(f"{self.path}/"), rows) for path, rows in parts]
+
+    def _located(self, parts: Sequence[_Part]) -> tuple[_Part, ...]:
+        return tuple(_Part(p if "/" in p else f"{self.path}/{p}", rows) for p, rows in parts)
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
 

@@ -1,6 +1,7 @@
 """Stored tables and the shared work folder."""
 
 import random
+import shutil
 from pathlib import Path
 from unittest import mock
 
@@ -96,6 +97,13 @@ def test_a_copy_never_changes_the_files_that_it_started_from(spark, frame, table
     assert (copy.read().count(), table.read().count()) == (1, 100)
 
 
+def test_a_copied_folder_is_a_table_of_its_own(spark, table, tmp_path_factory):
+    path = shutil.copytree(table.path, tmp_path_factory.mktemp("elsewhere") / "table")
+    copy = StoredTable(spark, str(path))
+    assert [Path(folder).parent for folder in copy.folders()] == [path]
+    assert bag(copy.read()) == bag(table.read())
+
+
 def test_a_definition_is_stored_in_full(spark, work):
     definition = TableDefinition(
         StructType.fromDDL("id bigint, name string, at timestamp_ntz"),

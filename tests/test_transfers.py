@@ -6,6 +6,7 @@ import logging
 import pytest
 
 from rowferry.cli import main
+from rowferry.definition import TableDefinition
 from rowferry.plans.job import parse_job
 from rowferry.plans.runner import run_job
 from rowferry.sources.scan import Scan, TableFolder
@@ -22,6 +23,7 @@ PEOPLE = {
 KEYLESS = {"columns": PEOPLE["columns"]}
 LENIENT = {"enabled": False}
 TRUNCATE = {"preSql": ["truncate people"]}
+ANN_AND_BOB = bag([(1, "ann", 30), (2, "bob", 40)])
 
 
 class Transfers:
@@ -60,13 +62,11 @@ def jobs(spark, frame, work):
 
 @pytest.fixture
 def filled(jobs):
-    assert jobs.source((1, "ann", "30"), (2, "bob", "40")).run().integrity == "ok"
+    table = StoredTable.create(jobs.spark, f"{jobs.work}/people", TableDefinition.from_json(PEOPLE))
+    table.append(jobs.frame(PEOPLE["columns"], ANN_AND_BOB))
     return jobs
 
 
-ANN_AND_BOB = bag([(1, "ann", 30), (2, "bob", 40)])
-
-
 def test_insert_keeps_apart_what_the_target_would_refuse(filled):
     good = [(3, "cy", None), (8, "dee", "-1")]
     bad = [(None, "x", "?"), (4, "longer", "?"), (5, "e", "?"), (1, "dee", "1"), (6, "BOB ", "1")]
@@ -120,6 +120,8 @@ def test_generated_ids_continue_above_the_stored_ones(jobs):
         ([], {"columns": ["*"]}, {}, {}, "invalid"),
         ([], {"table": "nosuch"}, {}, {}, "invalid"),
         ([], {"where": "nosuch > 1"}, {}, {}, "invalid"),
+        ([], {"selectSql": "select no, login, 1 reject_reason from source"}, {}, {}, "invalid"),
+        ([], {}, {"table": "new", "definition": {**PEOPLE, "primarykey": []}}, {}, "invalid"),
         ([], {"useCursor": True}, {}, {}, "invalid"),
         ([], {}, {"columns": ["id", "name", "NAME"]}, {}, "invalid"),
     ],
@@ -154,6 +156,7 @@ def test_times_and_bytes_reach_a_text_target_in_portable_form(jobs):
 
 
 def test_a_query_leaves_the_sessions_views_alone(spark, filled):
+    filled.source((1, "ann", "30"), (2, "bob", "40"))
     spark.range(7).createTempView("source")
     try:
         scan = Scan(query="select login from SOURCE join people on key = id", where="age > 35")
