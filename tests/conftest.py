@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from rowferry.session import local_session, session_setting, small_frame
+from rowferry.sources.stored import StoredTable
 from tests import odd_tables
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +61,45 @@ def no_broadcast(spark):
 def either_join(request, spark):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
         yield
+
+
+@pytest.fixture
+def each_case(subtests, tmp_path):
+    """Run `check(work, *case)` for slow cases side by side, each in a work folder of its own."""
+
+    def run(check, cases):
+        with ThreadPoolExecutor(6) as pool:
+            started = [pool.submit(check, f"{tmp_path}/{n}", *case) for n, case in enumerate(cases)]
+        for case, outcome in zip(cases, started):
+            with subtests.test(str(case)):
+                outcome.result()
+
+    return run
+
+
+@pytest.fixture
+def stop_at_publish(monkeypatch):
+    """A block in which work stops just before the nth change to a table in a folder shows.
+
+    The block gets the list of the tables whose changes were attempted.
+    """
+    publish, plans = StoredTable._publish, {}
+
+    def counting(table, version):
+        for work, (number, attempts) in list(plans.items()):
+            if Path(table.path).is_relative_to(work):
+                attempts.append(table.path)
+                if len(attempts) >= number:
+                    raise Stopped
+        publish(table, version)
+
+    @contextmanager
+    def stopping(work: str, number: int):
+        plans[work] = (number, [])
+        try:
+            yield plans[work][1]
+        finally:
+            del plans[work]
+
+    monkeypatch.setattr(StoredTable, "_publish", counting)
+    return stopping

@@ -2,15 +2,11 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
 
-from rowferry.sources.stored import StoredTable
-
 
 def bag(rows) -> Counter:
     """Rows, or a DataFrame's, without their order. Doubles keep nine significant digits."""
@@ -79,21 +75,3 @@ def job_text(reader: tuple[str, dict], writer: tuple[str, dict], **setting) -> s
 
 class Stopped(Exception):
     """Stands for a process that was killed."""
-
-
-@contextmanager
-def stop_at_publish(number: int):
-    """Stop just before the given change to any stored table becomes visible.
-
-    Yields the list of the tables whose changes were attempted.
-    """
-    publish, attempts = StoredTable._publish, []
-
-    def counting(table, version):
-        attempts.append(table.path)
-        if len(attempts) >= number:
-            raise Stopped
-        publish(table, version)
-
-    with mock.patch.object(StoredTable, "_publish", counting):
-        yield attempts

@@ -13,7 +13,7 @@ from rowferry.jobs.reconciliation import queries as reconciliation
 from rowferry.jobs.sync import queries as sync
 from rowferry.plans import repair
 from rowferry.sources.stored import StoredTable
-from tests.support import Stopped, bag, run_sql, stop_at_publish
+from tests.support import Stopped, bag, run_sql
 
 
 @pytest.fixture
@@ -40,9 +40,9 @@ def test_running_again_gives_the_same_table(spark, odd, work, job):
     assert bag(job(spark, odd, work)) == expected(job, odd)
 
 
-def test_a_replay_stopped_before_logging_does_not_repeat_its_batches(spark, odd, work):
+def test_a_replay_stopped_before_logging_repeats_no_batch(spark, odd, work, stop_at_publish):
     job = migration.replay_unwritten_batches
-    with stop_at_publish(4) as attempts, pytest.raises(Stopped):
+    with stop_at_publish(work, 4) as attempts, pytest.raises(Stopped):
         job(spark, odd, work)
     assert attempts[2:] == [f"{work}/recovery", f"{work}/load_log"]
     recovered = job(spark, odd, work)
@@ -51,9 +51,9 @@ def test_a_replay_stopped_before_logging_does_not_repeat_its_batches(spark, odd,
     assert bag(logged) == bag(recovered.groupBy("run_id", "batch_id").count())
 
 
-def test_a_snapshot_is_loaded_only_once(spark, odd, folders, work):
+def test_a_snapshot_is_loaded_only_once(spark, odd, folders, work, stop_at_publish):
     job = migration.snapshot_then_catch_up
-    with stop_at_publish(3), pytest.raises(Stopped):
+    with stop_at_publish(work, 3), pytest.raises(Stopped):
         job(spark, odd, work)
     assert bag(job(spark, odd, work)) == expected(job, odd)
     assert bag(job(spark, folders["empty"], work)) == expected(job, odd)
@@ -68,9 +68,9 @@ def test_a_migration_skips_the_tables_that_it_finished(spark, odd, work):
     assert StoredTable(spark, f"{work}/tables/events").folders() == files
 
 
-def test_the_id_mark_moves_only_with_its_rows(spark, folders, work):
+def test_the_id_mark_moves_only_with_its_rows(spark, folders, work, stop_at_publish):
     job, folder = migration.incremental_by_id, folders["supplied"]
-    with stop_at_publish(2), pytest.raises(Stopped):
+    with stop_at_publish(work, 2), pytest.raises(Stopped):
         job(spark, folder, work)
     assert bag(job(spark, folder, work)) == expected(job, folder) != bag([])
     assert job(spark, folder, work).isEmpty()

@@ -20,42 +20,45 @@ from rowferry.sources.stored import StoredTable
 from rowferry.streaming.feeds import follow, parquet_feed
 from rowferry.streaming.monitors import ErrorMonitor, StallMonitor
 from rowferry.streaming.tables import append_once
-from tests.support import bag, run_sql, stop_at_publish
+from tests.support import bag, run_sql
 
 START = datetime(2025, 1, 1)
 
+# Each job, its feed, and the number of tables that a delivery changes.
+STREAMS = [
+    (streams.stream_append_once, "user_changes", 1),
+    (streams.stream_replace_by_id, "user_changes", 1),
+    (streams.stream_replace_unique_keys, "user_changes", 2),
+    (streams.stream_import_csv, "user_csv_lines", 2),
+    (streams.stream_run_progress, "batch_log", 2),
+    (streams.stream_error_alerts, "batch_log", 2),
+    (streams.stream_stalled_batches, "batch_log", 2),
+]
+
 
-@pytest.mark.parametrize(
-    "job, feed, writes",
-    [
-        (streams.stream_append_once, "user_changes", 1),
-        (streams.stream_replace_by_id, "user_changes", 1),
-        (streams.stream_replace_unique_keys, "user_changes", 2),
-        (streams.stream_import_csv, "user_csv_lines", 2),
-        (streams.stream_run_progress, "batch_log", 2),
-        (streams.stream_error_alerts, "batch_log", 2),
-        (streams.stream_stalled_batches, "batch_log", 2),
-    ],
-)
 def test_overlapping_deliveries_with_a_stop_before_the_last_write(
-    spark, folders, tmp_path, job, feed, writes
+    spark, folders, each_case, stop_at_publish
 ):
-    data, work = tmp_path / "data", str(tmp_path / "work")
-    shutil.copytree(folders["odd"], data, ignore=shutil.ignore_patterns(f"{feed}.*"))
-    arrivals = data / f"{feed}.parquet"
-    arrivals.mkdir()
-    rows = pq.read_table(Path(folders["odd"]) / arrivals.name)
-    rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
-
-    for number in range(3):
-        delivery = rows.slice(number * len(rows) // 3, len(rows) // 2)
-        pq.write_table(delivery, arrivals / f"{number}.parquet")
-        if number == 1:
-            with stop_at_publish(writes), pytest.raises(StreamingQueryException, match="Stopped"):
-                job(spark, str(data), work)
-        assert bag(job(spark, str(data), work)) == bag(run_sql(str(data), sql_definition(job))[1])
-    if job is streams.stream_import_csv:
-        assert set(bag(StoredTable(spark, f"{work}/quarantine").read()).values()) == {1}
+    def check(work, job, feed, writes):
+        data = f"{work}/data"
+        shutil.copytree(folders["odd"], data, ignore=shutil.ignore_patterns(f"{feed}.*"))
+        arrivals = Path(data, f"{feed}.parquet")
+        arrivals.mkdir()
+        rows = pq.read_table(Path(folders["odd"], arrivals.name))
+        rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+
+        for number in range(3):
+            delivery = rows.slice(number * len(rows) // 3, len(rows) // 2)
+            pq.write_table(delivery, arrivals / f"{number}.parquet")
+            if number == 1:
+                stopped = pytest.raises(StreamingQueryException, match="Stopped")
+                with stop_at_publish(work, writes), stopped:
+                    job(spark, data, work)
+            assert bag(job(spark, data, work)) == bag(run_sql(data, sql_definition(job))[1])
+        if job is streams.stream_import_csv:
+            assert set(bag(StoredTable(spark, f"{work}/quarantine").read()).values()) == {1}
+
+    each_case(check, STREAMS)
 
 
 def test_a_running_stream_takes_new_files_however_they_are_dated(spark, tmp_path):

@@ -11,7 +11,7 @@ from rowferry.plans.job import parse_job
 from rowferry.plans.runner import run_job
 from rowferry.sources.scan import Scan, TableFolder
 from rowferry.sources.stored import StoredTable
-from tests.support import bag, job_text, stop_at_publish
+from tests.support import bag, job_text
 
 PEOPLE = {
     "columns": "id bigint, name string, age int",
@@ -32,6 +32,12 @@ class Transfers:
     def __init__(self, spark, frame, work):
         self.spark, self.frame, self.work = spark, frame, work
 
+    def fill(self):
+        definition = TableDefinition.from_json(PEOPLE)
+        table = StoredTable.create(self.spark, f"{self.work}/people", definition)
+        table.append(self.frame(PEOPLE["columns"], ANN_AND_BOB))
+        return self
+
     def source(self, *rows):
         numbered = [(number, *row) for number, row in enumerate(rows)][::-1]
         stored = self.frame("no bigint, key bigint, login string, years string", numbered)
@@ -62,9 +68,7 @@ def jobs(spark, frame, work):
 
 @pytest.fixture
 def filled(jobs):
-    table = StoredTable.create(jobs.spark, f"{jobs.work}/people", TableDefinition.from_json(PEOPLE))
-    table.append(jobs.frame(PEOPLE["columns"], ANN_AND_BOB))
-    return jobs
+    return jobs.fill()
 
 
 def test_insert_keeps_apart_what_the_target_would_refuse(filled):
@@ -109,9 +113,14 @@ def test_generated_ids_continue_above_the_stored_ones(jobs):
     assert 0 < max(ids[name] for name in "abc") < min(ids[name] for name in "de")
 
 
-@pytest.mark.parametrize(
-    "rows, reader, writer, setting, outcome",
-    [
+def test_a_run_that_goes_wrong_changes_nothing(spark, frame, each_case):
+    def check(work, rows, reader, writer, setting, outcome):
+        jobs = Transfers(spark, frame, work).fill().source(*rows)
+        report = jobs.run(reader, {**TRUNCATE, **writer}, **setting)
+        assert (report.outcome, jobs.rows()) == (outcome, ANN_AND_BOB)
+        assert report.exit_status and report.message
+
+    cases = [
         ([(3, "cy", "?")], {}, {}, {}, "over_limit"),
         ([(3, "cy", "1"), (3, "dee", "1")], {}, {}, {}, "over_limit"),
         ([(3, "cy", "?")], {}, {}, {"errorLimit": LENIENT, "failOnMismatch": True}, "failed"),
@@ -124,12 +133,8 @@ def test_generated_ids_continue_above_the_stored_ones(jobs):
         ([], {}, {"table": "new", "definition": {**PEOPLE, "primarykey": []}}, {}, "invalid"),
         ([], {"useCursor": True}, {}, {}, "invalid"),
         ([], {}, {"columns": ["id", "name", "NAME"]}, {}, "invalid"),
-    ],
-)
-def test_a_run_that_goes_wrong_changes_nothing(filled, rows, reader, writer, setting, outcome):
-    report = filled.source(*rows).run(reader, {**TRUNCATE, **writer}, **setting)
-    assert (report.outcome, filled.rows()) == (outcome, ANN_AND_BOB)
-    assert report.exit_status and report.message
+    ]
+    each_case(check, cases)
 
 
 def test_hooks_run_in_order_and_stop_at_the_first_failure(filled):
@@ -167,34 +172,43 @@ def test_a_query_leaves_the_sessions_views_alone(spark, filled):
         spark.catalog.dropTempView("source")
 
 
-@pytest.mark.parametrize("stop", range(8, 12))
-def test_a_cursor_run_stopped_around_a_commit_neither_loses_nor_repeats(jobs, stop):
+def test_a_cursor_run_stopped_around_a_commit_neither_loses_nor_repeats(
+    spark, frame, each_case, stop_at_publish
+):
     good = [(key, "n", "1") for key in (1, 2, 2, 2, 5, 6, 9)]
-    jobs.source(*good, (None, "n", "1"), (0, "n", "?"), (8, "n", "?"))
+    bad = [(None, "n", "1"), (0, "n", "?"), (8, "n", "?")]
     reader = {"useCursor": True, "orderBy": "key", "batchSize": 2}
     writer = {"definition": KEYLESS, "batchesPerCommit": 2, **TRUNCATE}
-    with stop_at_publish(stop):
-        assert "Stopped" in jobs.run(reader, writer, errorLimit=LENIENT).message
-    report = jobs.run(reader, writer, errorLimit=LENIENT)
-    assert jobs.rows() == bag((key, "n", 1) for key, _, _ in good)
-    assert jobs.rows("runs/job/batches") == bag([(1, 4, 1, 2), (3, 2, 5, 6), (4, 1, 9, 9)])
-    assert (report.source_rows, report.processed_rows, report.error_rows) == (10, 7, 3)
-    assert report.hooks == []
-
-
-@pytest.mark.parametrize(
-    "mode, ids, errors", [("insert", [1, 2], 2), ("replace", [3, 4], 0), ("update", [1, 2], 2)]
-)
-def test_a_resumed_cursor_run_still_keeps_unique_keys(jobs, mode, ids, errors):
-    jobs.source((1, "a", "1"), (2, "b", "1"), (3, "B", "1"), (4, "A", "1"))
-    reader = {"useCursor": True, "primaryKey": "key", "batchSize": 3}
-    writer = {"writeMode": mode, "batchesPerCommit": 1, **TRUNCATE}
-    with stop_at_publish(8):
-        assert "Stopped" in jobs.run(reader, writer, errorLimit=LENIENT).message
-    assert "different job" in jobs.run({**reader, "where": "key > 1"}, writer).message
-    report = jobs.run(reader, writer, errorLimit=LENIENT)
-    assert jobs.rows("people", "id") == bag((key,) for key in ids)
-    assert (report.source_rows, report.processed_rows, report.error_rows) == (4, 4 - errors, errors)
+
+    def check(work, stop):
+        jobs = Transfers(spark, frame, work).source(*good, *bad)
+        with stop_at_publish(work, stop):
+            assert "Stopped" in jobs.run(reader, writer, errorLimit=LENIENT).message
+        report = jobs.run(reader, writer, errorLimit=LENIENT)
+        assert jobs.rows() == bag((key, "n", 1) for key, _, _ in good)
+        assert jobs.rows("runs/job/batches") == bag([(1, 4, 1, 2), (3, 2, 5, 6), (4, 1, 9, 9)])
+        assert (report.source_rows, report.processed_rows, report.error_rows) == (10, 7, 3)
+        assert report.hooks == []
+
+    # Changes 6 to 11 record, store and confirm the two commits, and change 12 closes the run.
+    each_case(check, [(stop,) for stop in range(6, 13)])
+
+
+def test_a_resumed_cursor_run_still_keeps_unique_keys(spark, frame, each_case, stop_at_publish):
+    def check(work, mode, ids, errors):
+        jobs = Transfers(spark, frame, work)
+        jobs.source((1, "a", "1"), (2, "b", "1"), (3, "B", "1"), (4, "A", "1"))
+        reader = {"useCursor": True, "primaryKey": "key", "batchSize": 3}
+        writer = {"writeMode": mode, "batchesPerCommit": 1, **TRUNCATE}
+        with stop_at_publish(work, 8):
+            assert "Stopped" in jobs.run(reader, writer, errorLimit=LENIENT).message
+        assert "different job" in jobs.run({**reader, "where": "key > 1"}, writer).message
+        report = jobs.run(reader, writer, errorLimit=LENIENT)
+        assert jobs.rows("people", "id") == bag((key,) for key in ids)
+        counts = report.source_rows, report.processed_rows, report.error_rows
+        assert counts == (4, 4 - errors, errors)
+
+    each_case(check, [("insert", [1, 2], 2), ("replace", [3, 4], 0), ("update", [1, 2], 2)])
 
 
 def test_later_commits_displace_earlier_ones_and_a_finished_run_starts_anew(jobs):
