@@ -20,6 +20,11 @@ def fold_accents(text: Column) -> Column:
     return fold_case(F.when(beyond_ascii, unmarked).otherwise(text))
 
 
+def longer_than(text: Column, limit: int) -> Column:
+    """Whether the text has more code points. Most text needs no counting, as it has fewer bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern matches all of the text. `$` would let a final line break pass."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -1,32 +1,25 @@
 """Arithmetic on timestamps without a zone.
 
 Spark's date_trunc, date_format and timestampdiff first place such a timestamp in the session's
-zone, which moves the times that a daylight-saving change skips. Intervals do not.
+zone, which moves the times that a daylight-saving change skips. These do not.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 
 
 def window_start(time: Column, seconds: int = 1) -> Column:
-    """The start of the window of that many seconds which holds the time."""
-    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    elapsed = (time - origin).cast("long")
-    if seconds > 1:
-        elapsed = elapsed - elapsed % seconds
-    return origin + elapsed.cast("interval second")
-
-
-def whole_seconds(value: Column, data_type: DataType) -> Column:
-    """A timestamp with its fraction of a second cut off; a value of any other type unchanged."""
-    if isinstance(data_type, TimestampNTZType):
-        return window_start(value)
-    if isinstance(data_type, TimestampType):
-        return F.timestamp_seconds(F.unix_seconds(value))
-    return value
+    """The start of the window of that many seconds which holds the time. Use one per select.
+
+    Spark's window is plain integer arithmetic. It would drop rows with a null time, so those
+    get a stand-in.
+    """
+    window = F.window(F.coalesce(time, F.lit(date(2000, 1, 1))), f"{seconds} seconds")
+    return F.when(time.isNotNull(), window["start"])
 
 
 def micros_between(start: Column, end: Column) -> Column:

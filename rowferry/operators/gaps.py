@@ -1,10 +1,10 @@
 """Explaining what a target lacks: stretches of lost rows, and what incremental runs miss."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import any_of, column, first_that_holds
-from rowferry.functions.times import whole_seconds
+from rowferry.functions.columns import column, first_that_holds
+from rowferry.operators.mapping import cut_times
 from rowferry.operators.ordering import running_totals
 from rowferry.operators.reconciliation import pair_rows
 from rowferry.workspace import materialize
@@ -42,29 +42,28 @@ def blind_spots(source: DataFrame, target: DataFrame, key: str, changed_at: str)
         The key; its cause, one of deleted, late_insert, late_update and silent_change; and the
         `changed_at` value of each side. Times are compared in whole seconds.
     """
-    ours, theirs = F.col("source"), F.col("target")
 
-    def differs(name: str) -> Column:
-        kind = source.schema[name].dataType
-        return ~whole_seconds(ours[name], kind).eqNullSafe(whole_seconds(theirs[name], kind))
+    def compared_form(rows: DataFrame) -> DataFrame:
+        return cut_times(rows.withColumn("_exact", column(changed_at)), keep=["_exact"])
 
+    ours, theirs = F.col("source"), F.col("target")
     mark = target.agg(F.max(column(changed_at))).scalar()
     cause = first_that_holds(
         [
             (ours.isNull(), "deleted"),
             (theirs.isNull(), "late_insert"),
-            (differs(changed_at), "late_update"),
-            (any_of(differs(name) for name in source.columns if name != key), "silent_change"),
+            (~ours[changed_at].eqNullSafe(theirs[changed_at]), "late_update"),
+            (ours.dropFields("_exact") != theirs.dropFields("_exact"), "silent_change"),
         ]
     )
     return (
-        pair_rows(source, target, [key])
-        .where(ours.isNull() | (ours[changed_at] <= mark))
+        pair_rows(compared_form(source), compared_form(target), [key])
+        .where(ours.isNull() | (ours["_exact"] <= mark))
         .select(
             column(key),
             cause.alias("cause"),
-            ours[changed_at].alias(f"source_{changed_at}"),
-            theirs[changed_at].alias(f"target_{changed_at}"),
+            ours["_exact"].alias(f"source_{changed_at}"),
+            theirs["_exact"].alias(f"target_{changed_at}"),
         )
         .where(F.col("cause").isNotNull())
     )

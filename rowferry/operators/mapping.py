@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, TimestampNTZType, TimestampType
 from rowferry.definition import LOAD_TIME, TableDefinition
 from rowferry.errors import JobRefused
 from rowferry.functions.columns import any_of, column
-from rowferry.functions.times import whole_seconds
+from rowferry.functions.times import window_start
 from rowferry.functions.values import portable
 
 WILDCARD = "*"
@@ -42,10 +42,10 @@ def map_by_position(
 
 def cut_times(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cut timestamps to whole seconds, the precision that all targets have."""
-    times = [f for f in rows.schema if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
-    return rows.withColumns(
-        {f.name: whole_seconds(column(f.name), f.dataType) for f in times if f.name not in keep}
-    )
+    for field in rows.schema:
+        if isinstance(field.dataType, (TimestampType, TimestampNTZType)) and field.name not in keep:
+            rows = rows.withColumn(field.name, window_start(column(field.name)))
+    return rows
 
 
 def to_portable(rows: DataFrame, flag: str = "undecodable") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from rowferry.definition import TableDefinition, UniqueKey
 from rowferry.functions.columns import column, first_that_holds, is_true
-from rowferry.functions.text import matches_whole
+from rowferry.functions.text import longer_than, matches_whole
 from rowferry.functions.values import portable
 from rowferry.operators.claims import CLAIM, claims, first_claims
 from rowferry.operators.insertion import refused_inserts
@@ -146,7 +146,7 @@ def _rules(schema: StructType, definition: TableDefinition) -> list[Rule]:
     retyped = [n for n in known if schema[n].dataType != definition.schema[n].dataType]
     return [
         *(Rule("null_in_required", n, column(n).isNull()) for n in known if n in required),
-        *(Rule("too_long", n, F.length(values[n]) > limits[n]) for n in known if n in limits),
+        *(Rule("too_long", n, longer_than(values[n], limits[n])) for n in known if n in limits),
         *(Rule("bad_cast", n, column(n).isNotNull() & values[n].isNull()) for n in retyped),
     ]
 

@@ -69,10 +69,10 @@ class Transfer:
             self.finish()
 
     def extract(self, rows: DataFrame) -> DataFrame:
-        """Fix the rows and their load order for all later steps, and cut their times."""
+        """Fix the rows and their load order for all later steps."""
         if self.source.live:
             rows = materialize(rows)
-        return cut_times(self._with_position(rows) if self._keys else rows, keep=[CURSOR])
+        return self._with_position(rows) if self._keys else rows
 
     def admit(
         self, rows: DataFrame, first: Sequence[Rule] = (), processed_before: int | None = None
@@ -176,7 +176,7 @@ class Transfer:
 
         An insert may take no key value that is held, and an update none held by another row.
         """
-        typed, position = convert(rows, self.target.definition), self._position
+        typed, position = cut_times(convert(rows, self.target.definition)), self._position
         guarded = {"insert": self._keys, "update": self._keys[1:], "replace": []}[self.mode]
         target = self.target.read() if guarded and against_target and self.target.count() else None
         if target is None and all(position in key.columns for key in guarded):
