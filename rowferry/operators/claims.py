@@ -30,15 +30,17 @@ def claims(rows: DataFrame, keys: Sequence[UniqueKey], owner: Column | str) -> D
 
 
 def contested_claims(rows: DataFrame, keys: Sequence[UniqueKey], position: str) -> DataFrame | None:
-    """Claims that include all those made by more than one row; None if no two rows collide.
+    """Claims that include all those made by more than one row; None if there surely are none.
 
-    Most values of a unique key are in fact unique, and shuffling only their hashes shows that.
-    Positions are distinct, so a key that includes the position is never contested.
+    Most values of a unique key are in fact unique, and for a large table it pays to find that
+    out by shuffling only their hashes. A key that includes the position is never contested.
     """
     open_keys = [number for number, key in enumerate(keys) if position not in key.columns]
     if not open_keys:
         return None
     made = claims(rows, keys, position).where(F.col("key_no").isin(open_keys))
+    if will_be_broadcast(made):
+        return made
     repeated, count = materialize_counted(
         made.groupBy("key_hash").count().where("count > 1").select("key_hash")
     )
@@ -57,6 +59,10 @@ def shared_claims(rows: DataFrame, keys: Sequence[UniqueKey], position: str) ->
 def with_shared_hashes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parts of both sides that include all rows whose key_hash the other side has too."""
     ours, theirs = (side.select("key_hash").distinct() for side in (left, right))
+    if will_be_broadcast(theirs):
+        return left.join(theirs, "key_hash", "left_semi"), right
+    if will_be_broadcast(ours):
+        return left, right.join(ours, "key_hash", "left_semi")
     shared = materialize(ours.join(theirs, "key_hash"))
     return _narrowed(left, shared), _narrowed(right, shared)
 

@@ -16,6 +16,7 @@ from rowferry.session import parallelism
 from rowferry.workspace import materialize
 
 MAX_BLOCK_ROWS = 50_000
+"""Bounds every array here: a block's positions, and the phases under one node of the tree."""
 
 
 def tie_losses(

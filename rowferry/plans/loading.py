@@ -104,12 +104,12 @@ def _removed_by(
     rows: DataFrame, table: StoredTable, further_keys: Sequence[UniqueKey], position: str
 ) -> DataFrame | None:
     """The primary keys that rows take from the table, whether or not they survive themselves."""
-    if not (further_keys and table.folders()):
-        return None
     key = list(table.definition.primary_key)
+    if not (key and further_keys and table.folders()):
+        return None
     if not set(key) <= set(rows.columns):
         return displaced_keys(table.read(), rows, further_keys, key, position)
-    own = materialize(rows.select(columns(key)).distinct())
+    own = rows.select(columns(key)).distinct()
     needed = dict.fromkeys([*key, *(name for unique in further_keys for name in unique.columns)])
     others = table.read().select(columns(needed)).join(own, key, "left_anti")
     return own.union(displaced_keys(others, rows, further_keys, key, position))

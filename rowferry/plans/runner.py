@@ -2,6 +2,7 @@
 
 import logging
 import time
+import traceback
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -21,7 +22,7 @@ _OUTCOMES = {JobRefused: "invalid", ErrorLimitPassed: "over_limit"}
 
 
 def run_job(spark: SparkSession, job: Job, work_dir: str | None = None) -> RunReport:
-    """Run a job: map columns, count, screen, judge limits, run hooks, load and check.
+    """Run a job: map columns, count, screen, apply limits, run hooks, load and check.
 
     The run keeps its quarantine and its restart record in `<work_dir>/runs/<job name>`.
     """
@@ -36,6 +37,7 @@ def run_job(spark: SparkSession, job: Job, work_dir: str | None = None) -> RunRe
     except Exception as error:
         report.outcome = _OUTCOMES.get(type(error), "failed")
         report.message = job.redact(_without_java_frames(f"{type(error).__name__}: {error}"))
+        log.debug("%s", job.redact(traceback.format_exc()))
     report.seconds = time.monotonic() - started
     return _logged(report)
 

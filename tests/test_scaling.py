@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry.definition import TableDefinition, UniqueKey
 from rowferry.jobs.reconciliation.queries import estimate_drift_by_sample
 from rowferry.jobs.scans.queries import page_by_cursor, scan_columns_where
 from rowferry.jobs.tables import USERS_BY_LOGIN
-from rowferry.operators.merging import surviving_rows
+from rowferry.operators.merging import displaced_keys, surviving_rows
 from rowferry.operators.ordering import number_rows
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import lookup, will_be_broadcast
+from rowferry.plans.loading import replace_rows
 from rowferry.session import session_setting
 from rowferry.sources.scan import TableFolder
+from rowferry.sources.stored import StoredTable
+from rowferry.workspace import materialize
 from tests.support import bag, plan_of
 
 ROWS = 30_000
@@ -74,3 +78,28 @@ def test_few_collisions_leave_the_wide_rows_unshuffled(spark, folders):
     users = TableFolder(spark, folders["supplied"])["src_users"]
     plan = plan_of(surviving_rows(users, USERS_BY_LOGIN.keys, "id"))
     assert re.search(r"BroadcastHashJoin .*LeftAnti.*\n.*FileScan parquet \[id.*password", plan)
+
+
+def test_large_loads_with_few_collisions_are_narrowed_by_hash(spark, work):
+    def users(first, last):
+        """Every 5,000th user takes the login of the one before, or of a stored one."""
+        login = "md5(string(CASE id % 5000 WHEN 1 THEN id - 1 WHEN 2 THEN id % 50000 ELSE id END))"
+        return materialize(spark.range(first, last).selectExpr("id", f"{login} AS login"))
+
+    stored, incoming = users(0, 50_000), users(50_000, 100_000)
+    definition = TableDefinition(stored.schema, ("id",), (UniqueKey(("login",)),))
+    table = StoredTable.create(spark, work, definition)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50KB"):
+        assert not will_be_broadcast(stored.select("id"))
+        replace_rows(table, stored, "id")
+        replace_rows(table, incoming, "id")
+    gone = spark.range(100_000).join(table.read(), "id", "left_anti")
+    assert bag(gone) == bag((key,) for key in [*range(0, 100_000, 5_000), *range(2, 50_000, 5_000)])
+
+
+def test_a_small_change_set_leaves_a_large_targets_keys_unshuffled(spark, frame):
+    target = spark.range(10**9).selectExpr("id", "string(id) AS login")
+    changes = frame("id bigint, login string", [(1, "2")])
+    plan = plan_of(displaced_keys(target, changes, [UniqueKey(("login",))], ["id"], "id"))
+    assert "SortMergeJoin" not in plan
+    assert "Exchange" not in plan.partition("Range (0")[0]
