@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rowferry.errors import JobRefused
 from rowferry.filesystem import Location
 from rowferry.functions.columns import all_of, column, columns
 from rowferry.functions.values import exact_text, from_exact_text
@@ -30,7 +31,11 @@ def parquet_feed(
     files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
     """The stream of the Parquet files that arrive in a folder, or of a single file."""
-    if not Location(spark, path).is_folder():
+    location = Location(spark, path)
+    if not location.exists():
+        raise JobRefused(f"there is no feed at {path}")
+    if not location.is_folder():
+        # Spark streams a single file only if it is named by a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent}/{{{name}}}"
     options = {"maxFilesPerTrigger": files_per_delivery, "maxFileAge": _ANY_AGE}

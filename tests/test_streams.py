@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from rowferry.definition import TableDefinition
+from rowferry.errors import JobRefused
 from rowferry.jobs import sql_definition
 from rowferry.jobs.streams import queries as streams
 from rowferry.jobs.tables import LOG_ENTRY
@@ -61,6 +62,11 @@ def test_overlapping_deliveries_with_a_stop_before_the_last_write(
     each_case(check, STREAMS)
 
 
+def test_a_missing_feed_is_refused_instead_of_read_as_empty(spark, work):
+    with pytest.raises(JobRefused, match="no feed"):
+        streams.stream_append_once(spark, work)
+
+
 def test_a_running_stream_takes_new_files_however_they_are_dated(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
