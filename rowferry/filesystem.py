@@ -41,8 +41,13 @@ class Location:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(self.path)
+        draft.rename(self.path)
+
+    def rename(self, path: str) -> None:
+        """Give this file or folder another path. Raises FileExistsError if that one is taken."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(path)
 
 
 class ScratchFolder(Location):

@@ -49,7 +49,7 @@ def cluster_owners(led: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     nodes = materialize(
         owners.groupBy("node")
         .count()
-        .join(_component_labels(links, task_limit), "node", "left")
+        .join(component_labels(links, task_limit), "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     )
     clusters = nodes.groupBy("label").agg(
@@ -59,8 +59,8 @@ def cluster_owners(led: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     return lookup(owners.drop("leaders"), by_node, ["node"], "inner").drop("node")
 
 
-def _component_labels(links: DataFrame, task_limit: int, level: int = 0) -> DataFrame:
-    """A (node, label) row per linked node; connected nodes get the same node as their label.
+def component_labels(links: DataFrame, task_limit: int = TASK_LIMIT, level: int = 0) -> DataFrame:
+    """A (node, label) row per node of the (a, b) links; connected nodes share one as their label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its
     neighbour of least hash, which shrinks even a single long chain by a constant factor. That
@@ -80,7 +80,7 @@ def _component_labels(links: DataFrame, task_limit: int, level: int = 0) -> Data
     )
     half = materialize(lookup(links, parents.toDF("a", "parent_a"), ["a"], "inner"))
     contracted = lookup(half, parents.toDF("b", "parent_b"), ["b"], "inner")
-    upper = _component_labels(
+    upper = component_labels(
         contracted.select("parent_a", "parent_b").toDF("a", "b"), task_limit, level + 1
     )
     labelled = lookup(parents, materialize(upper).toDF("parent", "label"), ["parent"])

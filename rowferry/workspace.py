@@ -6,7 +6,7 @@ safe when executors are lost.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,25 +37,32 @@ def work_folder(spark: SparkSession, given: str | None = None) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard what is materialized inside the block once the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard what is materialized inside the block once the block ends.
+
+    The block gets a function that materializes a result so that it outlives the block.
+    """
+    enclosing = _scratch.get() or shared_folder(spark)
     with ScratchFolder(spark, shared_folder(spark)) as folder:
         token = _scratch.set(folder.path)
         try:
-            yield
+            yield lambda rows: _store(rows, enclosing)
         finally:
             _scratch.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return them as stored."""
-    spark = rows.sparkSession
-    folder = f"{_scratch.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scratch.get() or shared_folder(rows.sparkSession))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, with the number of rows, which Parquet gives without reading any."""
     stored = materialize(rows)
     return stored, stored.count()
+
+
+def _store(rows: DataFrame, parent: str) -> DataFrame:
+    folder = f"{parent}/rows-{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
