@@ -61,7 +61,7 @@ def find_contamination(
     item, the least id on a tie; for a clean document they are null, 0 and empty.
 
     Null and empty texts, and texts of fewer than `min_match` tokens, match nothing on either side.
-    Texts are read whole. Repeated items count once, and an item's id may be null. Each document
+    Texts are read whole. Repeated items count once, and a null item id is the least. Each document
     row gets its own answer, whether its id is null or repeats. Other columns are ignored. No
     documents give no rows, and under an empty benchmark all are clean.
     """

@@ -20,13 +20,13 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 # Log ratios are whole multiples of this, so that sums are exact in any order.
 _NATS_PER_UNIT = 1e-4
-# The trusted multinomial leans on the corpus by this many n-grams per bucket.
-_PRIOR_PER_BUCKET = 4
+# Added to a bucket's trusted count and to what the corpus predicts for it, so rare ones say little.
+_PSEUDO_COUNT = 16
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Each bucket's log ratio, and the score that the trusted multinomial expects of itself."""
+    """Each bucket's log ratio, and the score of all trusted text taken together."""
 
     log_ratios: tuple[int, ...]
     trusted_score: float
@@ -38,7 +38,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    margin: float = 0.12
+    margin: float = 0.15
 
 
 DEFAULT_RULES = QualityRules()
@@ -70,15 +70,14 @@ def fit_quality(
         .collect()
     )
     corpus_size = sum(row.in_corpus for row in counts)
-    prior = _PRIOR_PER_BUCKET * buckets
-    trusted_size = sum(row.in_trusted for row in counts) + prior
-    log_ratios, expected = [0] * buckets, []
+    trusted_size = sum(row.in_trusted for row in counts)
+    log_ratios = [0] * buckets
     for bucket, in_corpus, in_trusted in counts:
-        raw = in_corpus / corpus_size
-        target = (in_trusted + prior * raw) / trusted_size
-        log_ratios[bucket] = round(math.log(target / raw) / _NATS_PER_UNIT)
-        expected.append(target * log_ratios[bucket] * _NATS_PER_UNIT)
-    return QualityModel(tuple(log_ratios), math.fsum(expected))
+        predicted = in_corpus * trusted_size / corpus_size
+        ratio = (in_trusted + _PSEUDO_COUNT) / (predicted + _PSEUDO_COUNT)
+        log_ratios[bucket] = round(math.log(ratio) / _NATS_PER_UNIT)
+    trusted_total = sum(row.in_trusted * log_ratios[row.bucket] for row in counts)
+    return QualityModel(tuple(log_ratios), trusted_total * _NATS_PER_UNIT / max(trusted_size, 1))
 
 
 def assess_quality(

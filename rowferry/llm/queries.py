@@ -145,9 +145,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """A model of these documents that trusts those labelled as good and not toxic."""
+    """A model of these documents that trusts those labelled as good."""
     labels = TableFolder(docs.sparkSession, data_dir)["labels"]
-    return fit_quality(docs, labels.where("quality = 1 and toxic = 0").select("doc_id"))
+    return fit_quality(docs, labels.where("quality = 1").select("doc_id"))
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
