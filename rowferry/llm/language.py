@@ -58,16 +58,14 @@ def fit_languages(
         labelled.mapInArrow(_count_ngrams, "lang string, bucket int, count bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
-        .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("seen"))
         .toArrow()
-        .sort_by("lang")
     )
-    shares = np.full((len(totals), _BUCKETS), _UNSEEN_SHARE / _BUCKETS, np.float32)
-    for language, seen in zip(shares, totals["seen"]):
-        buckets, counts = (field.to_numpy() for field in seen.values.flatten())
-        language[buckets] += (1 - _UNSEEN_SHARE) * counts / counts.sum()
-    return LanguageModel(tuple(totals["lang"].to_pylist()), np.log(shares))
+    languages = totals["lang"].unique().sort()
+    rows = pc.index_in(totals["lang"], languages).to_numpy()
+    buckets, counts = totals["bucket"].to_numpy(), totals["count"].to_numpy()
+    shares = np.full((len(languages), _BUCKETS), _UNSEEN_SHARE / _BUCKETS, np.float32)
+    shares[rows, buckets] += (1 - _UNSEEN_SHARE) * counts / np.bincount(rows, counts)[rows]
+    return LanguageModel(tuple(languages.to_pylist()), np.log(shares))
 
 
 def identify_languages(
