@@ -27,13 +27,16 @@ class UniqueKey:
     def name(self) -> str:
         return ",".join(self.columns)
 
+    def parts(self, schema: StructType) -> list[Column]:
+        """The values that are compared, each in its own type."""
+        texts = [name for name in self.columns if isinstance(schema[name].dataType, StringType)]
+        folded = texts if self.folded else []
+        return [fold_case(column(n)) if n in folded else column(n) for n in self.columns]
+
     def value(self, schema: StructType) -> Column:
         """Text that is equal for rows that collide. It is null, like no other, if a part is."""
-        parts = []
-        for name in self.columns:
-            data_type = schema[name].dataType
-            fold = self.folded and isinstance(data_type, StringType)
-            parts.append(fold_case(column(name)) if fold else exact_text(column(name), data_type))
+        types = [schema[name].dataType for name in self.columns]
+        parts = list(map(exact_text, self.parts(schema), types))
         if len(parts) == 1:
             return parts[0]
         return F.when(all_of(part.isNotNull() for part in parts), F.to_json(F.array(*parts)))

@@ -1,9 +1,16 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from rowferry.errors import JobRefused
+from rowferry.session import side_by_side
+
+_RENAMES_AT_ONCE = 8
+
 
 class Location:
     """A path on the local disk, HDFS or an object store."""
@@ -17,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path with its file system, and without dots or doubled slashes."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
@@ -33,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole. Raises FileExistsError if it is there."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self.path)
@@ -49,6 +60,16 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(path)
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give this folder's files the suffix of their real format, which Spark's writer can't."""
+
+        def change(name: str) -> None:
+            file = Location(self._spark, f"{self.path}/{name}")
+            file.rename(file.path.removesuffix(old) + new)
+
+        names = [name for name in self.names() if name.endswith(old)]
+        side_by_side(self._spark, change, names, _RENAMES_AT_ONCE)
+
 
 class ScratchFolder(Location):
     """A newly made folder with a random name, removed again when its `with` block ends."""
@@ -62,3 +83,20 @@ class ScratchFolder(Location):
 
     def __exit__(self, *error) -> None:
         self._files.delete(self._path, True)
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make a folder hold just what `write` puts into the new folder that it is given.
+
+    Readers never see a mix of old and new files. The earlier edition is kept, under its date, in
+    `<path>.history`. A folder that was not published this way is refused and left as it is.
+    """
+    current, history = (Location(spark, path.rstrip("/") + end) for end in ("", ".history"))
+    if current.exists() and not history.exists():
+        raise JobRefused(f"{path} is there already and is not an earlier export")
+    with ScratchFolder(spark, history.path) as scratch:
+        draft = Location(spark, f"{scratch.path}/draft")
+        write(draft.path)
+        if current.exists():
+            current.rename(f"{history.path}/until-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        draft.rename(current.path)

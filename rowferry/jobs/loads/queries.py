@@ -57,8 +57,7 @@ def load_replace_unique_keys(
     tables = TableFolder(spark, data_dir)
     path = f"{work_folder(spark, work_dir)}/target"
     target = working_copy(tables, "dst_users", path, with_numbers(USERS_BY_LOGIN, "seq"))
-    changes = materialize(tables["user_changes"].select(*USER.names, "seq").distinct())
-    replace_rows(target, changes, "seq")
+    replace_rows(target, tables["user_changes"].select(*USER.names, "seq"), "seq", repeats=True)
     return target.read()
 
 
@@ -85,8 +84,7 @@ def load_update_columns(
     path = f"{work_folder(spark, work_dir)}/target"
     target = working_copy(tables, "dst_users", path, USERS_BY_ID)
     changes = tables["user_changes"].select("seq", "id", "email", "phone", "status", "updated_at")
-    actions = update_rows(target, changes, "seq")
-    return target.read().join(actions, "id", "left").fillna({"action": "kept"})
+    return update_rows(target, changes, "seq", with_action=True)
 
 
 def load_batch_transactions(

@@ -19,6 +19,7 @@ from rowferry.jobs.tables import (
     working_copy,
 )
 from rowferry.operators.csv_lines import LINE_KEY
+from rowferry.sources.bucketed import BucketedTable
 from rowferry.sources.scan import TableFolder
 from rowferry.sources.stored import StoredTable
 from rowferry.streaming.feeds import drain, parquet_feed
@@ -49,7 +50,7 @@ def stream_replace_by_id(
     """Keep the user target current by id. A change that comes late never undoes a later one."""
     tables, work = TableFolder(spark, data_dir), work_folder(spark, work_dir)
     definition = with_numbers(USERS_BY_ID, "seq")
-    target = working_copy(tables, "dst_users", f"{work}/target", definition)
+    target = working_copy(tables, "dst_users", f"{work}/target", definition, BucketedTable)
     drain(_changes(tables, definition), keep_latest(target, ["seq"]), f"{work}/checkpoint")
     return target.read()
 
@@ -60,7 +61,7 @@ def stream_replace_unique_keys(
     """Keep ids, usernames and emails unique under changes that arrive in any order."""
     tables, work = TableFolder(spark, data_dir), work_folder(spark, work_dir)
     definition = with_numbers(USERS_BY_LOGIN, "seq")
-    target = StoredTable.open_or_create(spark, f"{work}/target", definition)
+    target = BucketedTable.open_or_create(spark, f"{work}/target", definition)
     sink = replace_on_all_keys(target, "seq", f"{work}/key_holders")
     drain(_changes(tables, definition), sink, f"{work}/checkpoint")
     return target.read()
@@ -70,7 +71,7 @@ def stream_import_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Update the user target from CSV lines as they are dropped, keeping bad lines apart."""
     tables, work = TableFolder(spark, data_dir), work_folder(spark, work_dir)
     definition = with_numbers(USERS_BY_ID, *LINE_KEY)
-    target = working_copy(tables, "dst_users", f"{work}/target", definition)
+    target = working_copy(tables, "dst_users", f"{work}/target", definition, BucketedTable)
     lines = parquet_feed(spark, tables.parquet_path("user_csv_lines"), CSV_LINE)
     drain(lines, update_from_lines(target, CSV_USER, f"{work}/quarantine"), f"{work}/checkpoint")
     return target.read().drop(*LINE_KEY)

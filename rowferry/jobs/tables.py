@@ -77,11 +77,15 @@ def with_numbers(definition: TableDefinition, *names: str) -> TableDefinition:
 
 
 def working_copy(
-    tables: TableFolder, name: str, path: str, definition: TableDefinition | None = None
+    tables: TableFolder,
+    name: str,
+    path: str,
+    definition: TableDefinition | None = None,
+    kind: type[StoredTable] = StoredTable,
 ) -> StoredTable:
     """A target that starts with the rows of an input table, which itself is never changed.
 
     Without a definition it has the input's columns and no key.
     """
     definition = definition or TableDefinition(tables[name].schema)
-    return StoredTable.open_or_create(tables.spark, path, definition, tables.parquet_path(name))
+    return kind.open_or_create(tables.spark, path, definition, tables.parquet_path(name))

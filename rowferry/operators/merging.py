@@ -18,6 +18,8 @@ from rowferry.operators.claims import (
 from rowferry.operators.skew import lookup, will_be_broadcast
 from rowferry.workspace import materialize
 
+ACTION = "load_action"
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *measures: Column
@@ -35,20 +37,33 @@ def latest_per_key(
 
 def latest_per_value(rows: DataFrame, key: UniqueKey, position: str) -> DataFrame:
     """The last row of each value of a unique key, compared as the key compares."""
-    matched = rows.withColumn("_value", key.value(rows.schema))
-    return latest_per_key(matched, ["_value"], [position]).drop("_value")
+    if not key.folded:
+        return latest_per_key(rows, key.columns, [position])
+    compared = {f"_part_{number}": part for number, part in enumerate(key.parts(rows.schema))}
+    return latest_per_key(rows.withColumns(compared), list(compared), [position]).drop(*compared)
+
+
+def displaced_positions(
+    rows: DataFrame, keys: Sequence[UniqueKey], position: str
+) -> DataFrame | None:
+    """Once per key that it loses, the position of each row that a later one replaces.
+
+    Only key columns are read. The result is None if there surely are no such rows.
+    """
+    contested = contested_claims(rows, keys, position)
+    return None if contested is None else losers(contested, last_claims(contested)).toDF(position)
 
 
 def surviving_rows(rows: DataFrame, keys: Sequence[UniqueKey], position: str) -> DataFrame:
     """The rows that are left after replacing them one by one in ascending position.
 
     A row survives if no later row shares any key with it. A row that is displaced has still
-    displaced others, so every key is judged on all rows. Positions must be distinct.
+    displaced others, so every key is judged on all rows. Rows with the same position must
+    be copies, and share their fate.
     """
-    contested = contested_claims(rows, keys, position)
-    if contested is None:
+    displaced = displaced_positions(rows, keys, position)
+    if displaced is None:
         return rows
-    displaced = losers(contested, last_claims(contested)).toDF(position)
     if not will_be_broadcast(displaced):
         displaced = materialize(displaced.distinct())
     return rows.join(displaced, position, "left_anti").select(columns(rows.columns))
@@ -68,25 +83,36 @@ def displaced_keys(
     return lookup(held, taken.select(CLAIM).distinct(), CLAIM, "left_semi").select("owner.*")
 
 
-def updated_rows(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Complete changes, one per key, with the target's values of the columns that they lack."""
-    kept = [name for name in target.columns if name not in changes.columns]
-    if not kept:
-        return changes
-    changed_keys = changes.select(columns(key))
-    # A left join cannot broadcast its left side, so few changes narrow the target beforehand.
-    if will_be_broadcast(changed_keys):
-        target = target.join(changed_keys, list(key), "left_semi")
-    return changes.join(target.select(columns([*key, *kept])), list(key), "left")
-
-
-def newer_rows(
-    target: DataFrame, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
+def upserted_rows(
+    target: DataFrame,
+    changes: DataFrame,
+    key: UniqueKey,
+    changed: Sequence[str],
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Like `updated_rows`, but only the changes that are later than the target's row.
+    """The target's rows after changes, at most one per key, from a single outer join.
 
-    The target must store the `order_by` columns; null there is earlier than any value.
+    A row that is matched takes the `changed` columns, nulls included; any other change is added
+    whole. `ACTION` says which happened: updated, inserted or kept.
+
+    Args:
+        order_by: Columns in which a change must be later than the row that it matches. Null is
+            earlier than any value.
     """
-    version, stored = F.struct(*columns(order_by)), F.col("_stored")
-    completed = updated_rows(target.withColumn("_stored", version), changes, key)
-    return completed.where(stored.isNull() | (version > stored)).drop("_stored")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        compared = (part.alias(f"_part_{n}") for n, part in enumerate(key.parts(rows.schema)))
+        return rows.select(*compared, F.struct(*columns(target.columns)).alias(name))
+
+    old, new = F.col("_old"), F.col("_new")
+    versions = [F.struct(*(row[name].alias(name) for name in order_by)) for row in (old, new)]
+    applies = new.isNotNull() & (versions[1] > versions[0]) if order_by else new.isNotNull()
+    action = F.when(old.isNull(), "inserted").when(applies, "updated").otherwise("kept")
+    on = [f"_part_{number}" for number in range(len(key.columns))]
+    joined = side(target, "_old").join(side(changes, "_new"), on, "full").withColumn(ACTION, action)
+
+    def value(name: str) -> Column:
+        takes_new = F.col(ACTION) != "kept" if name in changed else old.isNull()
+        return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
+
+    return joined.select(*map(value, target.columns), ACTION)

@@ -15,20 +15,22 @@ from rowferry.errors import IntegrityError, JobRefused
 from rowferry.functions.columns import column, columns
 from rowferry.operators.mapping import with_defaults
 from rowferry.operators.merging import (
+    ACTION,
     displaced_keys,
     latest_per_key,
-    newer_rows,
+    latest_per_value,
     surviving_rows,
-    updated_rows,
+    upserted_rows,
 )
-from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize
+from rowferry.sources.stored import DataFile, StoredTable
 
 
-def append_rows(table: StoredTable, rows: DataFrame, load_time: datetime | None = None) -> int:
-    """Add rows that collide with nothing, and return their number."""
+def append_rows(
+    table: StoredTable, rows: DataFrame, load_time: datetime | None = None
+) -> tuple[DataFile, ...]:
+    """Add rows that collide with nothing, and return the files that hold them."""
     with table.transaction():
-        return table.append(_completed(table, rows, load_time))
+        return table.append_files(_completed(table, rows, load_time))
 
 
 def append_verified(table: StoredTable, rows: DataFrame) -> int:
@@ -42,12 +44,20 @@ def append_verified(table: StoredTable, rows: DataFrame) -> int:
 
 
 def replace_rows(
-    table: StoredTable, rows: DataFrame, position: str, load_time: datetime | None = None
+    table: StoredTable,
+    rows: DataFrame,
+    position: str,
+    load_time: datetime | None = None,
+    repeats: bool = False,
 ) -> None:
-    """Store each row after removing all that share any unique key with it.
+    """Store each row after removing all that share any unique key with it, in one write.
 
-    Missing columns take their defaults, never the old row's values. Positions must be distinct,
-    except that rows may be repeated if they can collide on the primary key alone.
+    Missing columns take their defaults, never the old row's values. The winners are chosen on the
+    key columns, and only they are fetched whole.
+
+    Args:
+        repeats: Whole rows may come more than once. Otherwise positions must be distinct, unless
+            rows can collide on the primary key alone.
     """
     with table.transaction():
         definition = table.definition
@@ -56,37 +66,47 @@ def replace_rows(
         if not keys:
             append_rows(table, rows, load_time)
         elif further_keys or position in definition.primary_key:
-            survivors = _completed(table, surviving_rows(rows, keys, position), load_time)
-            table.merge(survivors, _removed_by(rows, table, further_keys, position))
+            survivors = surviving_rows(rows, keys, position)
+            survivors = _completed(table, survivors.distinct() if repeats else survivors, load_time)
+            if further_keys and definition.primary_key and table.files():
+                table.replace_keys(_removed_by(rows, table, further_keys, position), survivors)
+            else:
+                table.merge(survivors)
         else:
             latest = latest_per_key(rows, definition.primary_key, [position])
             table.merge(_completed(table, latest, load_time))
 
 
 def update_rows(
-    table: StoredTable, rows: DataFrame, position: str, load_time: datetime | None = None
+    table: StoredTable,
+    rows: DataFrame,
+    position: str,
+    load_time: datetime | None = None,
+    with_action: bool = False,
 ) -> DataFrame:
     """Overwrite the given columns, nulls included, of the rows with the same key; add the others.
 
     The key is the first of the table's keys that the rows have. It must not be null.
 
+    Args:
+        with_action: Keep beside the rewritten rows whether each was updated, inserted or kept.
+
     Returns:
-        Each key that was stored, with its action: updated or inserted.
+        The table afterwards, with the column `action` if that was asked for.
     """
     with table.transaction():
         keys = table.definition.keys_within(rows.columns)
         if not keys:
             raise JobRefused("update mode needs all columns of one of the target's keys")
-        match = keys[0].value(rows.schema)
-        latest = latest_per_key(rows.withColumn("_match", match), ["_match"], [position])
-        target = table.read().withColumns({"_match": match, "_found": F.lit(True)})
-        merged = materialize(updated_rows(target, latest, ["_match"]))
-
-        found = F.col("_found").isNotNull()
-        added = _completed(table, merged.where(~found).select(columns(rows.columns)), load_time)
-        table.merge(merged.where(found).drop("_match", "_found").unionByName(added))
-    action = F.when(found, "updated").otherwise("inserted")
-    return merged.select(*columns(keys[0].columns), action.alias("action"))
+        latest = latest_per_value(rows, keys[0], position)
+        affected, merged = _upserted(table, latest, keys[0], load_time=load_time)
+        remarks = [merged.schema[ACTION]] if with_action else []
+        written = table.rewrite(affected, merged, remarks)
+        if not with_action:
+            return table.read()
+        untouched = table.read(sorted(set(table.files()) - set(written)))
+        rewritten = table.read(written, remarks).withColumnRenamed(ACTION, "action")
+        return rewritten.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def update_if_newer(table: StoredTable, rows: DataFrame, order_by: Sequence[str]) -> None:
@@ -96,17 +116,30 @@ def update_if_newer(table: StoredTable, rows: DataFrame, order_by: Sequence[str]
     """
     with table.transaction():
         key = table.definition.primary_key
-        latest = materialize(latest_per_key(rows, key, order_by))
-        table.merge(newer_rows(table.read(), latest, key, order_by))
+        latest = latest_per_key(rows, key, order_by)
+        affected, merged = _upserted(table, latest, UniqueKey(key), order_by)
+        table.rewrite(affected, merged)
+
+
+def _upserted(
+    table: StoredTable,
+    changes: DataFrame,
+    key: UniqueKey,
+    order_by: Sequence[str] = (),
+    load_time: datetime | None = None,
+) -> tuple[tuple[DataFile, ...], DataFrame]:
+    """The files that changes, one per key, affect, and the rows that are to take their place."""
+    exact_keys = changes.select(columns(key.columns))
+    affected = table.files() if key.folded else table.files_holding(exact_keys)
+    completed = _completed(table, changes, load_time)
+    return affected, upserted_rows(table.read(affected), completed, key, changes.columns, order_by)
 
 
 def _removed_by(
     rows: DataFrame, table: StoredTable, further_keys: Sequence[UniqueKey], position: str
-) -> DataFrame | None:
+) -> DataFrame:
     """The primary keys that rows take from the table, whether or not they survive themselves."""
     key = list(table.definition.primary_key)
-    if not (key and further_keys and table.folders()):
-        return None
     if not set(key) <= set(rows.columns):
         return displaced_keys(table.read(), rows, further_keys, key, position)
     own = rows.select(columns(key)).distinct()

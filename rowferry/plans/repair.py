@@ -16,11 +16,15 @@ from rowferry.workspace import materialize_counted
 
 
 def repair_keyless(table: StoredTable, source: DataFrame, key: str) -> DataFrame:
-    """Make a keyless table equal a source in which `key` is unique. Returns the `plan_repair`."""
+    """Make a keyless table equal a source in which `key` is unique. Returns the `plan_repair`.
+
+    Only the files that hold a row to delete, or a copy of its key, are written again.
+    """
     with table.transaction():
         plan, damaged = materialize_counted(plan_repair(source, table.read(), key))
         if damaged:
-            table.overwrite(apply_repair(source, table.read(), plan, key))
+            affected = table.files_holding(plan.where("deleted_rows > 0").select(column(key)))
+            table.rewrite(affected, apply_repair(source, table.read(affected), plan, key))
             _require_equal(table, source)
     return plan
 

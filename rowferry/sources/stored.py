@@ -1,54 +1,63 @@
-"""Target tables on plain Parquet folders.
+"""Target tables on plain Parquet files.
 
 Parquet has no MERGE or DELETE, and overwriting a folder in place breaks its readers. So every
-write goes to a new folder, and a small JSON file then names the folders that make up the table.
-Readers see the table before or after a load, never during it, and no file is changed or removed.
+write goes to a new folder, and a small JSON file then names the files that make up the table. A
+change rewrites only the files that hold affected rows. Readers see the table before or after a
+load, never during it, and no file is changed or removed.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowferry.definition import TableDefinition
 from rowferry.errors import ConcurrentWrite, JobRefused
-from rowferry.filesystem import Location
-from rowferry.functions.columns import column, is_true
-from rowferry.operators.merging import latest_per_key
+from rowferry.filesystem import Location, publish
+from rowferry.functions.columns import column, columns, is_true
+from rowferry.operators.skew import lookup
 from rowferry.session import small_frame
+from rowferry.workspace import materialize
 
+_OWN_FOLDER = "rows-"
+
+
+class DataFile(NamedTuple):
+    """A file of a table. Its keys all hash to `bucket`, modulo `buckets`."""
 
-class _Part(NamedTuple):
     path: str
     rows: int
+    bucket: int = 0
+    buckets: int = 1
+
+    @property
+    def folder(self) -> str:
+        return self.path.rpartition("/")[0]
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     definition: TableDefinition
-    parts: tuple[_Part, ...] = ()
-    patches: tuple[_Part, ...] = ()
+    files: tuple[DataFile, ...] = ()
     state: Mapping[str, Any] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table with a definition, all-or-nothing changes, and a few values of saved state.
 
-    It expects one writer at a time. A merge that is small next to the table is kept as a patch
-    that `read` applies. The table is rewritten only when patches pass `MAX_PATCH_SHARE` of its
-    rows, so frequent merges cost in proportion to the changes, not to the table.
+    It expects one writer at a time.
     """
 
-    MAX_PATCH_SHARE = 0.1
-    MAX_PATCHES = 16
-    MAX_PARTS = 64
+    MAX_FOLDERS = 64
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -67,14 +76,12 @@ class StoredTable:
         """The table at a path. A new one is empty, or shares the Parquet files of `starting_from`.
 
         Shared files are only ever read, so this copies a table of any size at no cost. They must
-        stay as they are for as long as the table lists them among its `folders`.
+        stay as they are for as long as the table lists them among its `files`.
         """
         table = cls(spark, path)
         if not table.exists():
-            seeds = [starting_from] if starting_from else []
-            reader = spark.read.schema(definition.schema)
-            parts = tuple(_Part(seed, reader.parquet(seed).count()) for seed in seeds)
-            table._publish(_Version(1, definition, parts))
+            files = table._shared_files(starting_from, definition.schema) if starting_from else ()
+            table._publish(_Version(1, definition, files))
         return table
 
     @classmethod
@@ -102,28 +109,48 @@ class StoredTable:
     def state(self) -> Mapping[str, Any]:
         return self._version().state
 
+    def files(self) -> tuple[DataFile, ...]:
+        """The files in use, none of them empty. Together they hold exactly the table's rows."""
+        return self._version().files
+
     def folders(self) -> list[str]:
-        """The folders in use. Others under the table's path belong to earlier versions."""
-        version = self._version()
-        return [part.path for part in version.parts + version.patches]
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes do not affect the DataFrame."""
-        version = self._version()
-        schema, key = version.definition.schema, list(version.definition.primary_key)
-        if version.parts:
-            rows = self._read_rows([part.path for part in version.parts], schema)
-        else:
-            rows = small_frame(self.spark, [], schema.toNullable())
-        if not version.patches:
-            return rows
-        patched = self._patched_keys(version)
-        present = patched.where("_present").drop("_patch", "_present")
-        return present.unionByName(rows.join(patched, key, "left_anti"))
+        """The folders that hold files in use."""
+        return list(dict.fromkeys(file.folder for file in self.files()))
+
+    def unused_folders(self) -> list[str]:
+        """The table's own folders that only earlier versions read: what retention may remove."""
+        used = {file.path.removeprefix(f"{self.path}/").partition("/")[0] for file in self.files()}
+        names = set(Location(self.spark, self.path).names()) - used
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith(_OWN_FOLDER)]
+
+    def files_near(self, keys: DataFrame) -> tuple[DataFile, ...]:
+        """The files that may hold some of these primary keys, as far as the layout tells."""
+        return self.files()
+
+    def files_holding(self, values: DataFrame) -> tuple[DataFile, ...]:
+        """Files that include all with a row that agrees with a row of `values` in its columns."""
+        files = self.files()
+        if len(files) < 2:
+            return files
+        held = self.read().select(*columns(values.columns), _file_name())
+        if set(values.columns) == set(self.definition.primary_key):
+            return tuple(self._tally(held.join(values, values.columns, "left_semi")))
+        return tuple(self._tally(lookup(held, values, values.columns, "left_semi")))
+
+    def read(
+        self, files: Sequence[DataFile] | None = None, remarks: Sequence[StructField] = ()
+    ) -> DataFrame:
+        """The rows as of now, or those of some files. Later changes do not affect the DataFrame."""
+        paths = [file.path for file in (self.files() if files is None else files)]
+        schema = StructType([*self.definition.schema, *remarks]).toNullable()
+        return self._read_rows(paths, schema) if paths else small_frame(self.spark, [], schema)
 
     def count(self) -> int:
-        version = self._version()
-        return self.read().count() if version.patches else _total(version.parts)
+        return _total(self.files())
+
+    def export(self, path: str) -> None:
+        """Publish the current rows as a plain folder, which any tool can read."""
+        publish(self.spark, path, lambda folder: self._write_rows(self.read(), folder))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -142,68 +169,75 @@ class StoredTable:
     def set_state(self, **values: Any) -> None:
         """Save JSON values with the table, such as a mark that must move along with its rows."""
         with self.transaction():
-            self._change(state={**self._draft.state, **values})
+            self._draft = replace(self._draft, state={**self._draft.state, **values})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whose primary keys must be new, and return their number."""
+        return _total(self.append_files(rows))
+
+    def append_files(self, rows: DataFrame) -> tuple[DataFile, ...]:
+        """Like `append`, but returns the files that hold the new rows."""
         with self.transaction():
-            if self._draft.patches:
-                return self.merge(rows)
-            written = self._write_part(rows)
-            self._change(parts=self._draft.parts + written)
-            if len(self._draft.parts) > self.MAX_PARTS:
-                self._join_small_parts()
-            return _total(written)
+            if len(self.folders()) >= self.MAX_FOLDERS:
+                self._join_small_folders()
+            return self.rewrite((), rows)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows, possibly by ones derived from them, and return the new number."""
         with self.transaction():
-            self._change(parts=self._write_part(rows), patches=())
-            return _total(self._draft.parts)
+            return _total(self.rewrite(self.files(), rows))
 
     def truncate(self) -> int:
         """Remove all rows and return their number."""
         with self.transaction():
             removed = self.count()
-            self._change(parts=(), patches=())
+            self._swap(self.files(), ())
             return removed
 
     def delete_where(self, condition: Column) -> int:
-        """Remove the rows for which the condition is true, and return their number."""
-        with self.transaction():
-            rows = self.read()
-            removed = rows.where(condition).count()
-            if removed:
-                self.overwrite(rows.where(~is_true(condition)))
-            return removed
+        """Remove the rows for which the condition is true, and return their number.
 
-    def merge(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> int:
-        """Remove some primary keys, then store rows, at most one per key, over any with their key.
-
-        Returns the number of rows and removals written.
+        Only files that lose some rows and keep others are written again.
         """
         with self.transaction():
-            draft = self._draft
-            if not draft.definition.primary_key:
+            matching = self.read().where(condition)
+            hits = self._tally(matching.select(_file_name())) if self.files() else {}
+            if partly := [file for file, count in hits.items() if count < file.rows]:
+                self.rewrite(partly, self.read(partly).where(~is_true(condition)))
+            self._swap(hits, ())
+            return sum(hits.values())
+
+    def merge(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Remove some primary keys, then store rows, at most one per key, over any with theirs."""
+        keys = self._conform(rows).select(columns(self.definition.primary_key))
+        self.replace_keys(keys if removed_keys is None else keys.unionByName(removed_keys), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove some primary keys and add rows whose keys are then free, in one write."""
+        with self.transaction():
+            key = list(self.definition.primary_key)
+            if not key:
                 raise JobRefused("merging into a stored table needs a primary key")
-            if not self.folders():
-                return self.append(rows)
-            patch = self._conform(rows).withColumn("_present", F.lit(True))
-            if removed_keys is not None:
-                gone = removed_keys.withColumn("_present", F.lit(False))
-                patch = patch.unionByName(gone, allowMissingColumns=True)
-            written = self._write_patch(patch, len(draft.patches))
-            self._change(patches=draft.patches + written)
-            if _total(self._draft.patches) > self.MAX_PATCH_SHARE * _total(draft.parts):
-                self.compact()
-            elif len(self._draft.patches) > self.MAX_PATCHES:
-                self._change(patches=self._write_patch(self._patched_keys(self._draft), 0))
-            return _total(written)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder without patches, which any Parquet reader can use."""
+            if len(self.files()) > 1:
+                keys = materialize(keys)
+            if affected := self.files_holding(keys):
+                others = self.read(affected).join(keys, key, "left_anti")
+                self.rewrite(affected, self._conform(rows).unionByName(others))
+            else:
+                self.append(rows)
+
+    def rewrite(
+        self, files: Sequence[DataFile], rows: DataFrame, remarks: Sequence[StructField] = ()
+    ) -> tuple[DataFile, ...]:
+        """Put rows in the place of some files, and return the new files.
+
+        Args:
+            remarks: Further columns to store in the new files. Only a `read` that asks sees them.
+        """
         with self.transaction():
-            self.overwrite(self.read())
+            written = self._write_files(self._conform(rows, remarks), self._new_folder())
+            self._swap(files, written)
+            return written
 
     def _read_rows(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
@@ -211,46 +245,55 @@ class StoredTable:
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _write_part(self, rows: DataFrame) -> tuple[_Part, ...]:
-        """The count on record is that of reading the files back."""
-        folder = f"{self.path}/rows-{uuid.uuid4().hex}"
-        self._write_rows(self._conform(rows), folder)
-        count = self._read_rows([folder], self.definition.schema).count()
-        return (_Part(folder, count),) if count else ()
-
-    def _write_patch(self, patch: DataFrame, number: int) -> tuple[_Part, ...]:
-        folder = f"{self.path}/patch-{uuid.uuid4().hex}"
-        patch.withColumn("_patch", F.lit(number)).write.parquet(folder)
-        count = self._read_patches([folder]).count()
-        return (_Part(folder, count),) if count else ()
-
-    def _read_patches(self, paths: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.definition.schema))
-        schema.add("_present", "boolean").add("_patch", "integer")
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _patched_keys(self, version: _Version) -> DataFrame:
-        """The last word on each patched key. Within a patch, a row outlasts a removal."""
-        patches = self._read_patches([part.path for part in version.patches])
-        if len(version.patches) == 1:
-            return patches
-        return latest_per_key(patches, version.definition.primary_key, ["_patch", "_present"])
-
-    def _join_small_parts(self) -> None:
-        """Keep frequent appends from leaving ever more folders to list."""
-        by_size = sorted(self._draft.parts, key=lambda part: part.rows)
-        small, large = by_size[: len(by_size) // 2 + 1], by_size[len(by_size) // 2 + 1 :]
-        rows = self._read_rows([part.path for part in small], self.definition.schema)
-        self._change(parts=(*large, *self._write_part(rows)))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        schema = self.definition.schema
+    def _write_files(self, rows: DataFrame, folder: str) -> tuple[DataFile, ...]:
+        """The counts on record are those of reading the files back."""
+        self._write_rows(rows, folder)
+        counts = self._count_files(folder, rows.schema)
+        return tuple(DataFile(f"{folder}/{name}", count) for _, name, count in counts)
+
+    def _count_files(self, folder: str, schema: StructType) -> list[tuple[str, str, int]]:
+        """For each file with rows under a folder: its parent's name, its own and its row count."""
+        counts = _rows_by_name(self._read_rows([folder], schema).select(_file_name()))
+        return sorted((*name.split("/"), count) for name, count in counts.items())
+
+    def _shared_files(self, source: str, schema: StructType) -> tuple[DataFile, ...]:
+        location = Location(self.spark, source)
+        source, counts = location.absolute(), self._count_files(source, schema)
+        if not location.is_folder():
+            return tuple(DataFile(source, count) for _, _, count in counts)
+        if any("=" in name for name in location.names()):
+            # The files of a partitioned source lack columns, so it is copied.
+            rows = self._read_rows([source], schema)
+            return StoredTable._write_files(self, rows, self._new_folder())
+        return tuple(DataFile(f"{source}/{name}", count) for _, name, count in counts)
+
+    def _tally(self, named: DataFrame) -> dict[DataFile, int]:
+        """The number of these rows in each file that has any."""
+        by_name = {"/".join(file.path.split("/")[-2:]): file for file in self.files()}
+        return {by_name[name]: count for name, count in _rows_by_name(named).items()}
+
+    def _join_small_folders(self) -> None:
+        """Keep frequent appends from leaving ever more small files to list."""
+        sizes = Counter()
+        for file in self.files():
+            sizes[file.folder] += file.rows
+        small = set(sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1])
+        files = [file for file in self.files() if file.folder in small]
+        self.rewrite(files, self.read(files).hint("rebalance"))
+
+    def _conform(self, rows: DataFrame, remarks: Sequence[StructField] = ()) -> DataFrame:
+        schema = [*self.definition.schema, *remarks]
         if [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in schema]:
             return rows
         return rows.select([column(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
-    def _change(self, **changes: Any) -> None:
-        self._draft = replace(self._draft, **changes)
+    def _swap(self, old: Iterable[DataFile], new: Sequence[DataFile]) -> None:
+        gone = set(old)
+        kept = (file for file in self._draft.files if file not in gone)
+        self._draft = replace(self._draft, files=(*kept, *new))
+
+    def _new_folder(self) -> str:
+        return f"{self.path}/{_OWN_FOLDER}{uuid.uuid4().hex}"
 
     def _version(self) -> _Version:
         if self._draft is not None:
@@ -258,13 +301,10 @@ class StoredTable:
         number = self._latest_number()
         if self._seen is None or self._seen.number != number:
             stored = json.loads(self._version_file(number).read_text())
-            self._seen = _Version(
-                number,
-                TableDefinition.from_json(stored["definition"]),
-                self._located(stored["parts"]),
-                self._located(stored["patches"]),
-                stored["state"],
-            )
+            own = (DataFile(f"{self.path}/{name}", *rest) for name, *rest in stored["own"])
+            files = (*(DataFile(*file) for file in stored["shared"]), *own)
+            definition = TableDefinition.from_json(stored["definition"])
+            self._seen = _Version(number, definition, files, stored["state"])
         return self._seen
 
     def _latest_number(self) -> int:
@@ -280,28 +320,31 @@ class StoredTable:
         return number
 
     def _publish(self, version: _Version) -> None:
-        stored = {
-            "definition": version.definition.to_json(),
-            "parts": self._relative(version.parts),
-            "patches": self._relative(version.patches),
-            "state": version.state,
-        }
+        """The table's own files are recorded by name alone, so that it can be moved or copied."""
+        home = f"{self.path}/"
+        stored = {"definition": version.definition.to_json(), "state": version.state}
+        stored |= {"own": [], "shared": []}
+        for file in version.files:
+            listed = stored["own" if file.path.startswith(home) else "shared"]
+            listed.append(file._replace(path=file.path.removeprefix(home)))
         try:
-            self._version_file(version.number).create_text(json.dumps(stored))
+            self._version_file(version.number).create(json.dumps(stored).encode())
         except FileExistsError:
             raise ConcurrentWrite(f"{self.path} was changed by another writer") from None
         self._seen = version
 
-    def _relative(self, parts: Sequence[_Part]) -> list[_Part]:
-        """The table's own folders are recorded by name alone, so that it can be moved or copied."""
-        return [_Part(path.removeprefix(f"{self.path}/"), rows) for path, rows in parts]
-
-    def _located(self, parts: Sequence[_Part]) -> tuple[_Part, ...]:
-        return tuple(_Part(p if "/" in p else f"{self.path}/{p}", rows) for p, rows in parts)
-
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
 
 
-def _total(parts: Sequence[_Part]) -> int:
-    return sum(part.rows for part in parts)
+def _file_name() -> Column:
+    """A row's file with its parent folder, which tells the files of one table apart."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+
+
+def _rows_by_name(named: DataFrame) -> dict[str, int]:
+    return {unquote(name): count for name, count in named.groupBy("_file").count().collect()}
+
+
+def _total(files: Sequence[DataFile]) -> int:
+    return sum(file.rows for file in files)

@@ -66,7 +66,7 @@ def rows_matching(table: StoredTable, delivery: DataFrame, on: Sequence[str]) ->
 
     The delivery's bounds go into the scan, which then skips the files of older deliveries.
     """
-    if not table.folders():
+    if not table.files():
         return table.read()
     keys = delivery.select(columns(on))
     ranges = [

@@ -1,8 +1,12 @@
-"""Sinks that keep a target table current from a feed of rows."""
+"""Sinks that keep a target table current from a feed of rows.
+
+Given a `BucketedTable`, a delivery reads and writes only the buckets that its keys fall into.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.definition import TableDefinition
@@ -11,6 +15,7 @@ from rowferry.operators.claims import CLAIM, claims, last_claims, losers
 from rowferry.operators.csv_lines import LINE_KEY, rejected_lines, screen_lines
 from rowferry.operators.screening import COLUMN, REASON, accepted
 from rowferry.plans.loading import update_if_newer
+from rowferry.sources.bucketed import BucketedTable
 from rowferry.sources.stored import StoredTable
 from rowferry.streaming.feeds import Sink, rows_matching
 from rowferry.workspace import materialize
@@ -23,7 +28,7 @@ def append_once(table: StoredTable) -> Sink:
     def sink(delivery: DataFrame) -> None:
         with table.transaction():
             rows = delivery.distinct()
-            if table.folders():
+            if table.files():
                 rows = materialize(rows)
                 rows = rows.join(rows_matching(table, rows, key), key, "left_anti")
             table.append(rows)
@@ -40,28 +45,28 @@ def replace_on_all_keys(table: StoredTable, position: str, holders_path: str) ->
     """Keep the changes that no later change shares any unique key with.
 
     A change that was displaced must still displace earlier ones that arrive after it has gone.
-    So a second table remembers the latest position ever seen for each key value. It is written
+    So a second table remembers the latest change ever seen for each key value. It is written
     last, which makes a delivery that was cut short come out the same when it is repeated.
     The target must start empty and store `position`, a bigint.
     """
     definition = table.definition
-    schema = StructType.fromDDL("key_hash bigint, key_no int, key_value string, owner bigint")
-    holders = StoredTable.open_or_create(
-        table.spark, holders_path, TableDefinition(schema, tuple(CLAIM))
-    )
+    key = columns(definition.primary_key)
+    owner = [definition.schema[name] for name in dict.fromkeys([position, *definition.primary_key])]
+    schema = StructType.fromDDL("key_hash bigint, key_no int, key_value string")
+    held = TableDefinition(schema.add("owner", StructType(owner)), tuple(CLAIM))
+    holders = BucketedTable.open_or_create(table.spark, holders_path, held)
 
     def sink(delivery: DataFrame) -> None:
-        delivery = materialize(delivery.distinct())
-        made = claims(delivery, definition.keys, position)
-        known = holders.read().join(made.select(CLAIM).distinct(), CLAIM, "left_semi")
-        rivals = made.unionByName(materialize(known)) if holders.folders() else made
+        made = claims(delivery, definition.keys, F.struct(*columns(field.name for field in owner)))
+        rivals = made
+        if near := holders.files_near(made):
+            known = holders.read(near).join(made.select(CLAIM).distinct(), CLAIM, "left_semi")
+            rivals = made.unionByName(materialize(known))
         winning = materialize(last_claims(rivals))
-        beaten = materialize(losers(rivals, winning).toDF(position))
-        displaced = table.read().join(beaten, position, "left_semi")
-        table.merge(
-            delivery.join(beaten, position, "left_anti"),
-            displaced.select(columns(definition.primary_key)),
-        )
+        beaten = materialize(losers(rivals, winning).select("owner.*"))
+        displaced = table.read(table.files_near(beaten)).join(beaten, position, "left_semi")
+        survivors = delivery.join(beaten, position, "left_anti")
+        table.replace_keys(survivors.select(key).union(displaced.select(key)), survivors.distinct())
         holders.merge(winning)
 
     return sink

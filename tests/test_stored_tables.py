@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 
 from rowferry.definition import LOAD_TIME, TableDefinition, UniqueKey
 from rowferry.errors import ConcurrentWrite, JobRefused, RowferryError
+from rowferry.plans.loading import update_rows
+from rowferry.plans.repair import repair_keyless
+from rowferry.sources.bucketed import BucketedTable
 from rowferry.sources.stored import StoredTable
+from rowferry.streaming.tables import keep_latest, replace_on_all_keys
 from rowferry.workspace import materialize, scratch_scope, shared_folder
-from tests.support import Stopped, bag
+from tests.support import Stopped, bag, plan_of
 
 SCHEMA = "value string, id int"
 
@@ -47,17 +51,91 @@ def test_the_second_of_two_writers_fails(spark, frame, table):
     assert table.count() == 101
 
 
-def test_small_merges_leave_the_files_alone_and_large_ones_rewrite_them(frame, table):
+@pytest.fixture
+def sliced(spark, frame, work):
+    """A table of ten files with ten ids each."""
+    created = StoredTable.create(spark, work, TableDefinition(StructType.fromDDL(SCHEMA), ("id",)))
+    created.append(spark.range(100, numPartitions=10).withColumn("value", F.lit("old")))
+    return created
+
+
+def test_a_merge_writes_once_and_only_the_files_that_hold_its_keys(frame, sliced):
+    before = sliced.files()
+    sliced.merge(frame(SCHEMA, [("new", 1), ("new", 500)]), frame("id int", [(95,)]))
+    assert sliced.files()[:8] == before[1:9]
+    assert sliced.read(sliced.files()[8:]).count() == 20
+    assert len(list(Path(sliced.path).glob("rows-*"))) == 2
+
+
+def test_a_delete_rewrites_only_files_that_keep_some_of_their_rows(sliced):
+    before = sliced.files()
+    assert sliced.delete_where(F.col("id") >= 75) == 25
+    *untouched, rewritten = sliced.files()
+    assert (tuple(untouched), rewritten.rows) == (before[:7], 5)
+
+
+def test_a_small_repair_leaves_sound_files_alone(frame, sliced):
+    before = sliced.files()
+    source = frame(SCHEMA, [("new" if key == 3 else "old", key) for key in range(101)])
+    assert bag(repair_keyless(sliced, source, "id")) == bag([(3, 0, 1, 1), (100, 0, 0, 1)])
+    assert sliced.files()[:9] == before[1:]
+    assert bag(sliced.read()) == bag(source)
+
+
+def test_an_update_tells_each_rows_action_without_joining_again(frame, sliced):
+    changes = frame(f"{SCHEMA}, seq int", [("a", 1, 1), (None, 1, 2), ("b", 200, 3)])
+    updated = update_rows(sliced, changes, "seq", with_action=True)
+    assert bag(updated.where("action <> 'kept'")) == bag([(None, 1, "updated"), ("b", 200, "inserted")])
+    assert bag(updated.drop("action")) == bag(sliced.read()) and "Join" not in plan_of(updated)
+
+
+def test_a_delivery_neither_reads_nor_writes_buckets_that_it_misses(spark, frame, work, monkeypatch):
+    monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 20)
+    schema = "id int, login string, seq bigint"
+    definition = TableDefinition(StructType.fromDDL(schema), ("id",), (UniqueKey(("login",)),))
+    by_id, by_login = (BucketedTable.create(spark, f"{work}/{n}", definition) for n in "ab")
+    sinks = keep_latest(by_id, ["seq"]), replace_on_all_keys(by_login, "seq", f"{work}/holders")
+
+    def deliver(rows):
+        for sink in sinks:
+            sink(frame(schema, rows))
+
+    users = [(key, f"user{key}", key) for key in range(100)]
+    deliver(users[:90])
+    deliver(users[90:])
+    tables = by_id, by_login, StoredTable(spark, f"{work}/holders")
+    before = [{file.path for file in table.files()} for table in tables]
+    with mock.patch.object(StoredTable, "_read_rows", autospec=True, side_effect=StoredTable._read_rows) as read:
+        deliver([(1, "user2", 500)])
+    scanned = {path for call in read.call_args_list for path in call.args[1]}
+    for table, files in zip(tables, before):
+        assert len(files) >= 8 and len(files & scanned) <= 2
+        assert files - {file.path for file in table.files()} <= scanned
+    assert bag(by_id.read()) == bag([users[0], (1, "user2", 500), *users[2:]])
+    assert bag(by_login.read()) == bag([users[0], (1, "user2", 500), *users[3:]])
+
+
+def test_an_export_is_a_plain_folder_and_never_displaces_a_foreign_one(spark, table, tmp_path):
+    table.export(f"{tmp_path}/out")
     (first,) = table.folders()
-    table.merge(frame(SCHEMA, [("new", 1)]))
-    assert table.folders()[0] == first
-    table.merge(frame(SCHEMA, [("new", key) for key in range(50)]))
-    (rewritten,) = table.folders()
-    assert rewritten != first
+    table.delete_where(F.col("id") % 2 == 0)
+    table.export(f"{tmp_path}/out")
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(table.read())
+    assert table.unused_folders() == [first]
+    with pytest.raises(JobRefused):
+        table.export(first)
+
+
+def test_a_partitioned_source_keeps_its_partition_columns(spark, table, tmp_path):
+    table.read().write.partitionBy("value").parquet(f"{tmp_path}/seed %")
+    copy = StoredTable.open_or_create(spark, f"{tmp_path}/copy", table.definition, f"{tmp_path}/seed %")
+    assert bag(copy.read()) == bag(table.read())
 
 
-def test_any_series_of_merges_equals_a_dictionary(spark, frame, table):
-    table.MAX_PATCHES, table.MAX_PATCH_SHARE = 2, 0.25
+@pytest.mark.parametrize("kind", [StoredTable, BucketedTable])
+def test_any_series_of_merges_equals_a_dictionary(spark, frame, table, kind):
+    table = kind(spark, table.path)
+    table.ROWS_PER_BUCKET = 25
     draw, expected = random.Random(0), dict.fromkeys(range(100), "old")
     for step in range(8):
         removed, stored = draw.choices(range(97, 103), k=2), draw.sample(range(97, 103), 2)
@@ -70,7 +148,7 @@ def test_any_series_of_merges_equals_a_dictionary(spark, frame, table):
 
 
 def test_many_appends_do_not_leave_many_folders(frame, table):
-    table.MAX_PARTS = 3
+    table.MAX_FOLDERS = 3
     (large,) = table.folders()
     for key in range(100, 105):
         table.append(frame(SCHEMA, [("new", key)]))
