@@ -16,6 +16,14 @@ from rowferry.functions.text import matches_whole
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
+def is_record(text: Column, separator: str, mark: str, escape: str) -> Column:
+    """Whether every quote mark of a text opens a field, closes one, or is escaped inside one."""
+    sep, mark, escape = map(_literally, (separator, mark, escape))
+    escaped = mark * 2 if escape == mark else f"{escape}(?s:.)"
+    field = rf"(?:{mark}(?:[^{mark}{escape}]++|{escaped})*+{mark}|(?:(?!{sep})[^{mark}\r\n])*+)"
+    return matches_whole(text, f"{field}(?:{sep}{field})*+")
+
+
 def split_record(line: Column) -> Column:
     """The fields of a line, still quoted, or null if the line is not one well-formed record."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
@@ -40,3 +48,7 @@ def quote(text: Column) -> Column:
 def join_record(fields: Sequence[Column]) -> Column:
     """One record without its line end. Null is an empty field."""
     return F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])
+
+
+def _literally(text: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)

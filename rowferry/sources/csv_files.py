@@ -7,44 +7,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from rowferry.errors import IntegrityError
+from rowferry.filesystem import Location, publish
 from rowferry.functions.columns import column
-from rowferry.functions.csv_records import join_record, quote
+from rowferry.functions.csv_records import is_record, join_record, quote
 from rowferry.functions.values import exact_text
-from rowferry.operators.ordering import number_rows
+from rowferry.operators.ordering import number_rows, running_totals
 from rowferry.operators.skew import lookup
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import materialize
 
 UNREADABLE = "unreadable_record"
+MAX_RECORD_LINES = 10_000
 _LINE_END = "\r\n"
+_FILE_ORDER = ["file_block_start", "read_order"]
 
 # Values can hold line breaks, so a file cannot be split among readers and must stay modest.
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
 class CsvTable(StoredTable):
-    """A stored table whose `folders` hold CSV files, for tools that know nothing else.
-
-    Every merge rewrites it, so that the files always show the current rows. Bytes are in hex.
-    """
-
-    MAX_PATCH_SHARE = 0
+    """A stored table whose `files` are CSV, for tools that know nothing else. Bytes are in hex."""
 
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder)
 
     def _read_rows(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        # A lone null is a blank line, which Spark skips unless its CR counts as a separator.
-        marks = {"lineSep": _LINE_END} if len(schema) > 1 else {"sep": "\r", "lineSep": "\n"}
-        texts = self.spark.read.options(**_read_options(), **marks).csv(list(paths), as_text)
+        return _read_back(self.spark, paths, schema)
+
+
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Make a folder hold just these rows as .csv files, and return them as read from there.
+
+    The files are published only once they read back with the right number of rows.
+    """
+    spark = rows.sparkSession
 
-        def typed(field: StructField) -> Column:
-            text = column(field.name)
-            is_bytes = isinstance(field.dataType, BinaryType)
-            return (F.unhex(text) if is_bytes else text.cast(field.dataType)).alias(field.name)
+    def write_and_count(folder: str) -> None:
+        write_csv(rows, folder)
+        expected, found = rows.count(), _read_back(spark, [folder], rows.schema).count()
+        if found != expected:
+            raise IntegrityError(f"the export reads back as {found} rows instead of {expected}")
 
-        return texts.select([typed(field) for field in schema])
+    publish(spark, path, write_and_count)
+    return _read_back(spark, [path], rows.schema)
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MAX_ROWS_PER_FILE) -> None:
@@ -57,6 +63,7 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = _MAX_ROWS_PER_F
     opens_file = F.monotonically_increasing_id() % 2**33 % rows_per_file == 0
     text = records.select(F.concat_ws(_LINE_END, F.when(opens_file, header), "record"))
     text.write.option("maxRecordsPerFile", rows_per_file).text(folder, lineSep=_LINE_END)
+    Location(rows.sparkSession, folder).change_suffixes(".txt", ".csv")
 
 
 def read_csv(
@@ -68,16 +75,38 @@ def read_csv(
     """The rows of CSV files with headers, and in `UNREADABLE` the records that do not parse.
 
     Without a schema, the columns are text named by the header. `options` are Spark's CSV options.
+    A record is one line, so a stray quote spoils its own line and no other. With the option
+    multiLine, a quoted value may go on over up to `MAX_RECORD_LINES` lines, and each line of a
+    record that does not parse is an error. Either way, a large file is read by many tasks.
     """
-    reader = spark.read.options(**{**_read_options(), **(options or {})})
-    fields = list(schema or reader.csv(path).schema)
-    parsed = materialize(
-        reader.option("columnNameOfCorruptRecord", UNREADABLE).csv(
-            path, StructType([*fields, StructField(UNREADABLE, StringType())]), mode="PERMISSIVE"
-        )
-    )
-    unreadable = F.col(UNREADABLE).isNotNull()
-    return parsed.where(~unreadable).drop(UNREADABLE), parsed.where(unreadable).select(UNREADABLE)
+    given = {**_read_options(), **(options or {})}
+    chosen = {name.lower(): str(value) for name, value in given.items()}
+    multi_line, header = (chosen.pop(key, "").lower() == "true" for key in ("multiline", "header"))
+    inferring = spark.read.options(**chosen, header=header, multiLine=multi_line)
+    fields = list(schema or inferring.csv(path).schema)
+    separator = chosen.get("sep", chosen.get("delimiter", ","))
+    mark, escape = chosen.get("quote") or '"', chosen["escape"]
+
+    line_end = chosen.pop("linesep", "\n" if multi_line else None)
+    lines = _scan_lines(spark, path, line_end, chosen.pop("encoding", chosen.pop("charset", None)))
+    records = _joined(lines, mark, escape) if multi_line else lines.withColumn("whole", F.lit(True))
+    if header:
+        firsts = lines.where("file_block_start = 0").groupBy("file_path")
+        headers = firsts.agg(F.min("read_order").alias("read_order"))
+        records = records.join(materialize(headers), "read_order", "left_anti")
+    line = F.col("line")
+    if comment := chosen.pop("comment", None):
+        records = records.where(~line.startswith(comment))
+    if len(fields) > 1:
+        records = records.where(line != "")
+
+    lenient = StructType([*fields, StructField(UNREADABLE, StringType())])
+    row = F.from_csv(line, lenient.toDDL(), {**chosen, "columnNameOfCorruptRecord": UNREADABLE})
+    parses = is_record(line, separator, mark, escape) & F.col("row")[UNREADABLE].isNull()
+    broken = F.when(~(F.col("whole") & parses) & (line != ""), line).alias(UNREADABLE)
+    parsed = materialize(records.withColumn("row", row).select("row", broken))
+    good = parsed.where(F.col(UNREADABLE).isNull()).select("row.*").drop(UNREADABLE)
+    return good, parsed.select(F.explode(F.split(UNREADABLE, "\n")).alias(UNREADABLE))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,24 +114,75 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are numbered in the order of their paths. A large file is read by many tasks.
     """
-    lines = materialize(
-        spark.read.text(folder).select(
-            F.col("value").alias("line"),
+    lines = _scan_lines(spark, folder)
+    files = number_rows(lines.select("file_path").distinct(), ["file_path"], "file_id")
+    filed = lookup(lines, materialize(files), ["file_path"], "inner", spread_by=["read_order"])
+    numbered = number_rows(filed, _FILE_ORDER, "line_no", ["file_path"], like=lines)
+    return numbered.select("file_id", "line_no", "line", "file_path")
+
+
+def _scan_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, encoding: str | None = None
+) -> DataFrame:
+    """Each line with its file_path and the columns of `_FILE_ORDER`."""
+    line = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
+    return materialize(
+        spark.read.text(path, lineSep=line_end).select(
+            line.alias("line"),
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start"),
             F.monotonically_increasing_id().alias("read_order"),
         )
     )
-    files = number_rows(lines.select("file_path").distinct(), ["file_path"], "file_id")
-    filed = lookup(lines, materialize(files), ["file_path"], "inner", spread_by=["read_order"])
-    order = ["file_block_start", "read_order"]
-    numbered = number_rows(filed, order, "line_no", ["file_path"], like=lines)
-    return numbered.select("file_id", "line_no", "line", "file_path")
+
+
+def _joined(lines: DataFrame, mark: str, escape: str) -> DataFrame:
+    """Lines joined for as long as a quote is open, with the read_order of the first of them.
+
+    Lines of an overlong record stay apart, and are not `whole`.
+    """
+    bare = F.col("line")
+    if escape != mark:
+        bare = F.replace(F.replace(bare, F.lit(escape * 2)), F.lit(escape + mark))
+    quotes = F.length(bare) - F.length(F.replace(bare, F.lit(mark)))
+    counted = materialize(running_totals(lines, _FILE_ORDER, {"quotes": quotes}, ["file_path"]))
+    opens = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
+    numbered = materialize(running_totals(counted, _FILE_ORDER, {"record": opens}, ["file_path"]))
+
+    record = ["file_path", "record"]
+    overlong = numbered.groupBy(record).count().where(F.col("count") > MAX_RECORD_LINES)
+    marked = lookup(numbered, materialize(overlong), record, spread_by=["read_order"])
+    apart = F.when(F.col("count").isNotNull(), F.col("read_order")).alias("apart")
+    in_order = F.sort_array(F.collect_list(F.struct(*_FILE_ORDER, "line")))
+    return (
+        marked.groupBy(*record, apart)
+        .agg(in_order.alias("lines"))
+        .select(
+            F.regexp_replace(F.array_join("lines.line", "\n"), r"\r\z", "").alias("line"),
+            F.col("lines")[0]["read_order"].alias("read_order"),
+            F.col("apart").isNull().alias("whole"),
+        )
+    )
+
+
+def _read_back(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of files that `write_csv` wrote."""
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    # A lone null is a blank line, which Spark skips unless its CR counts as a separator.
+    marks = {"lineSep": _LINE_END} if len(schema) > 1 else {"sep": "\r", "lineSep": "\n"}
+    texts = spark.read.options(**_read_options(), **marks, multiLine=True).csv(list(paths), as_text)
+
+    def typed(field: StructField) -> Column:
+        text = column(field.name)
+        is_bytes = isinstance(field.dataType, BinaryType)
+        return (F.unhex(text) if is_bytes else text.cast(field.dataType)).alias(field.name)
+
+    return texts.select([typed(field) for field in schema])
 
 
 def _read_options() -> dict[str, str]:
     """Spark turns an unquoted empty field into `nullValue`; a random one leaves `""` as text."""
-    return {"header": "true", "multiLine": "true", "escape": '"', "nullValue": uuid.uuid4().hex}
+    return {"header": "true", "escape": '"', "nullValue": uuid.uuid4().hex}
 
 
 def _as_field(field: StructField) -> Column:
