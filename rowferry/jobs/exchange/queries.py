@@ -1,12 +1,12 @@
 """Moving users through CSV files and databases."""
 
-import logging
+from collections.abc import Mapping
 from contextlib import nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.errors import IntegrityError
+from rowferry.errors import JobRefused
 from rowferry.jobs.tables import CSV_USER, USERS_BY_ID
 from rowferry.operators.csv_lines import LINE_KEY, rejected_lines, screen_lines
 from rowferry.operators.limits import ErrorLimits
@@ -17,14 +17,13 @@ from rowferry.plans.batches import load_passing_files
 from rowferry.plans.job import load_job
 from rowferry.plans.quarantine import set_aside
 from rowferry.plans.runner import require_done, run_job
-from rowferry.sources.csv_files import CsvTable
+from rowferry.plans.validation import FILE_KINDS
+from rowferry.sources.csv_files import export_csv
 from rowferry.sources.database import Database, embedded_database
-from rowferry.sources.scan import TableFolder
+from rowferry.sources.scan import Scan, TableFolder
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import materialize, work_folder
 
-log = logging.getLogger(__name__)
-
 JOB_FILES = Path(__file__).parent / "files"
 FILE_LIMITS = ErrorLimits(records=-1, share=0.02)
 _DATABASE = "spark.rowferry.database"
@@ -55,14 +54,9 @@ def publish_files_gated(
 
 
 def export_users_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the users as a folder of CSV files, and return what reading it back gives."""
+    """Export the users as the CSV files of `<work_dir>/export`, and return them as read back."""
     users = cut_times(TableFolder(spark, data_dir)["src_users"])
-    export = CsvTable.holding(users, f"{work_folder(spark, work_dir)}/export")
-    expected, found = users.count(), export.count()
-    if found != expected:
-        raise IntegrityError(f"the export reads back as {found} rows instead of {expected}")
-    log.info("exported %d users to %s", found, ", ".join(export.folders()))
-    return export.read()
+    return export_csv(users, f"{work_folder(spark, work_dir)}/export")
 
 
 def database_round_trip(
@@ -85,3 +79,22 @@ def database_round_trip(
         require_done(run_job(spark, there, work))
         require_done(run_job(spark, back, work))
     return StoredTable(spark, f"{work}/{back.writer.table}").read()
+
+
+def cross_dialect_copy(
+    spark: SparkSession,
+    job_file: str | Path,
+    variables: Mapping[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Copy a table or query between the two databases that a job file names; return the target.
+
+    Each end speaks its own dialect. `JOB_FILES` has jobs from MySQL to PostgreSQL, from Oracle to
+    MySQL, and between any two JDBC URLs.
+    """
+    job = load_job(job_file, variables)
+    if job.reader.kind in FILE_KINDS or job.writer.kind in FILE_KINDS:
+        raise JobRefused("both ends of the job must be databases")
+    require_done(run_job(spark, job, work_dir))
+    target = Database.from_parameter(spark, job.writer.kind, job.writer.parameter)
+    return materialize(target.read(Scan(job.writer.table), job.channels, job.reader.batch_size))

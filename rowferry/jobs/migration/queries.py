@@ -1,20 +1,24 @@
 """Incremental loads, replays and migrations."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.definition import TableDefinition
+from rowferry.functions.columns import first_that_holds
 from rowferry.functions.text import fold_case
-from rowferry.jobs.tables import USER, USER_RULES, USERS_BY_ID, working_copy
+from rowferry.jobs.tables import USER, USER_RULES, USERS_BY_ID, with_numbers, working_copy
 from rowferry.monitoring.batches import committed_batches
 from rowferry.monitoring.entries import BATCH
 from rowferry.operators.merging import latest_per_key
-from rowferry.operators.screening import accepted, rejected, screen
+from rowferry.operators.screening import REASON, accepted, rejected, screen
+from rowferry.operators.skew import lookup
 from rowferry.plans.batches import replay_batches
 from rowferry.plans.incremental import append_beyond_mark, merge_beyond_mark
 from rowferry.plans.migration import migrate_live_table, migrate_tables
+from rowferry.plans.quarantine import load_or_quarantine, reload_quarantine
 from rowferry.sources.scan import TableFolder
 from rowferry.sources.stored import StoredTable
 from rowferry.workspace import work_folder
@@ -63,6 +67,31 @@ def snapshot_then_catch_up(
     return migrate_live_table(tables["src_users"], changes, USER_RULES, "updated_at", "seq", work)
 
 
+def reload_quarantined_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the change feed, lift the length limits, and load what the quarantine then lets go.
+
+    Returns each change that was first quarantined: still rejected, loaded, or superseded by the
+    change in stored_seq.
+    """
+    tables, work = TableFolder(spark, data_dir), work_folder(spark, work_dir)
+    target = working_copy(tables, "dst_users", f"{work}/target", with_numbers(USERS_BY_ID, "seq"))
+    quarantine = StoredTable(spark, f"{work}/quarantine")
+    refused = StoredTable(spark, f"{work}/first_refused")
+    if not (refused.exists() and refused.state.get("complete")):
+        load_or_quarantine(target, tables["user_changes"], USER_RULES, "seq", quarantine.path)
+        StoredTable.holding(quarantine.read().select("seq", "id"), refused.path)
+        refused.set_state(complete=True)
+    reload_quarantine(target, quarantine, replace(USER_RULES, max_lengths={}), "seq")
+
+    stored = lookup(refused.read(), target.read().selectExpr("id", "seq AS stored_seq"), ["id"])
+    judged = stored.join(quarantine.read().select("seq", REASON), "seq", "left")
+    cases = [(F.col(REASON).isNotNull(), "rejected"), (F.expr("seq = stored_seq"), "loaded")]
+    outcome = first_that_holds(cases, "superseded").alias("outcome")
+    return judged.select("seq", "id", outcome, "stored_seq")
+
+
 def consolidate_user_sources(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

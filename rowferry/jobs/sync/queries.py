@@ -4,16 +4,20 @@ Each goes through the same steps: validation, column mapping, count, error limit
 integrity check and statistics. The files read `${source}` and write to `${target}`.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.definition import TableDefinition
 from rowferry.errors import IntegrityError
 from rowferry.jobs.tables import (
     LOGIN_KEYS,
+    USER_CHANGE,
     USER_DEFAULTS,
     USER_RULES,
     USERS_BY_ID,
@@ -124,7 +128,7 @@ def run_job_file(
     definition = replace(USER_RULES, unique_keys=LOGIN_KEYS, defaults=USER_DEFAULTS)
     working_copy(TableFolder(spark, data_dir), "dst_users", f"{work}/users", definition)
     report = run_file(spark, job_file, _variables(data_dir, work), work)
-    return report_frame(spark, [report]).drop("seconds", "rows_per_second")
+    return report_frame(spark, [report]).drop("read_ms", "write_ms", "seconds", "rows_per_second")
 
 
 def run_job_set(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -136,6 +140,80 @@ def run_job_set(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return report_frame(spark, reports).select(shown)
 
 
+def sync_auto_batch_size(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Copy five whole tables, and report the batch size that each run chose or was given."""
+    work = work_folder(spark, work_dir)
+    paths = sorted((JOB_FILES / "whole_tables").glob("*.json"))
+    reports = run_files(spark, paths, _variables(data_dir, work), work, at_once=len(paths))
+    shown = {
+        "table_name string": "job",
+        "column_count int": "column_count",
+        "source_rows bigint": "source_rows",
+        "batch_size bigint": "batch_size",
+        "statement_limit bigint": "statement_limit",
+        "applied_size bigint": "applied_size",
+        "target_rows bigint": "target_rows",
+    }
+    return _report_columns(spark, map(require_done, reports), shown)
+
+
+def sync_incremental_runs(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    sources: Sequence[str] = ("dst_users", "src_users", "src_users"),
+) -> DataFrame:
+    """Run one incremental job on each state of a changing source, and report what each run took."""
+    work = work_folder(spark, work_dir)
+    StoredTable.open_or_create(spark, f"{work}/users", USERS_BY_ID)
+
+    def run(number: int, source: str) -> tuple:
+        variables = {**_variables(data_dir, work), "users": source}
+        done = require_done(run_file(spark, JOB_FILES / "users_incremental.json", variables, work))
+        inserted = done.target_after - done.target_before
+        counts = done.processed_rows, inserted, done.displaced_rows, done.target_rows
+        return number, done.old_mark, done.new_mark, *counts
+
+    schema = """run_no int, old_mark string, new_mark string, loaded_rows bigint,
+        inserted_rows bigint, replaced_rows bigint, target_rows bigint"""
+    runs = small_frame(spark, [run(*numbered) for numbered in enumerate(sources, 1)], schema)
+    return runs.withColumns({n: F.col(n).cast("timestamp_ntz") for n in ("old_mark", "new_mark")})
+
+
+def sync_with_run_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Copy the change feed, and return the statistics that the run measured and logged.
+
+    The monitoring jobs can read `work_dir` afterwards, which holds sync_runs and batch_log.
+    """
+    definition = TableDefinition(USER_CHANGE, required=USER_RULES.required)
+    report = _sync(spark, data_dir, work_dir, "changes_logged", None, definition).report
+    shown = {
+        "total_records bigint": "source_rows",
+        "processed_records bigint": "processed_rows",
+        "error_records bigint": "error_rows",
+        "target_rows bigint": "target_rows",
+        "percent_done double": "percent_done",
+        "read_batches bigint": "read_batches",
+        "written_batches bigint": "write_batches",
+        "retried_batches bigint": "retried_batches",
+        "failed_batches bigint": "failed_batches",
+        "read_ms bigint": "read_ms",
+        "write_ms bigint": "write_ms",
+        "elapsed_seconds double": "seconds",
+        "records_per_second double": "rows_per_second",
+    }
+    return _report_columns(spark, [report], shown)
+
+
+def _report_columns(
+    spark: SparkSession, reports: Iterable[RunReport], shown: Mapping[str, str]
+) -> DataFrame:
+    """One row per report, given each column's declaration and the attribute that it shows."""
+    return small_frame(spark, map(attrgetter(*shown.values()), reports), ", ".join(shown))
+
+
 class _Synced(NamedTuple):
     report: RunReport
     target: DataFrame

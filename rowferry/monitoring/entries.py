@@ -1,6 +1,7 @@
 """The kinds of log entry, and ways to select them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ RETRIES = (READ_ERROR, WRITE_ERROR, QUEUED)
 BATCH = ["run_id", "batch_id"]
 
 
+class Batch(NamedTuple):
+    """Rows that were read or written together, with their own time if that is known."""
+
+    rows: int
+    attempts: int = 1
+    millis: int | None = None
+
+
 def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowferry.functions.columns import any_of, column, sum_where
 from rowferry.functions.values import exact_text
@@ -118,3 +119,18 @@ def _agreements(rows: DataFrame, candidates: Sequence[str], masks: Sequence[int]
         .agg(F.count("*").alias("size"), agreement.alias("agreement"))
     )
     return [row[0] for row in groups.where("size > 1").select("agreement").distinct().collect()]
+
+
+def identifies_rows(rows: DataFrame, name: str) -> bool:
+    """Whether a column is never null and holds no value twice. Only that column is read.
+
+    Integers are counted as bits of 64-bit words, so dense ids shuffle a 64th of their number.
+    """
+    keys, key = rows.select(column(name).alias("key")), F.col("key")
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        group = F.shiftright(key.cast("long"), 6)
+        distinct = F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63))))")
+    else:
+        group, distinct = key, F.least(F.count(key), F.lit(1))
+    surplus = keys.groupBy(group).agg((F.count("*") - F.zeroifnull(distinct)).alias("surplus"))
+    return surplus.where("surplus > 0").isEmpty()

@@ -1,6 +1,7 @@
 """Batch sizes for reading and writing, derived from a table's size."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
@@ -30,12 +31,35 @@ FEW_ROWS, FEW_ROWS_FACTOR = 10_000, Decimal("0.8")
 MANY_ROWS, MANY_ROWS_FACTOR = 5_000_000, Decimal("1.3")
 WRITE_SIZE_BOUNDS = (100, 200_000)
 
-# Statements: the usable share of a packet, the most placeholders, and the width that a value is
-# taken to have when nothing was measured.
+# Statements: the usable share of a packet, the most placeholders, the width that a value is taken
+# to have when nothing was measured, and the rows below which that guess never pushes a statement.
 DEFAULT_PACKET_BYTES = 4 * 1024 * 1024
 USABLE_PACKET_PERCENT = 80
 MAX_PLACEHOLDERS = 65_535
 ASSUMED_VALUE_BYTES = 100
+MIN_STATEMENT_ROWS = 1_000
+
+
+@dataclass(frozen=True)
+class Sizing:
+    """What a writer has to work with, from which its batch size follows."""
+
+    cores: int = 8
+    memory_mb: int = 4_096
+    packet_bytes: int = DEFAULT_PACKET_BYTES
+
+    def write_size(self, rows: int) -> int:
+        """The batch size that suits a table of so many rows."""
+        start = next(size for top, size in WRITE_SIZES if top is None or rows <= top)
+        cores = min(max(Decimal(self.cores) / 4, Decimal("0.5")), Decimal(2))
+        memory = next(f for below, f in MEMORY_FACTORS if below is None or self.memory_mb < below)
+        amount = FEW_ROWS_FACTOR if rows < FEW_ROWS else MANY_ROWS_FACTOR if rows > MANY_ROWS else 1
+        least, most = WRITE_SIZE_BOUNDS
+        return min(max(int(start * cores * Decimal(memory) * amount), least), most)
+
+    def statement_limit(self, width: int) -> int:
+        """The most rows of so many columns that one statement is given."""
+        return max(_assumed_rows(width, self.packet_bytes), MIN_STATEMENT_ROWS)
 
 
 def packet_budget(packet_bytes: int = DEFAULT_PACKET_BYTES) -> int:
@@ -60,13 +84,11 @@ def plan_batches(tables: Mapping[str, DataFrame], cores: int, memory_mb: int) ->
     adapts = (rows > SMALL_TABLE_ROWS) & (rows < DEFAULT_READ_SIZE)
     read_size = F.when(adapts, optimal).otherwise(DEFAULT_READ_SIZE)
 
-    core_factor = min(max(Decimal(cores) / 4, Decimal("0.5")), Decimal(2))
-    memory_factor = next(f for below, f in MEMORY_FACTORS if below is None or memory_mb < below)
-    row_factor = first_that_holds(
-        [(rows < FEW_ROWS, FEW_ROWS_FACTOR), (rows > MANY_ROWS, MANY_ROWS_FACTOR)], 1
-    )
-    scaled = _tier(rows, WRITE_SIZES) * (core_factor * Decimal(memory_factor)) * row_factor
-    write_size = _clamp(scaled.cast("long"), *WRITE_SIZE_BOUNDS)
+    # The write size is constant between these row counts.
+    steps = sorted({*(top for top, _ in WRITE_SIZES[:-1]), FEW_ROWS - 1, MANY_ROWS})
+    size_for = Sizing(cores, memory_mb).write_size
+    sizes = [*((top, size_for(top)) for top in steps), (None, size_for(steps[-1] + 1))]
+    write_size = _tier(rows, sizes).cast("long")
 
     return count_each(tables, "table_name", "total_rows").withColumns(
         {
@@ -92,7 +114,7 @@ def plan_statements(
     def plan(name: str, rows: DataFrame) -> DataFrame:
         width = len(rows.columns)
         most = MAX_PLACEHOLDERS // width
-        assumed = min(most, budget // (ASSUMED_VALUE_BYTES * width + ROW_OVERHEAD_BYTES))
+        assumed = _assumed_rows(width, packet_bytes)
         return rows.select(row_bytes(rows.schema).alias("bytes")).agg(
             F.lit(name).alias("table_name"),
             F.lit(width).alias("column_count"),
@@ -105,6 +127,11 @@ def plan_statements(
     return reduce(DataFrame.union, [plan(name, rows) for name, rows in tables.items()])
 
 
+def _assumed_rows(width: int, packet_bytes: int) -> int:
+    per_row = ASSUMED_VALUE_BYTES * width + ROW_OVERHEAD_BYTES
+    return min(MAX_PLACEHOLDERS // width, packet_budget(packet_bytes) // per_row)
+
+
 def _tier(rows: Column, tiers: list[tuple[int | None, Column | int]]) -> Column:
     *bounded, (_, last) = tiers
     return first_that_holds(((rows <= top, value) for top, value in bounded), last)

@@ -1,16 +1,16 @@
 """Transfers that commit in batches along a cursor column, and go on after a stop.
 
-Spark reads all batches in parallel, so many are committed together. The stored table `batches`
-in the run's folder records each one. A commit's batches are recorded before it and confirmed
-after it. If a stop falls in between, a replace or update is simply repeated. For an insert, the
-target's row count shows whether it happened, provided that nobody else has written meanwhile.
+Batches are planned from the cursor column, and each commit then reads its own key range from the
+source. The first commit holds one batch and each further one twice as many, up to the job's
+`batchesPerCommit`. So a run of any size soon has something to go on from, and a large one does not
+cost a Spark job per batch.
+
+The stored table `batches` in the run's folder records each batch: before its commit, and as
+confirmed after it. If a stop falls in between, a replace or update is simply repeated. For an
+insert, the target's row count shows whether it happened, provided that nobody else has written.
 """
 
-import logging
-import time
-from collections.abc import Callable, Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,20 +18,13 @@ from rowferry.definition import TableDefinition
 from rowferry.errors import JobRefused
 from rowferry.functions.columns import quotient
 from rowferry.functions.values import exact_text, from_exact_text
-from rowferry.operators.batching import batch_keys
-from rowferry.operators.ordering import number_rows
+from rowferry.operators.batching import batch_keys, summarize_batches
 from rowferry.operators.screening import DUPLICATE_KEY, REASON, Rule
 from rowferry.operators.skew import lookup
 from rowferry.plans.readers import CURSOR
 from rowferry.plans.transfer import Transfer
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize
-
-log = logging.getLogger(__name__)
-
-MAX_COMMITS = 16
-MIN_ROWS_PER_COMMIT = 10_000_000
-_BATCH = "source_batch"
+from rowferry.workspace import materialize, scratch_scope
 
 
 class CursorRun:
@@ -47,41 +40,47 @@ class CursorRun:
         self._cursor_type = transfer.rows.schema[CURSOR].dataType
         self._ledger = StoredTable(transfer.spark, f"{transfer.folder}/batches")
         self._signature = repr((job.reader.scan, job.reader.order_column, job.writer.table))
+        self._last_key: str | None = None
 
     def run(self) -> None:
         transfer, ledger = self._transfer, self._ledger
         with transfer.target.transaction():
             transfer.report.target_rows = transfer.target.count()
         if ledger.exists() and ledger.state.get("running"):
-            batched, settled = self._resume(), None
+            (good, rows_before), settled = self._resume(), None
         else:
-            batched, settled = self._start()
+            (good, settled), rows_before = self._start(), 0
         transfer.report.target_before = ledger.state["target_before"]
-        if settled is None:
-            self._commit_all(batched, batched, transfer.load)
-        else:
-            self._commit_all(batched, settled, transfer.target.insert)
+        self._commit_all(good, settled, rows_before)
         with transfer.target.transaction():
             transfer.finish()
         ledger.set_state(running=None)
 
     def _start(self) -> tuple[DataFrame, DataFrame | None]:
-        """Run everything up to the load. Returns the batched rows, and them `settle`d."""
+        """Run everything up to the load.
+
+        Returns the admitted rows, and them `settle`d if that takes no copy of the source.
+        """
         transfer, ledger = self._transfer, self._ledger
         unreachable = Rule("null_cursor", transfer.job.reader.order_column, F.col(CURSOR).isNull())
-        batched = self._batched(transfer.admit(transfer.extract(transfer.rows), [unreachable]), 0)
-        settled = transfer.settle(batched)
+        good, settled = transfer.admit(transfer.rows, [unreachable]), None
+        if not transfer.source.live and transfer.ordered_as_read:
+            settled = transfer.settle(transfer.extract(good))
+        if settled is None:
+            transfer.judge_duplicates(good, extract=True)
         with transfer.target.transaction():
-            transfer.run_hooks("pre")
+            rows_left = transfer.prepare_target(expect_empty=settled is not None)
         schema = StructType.fromDDL("batch_id bigint, row_count bigint")
         schema.add("first_key", self._cursor_type).add("last_key", self._cursor_type)
         StoredTable.create(transfer.spark, ledger.path, TableDefinition(schema))
-        rows_left = transfer.target.count()
         ledger.set_state(running=self._signature, confirmed=0, target_before=rows_left)
-        return batched, settled
+        return good, settled
 
-    def _resume(self) -> DataFrame:
-        """Close a commit that was left open, and batch the rows after the last recorded key."""
+    def _resume(self) -> tuple[DataFrame, int]:
+        """Close a commit that was left open.
+
+        Returns the admitted rows after the last recorded key, and the rank that they go on from.
+        """
         transfer, ledger = self._transfer, self._ledger
         if ledger.state["running"] != self._signature:
             raise JobRefused(f"{transfer.folder} holds an unfinished run of a different job")
@@ -93,74 +92,79 @@ class CursorRun:
             F.zeroifnull(F.sum("row_count")),
             exact_text(F.max("last_key"), self._cursor_type),
         )
-        confirmed, delivered, last_key = recorded.first()
+        confirmed, delivered, self._last_key = recorded.first()
         ledger.set_state(confirmed=confirmed, rows_before_commit=None)
 
-        later = F.col(CURSOR) > from_exact_text(last_key, self._cursor_type)
-        remaining = later if confirmed else F.col(CURSOR).isNotNull()
-        transfer.quarantine.delete_where(remaining)
+        transfer.quarantine.delete_where(self._remaining())
         refused = transfer.quarantine.read().where(F.col(REASON) == DUPLICATE_KEY).count()
-        rows = transfer.extract(transfer.rows.where(remaining))
+        rows = transfer.rows.where(self._remaining())
         good = transfer.admit(rows, processed_before=delivered - refused)
         # A short last batch stays closed, even if the source has grown since.
-        return self._batched(good, max(delivered, confirmed * transfer.job.reader.batch_size))
+        return good, max(delivered, confirmed * transfer.job.reader.batch_size)
 
-    def _batched(self, rows: DataFrame, rows_before: int) -> DataFrame:
+    def _commit_all(self, good: DataFrame, settled: DataFrame | None, rows_before: int) -> None:
         """Rows with the same cursor value share a batch, so that a restart loses none of them."""
-        job = self._transfer.job
-        if self._transfer.source.keyed:
-            batch = quotient(F.col(_BATCH) - 1 + rows_before, job.reader.batch_size) + 1
-            batched = number_rows(rows, [CURSOR], _BATCH).withColumn(_BATCH, batch)
-        else:
-            keys = batch_keys(rows, CURSOR, job.reader.batch_size, rows_before)
-            batches = keys.select(CURSOR, F.col("batch_id").alias(_BATCH))
-            batched = lookup(rows, batches, [CURSOR], "inner").sortWithinPartitions(_BATCH)
-        if job.writer.batch_column:
-            batched = batched.withColumn(job.writer.batch_column, F.col(_BATCH))
-        return materialize(batched)
-
-    def _commit_all(
-        self, batched: DataFrame, rows: DataFrame, store: Callable[[DataFrame], None]
-    ) -> None:
-        """Record the batches of `batched`, and store their share of `rows`, commit by commit."""
         transfer, ledger = self._transfer, self._ledger
-        batches = materialize(
-            batched.groupBy(F.col(_BATCH).alias("batch_id")).agg(
-                F.count("*").alias("row_count"),
-                F.min(CURSOR).alias("first_key"),
-                F.max(CURSOR).alias("last_key"),
-            )
-        )
-        started, delivered = time.monotonic(), 0
-        for first, last, count in self._commits(batches):
+        cursors = materialize(good.select(CURSOR)) if transfer.source.live else good
+        keys = materialize(batch_keys(cursors, CURSOR, transfer.job.reader.batch_size, rows_before))
+        batches = materialize(summarize_batches(keys, CURSOR))
+        commits = self._commits(batches)
+        for commit in commits:
+            numbers = F.col("batch_id").between(commit.first, commit.last)
             with ledger.transaction():
-                ledger.append(batches.where(F.col("batch_id").between(first, last)))
+                ledger.append(batches.where(numbers))
                 ledger.set_state(rows_before_commit=transfer.target.count())
-            with transfer.target.transaction():
-                store(rows.where(F.col(_BATCH).between(first, last)))
-            ledger.set_state(confirmed=last, rows_before_commit=None)
-            transfer.report.processed_rows += count
-            delivered += count
-            self._log_progress(delivered / (time.monotonic() - started))
-
-    def _commits(self, batches: DataFrame) -> Iterator[Row]:
-        """The first batch, last batch and row count of each commit, in order."""
-        job, report = self._transfer.job, self._transfer.report
-        rows_per_commit = max(MIN_ROWS_PER_COMMIT, report.source_rows // MAX_COMMITS)
-        size = job.writer.batches_per_commit or -(-rows_per_commit // job.reader.batch_size)
-        totals = batches.groupBy(F.expr(f"(batch_id - 1) div {size}").alias("commit")).agg(
-            F.min("batch_id"), F.max("batch_id"), F.sum("row_count")
-        )
-        return totals.orderBy("commit").drop("commit").toLocalIterator()
-
-    def _log_progress(self, speed: float) -> None:
-        report = self._transfer.report
-        done = report.processed_rows + report.error_rows
-        log.info(
-            "%s: %.1f%% of %d rows, %.0f rows/s, about %.0f s left",
-            report.job,
-            100 * done / report.source_rows,
-            report.source_rows,
-            speed,
-            (report.source_rows - done) / speed,
+            with scratch_scope(transfer.spark), transfer.target.transaction():
+                self._store(commit, keys.where(numbers), good, settled, commit is commits[-1])
+            ledger.set_state(confirmed=commit.last, rows_before_commit=None)
+            self._last_key = commit.last_key
+
+    def _store(
+        self, commit: Row, keys: DataFrame, good: DataFrame, settled: DataFrame | None, final: bool
+    ) -> None:
+        """Read a commit's key range, as a condition that reaches the source, and store its rows."""
+        transfer = self._transfer
+        in_range = self._remaining() & (F.col(CURSOR) <= self._key(commit.last_key))
+        if settled is not None:
+            displaced = transfer.report.displaced_rows if final else 0
+            with transfer.meter.writing(commit.rows, displaced) as batches:
+                marked = self._marked(settled.where(in_range), keys, commit.last)
+                batches += transfer.target.insert(marked)
+            return
+        if transfer.source.live:
+            rows, count = transfer.admit_again(in_range)
+        else:
+            rows, count = transfer.extract(good.where(in_range)), commit.rows
+        transfer.load(self._marked(rows, keys, commit.last), count)
+
+    def _marked(self, rows: DataFrame, keys: DataFrame, last_batch: int) -> DataFrame:
+        """With the job's batch column. What a live source has gained since joins the last batch."""
+        if not (name := self._transfer.job.writer.batch_column):
+            return rows
+        batches = keys.select(CURSOR, F.col("batch_id").alias("_batch"))
+        if self._transfer.keyed:
+            marked = rows.join(batches, CURSOR, "left")
+        else:
+            marked = lookup(rows, batches, [CURSOR])
+        return marked.withColumn(name, F.coalesce("_batch", F.lit(last_batch))).drop("_batch")
+
+    def _commits(self, batches: DataFrame) -> list[Row]:
+        """The first batch, last batch, row count and last key of each commit, in order."""
+        most, number = self._transfer.job.writer.batches_per_commit, F.col("batch_id")
+        doubling_ends = 1 << most.bit_length() - 1
+        later = doubling_ends + quotient(number - doubling_ends, most)
+        commit = F.when(number < doubling_ends, F.length(F.bin(number))).otherwise(later)
+        totals = batches.groupBy(commit.alias("commit")).agg(
+            F.min(number).alias("first"),
+            F.max(number).alias("last"),
+            F.sum("row_count").alias("rows"),
+            exact_text(F.max("last_key"), self._cursor_type).alias("last_key"),
         )
+        return sorted(totals.collect())
+
+    def _remaining(self) -> Column:
+        cursor = F.col(CURSOR)
+        return cursor.isNotNull() if self._last_key is None else cursor > self._key(self._last_key)
+
+    def _key(self, text: str) -> Column:
+        return from_exact_text(text, self._cursor_type)

@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 HOOK_SCHEMA = "phase string, step int, action string, row_count bigint"
 
-_TABLE = r'[`"]?(?P<table>\w+)[`"]?'
+_TABLE = r'(?:[`"]?\w+[`"]?\.)??(?:[`"]?(?P<schema>\w+)[`"]?\.)?[`"]?(?P<table>\w+)[`"]?'
+_TRUNCATE_OPTIONS = "restart|continue|identity|cascade|restrict|drop|reuse|all|storage|immediate"
 _ACTIONS = {
     "count": r"select\s+count\s*\(.*",
     "select": r"(?:select|with)\b.*",
@@ -24,7 +25,7 @@ _ACTIONS = {
     "delete": r"delete\b.*",
 }
 _REMOVALS = [
-    rf"truncate\s+(?:table\s+)?{_TABLE}",
+    rf"truncate\s+(?:table\s+)?{_TABLE}(?:\s+(?:{_TRUNCATE_OPTIONS}))*",
     rf"delete\s+from\s+{_TABLE}(?:\s+where\b(?P<condition>.+))?",
 ]
 
@@ -47,11 +48,21 @@ def name_target(statement: str, name: str) -> str:
     return re.sub(r"(?<=\s)@table\b", lambda _: name, statement)
 
 
-def leaves_empty(statements: Sequence[str], name: str) -> bool:
-    """Whether the last of the statements that is not a count removes all rows of the table."""
-    changes = [statement for statement in statements if action_of(statement) != "count"]
+def changes_target(statements: Sequence[str]) -> list[str]:
+    """The statements that do more than read."""
+    return [statement for statement in statements if not _match(r"select\b.*", statement)]
+
+
+def leaves_empty(statements: Sequence[str], name: str, schema: str | None = None) -> bool:
+    """Whether the last statement that changes anything removes all rows of the table.
+
+    If the table's schema is known, a statement that names another one means another table.
+    """
+    changes = changes_target(statements)
     removal = _removal_from(name, name_target(changes[-1], name)) if changes else None
-    return removal is not None and not removal.get("condition")
+    if removal is None or removal.get("condition"):
+        return False
+    return not (schema and removal["schema"]) or removal["schema"].lower() == schema.lower()
 
 
 def run_hooks(

@@ -6,9 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import column
+from rowferry.errors import JobRefused
+from rowferry.functions.columns import column, is_true
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.mapping import cut_times
+from rowferry.plans.hooks import leaves_empty
+from rowferry.plans.readers import MARK
+from rowferry.plans.transfer import Transfer
 from rowferry.sources.stored import StoredTable
 
 
@@ -30,8 +34,34 @@ def merge_beyond_mark(table: StoredTable, source: DataFrame, mark_column: str) -
     return _advance(table, source, mark_column, table.merge)
 
 
+def run_incrementally(transfer: Transfer) -> None:
+    """Run a job on the rows beyond its saved mark, or on all rows if there is none yet.
+
+    The new mark is the greatest value taken, at full precision. It is saved after the rows: in one
+    step with them in a stored table, and in the run's folder for a database. There, a stop between
+    the two makes the next run take the same rows again, which a replace or update absorbs.
+    """
+    job, report, target = transfer.job, transfer.report, transfer.target
+    if leaves_empty(job.writer.pre_sql, job.writer.table, target.schema_name):
+        raise JobRefused("an incremental job must not empty its target")
+    value, kind = F.col(MARK), transfer.rows.schema[MARK].dataType
+    name = f"{job.name}/{job.reader.incremental.lower()}"
+    with target.transaction():
+        keeper = target.state_keeper()
+        marks = keeper.state.get("marks", {})
+        report.old_mark = old = marks.get(name)
+        beyond = transfer.rows
+        if old is not None:
+            beyond = beyond.where(value > from_exact_text(old, kind))
+        new = beyond.agg(F.coalesce(exact_text(F.max(value), kind), F.lit(old))).first()[0]
+        transfer.rows = beyond.where(~is_true(value > from_exact_text(new, kind))).drop(MARK)
+        transfer.run()
+        keeper.set_state(marks={**marks, name: new})
+    report.new_mark = new
+
+
 def _advance(
-    table: StoredTable, source: DataFrame, mark_column: str, store: Callable[[DataFrame], int]
+    table: StoredTable, source: DataFrame, mark_column: str, store: Callable[[DataFrame], object]
 ) -> Increment:
     """The mark is published in one step with the rows, so no stop can part them.
 

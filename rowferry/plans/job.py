@@ -3,18 +3,18 @@
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from pathlib import Path
 from typing import Any
 
 from rowferry.errors import JobRefused
 from rowferry.operators.limits import NO_LIMITS, ErrorLimits
-from rowferry.operators.sizing import DEFAULT_READ_SIZE
-from rowferry.plans.validation import WRITE_MODES, first_problem
+from rowferry.operators.sizing import DEFAULT_READ_SIZE, Sizing
+from rowferry.plans.validation import FILE_KINDS, WRITE_MODES, first_problem
 from rowferry.sources.scan import Scan
 
 DEFAULT_CHANNELS = 4
-DEFAULT_WRITE_SIZE = 10_000
+DEFAULT_BATCHES_PER_COMMIT = 1_024
 DEFAULT_CURSOR = "id"
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
@@ -29,6 +29,8 @@ class Reader:
         order_by: The load order if there is no primary key. Later rows replace earlier ones.
         use_cursor: Commit in batches along that order, so that a stopped run can go on.
         balanced: Scan a database's keys first, to cut them into ranges of equal row count.
+        incremental: A column that rises with every change. A run takes only the rows beyond the
+            greatest value that the last run took.
     """
 
     kind: str
@@ -39,6 +41,7 @@ class Reader:
     order_by: str = ""
     use_cursor: bool = False
     balanced: bool = False
+    incremental: str = ""
 
     @property
     def order_column(self) -> str:
@@ -51,8 +54,10 @@ class Writer:
 
     Attributes:
         columns: The target columns that take the source's, by position; all if empty or `*`.
+        batch_size: Rows per statement; 0 to choose it from the source's row count.
         batch_column: In a cursor run, a target column that records each row's batch.
-        batches_per_commit: In a cursor run, how many batches are stored together; 0 to choose.
+        batches_per_commit: In a cursor run, the most batches that are stored together.
+        publish_to: A plain folder that holds a stored target's rows after each finished run.
     """
 
     kind: str
@@ -62,9 +67,10 @@ class Writer:
     mode: str = "insert"
     pre_sql: tuple[str, ...] = ()
     post_sql: tuple[str, ...] = ()
-    batch_size: int = DEFAULT_WRITE_SIZE
+    batch_size: int = 0
     batch_column: str = ""
-    batches_per_commit: int = 0
+    batches_per_commit: int = DEFAULT_BATCHES_PER_COMMIT
+    publish_to: str = ""
 
 
 @dataclass(frozen=True)
@@ -82,14 +88,19 @@ class Job:
     limits: ErrorLimits = ErrorLimits()
     channels: int = DEFAULT_CHANNELS
     fail_on_mismatch: bool = False
+    sizing: Sizing = Sizing()
 
     def __post_init__(self) -> None:
         if self.writer.mode not in WRITE_MODES:
             raise JobRefused(f"writeMode must be one of {', '.join(WRITE_MODES)}")
-        if min(self.reader.batch_size, self.writer.batch_size, self.channels) < 1:
+        if min(self.reader.batch_size, self.writer.batch_size or 1, self.channels) < 1:
             raise JobRefused("batch sizes and channels must be positive")
-        if self.writer.batches_per_commit < 0:
-            raise JobRefused("batchesPerCommit must not be negative")
+        if min(self.writer.batches_per_commit, *astuple(self.sizing)) < 1:
+            raise JobRefused("batchesPerCommit and the values of sizing must be positive")
+        if self.reader.incremental and self.reader.use_cursor:
+            raise JobRefused("incrementalColumn and useCursor exclude each other")
+        if self.writer.publish_to and self.writer.kind not in FILE_KINDS:
+            raise JobRefused("publishTo needs a Parquet or CSV writer")
         if self.writer.batch_column and not self.reader.use_cursor:
             raise JobRefused("batchColumn needs a reader with useCursor")
 
@@ -122,7 +133,7 @@ def parse_job(text: str, name: str, variables: Mapping[str, str] | None = None)
     root = _Section(_substitute(document, variables or {}), "the job file", "job")
     job = root.section("job", "content", "setting")
     content = _Section(job.get("content", [])[0], "job.content", "reader", "writer")
-    setting = job.section("setting", "speed", "errorLimit", "failOnMismatch")
+    setting = job.section("setting", "speed", "errorLimit", "failOnMismatch", "sizing")
     return Job(
         name,
         _reader(content.section("reader", "name", "parameter")),
@@ -130,6 +141,7 @@ def parse_job(text: str, name: str, variables: Mapping[str, str] | None = None)
         _limits(setting.section("errorLimit", "record", "percentage", "enabled")),
         setting.section("speed", "channel", "bytes").get("channel", 0) or DEFAULT_CHANNELS,
         setting.get("failOnMismatch", False),
+        _sizing(setting.section("sizing", "cores", "memoryMb", "packetBytes")),
     )
 
 
@@ -177,6 +189,7 @@ def _reader(side: _Section) -> Reader:
         order_by=parameter.get("orderBy", ""),
         use_cursor=parameter.get("useCursor", False),
         balanced=parameter.get("balancedRanges", False),
+        incremental=parameter.get("incrementalColumn", ""),
     )
 
 
@@ -190,9 +203,18 @@ def _writer(side: _Section) -> Writer:
         mode=parameter.get("writeMode", "").lower() or "insert",
         pre_sql=parameter.texts("preSql"),
         post_sql=parameter.texts("postSql"),
-        batch_size=parameter.get("batchSize", 0) or DEFAULT_WRITE_SIZE,
+        batch_size=parameter.get("batchSize", 0),
         batch_column=parameter.get("batchColumn", ""),
-        batches_per_commit=parameter.get("batchesPerCommit", 0),
+        batches_per_commit=parameter.get("batchesPerCommit", 0) or DEFAULT_BATCHES_PER_COMMIT,
+        publish_to=parameter.get("publishTo", ""),
+    )
+
+
+def _sizing(section: _Section) -> Sizing:
+    return Sizing(
+        section.get("cores", Sizing.cores),
+        section.get("memoryMb", Sizing.memory_mb),
+        section.get("packetBytes", Sizing.packet_bytes),
     )
 
 

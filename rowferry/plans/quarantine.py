@@ -1,11 +1,13 @@
-"""Storing rejected rows so that every input row is accounted for."""
+"""Storing rejected rows so that every input row is accounted for, and loading them later."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from rowferry.definition import TableDefinition
 from rowferry.errors import IntegrityError
-from rowferry.operators.screening import REASON
+from rowferry.operators.screening import COLUMN, REASON, accepted, rejected, screen
+from rowferry.plans.loading import update_if_newer
 from rowferry.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -20,3 +22,24 @@ def set_aside(bad: DataFrame, good: DataFrame, rows_read: int, path: str) -> dic
         raise IntegrityError(f"{good_rows} good and {bad_rows} rejected rows of {rows_read} read")
     log.info("%d good rows; rejected: %s", good_rows, by_reason)
     return by_reason
+
+
+def load_or_quarantine(
+    target: StoredTable, changes: DataFrame, rules: TableDefinition, position: str, path: str
+) -> StoredTable:
+    """Merge the changes that keep the rules, and make the others the quarantine at a path.
+
+    The target stores `position`, so an older change never overwrites a newer one. The quarantine
+    is written last; after a stop in between, running again merges nothing twice.
+    """
+    screened = screen(changes, rules)
+    update_if_newer(target, accepted(screened, rules).select(target.definition.columns), [position])
+    return StoredTable.holding(rejected(screened).distinct(), path)
+
+
+def reload_quarantine(
+    target: StoredTable, quarantine: StoredTable, rules: TableDefinition, position: str
+) -> None:
+    """Load the quarantined changes that new rules accept, and leave only the others there."""
+    waiting = quarantine.read().drop(REASON, COLUMN)
+    load_or_quarantine(target, waiting, rules, position, quarantine.path)

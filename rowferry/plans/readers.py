@@ -23,13 +23,16 @@ CURSOR = "source_cursor"
 POSITION = "source_position"
 """The column that carries the load order, unless one of the target's own columns does."""
 
+MARK = "source_mark"
+"""The column that carries the uncut value of the job's incremental column."""
+
 
 class Source(NamedTuple):
     """What a job reads.
 
     Attributes:
-        rows: The job's columns, followed by `CURSOR` if it names an order.
-        keyed: The values of the order column are unique.
+        rows: The job's columns, followed by `CURSOR` and `MARK` if it names them.
+        keyed: The order column is said to be unique: by a live source's catalog, else by the job.
         live: Reading twice may give different rows, so they must be copied out once.
         unreadable: Records that could not be made into rows.
     """
@@ -41,7 +44,7 @@ class Source(NamedTuple):
 
     @property
     def columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != CURSOR]
+        return [name for name in self.rows.columns if name not in (CURSOR, MARK)]
 
 
 def open_source(spark: SparkSession, job: Job) -> Source:
@@ -56,12 +59,13 @@ def open_source(spark: SparkSession, job: Job) -> Source:
 def _chosen_columns(rows: DataFrame, reader: Reader) -> DataFrame:
     """A query's columns are all taken, by position, so their names may even repeat."""
     names = resolve_columns(() if reader.scan.query else reader.scan.columns, rows.columns)
-    if reserved := {CURSOR, POSITION, REASON, COLUMN} & set(map(str.lower, names)):
+    if reserved := {CURSOR, POSITION, MARK, REASON, COLUMN} & set(map(str.lower, names)):
         raise JobRefused(f"rename these columns in a query: {', '.join(sorted(reserved))}")
     chosen = [F.col("*")] if reader.scan.query else columns(names)
-    if reader.order_column:
-        (order,) = resolve_columns([reader.order_column], rows.columns)
-        chosen.append(column(order).alias(CURSOR))
+    for named, carrier in ((reader.order_column, CURSOR), (reader.incremental, MARK)):
+        if named:
+            (name,) = resolve_columns([named], rows.columns)
+            chosen.append(column(name).alias(carrier))
     return rows.select(chosen)
 
 
@@ -98,6 +102,8 @@ def _open_database(spark: SparkSession, job: Job) -> Source:
     rows = database.read(
         scan, job.channels, reader.batch_size, reader.order_column, reader.balanced
     )
-    declared = () if scan.query else database.describe(scan.table).keys
-    keyed = reader.primary_key.lower() in (key.name.lower() for key in declared)
-    return Source(rows, keyed, live=True)
+    if scan.query:
+        return Source(rows, keyed=False, live=True)
+    declared = database.describe(scan.table)
+    unique = [key.name.lower() for key in declared.keys if key.name in declared.required]
+    return Source(rows, reader.primary_key.lower() in unique, live=True)

@@ -17,13 +17,21 @@ _COLUMNS = {
     "source_rows": "bigint",
     "processed_rows": "bigint",
     "error_rows": "bigint",
+    "displaced_rows": "bigint",
     "target_before": "bigint",
     "target_after": "bigint",
     "target_rows": "bigint",
     "read_batches": "bigint",
     "write_batches": "bigint",
+    "retried_batches": "bigint",
+    "failed_batches": "bigint",
+    "applied_size": "bigint",
+    "old_mark": "string",
+    "new_mark": "string",
     "integrity": "string",
     "message": "string",
+    "read_ms": "bigint",
+    "write_ms": "bigint",
     "seconds": "double",
     "rows_per_second": "double",
 }
@@ -35,10 +43,16 @@ class RunReport:
 
     Attributes:
         outcome: done, invalid (refused before any change), over_limit or failed.
-        processed_rows: Rows handed to the target, including those that later rows replaced.
+        processed_rows: Rows written, as counted in the target, and those that later rows replaced.
+            For a merge into a filled target, the rows handed to it.
+        displaced_rows: Rows of the source or the target that others replaced.
         target_before: The target's rows just before the load, after the pre-load hooks.
         target_after: Its rows just after the load, before the post-load hooks.
         target_rows: Its rows at the end of a finished run, else as the run found it.
+        read_batches: Tasks that read rows; write_batches are the files or transactions written.
+        batch_size: The job's own size, or the one chosen for the source's row count.
+        statement_limit: The most rows of this width that one statement is given.
+        old_mark: In an incremental run, the saved mark as text; new_mark is the one it saved.
         integrity: ok, under_count (rows were rejected) or target_mismatch.
         message: Why the run did not finish. It holds no password.
     """
@@ -48,11 +62,21 @@ class RunReport:
     source_rows: int | None = None
     processed_rows: int | None = None
     error_rows: int | None = None
+    displaced_rows: int | None = None
     target_before: int | None = None
     target_after: int | None = None
     target_rows: int | None = None
-    read_batches: int | None = None
-    write_batches: int | None = None
+    read_batches: int = 0
+    write_batches: int = 0
+    retried_batches: int = 0
+    failed_batches: int = 0
+    read_ms: int = 0
+    write_ms: int = 0
+    column_count: int | None = None
+    batch_size: int | None = None
+    statement_limit: int | None = None
+    old_mark: str | None = None
+    new_mark: str | None = None
     integrity: str | None = None
     message: str | None = None
     seconds: float = 0.0
@@ -62,6 +86,15 @@ class RunReport:
     def exit_status(self) -> int:
         return EXIT_STATUS[self.outcome]
 
+    @property
+    def applied_size(self) -> int | None:
+        """The batch size that the writer gets."""
+        return self.batch_size and min(self.batch_size, self.statement_limit)
+
+    @property
+    def percent_done(self) -> float | None:
+        return 100 * self.processed_rows / self.source_rows if self.source_rows else None
+
     @property
     def rows_per_second(self) -> float:
         return (self.processed_rows or 0) / self.seconds if self.seconds else 0.0

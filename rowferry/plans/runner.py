@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from rowferry.errors import ErrorLimitPassed, JobRefused, RowferryError
 from rowferry.plans.cursor import CursorRun
+from rowferry.plans.incremental import run_incrementally
 from rowferry.plans.job import Job, load_job
+from rowferry.plans.meter import RunMeter
 from rowferry.plans.report import RunReport
 from rowferry.plans.transfer import Transfer
 from rowferry.session import side_by_side
@@ -24,15 +26,13 @@ _OUTCOMES = {JobRefused: "invalid", ErrorLimitPassed: "over_limit"}
 def run_job(spark: SparkSession, job: Job, work_dir: str | None = None) -> RunReport:
     """Run a job: map columns, count, screen, apply limits, run hooks, load and check.
 
-    The run keeps its quarantine and its restart record in `<work_dir>/runs/<job name>`.
+    The run keeps its quarantine and its restart record in `<work_dir>/runs/<job name>`. It logs its
+    progress every few seconds, and adds itself to the tables sync_runs and batch_log in `work_dir`.
     """
     report = RunReport(job.name)
     started = time.monotonic()
     try:
-        with scratch_scope(spark):
-            folder = f"{work_folder(spark, work_dir)}/runs/{job.name}"
-            transfer = Transfer(spark, job, folder, report)
-            (CursorRun(transfer) if job.reader.use_cursor else transfer).run()
+        _run(spark, job, work_folder(spark, work_dir), report)
         report.outcome = "done"
     except Exception as error:
         report.outcome = _OUTCOMES.get(type(error), "failed")
@@ -77,6 +77,20 @@ def require_done(report: RunReport) -> RunReport:
     return report
 
 
+def _run(spark: SparkSession, job: Job, work: str, report: RunReport) -> None:
+    with scratch_scope(spark), RunMeter(spark, report) as meter:
+        transfer = Transfer(spark, job, f"{work}/runs/{job.name}", report, meter)
+        try:
+            if job.reader.incremental:
+                run_incrementally(transfer)
+            else:
+                (CursorRun(transfer) if job.reader.use_cursor else transfer).run()
+        finally:
+            meter.store(job, work)
+        if job.writer.publish_to:
+            transfer.target.export(job.writer.publish_to)
+
+
 def _logged(report: RunReport) -> RunReport:
     log.log(logging.INFO if report.outcome == "done" else logging.ERROR, "%s", report.summary())
     return report

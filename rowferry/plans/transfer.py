@@ -3,15 +3,19 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType
 
 from rowferry.definition import TableDefinition
-from rowferry.errors import ErrorLimitPassed, IntegrityError
+from rowferry.errors import ErrorLimitPassed, HookFailed, IntegrityError
+from rowferry.functions.columns import columns
+from rowferry.monitoring.entries import Batch
 from rowferry.operators.mapping import cut_times, map_by_position
-from rowferry.operators.merging import latest_per_value, surviving_rows
+from rowferry.operators.merging import displaced_positions
+from rowferry.operators.profiling import identifies_rows
 from rowferry.operators.screening import (
     COLUMN,
     REASON,
@@ -21,8 +25,9 @@ from rowferry.operators.screening import (
     rejected,
     screen,
 )
-from rowferry.plans.hooks import leaves_empty, run_hooks
+from rowferry.plans.hooks import changes_target, leaves_empty, run_hooks
 from rowferry.plans.job import Job
+from rowferry.plans.meter import RunMeter
 from rowferry.plans.readers import CURSOR, POSITION, open_source
 from rowferry.plans.report import RunReport
 from rowferry.plans.writers import open_target
@@ -38,34 +43,58 @@ class Transfer:
     Rejected rows go, with their reasons, to the stored table `quarantine` in the run's folder.
     """
 
-    def __init__(self, spark: SparkSession, job: Job, folder: str, report: RunReport):
-        self.spark, self.job, self.folder, self.report = spark, job, folder, report
+    def __init__(
+        self, spark: SparkSession, job: Job, folder: str, report: RunReport, meter: RunMeter
+    ):
+        self.spark, self.job, self.folder = spark, job, folder
+        self.report, self.meter = report, meter
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.source = open_source(spark, job)
-        self.target = open_target(spark, job, self.source)
+        self.target = open_target(spark, job, self.source, folder)
         definition = self.target.definition
         open_columns = [name for name in definition.columns if name != job.writer.batch_column]
-        mapped = map_by_position(self.source.columns, job.writer.columns, open_columns)
-        self.rows = self.source.rows.toDF(*mapped, *self.source.rows.columns[len(mapped) :])
-        self._keys = definition.keys_within(mapped)
+        self._mapped = map_by_position(self.source.columns, job.writer.columns, open_columns)
+        carried = self.source.rows.columns[len(self._mapped) :]
+        self.rows = self.source.rows.toDF(*self._mapped, *carried)
+        self._keys = definition.keys_within(self._mapped)
         self.mode = job.writer.mode if self._keys else "insert"
-        self._position = self._position_among(mapped)
+        # An insert may take no key value that is held, and an update none held by another row.
+        self._guarded = {"insert": self._keys, "update": self._keys[1:], "replace": []}[self.mode]
+
+    @cached_property
+    def keyed(self) -> bool:
+        """Whether the order column is unique. Unless a catalog vouches for that, it is checked."""
+        if self.source.live or not self.source.keyed:
+            return self.source.keyed
+        if not (unique := identifies_rows(self.rows, CURSOR)):
+            name = self.job.reader.primary_key
+            log.warning("%s: %s is not unique, and only orders the rows", self.job.name, name)
+        return unique
+
+    @property
+    def ordered_as_read(self) -> bool:
+        """Whether `extract` has no need to copy rows in order to number them."""
+        if not self._keys:
+            return True
+        return self.keyed and isinstance(self.rows.schema[CURSOR].dataType, IntegralType)
 
     def run(self) -> None:
         """Load everything in one go."""
         report = self.report
         with self.target.transaction():
             report.target_rows = self.target.count()
-            good = self.admit(self.extract(self.rows))
-            admitted = report.source_rows - report.error_rows
+            good = self.admit(self.rows, extract=True)
             settled = self.settle(good)
-            self.run_hooks("pre")
-            report.target_before = self._count_after_hooks("pre", report.target_rows)
+            if settled is None and not self.target.hooks_roll_back:
+                self.judge_duplicates(good)
+            report.target_before = self.prepare_target(expect_empty=settled is not None)
+            admitted = report.source_rows - report.error_rows
             if settled is None:
-                self.load(good)
+                self.load(good, admitted)
             else:
-                self.target.fill(settled)
-            report.processed_rows += admitted
+                store = self.target.fill if self._emptied_by_hooks else self.target.insert
+                with self.meter.writing(admitted, report.displaced_rows) as batches:
+                    batches += store(settled)
             self.finish()
 
     def extract(self, rows: DataFrame) -> DataFrame:
@@ -75,17 +104,27 @@ class Transfer:
         return self._with_position(rows) if self._keys else rows
 
     def admit(
-        self, rows: DataFrame, first: Sequence[Rule] = (), processed_before: int | None = None
+        self,
+        rows: DataFrame,
+        first: Sequence[Rule] = (),
+        processed_before: int | None = None,
+        extract: bool = False,
     ) -> DataFrame:
         """Count the rows, quarantine those whose values do not fit, and return the others.
 
         Args:
             processed_before: In a resumed run, the rows loaded so far. The quarantine then keeps
                 its rows, and both count towards this run's totals.
+            extract: `extract` the rows first.
         """
-        screened = screen(rows, self._rules(), first)
+        with self.meter.reading() as batches:
+            rows = self.extract(rows) if extract else rows
+            screened = screen(rows, self._rules(), first)
+            by_task = screened.select(REASON).groupBy(F.spark_partition_id())
+            counts = sorted(by_task.agg(F.count("*"), F.count(REASON)).collect())
+            batches += [Batch(read) for _, read, _ in counts]
         bad = rejected(screened)
-        total, errors = screened.agg(F.count("*"), F.count(REASON)).first()
+        total, errors = sum(read for _, read, _ in counts), sum(broken for *_, broken in counts)
         if processed_before is None:
             if (unreadable := self.source.unreadable) is not None:
                 malformed = unreadable.withColumn(REASON, F.lit("malformed"))
@@ -96,46 +135,84 @@ class Transfer:
         report = self.report
         report.processed_rows, report.error_rows = processed_before or 0, self.quarantine.count()
         report.source_rows = report.processed_rows + report.error_rows + total
+        self._choose_batch_size()
         self._reject(bad, errors)
-        return screened.where(F.col(REASON).isNull()).drop(REASON, COLUMN) if errors else rows
+        return _good(screened) if errors else rows
 
-    def run_hooks(self, phase: str) -> None:
-        statements = self.job.writer.pre_sql if phase == "pre" else self.job.writer.post_sql
-        for result in run_hooks(phase, statements, self.target.execute):
-            self.report.hooks.append(result)
+    def admit_again(self, condition: Column) -> tuple[DataFrame, int]:
+        """Extract and screen a part of a live source anew: its good rows and their number."""
+        screened = screen(self.extract(self.rows.where(condition)), self._rules())
+        total, errors = screened.agg(F.count("*"), F.count(REASON)).first()
+        self.report.error_rows -= self.quarantine.delete_where(condition)
+        self._reject(rejected(screened), errors)
+        return _good(screened), total - errors
 
     def settle(self, rows: DataFrame) -> DataFrame | None:
-        """If the pre-load hooks empty the target, the admitted rows that it will then hold.
+        """If the target will be empty when the load begins, the admitted rows that it will hold.
 
         Those depend on nothing in the target. So all errors are known, and the limits judged,
         before a database table is truncated for good.
         """
-        if not leaves_empty(self.job.writer.pre_sql, self.job.writer.table):
+        untouched = self.report.target_rows == 0 and not changes_target(self.job.writer.pre_sql)
+        if not (untouched or self._emptied_by_hooks):
             return None
-        typed = self._without_duplicates(rows, against_target=False)
-        if self.mode == "replace":
-            return surviving_rows(typed, self._keys, self._position)
-        if self.mode == "update":
-            return latest_per_value(typed, self._keys[0], self._position)
-        return typed
-
-    def load(self, rows: DataFrame) -> None:
-        """Store admitted rows in the job's mode, except those that a key refuses."""
-        typed = self._without_duplicates(rows, against_target=True)
-        if self.mode == "replace":
-            self.target.replace(typed, self._position)
-        elif self.mode == "update":
-            self.target.update(typed, self._position)
-        else:
-            self.target.insert(typed)
+        typed, _ = self._without_duplicates(rows, target=None)
+        replacing = {"insert": [], "update": self._keys[:1], "replace": self._keys}[self.mode]
+        losers = displaced_positions(typed, replacing, self._position) if replacing else None
+        if losers is None:
+            self.report.displaced_rows = 0
+            return typed
+        losers, self.report.displaced_rows = materialize_counted(losers.distinct())
+        return typed.join(losers, self._position, "left_anti")
+
+    def judge_duplicates(self, rows: DataFrame, extract: bool = False) -> None:
+        """Stop before any hook changes the target if the source's own duplicates pass the limits.
+
+        Args:
+            extract: The rows are not extracted yet. Only their keys will be.
+        """
+        if not (self._guarded and changes_target(self.job.writer.pre_sql)):
+            return
+        if extract:
+            names = dict.fromkeys(name for key in self._keys for name in key.columns)
+            rows = self.extract(rows.select(*columns(names), CURSOR))
+        refusals, count = self._refusals(self._typed(rows), target=None)
+        errors = self.report.error_rows + count
+        if self.job.limits.passed_by(errors, self.report.source_rows - errors):
+            self._reject(rows.join(refusals, self._position), count)
+
+    def prepare_target(self, expect_empty: bool) -> int:
+        """Run the pre-load hooks, and return the number of rows that they leave."""
+        left = self._run_hooks("pre", self.report.target_rows)
+        if expect_empty and left:
+            raise HookFailed(f"the pre-load hooks were to empty the target, but left {left} rows")
+        return left
+
+    def load(self, rows: DataFrame, count: int) -> None:
+        """Store so many admitted rows in the job's mode, except those that a key refuses."""
+        held = self.target.read() if self._guarded and self.target.count() else None
+        typed, refused = self._without_duplicates(rows, held)
+        with self.meter.writing(count - refused) as batches:
+            if self.mode == "insert":
+                batches += self.target.insert(typed)
+            else:
+                merge = self.target.replace if self.mode == "replace" else self.target.update
+                merge(typed, self._position)
+                batches.append(Batch(count - refused))
 
     def finish(self) -> None:
         """Check the counts while post-load hooks have not yet changed them, then run those."""
         report = self.report
         report.target_after = self.target.count()
-        report.read_batches = -(-report.source_rows // self.job.reader.batch_size)
-        report.write_batches = -(-report.processed_rows // self.job.writer.batch_size)
-        report.integrity = self._integrity()
+        growth = report.target_after - report.target_before
+        if report.displaced_rows is None:
+            merged = self.mode != "insert"
+            report.displaced_rows = max(report.processed_rows - growth, 0) if merged else 0
+        accounted = report.processed_rows + report.error_rows == report.source_rows
+        if not accounted or growth != report.processed_rows - report.displaced_rows:
+            report.integrity = "target_mismatch"
+        else:
+            report.integrity = "under_count" if report.error_rows else "ok"
         if report.integrity != "ok":
             finding = (
                 f"{report.source_rows} source rows, {report.processed_rows} processed, and the "
@@ -144,20 +221,24 @@ class Transfer:
             if self.job.fail_on_mismatch:
                 raise IntegrityError(finding)
             log.warning("%s: %s", self.job.name, finding)
-        self.run_hooks("post")
-        report.target_rows = self._count_after_hooks("post", report.target_after)
+        report.target_rows = self._run_hooks("post", report.target_after)
 
-    def _position_among(self, mapped: Sequence[str]) -> str:
-        """A bigint primary key that is stored as it is needs no check for duplicates."""
-        target_of = dict(zip(map(str.lower, self.source.columns), mapped))
+    @cached_property
+    def _emptied_by_hooks(self) -> bool:
+        return leaves_empty(self.job.writer.pre_sql, self.job.writer.table, self.target.schema_name)
+
+    @cached_property
+    def _position(self) -> str:
+        """A unique bigint that is stored as it is can be the position, and needs no key check."""
+        target_of = dict(zip(map(str.lower, self.source.columns), self._mapped))
         name = target_of.get(self.job.reader.primary_key.lower())
         schemas = self.rows.schema, self.target.definition.schema
         unchanged = name and all(isinstance(schema[name].dataType, LongType) for schema in schemas)
-        return name if unchanged and self.source.keyed else POSITION
+        return name if unchanged and self.keyed else POSITION
 
     def _with_position(self, rows: DataFrame) -> DataFrame:
         """Rows with distinct positions that rise in the job's order, or else in read order."""
-        if self.source.keyed and isinstance(rows.schema[CURSOR].dataType, IntegralType):
+        if self.ordered_as_read:
             return rows.withColumn(self._position, F.col(CURSOR).cast("long"))
         if CURSOR in rows.columns:
             # Breaking ties lets the sort spread a frequent value over many tasks.
@@ -165,28 +246,40 @@ class Transfer:
             rows = untied.orderBy(CURSOR, POSITION)
         return materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()))
 
+    def _choose_batch_size(self) -> None:
+        report, sizing = self.report, self.job.sizing
+        report.column_count = len(self._mapped)
+        report.batch_size = self.job.writer.batch_size or sizing.write_size(report.source_rows)
+        report.statement_limit = sizing.statement_limit(report.column_count)
+        self.target.batch_size = report.applied_size
+
     def _rules(self) -> TableDefinition:
         """The target's rules. An update also requires the key by which it finds its row."""
         definition = self.target.definition
         matched = self._keys[0].columns if self.mode == "update" else ()
         return replace(definition, required=definition.required + matched)
 
-    def _without_duplicates(self, rows: DataFrame, against_target: bool) -> DataFrame:
-        """The rows in the target's types, after quarantining those that a unique key refuses.
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return cut_times(convert(rows, self.target.definition), keep=[CURSOR])
 
-        An insert may take no key value that is held, and an update none held by another row.
-        """
-        typed, position = cut_times(convert(rows, self.target.definition)), self._position
-        guarded = {"insert": self._keys, "update": self._keys[1:], "replace": []}[self.mode]
-        target = self.target.read() if guarded and against_target and self.target.count() else None
-        if target is None and all(position in key.columns for key in guarded):
-            return typed
+    def _refusals(self, typed: DataFrame, target: DataFrame | None) -> tuple[DataFrame | None, int]:
+        """The positions that a unique key refuses, with their reasons, and their number."""
+        if target is None and all(self._position in key.columns for key in self._guarded):
+            return None, 0
         match = self._keys[0] if self.mode == "update" else None
-        duplicates = duplicate_keys(typed, guarded, position, target, match)
-        refusals, count = materialize_counted(duplicates)
-        self._reject(rows.join(refusals, position), count)
-        self.report.processed_rows -= count
-        return typed.join(refusals, position, "left_anti") if count else typed
+        duplicates = duplicate_keys(typed, self._guarded, self._position, target, match)
+        return materialize_counted(duplicates)
+
+    def _without_duplicates(
+        self, rows: DataFrame, target: DataFrame | None
+    ) -> tuple[DataFrame, int]:
+        """The rows in the target's types, less the duplicates now quarantined, and their number."""
+        typed = self._typed(rows)
+        refusals, count = self._refusals(typed, target)
+        if not count:
+            return typed, 0
+        self._reject(rows.join(refusals, self._position), count)
+        return typed.join(refusals, self._position, "left_anti"), count
 
     def _reject(self, rows: DataFrame, count: int) -> None:
         report = self.report
@@ -198,16 +291,14 @@ class Transfer:
         if self.job.limits.passed_by(errors, total - errors):
             raise ErrorLimitPassed(f"{errors} of {total} rows were rejected")
 
-    def _count_after_hooks(self, phase: str, known: int) -> int:
-        """The target's rows after a phase's hooks, given their number before."""
+    def _run_hooks(self, phase: str, rows_before: int) -> int:
+        """Run a phase's hooks, and return the target's rows after them."""
+        statements = self.job.writer.pre_sql if phase == "pre" else self.job.writer.post_sql
+        for result in run_hooks(phase, statements, self.target.execute):
+            self.report.hooks.append(result)
         changed = any(hook.phase == phase and hook.action != "count" for hook in self.report.hooks)
-        return self.target.count() if changed else known
+        return self.target.count() if changed else rows_before
 
-    def _integrity(self) -> str:
-        """Rows that replace or update earlier ones may leave a filled target with less growth."""
-        report = self.report
-        growth = report.target_after - report.target_before
-        merges = self.mode != "insert" and report.target_before > 0
-        if growth > report.processed_rows or (growth < report.processed_rows and not merges):
-            return "target_mismatch"
-        return "ok" if report.processed_rows == report.source_rows else "under_count"
+
+def _good(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REASON).isNull()).drop(REASON, COLUMN)

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from typing import Any, NamedTuple
 
 SERVER_KINDS = ("mysql", "postgresql", "oracle")
+FILE_KINDS = ("parquet", "csv")
 SIDES = ("reader", "writer")
 WRITE_MODES = ("insert", "replace", "update")
 PORTS = (1, 65_535)

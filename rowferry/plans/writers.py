@@ -7,18 +7,21 @@ from typing import Any, Protocol
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.definition import TableDefinition
 from rowferry.errors import JobRefused
 from rowferry.functions.columns import columns
+from rowferry.monitoring.entries import Batch
 from rowferry.operators.mapping import WILDCARD
 from rowferry.operators.merging import latest_per_value, surviving_rows
 from rowferry.plans import loading
 from rowferry.plans.hooks import action_of, execute_on_stored, name_target
 from rowferry.plans.job import Job, Writer
-from rowferry.plans.readers import CURSOR, Source
+from rowferry.plans.readers import CURSOR, MARK, Source
 from rowferry.sources.csv_files import CsvTable
 from rowferry.sources.database import Database
+from rowferry.sources.database_writes import fill_table
 from rowferry.sources.scan import Scan
 from rowferry.sources.stored import StoredTable
 
@@ -29,26 +32,36 @@ class Target(Protocol):
     """A table to load. Rows come in its names and types, and `position` orders them.
 
     `insert`, `replace` and `update` store all rows or none. `fill` is a quicker insert for a
-    table that the job has just emptied, and whose rows may then appear bit by bit.
+    table that the job has just emptied, and whose rows may then appear bit by bit. Both inserts
+    return their batches, as counted where they were written.
+
+    Attributes:
+        hooks_roll_back: Whether a `transaction` that fails also undoes its hooks.
+        batch_size: The most rows to send in one statement.
     """
 
     definition: TableDefinition
+    schema_name: str | None
+    hooks_roll_back: bool
+    batch_size: int
 
     def transaction(self) -> AbstractContextManager: ...
+    def state_keeper(self) -> StoredTable: ...
     def count(self) -> int: ...
     def read(self) -> DataFrame: ...
     def execute(self, statement: str) -> Any: ...
-    def fill(self, rows: DataFrame) -> None: ...
-    def insert(self, rows: DataFrame) -> None: ...
+    def fill(self, rows: DataFrame) -> list[Batch]: ...
+    def insert(self, rows: DataFrame) -> list[Batch]: ...
     def replace(self, rows: DataFrame, position: str) -> None: ...
     def update(self, rows: DataFrame, position: str) -> None: ...
 
 
-def open_target(spark: SparkSession, job: Job, source: Source) -> Target:
+def open_target(spark: SparkSession, job: Job, source: Source, run_folder: str) -> Target:
     """The job's target. A database table must exist; a stored table is created when loaded."""
     writer = job.writer
     if writer.kind not in _STORED_KINDS:
-        return DatabaseTarget(Database.from_parameter(spark, writer.kind, writer.parameter), job)
+        database = Database.from_parameter(spark, writer.kind, writer.parameter)
+        return DatabaseTarget(database, job, run_folder)
     table = _STORED_KINDS[writer.kind](spark, f"{writer.parameter['path']}/{writer.table}")
     definition = table.definition if table.exists() else _new_definition(writer, source)
     return StoredTarget(table, writer.table, definition)
@@ -57,6 +70,9 @@ def open_target(spark: SparkSession, job: Job, source: Source) -> Target:
 class StoredTarget:
     """A Parquet or CSV table. Hooks and load become visible together."""
 
+    schema_name = None
+    hooks_roll_back = True
+
     def __init__(self, table: StoredTable, name: str, definition: TableDefinition):
         self._table = table
         self._name = name
@@ -68,6 +84,12 @@ class StoredTarget:
             self._table = table.create(table.spark, table.path, self.definition)
         return self._table.transaction()
 
+    def state_keeper(self) -> StoredTable:
+        return self._table
+
+    def export(self, path: str) -> None:
+        self._table.export(path)
+
     def count(self) -> int:
         return self._table.count()
 
@@ -77,11 +99,11 @@ class StoredTarget:
     def execute(self, statement: str) -> Any:
         return execute_on_stored(self._table, self._name, name_target(statement, self._name))
 
-    def fill(self, rows: DataFrame) -> None:
-        self.insert(rows)
+    def fill(self, rows: DataFrame) -> list[Batch]:
+        return self.insert(rows)
 
-    def insert(self, rows: DataFrame) -> None:
-        loading.append_rows(self._table, rows)
+    def insert(self, rows: DataFrame) -> list[Batch]:
+        return [Batch(file.rows) for file in loading.append_rows(self._table, rows)]
 
     def replace(self, rows: DataFrame, position: str) -> None:
         loading.replace_rows(self._table, rows, position)
@@ -97,23 +119,32 @@ class DatabaseTarget:
     then merges.
     """
 
-    def __init__(self, database: Database, job: Job):
+    hooks_roll_back = False
+
+    def __init__(self, database: Database, job: Job, run_folder: str):
         self._database = database
         self._dialect = database.dialect
         self._job = job
+        self._state_path = f"{run_folder}/state"
         self._table = job.writer.table
         self._name = database.qualified(self._table)
         self.definition = database.describe(self._table, job.writer.parameter.get("foldKeys"))
+        self.schema_name = database.current_schema()
+        self.batch_size = job.sizing.statement_limit(len(self.definition.columns))
 
     def transaction(self) -> AbstractContextManager:
         return nullcontext()
 
+    def state_keeper(self) -> StoredTable:
+        no_columns = TableDefinition(StructType())
+        return StoredTable.open_or_create(self._database.spark, self._state_path, no_columns)
+
     def count(self) -> int:
         return self._database.count(Scan(self._table))
 
     def read(self) -> DataFrame:
         job = self._job
-        return self._database.read(Scan(self._table), job.channels, job.writer.batch_size)
+        return self._database.read(Scan(self._table), job.channels, job.reader.batch_size)
 
     def execute(self, statement: str) -> Any:
         statement = name_target(statement, self._name)
@@ -123,13 +154,15 @@ class DatabaseTarget:
         self._database.run(statement)
         return before - self.count()
 
-    def fill(self, rows: DataFrame) -> None:
-        self._write(self._table, rows, self._target_columns(rows))
+    def fill(self, rows: DataFrame) -> list[Batch]:
+        return self._write(self._table, rows, self._target_columns(rows))
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame) -> list[Batch]:
         names = self._target_columns(rows)
-        with self._staged(rows, names) as stage:
-            self._database.run(self._dialect.insert_from(self._name, stage, names))
+        with self._database.staging_table(self._table, names) as stage:
+            batches, staged = self._write(stage, rows, names), self._database.qualified(stage)
+            self._database.run(self._dialect.insert_from(self._name, staged, names))
+        return batches
 
     def replace(self, rows: DataFrame, position: str) -> None:
         names = self._target_columns(rows)
@@ -160,9 +193,10 @@ class DatabaseTarget:
             self._write(stage, rows, names)
             yield self._database.qualified(stage)
 
-    def _write(self, table: str, rows: DataFrame, names: Sequence[str]) -> None:
+    def _write(self, table: str, rows: DataFrame, names: Sequence[str]) -> list[Batch]:
+        key = next(iter(self.definition.primary_key), "")
         chosen = rows.select(columns(names))
-        self._database.fill(table, chosen, self._job.channels, self._job.writer.batch_size)
+        return fill_table(self._database, table, chosen, self._job.channels, self.batch_size, key)
 
     def _target_columns(self, rows: DataFrame) -> list[str]:
         return [name for name in self.definition.columns if name in rows.columns]
@@ -175,7 +209,7 @@ def _new_definition(writer: Writer, source: Source) -> TableDefinition:
             return TableDefinition.from_json(declared)
         except (KeyError, TypeError, ValueError, ParseException) as error:
             raise JobRefused(f"the writer's definition is faulty: {error}") from None
-    rows = source.rows.drop(CURSOR)
+    rows = source.rows.drop(CURSOR, MARK)
     if WILDCARD not in writer.columns and len(writer.columns) == len(rows.columns):
         rows = rows.toDF(*writer.columns)
     if writer.batch_column:

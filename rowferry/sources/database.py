@@ -4,7 +4,6 @@ Rows travel only through Spark's parallel reader and writer. The session's own c
 statements, bounds and catalog lookups.
 """
 
-import logging
 import re
 import uuid
 from collections import defaultdict
@@ -24,20 +23,23 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from rowferry.definition import TableDefinition, UniqueKey
-from rowferry.errors import IntegrityError, RowferryError
+from rowferry.errors import JobRefused, RowferryError
 from rowferry.operators.mapping import resolve_columns
 from rowferry.operators.ranges import quantile_cuts
 from rowferry.session import runs_in_one_process, small_frame
 from rowferry.sources.dialects import dialect_named, dialect_of
 from rowferry.sources.scan import Scan
 
-log = logging.getLogger(__name__)
-
 SQL_ERRORS = (Py4JJavaError, PySparkException)
-_FILL_ATTEMPTS = 3
+# The SQLSTATE classes of bad data, broken constraints, refused logins and faulty statements, and
+# the state with which Derby refuses to order a type.
+_PERMANENT = ("22", "23", "28", "42", "X0X67")
+_TIMES = (TimestampType, TimestampNTZType)
 # The codes of CHAR, VARCHAR, NCHAR and NVARCHAR in java.sql.Types.
 _BOUNDED_TEXT = {"1", "12", "-15", "-9"}
 _SELECT_LIST = re.compile(r"\s*select\s+(?P<items>[^()']+?)\s+from\s+(?P<rest>.+)", re.I | re.S)
@@ -46,6 +48,8 @@ _SELECT_LIST = re.compile(r"\s*select\s+(?P<items>[^()']+?)\s+from\s+(?P<rest>.+
 class Database:
     """A database and one of its schemas. The password is handed to JDBC and to nothing else."""
 
+    ROWS_PER_RANGE = 1_000_000
+
     def __init__(
         self,
         spark: SparkSession,
@@ -106,8 +110,9 @@ class Database:
     ) -> DataFrame:
         """A scan's rows before its column list is applied, read in parallel parts.
 
-        The parts are ranges of `split_by`, else of the table's key, else of the first column;
-        or hash buckets if that has no ranges. They cover every row, null keys included.
+        The parts are ranges of `split_by`, else of the table's key, else of the first column that
+        the database can order. They cover every row, null keys included, and there is one for
+        every `ROWS_PER_RANGE` rows. `readers` limits how many are open at once.
 
         Args:
             balanced: Read an integer key alone first, and cut it at its quantiles instead of
@@ -123,23 +128,33 @@ class Database:
             reader = self._reader().options(fetchsize=fetch_size, **options)
             return reader.jdbc(self._url, relation, predicates=conditions)
 
-        if not _has_ranges(schema[name].dataType):
-            if bucket := self.dialect.hash_bucket(name, readers):
-                return read_parts([f"COALESCE({bucket}, 0) = {n}" for n in range(readers)])
-            if not (name := next((f.name for f in schema if _has_ranges(f.dataType)), None)):
-                log.warning("%s has no column to split on and is read by one task", scan.table)
-                return read_parts()
-
-        key = self.dialect.quote(name)
-        low, high = self.run(f"SELECT MIN({key}), MAX({key}) FROM {relation}")
-        if low is None or readers == 1:
-            return read_parts()
-        rows = read_parts(
-            partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=readers
-        )
-        if balanced and not isinstance(schema[name].dataType, DateType):
-            return read_parts(_between_cuts(key, rows.agg(quantile_cuts(name, readers)).first()[0]))
-        return rows
+        total = int(self.run(f"SELECT COUNT(*) FROM {relation}")[0])
+        parts = max(readers, -(-total // self.ROWS_PER_RANGE))
+        for field in sorted(schema, key=lambda f: (f.name != name, not _has_widths(f.dataType))):
+            key = self.dialect.quote(field.name)
+            if min(total, parts) < 2:
+                break
+            if not _has_widths(field.dataType):
+                if cuts := self._cuts_by_stepping(relation, field, max(total // parts, 1)):
+                    return read_parts(_between_cuts(key, cuts[: parts - 1])).coalesce(readers)
+                continue
+            low, high = self.run(f"SELECT MIN({key}), MAX({key}) FROM {relation}")
+            if low == high:
+                continue
+            bounds = {"lowerBound": low, "upperBound": high, "numPartitions": parts}
+            rows = read_parts(partitionColumn=field.name, **bounds).coalesce(readers)
+            if balanced and not isinstance(field.dataType, DateType):
+                cuts = sorted(set(rows.agg(quantile_cuts(field.name, parts)).first()[0]))
+                return read_parts(_between_cuts(key, cuts)).coalesce(readers)
+            return rows
+        if total > self.ROWS_PER_RANGE:
+            raise JobRefused(f"{scan.table} has {total} rows and no column to split them on")
+        return read_parts()
+
+    def current_schema(self) -> str | None:
+        """The schema, or failing that the database, in which names without one are looked up."""
+        with self._connect() as connection:
+            return self.schema or connection.getSchema() or connection.getCatalog()
 
     def describe(self, table: str, fold_keys: bool | None = None) -> TableDefinition:
         """A table's columns, keys and constraints, as its database's catalog declares them.
@@ -184,25 +199,10 @@ class Database:
             if key:
                 self.run(f"ALTER TABLE {name} ADD PRIMARY KEY ({self.dialect.listed(key)})")
 
-    def fill(self, table: str, rows: DataFrame, writers: int, batch_size: int) -> None:
-        """Write rows into an empty table that nobody else writes, each exactly once.
-
-        Every task is one transaction. A task that is lost after its commit runs again and
-        repeats its rows, so a wrong count empties the table and starts over.
-        """
-        count = rows.count()
-        writer = rows.repartition(writers).write.options(batchsize=batch_size, **self._properties)
-        for attempt in range(1, _FILL_ATTEMPTS + 1):
-            try:
-                writer.jdbc(self._url, self.qualified(table), mode="append")
-                if (stored := self.count(Scan(table))) == count:
-                    return
-                raise IntegrityError(f"{table} holds {stored} rows after writing {count}")
-            except (*SQL_ERRORS, IntegrityError):
-                self.run(f"DELETE FROM {self.qualified(table)}")
-                if attempt == _FILL_ATTEMPTS:
-                    raise
-                log.warning("writing %s failed in attempt %d and starts over", table, attempt)
+    def append(self, table: str, rows: DataFrame, batch_size: int) -> None:
+        """Insert rows with one transaction per task, and so many rows per statement."""
+        writer = rows.write.options(batchsize=batch_size, **self._properties)
+        writer.jdbc(self._url, self.qualified(table), mode="append")
 
     @contextmanager
     def staging_table(self, like: str, names: Sequence[str]) -> Iterator[str]:
@@ -214,6 +214,33 @@ class Database:
         finally:
             self.run(f"DROP TABLE {self.qualified(stage)}")
 
+    def _cuts_by_stepping(self, relation: str, field: StructField, step: int) -> list[str]:
+        """SQL constants for every `step`th value of a column, in the database's own order.
+
+        Each is looked up from the one before, so an index is walked only once. There are none if
+        the database cannot order the column.
+        """
+        key, cuts = self.dialect.quote(field.name), []
+        if not isinstance(field.dataType, (StringType, DecimalType, *_TIMES)):
+            return cuts
+        while True:
+            beyond = f"{key} > {cuts[-1]}" if cuts else f"{key} IS NOT NULL"
+            ordered = f"SELECT {key} FROM {relation} WHERE {beyond} ORDER BY {key}"
+            try:
+                (value,) = self.run(self.dialect.row_at(ordered, step - 1))
+            except SQL_ERRORS as error:
+                if not is_permanent(error):
+                    raise
+                return []
+            if value is None or (cut := self._constant(value, field.dataType)) in cuts[-1:]:
+                return cuts
+            cuts.append(cut)
+
+    def _constant(self, text: str, data_type: DataType) -> str:
+        if isinstance(data_type, _TIMES):
+            return self.dialect.time_constant(text)
+        return self.dialect.text_constant(text) if isinstance(data_type, StringType) else text
+
     def _resolve(self, scan: Scan) -> tuple[str, StructType]:
         """The FROM clause of a scan, in the database's own SQL, and its schema."""
         query = scan.query.strip().rstrip(";")
@@ -242,6 +269,16 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self._url, properties))
 
 
+def is_permanent(error: Exception) -> bool:
+    """Whether a database has refused a statement for a reason that trying again cannot mend."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        if "getSQLState" in dir(cause) and (cause.getSQLState() or "").startswith(_PERMANENT):
+            return True
+        cause = cause.getCause()
+    return False
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory Derby database, which is gone when the block ends.
@@ -279,12 +316,13 @@ def _unique_indexes(result: Any, schema: StructType) -> list[tuple[str, ...]]:
     return sorted({tuple(names) for names in parts.values() if set(names) <= set(schema.names)})
 
 
-def _between_cuts(key: str, cuts: Sequence[int]) -> list[str]:
-    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts) if low < high]
+def _between_cuts(key: str, cuts: Sequence[int | str]) -> list[str]:
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
     return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
 
 
-def _has_ranges(data_type: DataType) -> bool:
+def _has_widths(data_type: DataType) -> bool:
+    """Whether Spark can cut the type into equally wide ranges by itself."""
     if isinstance(data_type, DecimalType):
         return data_type.scale == 0 and data_type.precision <= 18
     return isinstance(data_type, (IntegralType, DateType))

@@ -3,6 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+# How long to wait for a connection, and for an answer. A job's `properties` override both.
+CONNECT_SECONDS = 60
+ANSWER_SECONDS = 3_600
+
 
 class Dialect:
     """Standard SQL, used for any JDBC URL that no subclass claims."""
@@ -25,9 +29,15 @@ class Dialect:
     def listed(self, names: Sequence[str], prefix: str = "") -> str:
         return ", ".join(prefix + self.quote(name) for name in names)
 
-    def hash_bucket(self, name: str, buckets: int) -> str | None:
-        """SQL that deals a column's values into buckets from 0, if the database can hash."""
-        return None
+    def text_constant(self, text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    def time_constant(self, text: str) -> str:
+        """The JDBC escape for a timestamp, which is turned into each database's own form."""
+        return f"{{ts '{text}'}}"
+
+    def row_at(self, query: str, offset: int) -> str:
+        return f"{query} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY"
 
     def create_empty_copy(self, copy: str, table: str, names: Sequence[str]) -> str:
         return f"CREATE TABLE {copy} AS SELECT {self.listed(names)} FROM {table} WHERE 1 = 0"
@@ -62,6 +72,8 @@ class MySql(Dialect):
         "rewriteBatchedStatements": "true",
         "useCursorFetch": "true",
         "tinyInt1isBit": "false",
+        "connectTimeout": str(CONNECT_SECONDS * 1_000),
+        "socketTimeout": str(ANSWER_SECONDS * 1_000),
     }
 
     def url(self, parameter: Mapping[str, Any]) -> str:
@@ -71,8 +83,12 @@ class MySql(Dialect):
         """The database in the URL is all there is."""
         return None
 
-    def hash_bucket(self, name: str, buckets: int) -> str:
-        return f"MOD(CRC32({self.quote(name)}), {buckets})"
+    def text_constant(self, text: str) -> str:
+        """In hex, which means the same whether or not the server treats backslashes as escapes."""
+        return f"_utf8mb4 X'{text.encode().hex()}'"
+
+    def row_at(self, query: str, offset: int) -> str:
+        return f"{query} LIMIT 1 OFFSET {offset}"
 
     def delete_matching(self, table: str, stage: str, key: Sequence[str]) -> str:
         """A join, since older servers would run the subquery once per row of the table."""
@@ -89,6 +105,8 @@ class PostgreSql(Dialect):
         "driver": "org.postgresql.Driver",
         "reWriteBatchedInserts": "true",
         "stringtype": "unspecified",
+        "connectTimeout": str(CONNECT_SECONDS),
+        "socketTimeout": str(ANSWER_SECONDS),
     }
 
     def url(self, parameter: Mapping[str, Any]) -> str:
@@ -97,8 +115,9 @@ class PostgreSql(Dialect):
     def schema(self, parameter: Mapping[str, Any]) -> str:
         return parameter.get("schema") or "public"
 
-    def hash_bucket(self, name: str, buckets: int) -> str:
-        return f"ABS(MOD(hashtext({self.quote(name)}::text), {buckets}))"
+    def time_constant(self, text: str) -> str:
+        """Untyped, so that it takes the column's type and keeps its zone offset."""
+        return self.text_constant(text)
 
     def upsert_from(self, table: str, stage: str, names: Sequence[str], key: Sequence[str]) -> str:
         changes = self._pairs([name for name in names if name not in key], "", "EXCLUDED.")
@@ -108,7 +127,11 @@ class PostgreSql(Dialect):
 
 class Oracle(Dialect):
     scheme = "oracle"
-    properties = {"driver": "oracle.jdbc.OracleDriver"}
+    properties = {
+        "driver": "oracle.jdbc.OracleDriver",
+        "oracle.net.CONNECT_TIMEOUT": str(CONNECT_SECONDS * 1_000),
+        "oracle.jdbc.ReadTimeout": str(ANSWER_SECONDS * 1_000),
+    }
 
     def url(self, parameter: Mapping[str, Any]) -> str:
         service = parameter.get("service") or parameter["serviceName"]
@@ -117,9 +140,6 @@ class Oracle(Dialect):
     def schema(self, parameter: Mapping[str, Any]) -> str | None:
         return parameter.get("schema") or (parameter.get("username") or "").upper() or None
 
-    def hash_bucket(self, name: str, buckets: int) -> str:
-        return f"ORA_HASH({self.quote(name)}, {buckets - 1})"
-
 
 class Derby(Dialect):
     scheme = "derby"

@@ -5,14 +5,18 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
+from rowferry.jobs.exchange.queries import export_users_csv
 from rowferry.jobs.tables import CSV_USER
 from rowferry.operators.csv_lines import screen_lines
 from rowferry.plans.job import parse_job
 from rowferry.plans.runner import run_job
 from rowferry.session import session_setting
-from rowferry.sources.csv_files import CsvTable, read_lines, write_csv
+from rowferry.sources import csv_files
+from rowferry.sources.csv_files import CsvTable, read_csv, read_lines, write_csv
 from rowferry.sources.stored import StoredTable
-from tests.support import bag, job_text
+from tests.support import bag, job_text, records
 
 TEXTS = ["", " ", " a ", "NULL", "\\N", "#", ",", '"', '""', 'a"b', "\\", '\\"', "\t", "\0", "é😀"]
 TEXTS += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\r\n", '"\r\n"', "\ufeffa", "x" * 100_000]
@@ -25,9 +29,9 @@ def test_another_csv_reader_gets_the_same_texts_from_every_file(frame, tmp_path)
     for path in (tmp_path / "out").glob("part-*"):
         assert path.read_bytes().startswith(b'"a,b",n\r\n')
         with path.open(newline="", encoding="utf-8") as file:
-            _, *records = csv.reader(file, strict=True)
-        assert len(records) <= 5
-        found += records
+            _, *lines = csv.reader(file, strict=True)
+        assert len(lines) <= 5
+        found += lines
     assert bag(found) == bag(rows)
 
 
@@ -84,6 +88,7 @@ def test_lines_are_numbered_in_files_that_many_tasks_read(spark, tmp_path):
 def test_a_job_copies_csv_to_csv_and_quarantines_unreadable_records(spark, work):
     Path(work, "in.csv").write_text('id,note\n1,"two\nlines"\nx,bad\n2,""\n3,\n4,a,b\n9,big\n')
     reader = {"path": work, "table": "in", "fields": "id int, note string", "where": "id < 9"}
+    reader["options"] = {"multiLine": True}
     writer = {"path": work, "table": "out"}
     text = job_text(("csv", reader), ("csv", writer), errorLimit={"record": 2})
     report = run_job(spark, parse_job(text, "job"), work)
@@ -92,3 +97,35 @@ def test_a_job_copies_csv_to_csv_and_quarantines_unreadable_records(spark, work)
     assert bag(copied) == bag([(1, "two\nlines"), (2, ""), (3, None)])
     quarantine = StoredTable(spark, f"{work}/runs/job/quarantine").read()
     assert {row.unreadable_record for row in quarantine.collect()} == {"x,bad", "4,a,b"}
+
+
+@pytest.mark.parametrize("multi_line, ids", [(False, "1345"), (True, "1")])
+def test_an_unclosed_quote_hides_no_row(spark, work, multi_line, ids):
+    Path(work, "in.csv").write_text('id,name\n1,a\n2,"b\n3,c\n4,d\n5,e\n')
+    reader = {"path": work, "table": "in", "options": {"multiLine": multi_line}}
+    writer = {"path": work, "table": "out", "publishTo": f"{work}/published"}
+    text = job_text(("csv", reader), ("parquet", writer), errorLimit={"record": 9})
+    report = run_job(spark, parse_job(text, "job"), work)
+    assert (report.source_rows, report.error_rows) == (5, 5 - len(ids))
+    assert bag(spark.read.parquet(f"{work}/published").select("id")) == bag(ids)
+
+
+def test_records_over_many_lines_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
+    rows = [(str(number), 'a;\r\n\n"b"') for number in range(100)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([("id", "note"), ("-1", "w\nx\ny\nz"), *rows])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        good, bad = read_csv(spark, str(tmp_path), options={"multiLine": "true", "sep": ";"})
+    assert (bag(good), bad.count()) == (bag(rows), 4)
+
+
+def test_exporting_again_leaves_each_user_once_in_one_folder(spark, folders, work):
+    for _ in range(2):
+        export_users_csv(spark, folders["odd"], work)
+    ids = []
+    for path in Path(work, "export").glob("[!_.]*"):
+        assert path.suffix == ".csv"
+        with path.open(newline="", encoding="utf-8") as file:
+            ids += [int(row["id"]) for row in csv.DictReader(file, strict=True)]
+    assert sorted(ids) == sorted(user["id"] for user in records(folders["odd"], "src_users"))

@@ -1,16 +1,22 @@
 """JDBC sources and targets, on a database that lives inside the test's own process."""
 
+from datetime import datetime
 from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
-from rowferry.plans.job import parse_job
+from rowferry.errors import JobRefused
+from rowferry.jobs.exchange.queries import JOB_FILES, cross_dialect_copy
+from rowferry.plans.hooks import leaves_empty
+from rowferry.plans.job import load_job, parse_job
 from rowferry.plans.runner import run_job
-from rowferry.sources.database import Database, embedded_database
+from rowferry.sources.database import SQL_ERRORS, Database, embedded_database
+from rowferry.sources.database_writes import fill_table
 from rowferry.sources.dialects import dialect_named
 from rowferry.sources.scan import Scan
 from tests.support import bag, job_text
@@ -93,11 +99,105 @@ def test_balanced_ranges_bridge_a_wide_gap_in_the_keys(database):
     assert max(sizes) <= 102
 
 
-def test_a_job_over_its_limits_does_not_truncate(database, copy):
-    report = copy([(7, "gus", 1), (8, "gus", 2)], writer={"preSql": ["truncate table people"]})
+@pytest.mark.parametrize(
+    "kind, value",
+    [("varchar(9)", "'o''%02d'"), ("timestamp", "'2024-01-01 00:00:%02d.5'"), ("decimal(30,2)", "%d.25")],
+)
+def test_texts_times_and_decimals_are_read_in_bounded_ranges(database, kind, value):
+    database.run(f"create table odd (note clob, k {kind})")
+    database.run(f"insert into odd (k) values null, {', '.join(value % n for n in range(40))}")
+    rows = database.read(Scan("ODD"), readers=4, fetch_size=10)
+    assert sorted(dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()) == [10, 10, 10, 11]
+    database.ROWS_PER_RANGE = 5
+    in_more_ranges = database.read(Scan("ODD"), readers=2, fetch_size=10)
+    assert (in_more_ranges.rdd.getNumPartitions(), bag(in_more_ranges)) == (2, bag(rows))
+    with pytest.raises(JobRefused, match="no column to split"):
+        database.read(Scan(query="select note from odd"), readers=2, fetch_size=10)
+
+
+@pytest.mark.parametrize(
+    "hooks, reader",
+    [
+        (["truncate table people"], {}),
+        (["truncate table app.people", "select max(id) from people"], {}),
+        (["delete from people where id > 0"], {}),
+        (["truncate table people"], {"useCursor": True, "orderBy": "k"}),
+    ],
+)
+def test_a_job_over_its_limits_does_not_truncate(database, copy, hooks, reader):
+    report = copy([(7, "gus", 1), (8, "gus", 2)], reader, {"preSql": hooks})
     assert (report.outcome, people(database)) == ("over_limit", bag(START))
 
 
+def test_hooks_that_empty_the_target_are_recognised():
+    assert leaves_empty(['TRUNCATE "public".users RESTART IDENTITY CASCADE;'], "users", "public")
+    assert leaves_empty(["delete from shop.public.users", "select 1"], "users", "public")
+    assert not leaves_empty(["truncate table archive.users"], "users", "public")
+    assert not leaves_empty(["truncate users", "insert into users values (1)"], "users")
+
+
+def test_a_database_gets_sized_statements_and_each_increment_once(spark, url, database, work):
+    database.run("insert into incoming values (1, 7, 'gus', 1), (2, 8, 'hal', 1)")
+    source = {"url": url, "table": "INCOMING", "columns": ["k", "login", "years"]}
+    sides = ("jdbc", {**source, "incrementalColumn": "seq"}), ("jdbc", {"url": url, "table": "PEOPLE"})
+    with mock.patch.object(Database, "append", autospec=True, side_effect=Database.append) as append:
+        runs = [run_job(spark, parse_job(job_text(*sides), "copy"), work) for _ in range(2)]
+    assert [(run.outcome, run.processed_rows, run.new_mark) for run in runs] == [("done", 2, "2"), ("done", 0, "2")]
+    assert {call.args[3] for call in append.call_args_list} == {runs[0].applied_size} == {240}
+
+
+def test_a_job_file_copies_between_two_databases(spark, url):
+    columns = "ID bigint primary key, USERNAME varchar(9), EMAIL varchar(9), AGE int, UPDATED_AT timestamp"
+    with embedded_database(spark) as target_url:
+        Database(spark, url).run_together(
+            [
+                f"create table CRM.USERS ({columns})",
+                "insert into CRM.USERS values (1, 'ann', 'a@x', null, '2024-01-01 10:00:00.9')",
+            ]
+        )
+        Database(spark, target_url).run(f'create table "mirror"."users" ({columns})')
+        urls = {"source_url": url, "target_url": target_url}
+        copied = cross_dialect_copy(spark, JOB_FILES / "database_to_database.json", urls)
+    assert bag(copied) == bag([(1, "ann", "a@x", None, datetime(2024, 1, 1, 10))])
+
+
+@pytest.mark.parametrize("name", ["mysql_to_postgresql", "oracle_to_mysql"])
+def test_the_server_jobs_are_valid_and_their_connections_have_time_limits(name):
+    # The values are made up for the test; nothing connects.
+    names = (f"{side}_{key}" for side in ("source", "target") for key in ("host", "username", "password"))
+    job = load_job(JOB_FILES / f"{name}.json", dict.fromkeys(names, "made-up"))
+    assert f"{job.reader.kind}_to_{job.writer.kind}" == name
+    for side in (job.reader, job.writer):
+        assert sum("timeout" in key.lower() for key in dialect_named(side.kind).properties) == 2
+
+
+@pytest.mark.parametrize("mishap", ["fails", "commits twice"])
+def test_only_the_range_that_went_wrong_is_written_again(spark, database, mishap):
+    database.ROWS_PER_RANGE, append, sent = 10, database.append, []
+
+    def unreliable(table, rows, batch_size):
+        keys = [key for (key,) in rows.collect()]
+        goes_wrong = 0 in keys and 0 not in sent
+        sent.extend(keys)
+        if goes_wrong and mishap == "fails":
+            raise PySparkException("the connection was lost")
+        for _ in range(1 + goes_wrong):
+            append(table, rows, batch_size)
+
+    database.append = unreliable
+    batches = fill_table(database, "INCOMING", spark.range(60).toDF("K"), 2, 100)
+    assert bag(database.read(Scan("INCOMING"), 1, 100).select("K")) == bag(zip(range(60)))
+    assert max(batch.rows for batch in batches) <= 10 and 60 < len(sent) <= 75
+    assert sum(batch.rows * batch.attempts for batch in batches) == len(sent)
+
+
+def test_rows_that_the_database_refuses_are_not_sent_again(frame, database):
+    database.run("delete from people")
+    with mock.patch.object(database, "append", wraps=database.append) as append, pytest.raises(SQL_ERRORS):
+        fill_table(database, "PEOPLE", frame("ID int, NAME string, AGE int", [(1, "a", 999)]), 1, 9)
+    assert append.call_count == 1
+
+
 def test_a_column_wrongly_named_as_primary_key_loses_no_row(database, copy):
     rows = [(7, "gus", 1), (8, "hal", 1), (9, "gus", 2)]
     copy(rows, {"primaryKey": "years"}, {"writeMode": "replace"})

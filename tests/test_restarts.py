@@ -1,8 +1,10 @@
 """Jobs that keep tables can be stopped and run again without losing or repeating anything."""
 
+import os
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowferry.errors import IntegrityError, RowferryError
 from rowferry.jobs import sql_definition
@@ -13,7 +15,7 @@ from rowferry.jobs.reconciliation import queries as reconciliation
 from rowferry.jobs.sync import queries as sync
 from rowferry.plans import repair
 from rowferry.sources.stored import StoredTable
-from tests.support import Stopped, bag, run_sql
+from tests.support import Stopped, bag, plan_of, run_sql
 
 
 @pytest.fixture
@@ -33,6 +35,7 @@ def expected(job, folder):
         sync.reload_slice,
         loads.load_replace_unique_keys,
         exchange.import_users_csv,
+        migration.reload_quarantined_rows,
     ],
 )
 def test_running_again_gives_the_same_table(spark, odd, work, job):
@@ -90,3 +93,40 @@ def test_a_repair_is_verified_before_it_is_published_and_needed_only_once(spark,
             job(spark, odd, work)
     assert bag(job(spark, odd, work)) == expected(job, odd)
     assert job(spark, odd, work).isEmpty()
+
+
+def test_a_cursor_reload_stopped_after_its_first_batch_loads_only_the_others(
+    spark, work, stop_at_publish
+):
+    job, folder = sync.sync_users_cursor, f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    users, write, wide_writes = StoredTable(spark, f"{work}/users"), DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        if "password" in writer._df.columns:
+            wide_writes.append((path, plan_of(writer._df)))
+        write(writer, path)
+
+    # The target's changes are its creation, the truncation, and then the commits.
+    with mock.patch.object(DataFrameWriter, "parquet", watched), stop_at_publish(users.path, 4):
+        with pytest.raises(RowferryError, match="Stopped"):
+            job(spark, folder, work)
+    assert bag(users.read().select("batch_id").distinct()) == bag([(1,)])
+    assert len(wide_writes) == 2
+    assert all(to.startswith(users.path) and "LessThanOrEqual(id" in plan for to, plan in wide_writes)
+
+    with mock.patch.object(StoredTable, "truncate", side_effect=AssertionError):
+        assert bag(job(spark, folder, work)) == expected(job, folder)
+    read = spark.read.parquet(f"{work}/batch_log.parquet").where("kind = 'read'")
+    second, first = sorted(rows for _, rows in read.groupBy("run_id").sum("records").collect())
+    assert second == first - 20_000
+
+
+def test_a_reload_stopped_before_the_quarantine_is_updated_is_mended(spark, odd, work, stop_at_publish):
+    job, quarantine = migration.reload_quarantined_rows, StoredTable(spark, f"{work}/quarantine")
+    with stop_at_publish(quarantine.path, 3), pytest.raises(Stopped):
+        job(spark, odd, work)
+    with mock.patch.object(migration, "load_or_quarantine", side_effect=AssertionError):
+        outcomes = job(spark, odd, work)
+    assert bag(outcomes) == expected(job, odd)
+    still_refused = outcomes.where("outcome = 'rejected'").selectExpr("seq", "'null_in_required'")
+    assert bag(quarantine.read().select("seq", "reject_reason")) == bag(still_refused)

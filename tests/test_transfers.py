@@ -132,6 +132,8 @@ def test_a_run_that_goes_wrong_changes_nothing(spark, frame, each_case):
         ([], {"selectSql": "select no, login, 1 reject_reason from source"}, {}, {}, "invalid"),
         ([], {}, {"table": "new", "definition": {**PEOPLE, "primarykey": []}}, {}, "invalid"),
         ([], {"useCursor": True}, {}, {}, "invalid"),
+        ([], {"incrementalColumn": "no"}, {}, {}, "invalid"),
+        ([], {"incrementalColumn": "nosuch"}, {"preSql": []}, {}, "invalid"),
         ([], {}, {"columns": ["id", "name", "NAME"]}, {}, "invalid"),
     ]
     each_case(check, cases)
@@ -144,15 +146,43 @@ def test_hooks_run_in_order_and_stop_at_the_first_failure(filled):
     assert "pre hook 3" in report.message
 
 
-def test_counts_are_checked_before_post_hooks_and_a_mismatch_only_warns(jobs, caplog):
+def test_displaced_rows_are_reported_apart_and_counted_before_post_hooks(jobs):
     writer = {"writeMode": "replace", "postSql": ["delete from people"]}
+    report = jobs.source((1, "ann", "1"), (2, "ANN", "2")).run(writer=writer, failOnMismatch=True)
+    assert (report.outcome, report.integrity, report.displaced_rows) == ("done", "ok", 1)
+    assert (report.processed_rows, report.target_after, report.target_rows) == (2, 1, 0)
+
+
+def test_rows_lost_in_the_write_are_noticed_and_a_mismatch_only_warns(jobs, caplog, monkeypatch):
+    jobs.source((1, "ann", "1"), (2, "bob", "2"))
+    write = StoredTable._write_rows
+    monkeypatch.setattr(StoredTable, "_write_rows", lambda t, rows, to: write(t, rows.limit(1), to))
     with caplog.at_level(logging.WARNING):
-        report = jobs.source((1, "ann", "1"), (2, "ANN", "2")).run(writer=writer)
+        report = jobs.run(writer={"writeMode": "replace"})
     assert (report.outcome, report.integrity) == ("done", "target_mismatch")
-    assert (report.processed_rows, report.target_after, report.target_rows) == (2, 1, 0)
-    assert "from 0 to 1 rows" in caplog.text
+    assert "2 source rows, 1 processed, and the target went from 0 to 1 rows" in caplog.text
+
+
+def test_a_primary_key_that_is_none_never_breaks_the_targets(spark, frame, each_case):
+    def check(work, mode, hooks, keys, errors):
+        jobs = Transfers(spark, frame, work).fill().source(*zip(keys, "abc", "111"))
+        report = jobs.run({"primaryKey": "key"}, {"writeMode": mode, **hooks}, errorLimit=LENIENT)
+        assert (report.outcome, report.error_rows) == ("done", errors)
+        assert set(jobs.rows("people", "id").values()) == {1}
+
+    modes = [("replace", {}, 0), ("replace", TRUNCATE, 0), ("insert", TRUNCATE, 1)]
+    each_case(check, [(mode, hooks, (-7, -7, 57), errors) for mode, hooks, errors in modes])
 
 
+def test_an_incremental_job_saves_its_mark_only_with_its_rows(jobs, stop_at_publish):
+    reader, rows = {"incrementalColumn": "no"}, [(1, "ann", "30"), (2, "bob", "40")]
+    assert jobs.source(rows[0]).run(reader).new_mark == "0"
+    jobs.source(*rows)
+    with stop_at_publish(f"{jobs.work}/people", 1):
+        assert "Stopped" in jobs.run(reader).message
+    runs = [jobs.run(reader) for _ in range(2)]
+    assert [(r.old_mark, r.new_mark, r.source_rows) for r in runs] == [("0", "1", 1), ("1", "1", 0)]
+    assert jobs.rows() == ANN_AND_BOB
 def test_times_and_bytes_reach_a_text_target_in_portable_form(jobs):
     query = "select timestamp_ntz'2024-03-10 02:30:00.9' a, date'2024-02-29' a, x'c3a9' from source"
     writer = {"definition": {"columns": "at string, day string, note string"}}
@@ -190,8 +220,8 @@ def test_a_cursor_run_stopped_around_a_commit_neither_loses_nor_repeats(
         assert (report.source_rows, report.processed_rows, report.error_rows) == (10, 7, 3)
         assert report.hooks == []
 
-    # Changes 6 to 11 record, store and confirm the two commits, and change 12 closes the run.
-    each_case(check, [(stop,) for stop in range(6, 13)])
+    # Changes 6 to 14 record, store and confirm the three commits, and change 15 closes the run.
+    each_case(check, [(stop,) for stop in range(6, 16)])
 
 
 def test_a_resumed_cursor_run_still_keeps_unique_keys(spark, frame, each_case, stop_at_publish):
