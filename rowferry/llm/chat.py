@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import column
+from rowferry.functions.columns import any_of, column
 from rowferry.llm.expressions import computed_once, let, record, text_of
 
 _OPENER = "<|"
@@ -104,7 +104,7 @@ def parse_turns(formatted: Column, template: ChatTemplate = CHATML) -> Column:
     def turn(piece: Column) -> Column:
         def fields(body: Column) -> Column:
             stray = [body.contains(control) for control in (template.end, *template.reserved)]
-            well_formed = piece.endswith(closing) & body.contains("\n") & ~F.array_max(F.array(stray))
+            well_formed = piece.endswith(closing) & body.contains("\n") & ~any_of(stray)
             role, text = F.substring_index(body, "\n", 1), F.substr(body, F.instr(body, "\n") + 1)
             return F.when(well_formed, record(role=unescape(role), text=unescape(text)))
 

@@ -59,16 +59,16 @@ def _undecided(sets: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(uses, shared, ["shingle"], "inner", spread_by=["node"])
         .groupBy("node", "label", "size")
         .agg(rarest_first.alias("shingles"))
-        .select("*", F.size("shingles").alias("shared"), F.posexplode("shingles").alias("at", "shingle"))
+        .withColumn("shared", F.size("shingles"))
+        .select("*", F.posexplode("shingles").alias("at", "shingle"))
     )
 
     # The reach is the largest partner that is still possible if this is the first common shingle.
     size, reach, percent = F.col("size"), F.col("reach"), similarity.percent
     left = (F.col("shared") - F.col("at")).cast("long")
     reaching = ordered.withColumn("reach", F.floor(left * (100 + percent) / percent) - size)
-    prefixes = materialize(
-        reaching.where(100 * reach >= percent * size).select("shingle", "node", "label", size, reach)
-    )
+    prefixes = reaching.where(100 * reach >= percent * size)
+    prefixes = materialize(prefixes.select("shingle", "node", "label", size, reach))
     extremes = prefixes.groupBy("shingle").agg(
         F.min(size).alias("least_size"), F.max(reach).alias("most_reach")
     )

@@ -114,7 +114,8 @@ def _leaks(
         leaked = _tiled(with_both, tiling.min_match).where(F.col("coverage") >= tiling.min_coverage)
 
         ranked = record(worse=-F.col("coverage"), item_id=F.col("item_id"), tiles=F.col("tiles"))
-        by_doc = leaked.groupBy("row_key").agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
+        totals = F.count("*").alias("n_items"), F.min(ranked).alias("best")
+        by_doc = leaked.groupBy("row_key").agg(*totals)
         coverage = (-F.col("best.worse")).alias("coverage")
         return keep(by_doc.select("row_key", "n_items", "best.item_id", coverage, "best.tiles"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.blocks import map_blocks
 from rowferry.llm.contested import links_between_components
-from rowferry.llm.expressions import text_of
+from rowferry.llm.expressions import computed_once, text_of
 from rowferry.llm.joins import join_wide, packed, row_key
 from rowferry.llm.sketching import Similarity, band_buckets, fingerprints, shingle_sets
 from rowferry.operators.clusters import component_labels
@@ -91,7 +91,8 @@ def _winners(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
         alone = nodes.select("fingerprint", F.col("row_key").alias("winner"))
         by_set = led.unionByName(alone).groupBy("fingerprint").agg(F.min("winner").alias("winner"))
         placed = lookup(sketched.drop("buckets"), by_set, ["fingerprint"])
-        return keep(placed.select("row_key", "size", F.coalesce("winner", "row_key").alias("winner")))
+        winner = F.coalesce("winner", "row_key").alias("winner")
+        return keep(placed.select("row_key", "size", winner))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,9 +118,8 @@ def _component_of_each_candidate(
         ).dropDuplicates(["node"])
     )
     linked = component_labels(_verified(stars, sets, similarity))
-    labels = materialize(
-        candidates.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-    )
+    own_label = F.coalesce("label", "node").alias("label")
+    labels = materialize(candidates.join(linked, "node", "left").select("node", own_label))
 
     contested = join_wide(sets, materialize(_in_mixed_stars(stars, labels)), ["node"], "inner")
     merged = component_labels(links_between_components(contested, similarity))
@@ -153,7 +153,7 @@ def _verified(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     of_leaders = shingles.toDF("leader", "leader_shingles")
     both = lookup(pairs.join(shingles, "node"), of_leaders, ["leader"], "inner", ["node"], pairs)
     common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    measured = both.select("node", "leader", size, leader_size, F.explode(F.array(common)).alias("common"))
+    measured = computed_once(both, "common", common)
     linked = measured.where(similarity.links(F.col("common"), size, leader_size))
     return linked.select("node", "leader").toDF("a", "b")
 

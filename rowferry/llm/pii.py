@@ -60,8 +60,8 @@ def fit_pii(
     short = examples.select(text_of("text").alias("text"), F.array_compact("spans").alias("spans"))
     short = short.where(F.length("text") <= max_example_chars)
     sample = short.orderBy(F.xxhash64("text"), "text", "spans").limit(max_examples).collect()
-    labelled = [(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in sample]
-    return train(labelled, epochs)
+    spans = [[Span(s.kind, s.start, s.end) for s in row.spans or ()] for row in sample]
+    return train([(row.text, own) for row, own in zip(sample, spans)], epochs)
 
 
 def find_personal_data(

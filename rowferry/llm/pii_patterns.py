@@ -30,33 +30,30 @@ def _is_card(match: re.Match) -> bool:
     return 13 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits)
 
 
-# A kind, something that all its matches hold, its pattern, and the test that a match must pass.
-# The first two patterns never start over inside a run that failed, which keeps them linear.
-_PATTERNS = (
-    (
-        "email",
-        re.compile("@"),
-        re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
-        lambda match: match[1] is not None,
-    ),
-    ("ip", re.compile(r"\.[0-9]"), re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ip),
-    ("card", re.compile("[0-9]"), re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    (
-        "phone",
-        re.compile(r"\+"),
-        re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-        lambda match: 9 <= len(_digits(match)) <= 15,
-    ),
-)
-
-KINDS = tuple(kind for kind, *_ in _PATTERNS)
+def _is_phone(match: re.Match) -> bool:
+    return 9 <= len(_digits(match)) <= 15
+
+
+# These two never start over inside a run of characters that failed, which keeps them linear.
+_EMAIL = r"[A-Za-z0-9._%+-]++(?P<domain>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"
+_IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+
+# For each kind: something that all its matches hold, its pattern, and the test of a match.
+_PATTERNS = {
+    "email": ("@", _EMAIL, lambda match: match["domain"]),
+    "ip": (r"\.[0-9]", _IP, _is_ip),
+    "card": ("[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card),
+    "phone": (r"\+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+}
+
+KINDS = tuple(_PATTERNS)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """For each kind in turn, the leftmost non-overlapping matches that pass its test."""
     return [
         Span(kind, *match.span())
-        for kind, sign, pattern, passes in _PATTERNS
-        if sign.search(text)
-        for match in filter(passes, pattern.finditer(text))
+        for kind, (sign, pattern, passes) in _PATTERNS.items()
+        if re.search(sign, text)
+        for match in filter(passes, re.finditer(pattern, text))
     ]

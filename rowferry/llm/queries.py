@@ -5,7 +5,7 @@ and SHA-256 digests, so that runs can be compared; call the operators to get the
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     formatted = F.col("formatted")
     parts = computed_once(chat.format_conversations(turns), "turns", chat.parse_turns(formatted))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     read_back = record(
         part=F.col("part"),
         turns=F.array_join(lines, ""),
@@ -89,15 +89,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = TableFolder(spark, data_dir)["documents"]
     found = find_personal_data(docs, fit_pii(surrogate_examples(docs)))
     kinds = pii_patterns.KINDS
-    by_kind = F.transform(
-        "spans", lambda span: F.struct(_rank(span, kinds), span["kind"], span["start"], span.alias("span"))
-    )
-    spans = F.sort_array(by_kind)["span"]
+    spans = _sorted("spans", lambda span: (_rank(span, kinds), span["kind"], span["start"]))
     return _span_report(found, spans, lambda span: span["by_pattern"], kinds)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements, its likelihood ratio, and whether it is good enough to keep."""
+    """Every document's measurements, its likelihood ratio, and whether it is fit to keep."""
     docs = TableFolder(spark, data_dir)["documents"]
     assessed = assess_quality(docs, quality_model(docs, data_dir))
     return assessed.select(*(name for name in assessed.columns if name != "score"), "score")
@@ -124,10 +121,7 @@ def secret_report(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """The secrets in every document. With the same `work_dir`, only new texts are scanned again."""
     found = secret_ledger(spark, work_dir).scan(TableFolder(spark, data_dir)["documents"])
     kinds, generic = ([rule.kind for rule in rules] for rules in (DEFAULT_RULES, GENERIC_RULES))
-    by_start = F.transform(
-        "findings", lambda span: F.struct(span["start"], _rank(span, kinds), span.alias("span"))
-    )
-    spans = F.sort_array(by_start)["span"]
+    spans = _sorted("findings", lambda span: (span["start"], _rank(span, kinds)))
     named = found.withColumn("doc_id", F.col("path.doc_id"))
     return _span_report(named, spans, lambda span: span["kind"].isin(generic), generic)
 
@@ -137,8 +131,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(TableFolder(spark, data_dir)["documents"])
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the pages to `<work_dir>/archives`, and report on each as it is read back from there."""
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the pages to `<work_dir>/archives`, and report on each as it is read back."""
     archives = f"{work_folder(spark, work_dir)}/archives"
     warc.write_archives(TableFolder(spark, data_dir)["pages"], archives)
     return warc.summarize_captures(warc.read_captures(spark, archives))
@@ -152,7 +148,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The 32,000-piece model in a folder, by default the one that TOKENIZER_DIR names."""
-    return read_piece_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return read_piece_model(folder / "piece_bpe_32k.model")
 
 
 def secret_ledger(spark: SparkSession, work_dir: str | None = None) -> SecretLedger:
@@ -160,13 +157,20 @@ def secret_ledger(spark: SparkSession, work_dir: str | None = None) -> SecretLed
     return SecretLedger(spark, f"{work_folder(spark, work_dir)}/secret_ledger")
 
 
+def _sorted(spans: str, key: Callable[[Column], tuple[Column, ...]]) -> Column:
+    keyed = F.transform(spans, lambda span: F.struct(*key(span), span.alias("span")))
+    return F.sort_array(keyed)["span"]
+
+
 def _rank(span: Column, kinds: Sequence[str]) -> Column:
     """The place of a span's kind in a list; other kinds come after all of them."""
     place = F.array_position(F.lit(list(kinds)), span["kind"])
     return F.coalesce(F.nullif(place, F.lit(0)), F.lit(len(kinds) + 1)).alias("rank")
 
 
-def _span_report(found: DataFrame, spans: Column, is_base, kinds: Sequence[str]) -> DataFrame:
+def _span_report(
+    found: DataFrame, spans: Column, is_base: Callable[[Column], Column], kinds: Sequence[str]
+) -> DataFrame:
     """Counts by kind and a digest of the base spans, then all spans, as kind:start:end."""
 
     def listed(name: str) -> Column:

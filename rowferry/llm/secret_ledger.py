@@ -69,8 +69,8 @@ class SecretLedger:
     ) -> DataFrame:
         """All rows with all their columns, and one `mask` for each run of overlapping findings.
 
-        `length_col`, if the rows have it, takes the length of a changed text. Rows without findings,
-        those with a null text included, stay as they are. Repeated rows stay repeated.
+        `length_col`, if the rows have it, takes the length of a changed text. Rows without
+        findings, null texts included, stay as they are. Repeated rows stay repeated.
         """
         addressed = materialize(docs.select(_blob(text_col)))
         findings = self._catch_up(docs, text_col, addressed)
@@ -83,7 +83,8 @@ class SecretLedger:
         def value(name: str) -> Column:
             return F.coalesce(changes[name], row[name]) if name in changes else row[name]
 
-        return joined.withColumn("masked", masked).select(*(value(n).alias(n) for n in docs.columns))
+        values = [value(name).alias(name) for name in docs.columns]
+        return joined.withColumn("masked", masked).select(values)
 
     def _catch_up(self, versions: DataFrame, text_col: str, addressed: DataFrame) -> DataFrame:
         """Scan the unseen pairs of blob and rule, and return the findings of blobs with any."""
@@ -98,9 +99,9 @@ class SecretLedger:
                 self._new_entries(_one_text_each(texts, due)).write.parquet(self.path, "append")
 
         valid = F.filter("findings", lambda found: F.array_contains(current, found["rule_version"]))
-        flagged = self.entries().select("blob", valid.alias("findings")).where(F.size("findings") > 0)
+        entries = self.entries().select("blob", valid.alias("findings"))
         merged = F.sort_array(_union("findings")).alias("findings")
-        return materialize(flagged.groupBy("blob").agg(merged))
+        return materialize(entries.where(F.size("findings") > 0).groupBy("blob").agg(merged))
 
     def _new_entries(self, blobs: DataFrame) -> DataFrame:
         table = constant([vars(rule) | {"version": rule.version} for rule in self.rules], _RULES)

@@ -33,8 +33,13 @@ class Tokens:
         points = np.frombuffer(fence.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         self.text_starts = np.cumsum([_CONTEXT, *(len(text) + _CONTEXT for text in texts)])
         chars, is_digit = points.view("U1"), (points >= ord("0")) & (points <= ord("9"))
-        tests = [points == ord("\n"), np.strings.isspace(chars), np.strings.isalpha(chars), is_digit]
-        classes = np.select(tests, np.uint8([_LINE_BREAK, _SPACE, _LETTER, _DIGIT]), _MARK)
+        tests = {
+            _LINE_BREAK: points == ord("\n"),
+            _SPACE: np.strings.isspace(chars),
+            _LETTER: np.strings.isalpha(chars),
+            _DIGIT: is_digit,
+        }
+        classes = np.select(list(tests.values()), np.uint8(list(tests)), _MARK)
         edges = np.flatnonzero((np.diff(classes, prepend=_SPACE) != 0) | (classes >= _MARK))
         solid = classes[edges] != _SPACE
         self.start, self.end = edges[solid], np.append(edges[1:], len(points))[solid]
@@ -46,7 +51,7 @@ class Tokens:
         inside = ranges(self.start, self.length)
         place = (inside - np.repeat(self.start, self.length)).view(np.uint64)
         folded = np.where(classes[inside] == _LETTER, points[inside] | 0x20, points[inside])
-        self.word = np.add.reduceat(mix(folded + place * GOLDEN), np.cumsum(self.length) - self.length)
+        self.word = np.add.reduceat(mix(folded + place * GOLDEN), _before(self.length)[:-1])
         mark = np.where(self.kind == _MARK, points[self.start], 0)
         self.outline = _combine(self.kind, mark, self.capital)
         length = np.minimum(self.length, np.where(self.kind == _DIGIT, 20, 3))
@@ -69,7 +74,7 @@ class Segments:
 
         self._digit_offsets = offsets = _before(np.where(is_number, tokens.length, 0))
         padded = np.append(tokens.digits, [0, 0, 0])
-        first_three = sum(padded[offsets[:-1] + i] * 10 ** (2 - i) for i in range(3))
+        large = sum(padded[offsets[:-1] + i] * 10 ** (2 - i) for i in range(3)) > 255
         counted = {
             "anchors": is_number | at_sign | titled & tokens.capital,
             "line_breaks": tokens.kind == _LINE_BREAK,
@@ -81,11 +86,12 @@ class Segments:
             "capitalised": is_word & tokens.capital,
             "lower": is_word & ~tokens.capital,
             "numbers": is_number,
-            "above_255": is_number & ((tokens.length > 3) | (tokens.length == 3) & (first_three > 255)),
+            "above_255": is_number & (tokens.length >= 3) & (large | (tokens.length > 3)),
         }
         self._counts = {name: _before(flags) for name, flags in counted.items()}
         doubled, parity = sum(np.divmod(2 * tokens.digits, 10)), np.arange(len(tokens.digits)) % 2
-        self._luhn = np.stack([_before(np.where(parity == p, doubled, tokens.digits)) for p in (0, 1)])
+        either_way = (np.where(parity == odd, doubled, tokens.digits) for odd in (0, 1))
+        self._luhn = np.stack([_before(addends) for addends in either_way])
         self._shapes = RunningHash(_combine(tokens.shape, tokens.glued))
         self._outlines = RunningHash(_combine(tokens.outline, tokens.glued))
 
@@ -107,7 +113,7 @@ class Segments:
 
     def features(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """One row of hashed feature indices per candidate."""
-        tokens, last = self.tokens, end - 1
+        tokens, glued, last = self.tokens, self.tokens.glued, end - 1
         n = {name: np.minimum(self._count(name, start, end), 8) for name in self._counts}
         spaces = self._count("spaces", start + 1, end)
         first_digit, end_digit = self._digit_offsets[start], self._digit_offsets[end]
@@ -125,10 +131,10 @@ class Segments:
             (digits >= 13, has_words, luhn == 0),
             (n["numbers"], n["dots"], n["above_255"] > 0, has_words, spaces),
             (n["at_signs"], n["dots"] > 0, n["colons"], spaces),
-            (tokens.shape[start], tokens.glued[start + 1], tokens.outline[start + 1]),
-            (tokens.shape[last], tokens.glued[last], tokens.outline[last - 1]),
-            (tokens.glued[start], tokens.outline[start - 1], tokens.glued[start] & tokens.glued[start - 1]),
-            (tokens.glued[end], tokens.outline[end], tokens.glued[end] & self._continues(end + 1)),
+            (tokens.shape[start], glued[start + 1], tokens.outline[start + 1]),
+            (tokens.shape[last], glued[last], tokens.outline[last - 1]),
+            (glued[start], tokens.outline[start - 1], glued[start] & glued[start - 1]),
+            (glued[end], tokens.outline[end], glued[end] & self._continues(end + 1)),
             (tokens.word[start],),
             (tokens.word[last],),
             *((tokens.word[start - back],) for back in range(1, _CONTEXT + 1)),

@@ -69,7 +69,8 @@ def best_path(
             (total + float(transitions[before, kind]), link)
             for before, (total, link) in ending_at.get(start, {}).items()
         )
-        total, link = max([best_so_far[bisect_left(ends, start) - 1], *touching], key=lambda p: p[0])
+        apart = best_so_far[bisect_left(ends, start) - 1]
+        total, link = max([apart, *touching], key=lambda earlier: earlier[0])
         path = (total + score, (link, (start, end, kind)))
         same_state = ending_at.setdefault(end, {})
         if kind not in same_state or path[0] > same_state[kind][0]:

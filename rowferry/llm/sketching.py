@@ -7,7 +7,7 @@ at one coordinate, so after 2t rounds none is empty. Two sketches agree in a coo
 probability of the Jaccard similarity, and the number of agreements obeys Chernoff bounds.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +34,7 @@ class Similarity:
     rows_per_band: int = 4
 
     def __post_init__(self):
-        if min(self.shingle_words, self.bands, self.rows_per_band) < 1 or not 0 < self.percent <= 100:
+        if min(astuple(self)) < 1 or self.percent > 100:
             raise ValueError("sizes must be positive, and percent from 1 to 100")
 
     def links(self, common, size, other_size):

@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from rowferry.llm.pii_patterns import Span, passes_luhn
 
 _MONTHS = "January February March April May June July August September October November December"
-_DATE = "{<day>/<month>/<year>|<day>.<month>.<year>|<year>-<month>-<day>|<day> <Month> <year>|<Month> <day>, <year>}"
+_DATE = (
+    "{<day>/<month>/<year>|<day>.<month>.<year>|<year>-<month>-<day>"
+    "|<day> <Month> <year>|<Month> <day>, <year>}"
+)
 _LOGIN = "<login>{||.<login>|_<login>|.<d2>|<d2>|+<login>|-<login>}"
 _HOST = "{|||<login>.|mail<d1>.}<login>.{com|org|net|edu|de|fr|es|co.uk}"
 
@@ -37,7 +40,8 @@ _FORMS = {
     "iban": ("{||IBAN |IBAN: }[[{DE|FR|ES|NL|IT}<d2>{ <d4> <d4> <d4> <d4> <d2>|<d9><d9>}]]",),
     "birth_date": (f"{{born|born on|Born on|DOB|DOB:|date of birth:|birthday}} [[{_DATE}]]",),
     "address": (
-        "{||at |Address: }[[{<n1>|<n2>|<n3>|<n4>} <Word> {||<Word> }{Street|Road|Avenue|Lane|Drive}]]",
+        "{||at |Address: }[[{<n1>|<n2>|<n3>|<n4>} <Word> {||<Word> }"
+        "{Street|Road|Avenue|Lane|Drive}]]",
     ),
     "name": (
         "{Mr|Mrs|Ms|Dr|Prof|Sra}{.|.|} [[<Word>{| <Word>| <Word>}]] {<word>|<word>|\n}",
@@ -53,7 +57,8 @@ _LOOK_ALIKES = (
     "{<n1>|<n2>|<n3>|<n4>} {<Word>|<word>} {<Word>|<word>|<Word> <Word>}",
     "<d2>:<d2>{|:<d2>}",
     "{||order |ISBN |#}{<n6>|<n9>|<n4><d9>x|<not_card>|<not_card>|<not_card4>}",
-    "{<octet>.<octet>.<octet>|<octet>.<n1><d3>.<octet>.<octet>|{3|5|9}<d2>.<octet>.<octet>.{4|8}<d2>}",
+    "{<octet>.<octet>.<octet>|<octet>.<n1><d3>.<octet>.<octet>"
+    "|{3|5|9}<d2>.<octet>.<octet>.{4|8}<d2>}",
     '{token = "<x8><x8><x8><x8><x8>"|commit <x8>|<x8>-<x4>-<x4>-<x4>-<x8>|<WORD><d2><WORD><d1>}',
     "{@<login>|<n2> @ <n1>.<d2>|https://<login>.com/<login>/<n4>|<login><n2>}",
     "{Dear|name|Name} {Customer|Sir|All|Team|Server}",

@@ -21,7 +21,6 @@ from rowferry.llm.blocks import BLOCK_BYTES, in_blocks, map_blocks
 from rowferry.llm.expressions import text_of
 from rowferry.llm.joins import join_wide
 from rowferry.operators.skew import lookup
-from rowferry.session import side_by_side
 from rowferry.workspace import materialize
 
 _FIELDS = {
@@ -36,9 +35,8 @@ _FIELDS = {
     "segment": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-_RECORDS = pa.schema([*((name, pa.string()) for name in (*_FIELDS, "fault")), ("block", pa.binary())])
+_RECORDS = pa.schema(dict.fromkeys([*_FIELDS, "fault"], pa.string()) | {"block": pa.binary()})
 _CAPTURE = list(_FIELDS)[:7]
-_RENAMES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,8 @@ class ArchiveLayout:
     compression_level: int = 1
 
     def __post_init__(self):
-        if min(self.chunk_bytes, self.records_per_file) < 1 or not 0 < self.segment_bytes <= 8 << 20:
+        sizes = self.chunk_bytes, self.segment_bytes, self.records_per_file
+        if min(sizes) < 1 or self.segment_bytes > 8 << 20:
             raise ValueError("sizes must be positive, and segment_bytes at most 8 MiB")
 
 
@@ -87,19 +86,13 @@ def write_archives(
     planned = join_wide(payloads, repeated, ["digest"], "left").select(
         "page_id", "url", "digest", revisits.alias("revisits"), "payload"
     )
-    members = planned.mapInArrow(lambda batches: _gzip_members(batches, layout, date), "data binary")
+    members = planned.mapInArrow(lambda rows: _gzip_members(rows, layout, date), "data binary")
 
     # Spark's text writer commits files safely on any store, but ends each row with a separator.
     # A gzip member under 16 MiB ends with a zero byte, so the separator supplies that byte.
     options = {"lineSep": "\0", "maxRecordsPerFile": layout.records_per_file, "compression": "none"}
     members.select(F.col("data").cast("string")).write.options(**options).format("text").save(path)
-
-    def name_as_archive(name: str) -> None:
-        part = Location(pages.sparkSession, f"{path}/{name}")
-        part.rename(f"{path}/{name.removesuffix('.txt')}.warc.gz")
-
-    parts = [name for name in Location(pages.sparkSession, path).names() if name.startswith("part-")]
-    side_by_side(pages.sparkSession, name_as_archive, parts, _RENAMES_AT_ONCE)
+    Location(pages.sparkSession, path).change_suffixes(".txt", ".warc.gz")
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +107,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     fields = ", ".join(f"{name} string" for name in _FIELDS)
     parsed = files.mapInArrow(_parse_files, f"{fields}, fault string, block binary")
-    numbers = {name: F.col(name).try_cast("long") for name in ("page_id", "segment", "total_length")}
+    numbers = {n: F.col(n).try_cast("long") for n in ("page_id", "segment", "total_length")}
     kind = F.col("record_type")
     wanted = kind.isin("response", "revisit", "continuation") | F.col("fault").isNotNull()
     records = materialize(parsed.where(wanted).withColumns(numbers))
@@ -161,7 +154,7 @@ def summarize_captures(captures: DataFrame) -> DataFrame:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Each first segment with its continuations appended. A group is one record's distinct parts."""
+    """Each first segment with its continuations. A group is the distinct parts of one record."""
     is_continuation = F.col("record_type") == "continuation"
     in_order = F.sort_array(F.collect_set(F.struct("segment", "total_length", _as_text("block"))))
     tails = segments.where(is_continuation).groupBy(F.col("origin").alias("record_id"))
@@ -169,12 +162,13 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     joined = heads.join(tails.agg(in_order.alias("tail")), "record_id", "full")
 
     numbers = F.array_prepend("tail.segment", F.col("segment"))
+    counts_up = numbers.eqNullSafe(F.sequence(F.lit(1), F.size(numbers)))
     total_length = F.element_at("tail", -1)["total_length"]
     whole = F.concat("block", F.array_join("tail.block", "")).cast("binary")
     faults = [
         (F.col("record_type").isNull(), "continuation without a first segment"),
         (total_length.isNull(), "last segment is missing"),
-        (~numbers.eqNullSafe(F.sequence(F.lit(1), F.size(numbers))), "segment numbers do not count up"),
+        (~counts_up, "segment numbers do not count up"),
         (F.length("whole") != total_length, "total length differs"),
     ]
     return joined.withColumn("whole", whole).select(

@@ -61,7 +61,8 @@ def response_records(
             "WARC-Segment-Total-Length": len(block) if number == len(starts) else None,
         }
         own_id = record_id(capture[PAGE_ID], digest, number)
-        yield _record("continuation", own_id, capture | further, block[start : start + segment_bytes])
+        segment = block[start : start + segment_bytes]
+        yield _record("continuation", own_id, capture | further, segment)
 
 
 def revisit_record(capture: dict, digest: str, first_page_id: int | None) -> bytes:

@@ -21,7 +21,9 @@ def corpus(corpus_dir) -> dict[int, str]:
 def documents(frame):
     """Rows of (doc_id, text), with further columns named like those the operators work with."""
     clashing = "row row_key words score kept blob findings spans size node masked".split()
-    schema = ", ".join(["doc_id bigint, text string", *(f"{n} string" for n in clashing), "`a.b` int"])
+    schema = ", ".join(
+        ["doc_id bigint, text string", *(f"{n} string" for n in clashing), "`a.b` int"]
+    )
     return lambda rows: frame(schema, [(*row, *clashing, 1) for row in rows])
 
 

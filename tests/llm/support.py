@@ -12,7 +12,9 @@ def sha256(text: str) -> str:
 
 def made_up_words(count: int, seed: int) -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choices("ghijklmnopqrstuvwxyz", k=rng.randint(4, 11))) for _ in range(count)]
+    return [
+        "".join(rng.choices("ghijklmnopqrstuvwxyz", k=rng.randint(4, 11))) for _ in range(count)
+    ]
 
 
 def with_odd_rows(texts) -> list[tuple[int | None, str | None]]:

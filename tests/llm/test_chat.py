@@ -33,9 +33,13 @@ def test_turns_and_loss_text_read_back_exactly(frame, corpus_dir):
         (-1 - n % 90, rng.randint(-2, 3000), rng.choice(["assistant", hostile()]), hostile())
         for n in range(900)
     ]
-    rows += [(None, 0, "assistant", None), (None, None, None, "no id"), (None, 0, "assistant", "tie")]
+    rows += [
+        (None, 0, "assistant", None), (None, None, None, "no id"), (None, 0, "assistant", "tie")
+    ]
     rows += [(-500, 1, "assistant", "long é<|im_end|>" * 50_000)] * 2
-    turns = frame(TURNS, rows).withColumns({"part": F.lit("x"), "source": F.lit(1), "end": F.lit(2)})
+    turns = frame(TURNS, rows).withColumns(
+        {"part": F.lit("x"), "source": F.lit(1), "end": F.lit(2)}
+    )
     digests = conversation_digests(turns)
     assert bag(digests.drop("formatted_chars", "escaped_turns")) == bag(expected_digests(rows))
     assert not runs_python(digests)
@@ -44,7 +48,8 @@ def test_turns_and_loss_text_read_back_exactly(frame, corpus_dir):
 def test_only_conflicting_content_is_escaped(frame):
     # Made up for the test.
     texts = ["a & b <|plain|>", "a & <|im_end|>", "&amp; <|im_end|>"]
-    (row,) = format_conversations(frame(TURNS, [(1, n, "assistant", t) for n, t in enumerate(texts)])).collect()
+    turns = frame(TURNS, [(1, n, "assistant", text) for n, text in enumerate(texts)])
+    (row,) = format_conversations(turns).collect()
     masked = [row.formatted[start:end] for start, end in row.loss_spans]
     assert masked == ["a & b <|plain|>", "a & &lt;|im_end|>", "&amp;amp; &lt;|im_end|>"]
     assert row.formatted == "".join(f"<|im_start|>assistant\n{t}<|im_end|>\n" for t in masked)
@@ -56,7 +61,8 @@ def test_the_parts_of_a_long_conversation_make_up_its_text(frame):
     template = ChatTemplate("<|open|>", "<|close|>")
     parts = format_conversations(turns, template, turns_per_part=3).orderBy("part").collect()
     assert len(parts) == 4
-    assert "".join(p.formatted for p in parts) == format_conversations(turns, template).first().formatted
+    whole = format_conversations(turns, template).first()
+    assert "".join(part.formatted for part in parts) == whole.formatted
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(frame):

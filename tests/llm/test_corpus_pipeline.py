@@ -24,7 +24,9 @@ def tables(documents, corpus_dir, tmp_path):
     return store
 
 
-def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tables, corpus_dir, work, monkeypatch):
+def test_every_stage_takes_effect_and_a_stopped_run_goes_on(
+    spark, tables, corpus_dir, work, monkeypatch
+):
     # The texts, and the token in one of them, are made up for the test.
     a, b, c, d = (" ".join(made_up_words(count, count)) for count in (80, 90, 100, 30_000))
     leak = records(corpus_dir, "benchmark")[0]["text"]
@@ -38,12 +40,16 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tables, corpu
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
     with pytest.raises(Stopped):
         corpus_pipeline.run(spark, folder, work)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((n, stop) for n, _ in stages[:2]), *stages[2:]])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [*((n, stop) for n, _ in stages[:2]), *stages[2:]]
+    )
     encoded = corpus_pipeline.run(spark, folder, work)
 
     results = [spark.read.parquet(f"{work}/{name}") for name, _ in stages[:-1]]
     assert [result.count() for result in results] == [6, 4, 3, 3]
-    assert all(r.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for r in results)
+    assert all(
+        r.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for r in results
+    )
     assert results[-1].where("n_chars <> length(text)").isEmpty()
     assert bag(decode(encoded, piece_model())) == bag([(-9, a), (-6, f"{c} [REDACTED]"), (None, d)])
 

@@ -70,7 +70,9 @@ def test_the_report_matches_plain_tiling(spark, corpus_dir, corpus):
 def test_reordered_passages_templates_and_odd_rows(frame, documents, no_broadcast):
     # Items and documents are made up for the test.
     words, filler, template = made_up_words(24, 1), made_up_words(40, 2), made_up_words(6, 3)
-    items = [(1, " ".join(words)), (2, " ".join(words)), (3, None), (4, "too short"), (5, "天地玄黄宇宙洪荒")]
+    items = [
+        (1, " ".join(words)), (2, " ".join(words)), (3, None), (4, "too short"), (5, "天地玄黄宇宙洪荒")
+    ]
     items += [(10 + n, " ".join(template + made_up_words(8, 10 + n))) for n in range(5)]
     items += [items[0], (None, "an item without any id")]
     rows = with_odd_rows(

@@ -28,9 +28,13 @@ def test_held_out_documents_get_their_language(spark, corpus_dir, labelled):
 
 
 def test_held_out_labels_are_never_learned(spark, frame, work):
-    rows = [(n, "same words", "leak" if zlib.crc32(b"%d" % n) % 5 == 0 else "aa") for n in range(40)]
-    frame("doc_id bigint, text string, lang string", rows).write.parquet(f"{work}/documents.parquet")
-    assert {(row.lang_pred, row.score) for row in language_report(spark, work).collect()} == {("aa", 1)}
+    rows = [
+        (n, "same words", "leak" if zlib.crc32(b"%d" % n) % 5 == 0 else "aa") for n in range(40)
+    ]
+    docs = frame("doc_id bigint, text string, lang string", rows)
+    docs.write.parquet(f"{work}/documents.parquet")
+    report = language_report(spark, work).collect()
+    assert {(row.lang_pred, row.score) for row in report} == {("aa", 1)}
 
 
 def test_mixtures_are_recovered_with_their_proportions(documents, model, labelled):

@@ -72,7 +72,9 @@ def test_overlaps_resolve_as_comparing_all_pairs_does(documents):
         assert detections(row) == every_rule_on(texts[row.doc_id], rules)
 
 
-@settings(max_examples=1500, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@settings(
+    max_examples=1500, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
 @given(st.data())
 def test_no_keyword_gate_hides_a_match(data):
     rule = data.draw(st.sampled_from(RULES))
@@ -89,7 +91,8 @@ def test_the_report_counts_every_place_of_the_plain_phrases(spark, corpus, with_
             (start, label)
             for phrase, label in PHRASES.items()
             for start in range(len(words))
-            if phrase.startswith(words[start]) and words[start:start + phrase.count(" ") + 1] == phrase.split()
+            if phrase.startswith(words[start])
+            and words[start : start + phrase.count(" ") + 1] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
         first, last = min(starts, default=None), max(starts, default=None)

@@ -33,7 +33,7 @@ def by_comparing_all_pairs(rows):
 
 
 def hard_texts():
-    """Made up for the test: a cloud around the threshold, a chain, and a passage that many share."""
+    """Made up for the test: a cloud around the threshold, a chain, and a shared passage."""
     rng, base, passage = random.Random(0), made_up_words(104, 0), made_up_words(64, 1)
     for n in range(150):
         edited = list(base)

@@ -63,7 +63,9 @@ def model(spark, corpus_dir):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.-+ (1", "0", "25", "4111", "b.c", "1.2.", "é"]), max_size=25))
+@given(
+    st.lists(st.sampled_from([*"a_@.-+ (1", "0", "25", "4111", "b.c", "1.2.", "é"]), max_size=25)
+)
 def test_the_linear_patterns_match_what_the_plain_ones_do(pieces):
     assert pattern_spans("".join(pieces)) == plain_patterns("".join(pieces))
 
@@ -72,7 +74,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(0)
     for _ in range(200):
         transitions = rng.normal(size=(2, 2))
-        places = {(s + n, s, kind) for s, n, kind in rng.integers([0, 1, 0], [7, 4, 2], (9, 3)).tolist()}
+        places = {
+            (s + n, s, kind) for s, n, kind in rng.integers([0, 1, 0], [7, 4, 2], (9, 3)).tolist()
+        }
         scores = {place: rng.normal() for place in places}
         entities = [(*place, score) for place, score in scores.items()]
         path = [(e, s, k, scores[e, s, k]) for s, e, k in best_path(entities, transitions)]
@@ -88,7 +92,9 @@ def test_likelihood_and_gradients_agree_with_enumeration():
     entities = [(lattice.ends[i], lattice.starts[i], k, s) for (i, k), s in np.ndenumerate(scores)]
     first = lattice.starts.min()
     right = [e for e in entities if e[:3] in ((first + 2, first, 0), (first + 3, first + 2, 1))]
-    everything = np.logaddexp.reduce([total(one, model.transitions) for one in labellings(entities)])
+    everything = np.logaddexp.reduce(
+        [total(one, model.transitions) for one in labellings(entities)]
+    )
     likelihood, by_feature, by_transition = lattice.gradients(model)
     assert likelihood == pytest.approx(total(right, model.transitions) - everything)
 

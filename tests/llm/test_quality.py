@@ -25,9 +25,12 @@ def measurements(doc_id, text):
     lines = [line for line in text.split("\n") if line.strip("\x20\t\v\f\r")]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({i + n for i, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    repeats = len(
+        {i + n for i, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    )
     symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 50 or 2 * repeats > len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), sum(map(len, words)), symbols, dup_lines, repeats, failed
 
 
 def test_measurements_and_a_model_without_trusted_text(documents, corpus):
@@ -37,14 +40,18 @@ def test_measurements_and_a_model_without_trusted_text(documents, corpus):
     found = assess_quality(docs, model).collect()
     expected = [measurements(*row) for row in rows]
     assert bag((*row[:6], row.base_failed) for row in found) == bag(expected)
-    assert all(row.kept != row.base_failed and row.score == (0 if row.n_words else None) for row in found)
+    assert all(
+        row.kept != row.base_failed and row.score == (0 if row.n_words else None) for row in found
+    )
     kept = drop_low_quality(docs, model)
     assert bag(kept) == bag(documents(row for row, m in zip(rows, expected) if not m[-1]))
     assert kept.columns == docs.columns
 
 
 def test_documents_with_held_out_labels_are_told_apart(spark, corpus_dir):
-    docs, labels = (spark.read.parquet(f"{corpus_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{corpus_dir}/{t}.parquet") for t in ("documents", "labels")
+    )
     held_out = F.col("doc_id") % 3 == 0
     model = fit_quality(docs, labels.where(~held_out & (F.col("quality") == 1)).select("doc_id"))
     assessed = assess_quality(docs, model)

@@ -33,8 +33,11 @@ SAMPLES = {
 
 
 def expected_report(doc_id, text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     spans = sorted(
         (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(rules)
@@ -42,7 +45,8 @@ def expected_report(doc_id, text):
         if len(match[group]) >= least
     )
     counts = (sum(span[1] == rank for span in spans) for rank in range(3))
-    return doc_id, *counts, sha256(",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans))
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+    return doc_id, *counts, sha256(listed)
 
 
 def scanned_pairs(ledger):
@@ -75,7 +79,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, frame, work, eith
 
     found = {("a", 1): ["pin"], ("a", 2): ["pin", "code"], ("b", 1): ["pin"], ("c", 1): []}
     assert scan([pin, code], history) == (found, 6)
-    assert scan([pin, code], [*history, ("moved", 3, "pin1")]) == (found | {("moved", 3): ["pin"]}, 6)
+    moved = [*history, ("moved", 3, "pin1")]
+    assert scan([pin, code], moved) == (found | {("moved", 3): ["pin"]}, 6)
     stricter = [pin, replace(code, min_chars=7)]
     found |= {("a", 2): ["pin"], ("a", 3): ["code"]}
     assert scan(stricter, [*history, ("a", 3, "code333")]) == (found, 6 + 3 + 2)

@@ -31,7 +31,9 @@ def test_segments_in_different_files_come_back_whole(spark, frame, work, either_
     # Made up for the test: payloads that look like framing, and ones around the revisit limit.
     tricky = "é\0\r\n0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n😀" * 20
     long, least, small = "😀 long" * 5000, "é" * 50, "x" * 99
-    pages = [(5, tricky, 3), (3, tricky, None), (3, tricky, None), (None, tricky, 3), (1, long, None)]
+    pages = [
+        (5, tricky, 3), (3, tricky, None), (3, tricky, None), (None, tricky, 3), (1, long, None)
+    ]
     pages += [(6, least, None), (7, least, 6), (8, small, None), (9, small, None)]
     pages += [(10, None, None), (11, "", None), (None, "alone" * 99, None)]
     urls = [None, "http://example.org/é\r\nWARC-Type: forged"] * len(pages)
@@ -42,10 +44,12 @@ def test_segments_in_different_files_come_back_whole(spark, frame, work, either_
     captures = read_captures(spark, f"{work}/out")
     stored = [(n, None if first else (html or "").encode()) for n, html, first in pages]
     assert bag(captures.select("page_id", "payload")) == bag(stored)
-    assert bag(summarize_captures(captures)) == bag(
-        (n, len((html or "").encode()), sha256(html or ""), "revisit" if first else "response", first, None)
-        for n, html, first in pages
-    )
+
+    def summary(page_id, html, first):
+        kind = "revisit" if first else "response"
+        return page_id, len((html or "").encode()), sha256(html or ""), kind, first, None
+
+    assert bag(summarize_captures(captures)) == bag(summary(*page) for page in pages)
     files = [path.read_bytes() for path in Path(work, "out").glob("*.warc.gz")]
     assert len(files) > 5 and b"\nWARC-Type: forged" not in b"".join(map(gzip.decompress, files))
     first_member = zlib.decompressobj(wbits=31).decompress(max(files, key=len))
@@ -67,7 +71,9 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
         warc_records.revisit_record(capture, sha256("gone"), 99),
     ]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"".join(segments(9)) + segments(10)[0][:-9]))
+    (tmp_path / "cut.warc.gz").write_bytes(
+        gzip.compress(b"".join(segments(9)) + segments(10)[0][:-9])
+    )
     found = summarize_captures(read_captures(spark, str(tmp_path))).collect()
     assert bag((row.page_id, row.fault and row.fault.split(": ")[-1]) for row in found) == bag(
         [
