@@ -32,7 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text holds half of a benchmark item or more. Null and empty texts stay."""
+    """Drop each row that holds half of a benchmark item or more. Null and empty texts stay."""
     return drop_contaminated(docs, TableFolder(spark, sf_dir)["benchmark"])
 
 
