@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
@@ -34,6 +35,11 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def spying_on(kind: type, method: str):
+    """A block that records the calls of a method, which still does its work."""
+    return mock.patch.object(kind, method, autospec=True, side_effect=getattr(kind, method))
+
+
 def fold(text: str | None) -> str | None:
     return None if text is None else text.lower().rstrip(" ")
 

@@ -19,7 +19,7 @@ from rowferry.sources.database import SQL_ERRORS, Database, embedded_database
 from rowferry.sources.database_writes import fill_table
 from rowferry.sources.dialects import dialect_named
 from rowferry.sources.scan import Scan
-from tests.support import bag, job_text
+from tests.support import bag, job_text, spying_on
 
 START = [(1, "ann", 30), (2, "bob", 40), (3, "cy", 50)]
 
@@ -107,7 +107,8 @@ def test_texts_times_and_decimals_are_read_in_bounded_ranges(database, kind, val
     database.run(f"create table odd (note clob, k {kind})")
     database.run(f"insert into odd (k) values null, {', '.join(value % n for n in range(40))}")
     rows = database.read(Scan("ODD"), readers=4, fetch_size=10)
-    assert sorted(dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()) == [10, 10, 10, 11]
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sorted(sizes) == [10, 10, 10, 11]
     database.ROWS_PER_RANGE = 5
     in_more_ranges = database.read(Scan("ODD"), readers=2, fetch_size=10)
     assert (in_more_ranges.rdd.getNumPartitions(), bag(in_more_ranges)) == (2, bag(rows))
@@ -139,15 +140,18 @@ def test_hooks_that_empty_the_target_are_recognised():
 def test_a_database_gets_sized_statements_and_each_increment_once(spark, url, database, work):
     database.run("insert into incoming values (1, 7, 'gus', 1), (2, 8, 'hal', 1)")
     source = {"url": url, "table": "INCOMING", "columns": ["k", "login", "years"]}
-    sides = ("jdbc", {**source, "incrementalColumn": "seq"}), ("jdbc", {"url": url, "table": "PEOPLE"})
-    with mock.patch.object(Database, "append", autospec=True, side_effect=Database.append) as append:
+    source["incrementalColumn"] = "seq"
+    sides = ("jdbc", source), ("jdbc", {"url": url, "table": "PEOPLE"})
+    with spying_on(Database, "append") as append:
         runs = [run_job(spark, parse_job(job_text(*sides), "copy"), work) for _ in range(2)]
-    assert [(run.outcome, run.processed_rows, run.new_mark) for run in runs] == [("done", 2, "2"), ("done", 0, "2")]
+    done = [(run.outcome, run.processed_rows, run.new_mark) for run in runs]
+    assert done == [("done", 2, "2"), ("done", 0, "2")]
     assert {call.args[3] for call in append.call_args_list} == {runs[0].applied_size} == {240}
 
 
 def test_a_job_file_copies_between_two_databases(spark, url):
-    columns = "ID bigint primary key, USERNAME varchar(9), EMAIL varchar(9), AGE int, UPDATED_AT timestamp"
+    columns = """ID bigint primary key, USERNAME varchar(9), EMAIL varchar(9), AGE int,
+        UPDATED_AT timestamp"""
     with embedded_database(spark) as target_url:
         Database(spark, url).run_together(
             [
@@ -164,7 +168,9 @@ def test_a_job_file_copies_between_two_databases(spark, url):
 @pytest.mark.parametrize("name", ["mysql_to_postgresql", "oracle_to_mysql"])
 def test_the_server_jobs_are_valid_and_their_connections_have_time_limits(name):
     # The values are made up for the test; nothing connects.
-    names = (f"{side}_{key}" for side in ("source", "target") for key in ("host", "username", "password"))
+    names = (
+        f"{side}_{key}" for side in ("source", "target") for key in ("host", "username", "password")
+    )
     job = load_job(JOB_FILES / f"{name}.json", dict.fromkeys(names, "made-up"))
     assert f"{job.reader.kind}_to_{job.writer.kind}" == name
     for side in (job.reader, job.writer):
@@ -193,7 +199,7 @@ def test_only_the_range_that_went_wrong_is_written_again(spark, database, mishap
 
 def test_rows_that_the_database_refuses_are_not_sent_again(frame, database):
     database.run("delete from people")
-    with mock.patch.object(database, "append", wraps=database.append) as append, pytest.raises(SQL_ERRORS):
+    with spying_on(Database, "append") as append, pytest.raises(SQL_ERRORS):
         fill_table(database, "PEOPLE", frame("ID int, NAME string, AGE int", [(1, "a", 999)]), 1, 9)
     assert append.call_count == 1
 

@@ -112,7 +112,9 @@ def test_a_cursor_reload_stopped_after_its_first_batch_loads_only_the_others(
             job(spark, folder, work)
     assert bag(users.read().select("batch_id").distinct()) == bag([(1,)])
     assert len(wide_writes) == 2
-    assert all(to.startswith(users.path) and "LessThanOrEqual(id" in plan for to, plan in wide_writes)
+    assert all(
+        to.startswith(users.path) and "LessThanOrEqual(id" in plan for to, plan in wide_writes
+    )
 
     with mock.patch.object(StoredTable, "truncate", side_effect=AssertionError):
         assert bag(job(spark, folder, work)) == expected(job, folder)
@@ -121,7 +123,9 @@ def test_a_cursor_reload_stopped_after_its_first_batch_loads_only_the_others(
     assert second == first - 20_000
 
 
-def test_a_reload_stopped_before_the_quarantine_is_updated_is_mended(spark, odd, work, stop_at_publish):
+def test_a_reload_stopped_before_the_quarantine_is_updated_is_mended(
+    spark, odd, work, stop_at_publish
+):
     job, quarantine = migration.reload_quarantined_rows, StoredTable(spark, f"{work}/quarantine")
     with stop_at_publish(quarantine.path, 3), pytest.raises(Stopped):
         job(spark, odd, work)

@@ -107,7 +107,9 @@ def test_counts_that_disagree_are_warned_of(spark, data, folders, caplog):
     ]
 
 
-def test_a_run_reports_progress_and_leaves_a_log_that_adds_up(spark, data, work, caplog, monkeypatch):
+def test_a_run_reports_progress_and_leaves_a_log_that_adds_up(
+    spark, data, work, caplog, monkeypatch
+):
     monkeypatch.setattr(meter, "PROGRESS_SECONDS", 0.01)
     with caplog.at_level(logging.INFO, meter.log.name):
         run = sync_with_run_log(spark, data, work).first()
@@ -123,4 +125,6 @@ def test_a_run_reports_progress_and_leaves_a_log_that_adds_up(spark, data, work,
         ours, theirs = (spark.read.parquet(f"{folder}/{table}.parquet") for folder in (work, data))
         assert ours.dtypes == theirs.dtypes
     quarantine = StoredTable(spark, f"{work}/runs/changes_logged/quarantine").read()
-    assert bag(quarantine.select("seq", "reject_reason", "reject_column")) == bag(BAD_CHANGES[:1] * 2)
+    assert bag(quarantine.select("seq", "reject_reason", "reject_column")) == bag(
+        BAD_CHANGES[:1] * 2
+    )

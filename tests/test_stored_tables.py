@@ -17,7 +17,7 @@ from rowferry.sources.bucketed import BucketedTable
 from rowferry.sources.stored import StoredTable
 from rowferry.streaming.tables import keep_latest, replace_on_all_keys
 from rowferry.workspace import materialize, scratch_scope, shared_folder
-from tests.support import Stopped, bag, plan_of
+from tests.support import Stopped, bag, plan_of, spying_on
 
 SCHEMA = "value string, id int"
 
@@ -85,11 +85,15 @@ def test_a_small_repair_leaves_sound_files_alone(frame, sliced):
 def test_an_update_tells_each_rows_action_without_joining_again(frame, sliced):
     changes = frame(f"{SCHEMA}, seq int", [("a", 1, 1), (None, 1, 2), ("b", 200, 3)])
     updated = update_rows(sliced, changes, "seq", with_action=True)
-    assert bag(updated.where("action <> 'kept'")) == bag([(None, 1, "updated"), ("b", 200, "inserted")])
+    assert bag(updated.where("action <> 'kept'")) == bag(
+        [(None, 1, "updated"), ("b", 200, "inserted")]
+    )
     assert bag(updated.drop("action")) == bag(sliced.read()) and "Join" not in plan_of(updated)
 
 
-def test_a_delivery_neither_reads_nor_writes_buckets_that_it_misses(spark, frame, work, monkeypatch):
+def test_a_delivery_neither_reads_nor_writes_buckets_that_it_misses(
+    spark, frame, work, monkeypatch
+):
     monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 20)
     schema = "id int, login string, seq bigint"
     definition = TableDefinition(StructType.fromDDL(schema), ("id",), (UniqueKey(("login",)),))
@@ -105,7 +109,7 @@ def test_a_delivery_neither_reads_nor_writes_buckets_that_it_misses(spark, frame
     deliver(users[90:])
     tables = by_id, by_login, StoredTable(spark, f"{work}/holders")
     before = [{file.path for file in table.files()} for table in tables]
-    with mock.patch.object(StoredTable, "_read_rows", autospec=True, side_effect=StoredTable._read_rows) as read:
+    with spying_on(StoredTable, "_read_rows") as read:
         deliver([(1, "user2", 500)])
     scanned = {path for call in read.call_args_list for path in call.args[1]}
     for table, files in zip(tables, before):
@@ -128,7 +132,9 @@ def test_an_export_is_a_plain_folder_and_never_displaces_a_foreign_one(spark, ta
 
 def test_a_partitioned_source_keeps_its_partition_columns(spark, table, tmp_path):
     table.read().write.partitionBy("value").parquet(f"{tmp_path}/seed %")
-    copy = StoredTable.open_or_create(spark, f"{tmp_path}/copy", table.definition, f"{tmp_path}/seed %")
+    copy = StoredTable.open_or_create(
+        spark, f"{tmp_path}/copy", table.definition, f"{tmp_path}/seed %"
+    )
     assert bag(copy.read()) == bag(table.read())
 
 
