@@ -101,7 +101,11 @@ def test_balanced_ranges_bridge_a_wide_gap_in_the_keys(database):
 
 @pytest.mark.parametrize(
     "kind, value",
-    [("varchar(9)", "'o''%02d'"), ("timestamp", "'2024-01-01 00:00:%02d.5'"), ("decimal(30,2)", "%d.25")],
+    [
+        ("varchar(9)", "'o''%02d'"),
+        ("timestamp", "'2024-01-01 00:00:%02d.5'"),
+        ("decimal(30,2)", "%d.25"),
+    ],
 )
 def test_texts_times_and_decimals_are_read_in_bounded_ranges(database, kind, value):
     database.run(f"create table odd (note clob, k {kind})")
