@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(
     # The texts, and the token in one of them, are made up for the test.
     a, b, c, d = (" ".join(made_up_words(count, count)) for count in (80, 90, 100, 30_000))
     leak = records(corpus_dir, "benchmark")[0]["text"]
-    good = [(-9, a), (-9, a), (-8, f"{a} copy"), (-7, f"{b} {leak}"), (-6, f"{c} token=abcdef1"), (None, d)]
+    good = [(-9, a), (-9, a), (-8, f"{a} copy"), (-7, f"{b} {leak}")]
+    good += [(-6, f"{c} token=abcdef1"), (None, d)]
     folder = tables([*good, (-5, "too short"), (-4, "again and " * 50), (-3, None), (-2, "")])
     stages = corpus_pipeline.STAGES
 
