@@ -32,6 +32,8 @@ _FORMS = {
         "{||IP }[[2001:db8:<x4>:{:<x4>|<x4>:<x4>:<x2>:<x2>:<x4>}]]",
     ),
     "card": ("{|||card |Visa }[[{<card>|<card4>}]]",),
+    # A number of a card's shape is worth hiding even if its check digit is wrong.
+    "account": ("{|||account |card }[[{<not_card>|<not_card4>}]]",),
     "phone": (
         "{|||Tel: |call }[[+{1|44|49|33} {(<n3>) <d3>-<d4>|<n3> <d3> <d4>|<n2> <d4> <d4>}]]",
         "{|||Phone: |call }[[{(<n3>) <d3>-<d4>|<n3>-<d3>-<d4>|<n3>.<d3>.<d4>|+<n2><d9>}]]",
@@ -56,7 +58,8 @@ _LOOK_ALIKES = (
     "{$|EUR |}{<n1>|<n2>|<n3>}{|.<d2>|,<d3>|%| km}",
     "{<n1>|<n2>|<n3>|<n4>} {<Word>|<word>} {<Word>|<word>|<Word> <Word>}",
     "<d2>:<d2>{|:<d2>}",
-    "{||order |ISBN |#}{<n6>|<n9>|<n4><d9>x|<not_card>|<not_card>|<not_card4>}",
+    "{||order |#}{<n6>|<n9>|<n4><d9>x}",
+    "{{order|tracking|build} <not_card>|ISBN 978-<d1>-<d4>-<d4>-<d1>}",
     "{<octet>.<octet>.<octet>|<octet>.<n1><d3>.<octet>.<octet>"
     "|{3|5|9}<d2>.<octet>.<octet>.{4|8}<d2>}",
     '{token = "<x8><x8><x8><x8><x8>"|commit <x8>|<x8>-<x4>-<x4>-<x4>-<x8>|<WORD><d2><WORD><d1>}',
