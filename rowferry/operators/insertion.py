@@ -49,13 +49,16 @@ def _granted_claims(undecided: DataFrame, count: int, task_limit: int) -> DataFr
     replayed in order, cluster by cluster.
     """
     granted = [undecided.limit(0)]
-    leaders_pay_off = True
+    leaders_pay_off, clusters = True, None
     while count:
         if leaders_pay_off:
             followers = losers(undecided, first_claims(undecided))
             won = undecided.join(followers, "owner", "left_anti")
         else:
-            won = undecided.join(_replay(undecided, count, task_limit), "owner", "left_semi")
+            if clusters is None and count > task_limit:
+                clusters = materialize(_clusters(undecided, task_limit))
+            accepted = _replay(undecided, clusters if count > task_limit else None, task_limit)
+            won = undecided.join(accepted, "owner", "left_semi")
         granted.append(materialize(won))
         if not leaders_pay_off and count <= task_limit:
             break
@@ -66,19 +69,23 @@ def _granted_claims(undecided: DataFrame, count: int, task_limit: int) -> DataFr
     return reduce(DataFrame.unionByName, granted)
 
 
-def _replay(undecided: DataFrame, count: int, task_limit: int) -> DataFrame:
-    """The owners accepted among the earliest `task_limit` rows of each cluster.
+def _clusters(undecided: DataFrame, task_limit: int) -> DataFrame:
+    """Each owner's cluster_id. Sweeps only remove rows, so no two clusters ever come to touch."""
+    leaders = first_claims(undecided).withColumnRenamed("owner", "leader")
+    return cluster_owners(lookup(undecided, leaders, CLAIM, "inner"), task_limit)
+
+
+def _replay(undecided: DataFrame, clusters: DataFrame | None, task_limit: int) -> DataFrame:
+    """The owners accepted among the earliest `task_limit` rows of each cluster, or among all.
 
     A row's fate depends only on earlier rows of its cluster, so these verdicts are final, and
     later rows wait for the next sweep.
     """
     wants = F.collect_list(F.concat_ws(":", "key_no", "key_value")).alias("wants")
     rows = undecided.groupBy("owner").agg(wants)
-    if count <= task_limit:
+    if clusters is None:
         rows = rows.withColumn("cluster_id", F.lit(0))
     else:
-        leaders = first_claims(undecided).withColumnRenamed("owner", "leader")
-        clusters = cluster_owners(lookup(undecided, leaders, CLAIM, "inner"), task_limit)
         rows = materialize(rows.join(clusters, "owner"))
         rows = number_rows(rows, ["owner"], "turn", ["cluster_id"]).where(f"turn <= {task_limit}")
 

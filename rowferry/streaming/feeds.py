@@ -2,23 +2,24 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowferry.errors import JobRefused
 from rowferry.filesystem import Location
-from rowferry.functions.columns import all_of, column, columns
+from rowferry.functions.columns import all_of, any_of, column, columns
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.skew import lookup
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import scratch_scope
+from rowferry.workspace import materialize, scratch_scope
 
 Sink = Callable[[DataFrame], None]
 """Applies one delivery."""
 
 FILES_PER_DELIVERY = 10_000
+_STRAGGLERS = 32
 
 # By default Spark ignores a file that is dated a week before the newest one.
 _ANY_AGE = "36500d"
@@ -64,17 +65,24 @@ def drain(feed: DataFrame, sink: Sink, checkpoint: str) -> None:
 def rows_matching(table: StoredTable, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The table's rows that agree with some row of a delivery.
 
-    The delivery's bounds go into the scan, which then skips the files of older deliveries.
+    The delivery's ranges go into the scan, which then skips the files of older deliveries. Its
+    `_STRAGGLERS` least keys count one by one, so that a few late rows widen no range.
     """
     if not table.files():
         return table.read()
-    keys = delivery.select(columns(on))
-    ranges = [
-        F.array(*[exact_text(end(column(f.name)), f.dataType) for end in (F.min, F.max)])
-        for f in keys.schema
-    ]
-    within = all_of(
-        column(f.name).between(from_exact_text(low, f.dataType), from_exact_text(high, f.dataType))
-        for f, (low, high) in zip(keys.schema, keys.agg(*ranges).first())
-    )
-    return lookup(table.read().where(within), keys.distinct(), on, "left_semi")
+    keys = delivery.select(columns(on)).dropna().distinct()
+    rows = table.read()
+    if len(table.files()) > 1:
+        keys = materialize(keys)
+        rows = rows.where(all_of(_near(keys, field) for field in keys.schema))
+    return lookup(rows, keys, on, "left_semi")
+
+
+def _near(keys: DataFrame, field: StructField) -> Column:
+    """A condition that Parquet statistics can test, and that all values of a column meet."""
+    value, kind = column(field.name), field.dataType
+    least = keys.select(value).distinct().orderBy(value).limit(_STRAGGLERS + 1)
+    ends = least.union(keys.agg(F.max(value))).orderBy(value).select(exact_text(value, kind))
+    constants = [from_exact_text(text, kind) for (text,) in ends.collect()]
+    bulk = value.between(constants[-2:][0], constants[-1])
+    return bulk | any_of(value == straggler for straggler in constants[:-2])

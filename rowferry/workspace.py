@@ -4,6 +4,8 @@ Writing a result there cuts its lineage, fixes its rows, tells Spark its true si
 safe when executors are lost.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,14 +22,19 @@ _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
+    """The folder named by spark.checkpoint.dir.
+
+    Only a local session may do without one. It gets a temporary folder for as long as it runs.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RowferryError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
+    made = tempfile.mkdtemp(prefix="rowferry-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

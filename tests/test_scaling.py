@@ -1,13 +1,14 @@
 """Properties of the plans that decide whether they hold up on large, skewed tables."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowferry.definition import TableDefinition, UniqueKey
 from rowferry.jobs.reconciliation.queries import estimate_drift_by_sample
-from rowferry.jobs.scans.queries import page_by_cursor, scan_columns_where
+from rowferry.jobs.scans.queries import page_by_cursor, query_scan_join, scan_columns_where
 from rowferry.jobs.tables import USERS_BY_LOGIN
 from rowferry.operators.merging import displaced_keys, surviving_rows
 from rowferry.operators.ordering import number_rows
@@ -16,6 +17,7 @@ from rowferry.plans.loading import replace_rows
 from rowferry.session import session_setting
 from rowferry.sources.scan import TableFolder
 from rowferry.sources.stored import StoredTable
+from rowferry.streaming.feeds import rows_matching
 from rowferry.workspace import materialize
 from tests.support import bag, plan_of
 
@@ -103,3 +105,30 @@ def test_a_small_change_set_leaves_a_large_targets_keys_unshuffled(spark, frame)
     plan = plan_of(displaced_keys(target, changes, [UniqueKey(("login",))], ["id"], "id"))
     assert "SortMergeJoin" not in plan
     assert "Exchange" not in plan.partition("Range (0")[0]
+
+
+def test_a_hot_key_in_a_jobs_own_join_is_split(spark, work, no_broadcast):
+    spark.range(ROWS, numPartitions=8).selectExpr(
+        "id AS cons_id", "id % 2 * id AS cust_id", "'0' AS status_code", "9 AS contract_cap"
+    ).write.parquet(f"{work}/consumers.parquet")
+    users = spark.range(ROWS).selectExpr("id", "'made up' AS username", "'' AS email")
+    users.write.parquet(f"{work}/src_users.parquet")
+    scaled_down = {
+        "skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "skewJoin.skewedPartitionFactor": "3",
+        "advisoryPartitionSizeInBytes": "10k",
+    }
+    with ExitStack() as settings:
+        for name, value in scaled_down.items():
+            settings.enter_context(session_setting(spark, f"spark.sql.adaptive.{name}", value))
+        joined = query_scan_join(spark, work)
+        assert len(joined.collect()) == ROWS
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_late_row_does_not_widen_the_scan_of_earlier_deliveries(spark, work):
+    table = StoredTable.holding(spark.range(1_000), work)
+    table.append(spark.range(1_000, 2_000))
+    matching = rows_matching(table, spark.range(1_900, 2_100).union(spark.range(5, 6)), ["id"])
+    assert bag(matching) == bag(zip([5, *range(1_900, 2_000)]))
+    assert ">= 1931" in matching._jdf.queryExecution().optimizedPlan().toString()
