@@ -85,8 +85,8 @@ def scan_licenses(
     """
     rules = read_rules() if rules is None else rules
     # The Kelvin sign is the one character beyond A-Z whose lower case is plain ASCII.
-    lowered = F.lower(F.replace(text_of(text_col), F.lit("K"), F.lit("�")))
-    rows = docs.select(column(id_col).alias("doc_id"), lowered.alias("text"))
+    text = F.replace(text_of(text_col), F.lit("\N{KELVIN SIGN}"), F.lit("\ufffd"))
+    rows = docs.select(column(id_col).alias("doc_id"), F.lower(text).alias("text"))
     rows = computed_once(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
     rows = computed_once(rows, "detections", let(_detect(F.col("words"), rules), _resolve))
     standing = F.filter("detections", lambda d: ~d["suppressed"] & d["label"].isNotNull())

@@ -57,3 +57,17 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(
 
 def test_no_documents_pass_all_stages(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).collect() == []
+
+
+def test_each_stage_alone_takes_nulls_repeats_and_clashing_columns(spark, tables, each_case):
+    text = " ".join(made_up_words(60, 0))
+    folder = tables([(1, text), (1, text), (None, text), (2, None), (2, None), (3, "")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    every_id = [1, 1, None, 2, 2, 3]
+    kept = {"quality_rules": [1, 1, None], "near_duplicates": [1, 2, 2, 3]}
+
+    def check(_, name, stage):
+        ids = [row.doc_id for row in stage(spark, docs, folder).collect()]
+        assert bag(zip(ids)) == bag(zip(kept.get(name, every_id)))
+
+    each_case(check, corpus_pipeline.STAGES)
