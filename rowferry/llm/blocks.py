@@ -1,5 +1,6 @@
 """Running array code over a column inside Spark tasks, a bounded block of rows at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,3 +85,13 @@ def map_blocks(rows: DataFrame, kernel: Kernel, schema: str, limit: int = BLOCK_
             yield pa.record_batch([*carried, *computed], names=names)
 
     return rows.mapInArrow(apply, result)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object with the code of its class. Each worker keeps it from task to task."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)

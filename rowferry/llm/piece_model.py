@@ -31,11 +31,12 @@ def read_piece_model(path: str | Path) -> PieceModel:
     """Read a BPE model with byte fallback that does not normalise text. Others raise ValueError."""
     message = list(_fields(Path(path).read_bytes()))
     sections = dict(message)
-    trainer, normalizer, denormalizer = (
-        dict(_fields(sections.get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
-    )
+    specs = (sections.get(number, b"") for number in (_TRAINER, _NORMALIZER, _DENORMALIZER))
+    trainer, normalizer, denormalizer = (dict(_fields(spec)) for spec in specs)
     entries = [dict(_fields(value)) for number, value in message if number == _PIECES]
     types = tuple(entry.get(_TYPE, NORMAL) for entry in entries)
+    pieces = tuple(entry[_TEXT].decode() for entry in entries)
+    merged = {piece for piece, kind in zip(pieces, types) if kind == NORMAL}
     unsupported = {
         "an algorithm other than BPE": trainer.get(_MODEL_TYPE) != _BPE,
         "no byte fallback": not trainer.get(_BYTE_FALLBACK),
@@ -44,11 +45,12 @@ def read_piece_model(path: str | Path) -> PieceModel:
         "squeezed spaces": normalizer.get(_SQUEEZE_SPACES, True),
         "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
         "user-defined or unused pieces": USER_DEFINED in types or UNUSED in types,
+        "merges of characters that are no pieces": set("".join(merged)) - merged,
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"{path} is not supported: it has {', '.join(found)}")
     return PieceModel(
-        pieces=tuple(entry[_TEXT].decode() for entry in entries),
+        pieces=pieces,
         scores=tuple(struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries),
         types=types,
         dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),

@@ -4,93 +4,168 @@ A sequence of tokens is the encoding of its text exactly if every two neighbours
 which means that their joined text encodes to those same two. So every prefix of a text has one
 last token: the piece that ends there and is compatible with the last token before it. An
 Aho-Corasick automaton lists the pieces that end at each place, and the ids are read off backwards.
+
+Texts fall into stretches that no token can span. The tables of all distinct words of a block are
+filled side by side, one character of each stretch per step.
 """
 
 import math
-import re
-from array import array
 from collections.abc import Callable
+from functools import cache, lru_cache
 from itertools import pairwise
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from rowferry.llm.blocks import Ragged, utf8_bytes
+from rowferry.llm.hashing import GOLDEN
 from rowferry.llm.piece_model import BYTE, NORMAL, SPACE, PieceModel
 
-_MEMO_ENTRIES = 1 << 18
-_MEMO_KEY_LENGTH = 40
-
-
-class _Memo(dict):
-    """Results of a function for short keys. It starts afresh when full, which bounds its size."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+_SLOT_BITS = 20
+# Few stretches are longer than this, and arrays gain nothing on few.
+_MAX_STEPS = 64
 
 
 class PrefixTableEncoder:
     """Encodes texts as SentencePiece does: the best-scored merge first, the leftmost on a tie."""
 
     def __init__(self, model: PieceModel):
-        typed = list(enumerate(zip(model.pieces, model.types)))
+        self._pieces = [piece.replace(SPACE, " ") for piece in model.pieces]
+        typed = list(enumerate(zip(self._pieces, model.types)))
         self._ids = {piece: i for i, (piece, kind) in typed if kind == NORMAL}
-        self._byte_ids = {int(piece[1:-1], 16): i for i, (piece, kind) in typed if kind == BYTE}
         self._scores = {piece: model.scores[i] for piece, i in self._ids.items()}
-        self._prefix = SPACE if model.dummy_prefix else ""
-        self._automaton = ahocorasick.Automaton()
-        for piece in self._ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-
-        # No token spans two characters that are neighbours in no piece, so texts part there.
-        self._neighbours = {pair for piece in self._ids for pair in pairwise(piece)}
-        spans_words = any(left != SPACE == right for left, right in self._neighbours)
-        self._words = re.compile("(?s).+" if spans_words else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self._word_ids, self._stretch_ids = _Memo(self._encode_word), _Memo(self._encode_stretch)
-        self._compatible, self._histories = _Memo(self._stay_apart), _Memo(self._merge_history)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as native 32-bit integers."""
-        words = self._words.findall(self._prefix + text.replace(" ", SPACE)) if text else ()
-        return b"".join(map(self._word_ids.__getitem__, words))
-
-    def _encode_word(self, word: str) -> bytes:
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._neighbours]
-        return b"".join([self._stretch_ids[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])])
-
-    def _encode_stretch(self, text: str) -> bytes:
-        last = [None] * (len(text) + 1)
-        for index, piece in self._automaton.iter(text):
-            end = index + 1
-            if last[end] is None:
-                start = end - len(piece)
-                before = (last[start] or text[start - 1]) if start else ""
-                if self._compatible[before, piece]:
-                    last[end] = piece
-
-        ids, end = array("i"), len(text)
+        by_byte = sorted((piece, i) for i, (piece, kind) in typed if kind == BYTE)
+        self._byte_ids = np.int32([i for _, i in by_byte])
+        self._dummy_prefix = model.dummy_prefix
+        # This id stands for no token: before a stretch, and on a character that has no piece.
+        self._none = len(self._pieces)
+        self._sizes = np.array([*map(len, self._pieces), 1])
+
+        # A state is the longest end of the text that starts a piece. Pieces are their own states.
+        beginnings = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
+        unfinished = ["", *(beginnings - self._ids.keys())]
+        self._states = self._pieces + unfinished
+        self._state_ids = self._ids | {text: i for i, text in enumerate(unfinished, self._none)}
+        self._step = _Memo(self._next_state)
+        self._match = _Memo(self._longest_piece)
+        self._compatible = _Memo(self._stay_apart)
+        self._history = cache(self._merge_history)
+
+        neighbours = {state[-2:] for state in self._state_ids if len(state) > 1}
+        self._spans_words = any(left != " " == right for left, right in neighbours)
+        self._may_touch = np.zeros(1 << _SLOT_BITS, bool)
+        self._may_touch[_slots(_pairs(*_code_points("".join(neighbours)).reshape(-1, 2).T))] = True
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        words, first_words = self._words(texts)
+        encoded = pc.dictionary_encode(words)
+        ids = self._encode_words(encoded.dictionary).to_arrow().take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words with the spaces before them, and where each text's words begin."""
+        texts = pc.replace_substring(texts.cast(pa.string()), SPACE, " ")
+        if self._dummy_prefix:
+            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
+        data, bounds = utf8_bytes(texts)
+        is_space, is_start = data == ord(" "), np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            is_start[1:-1] = is_space[1:] > is_space[:-1]
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+        return words, starts.searchsorted(bounds)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        points = _code_points(utf8_bytes(words).values.tobytes().decode())
+        bounds = Ragged.of_sizes(points, pc.utf8_length(words).to_numpy()).bounds
+        is_cut = np.ones(len(points) + 1, bool)
+        is_cut[1:-1] = ~self._may_touch[_slots(_pairs(points[:-1], points[1:]))]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        starts, ends = cuts[:-1], cuts[1:]
+
+        last, ends_token = np.zeros(len(points), np.int32), np.zeros(len(points), bool)
+        short = ends - starts <= _MAX_STEPS
+        self._side_by_side(points, starts[short], ends[short], last, ends_token)
+        for stretch in map(slice, starts[~short], ends[~short]):
+            self._alone(points[stretch], last[stretch], ends_token[stretch])
+
+        places = np.flatnonzero(ends_token)
+        tokens, counts = last[places], np.ones(len(places), np.int64)
+        unknown = points[places[tokens == self._none]]
+        counts[tokens == self._none] = np.searchsorted([0, 0x80, 0x800, 0x10000], unknown, "right")
+        ids = np.repeat(tokens, counts)
+        spelled = unknown.astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[ids == self._none] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return Ragged(ids, Ragged.of_sizes(ids, counts).bounds[places.searchsorted(bounds)])
+
+    def _side_by_side(
+        self,
+        points: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        last: np.ndarray,
+        ends_token: np.ndarray,
+    ) -> None:
+        """Fill in the last token of each prefix of many stretches, and mark the tokens chosen."""
+        longest_first = np.argsort((starts - ends).astype(np.int16), kind="stable")
+        starts, ends = starts[longest_first], ends[longest_first]
+        states = np.full(len(starts), self._none)
+        for step, done in enumerate(np.cumsum(np.bincount(ends - starts))[:-1]):
+            at = starts[: len(starts) - done] + step
+            states = self._step.of_all(states[: len(at)], points[at])
+            pieces = self._match.of_all(states, 0)
+            while len(at):
+                last[at], sizes = pieces, self._sizes[pieces]
+                before = np.where(sizes > step, self._none, last[at - sizes])
+                refused = np.flatnonzero(self._compatible.of_all(before, pieces) == 0)
+                at, pieces = at[refused], self._match.of_all(pieces[refused], 1)
+
+        while len(ends):
+            ends_token[ends - 1] = True
+            ends = ends - self._sizes[last[ends - 1]]
+            starts, ends = starts[ends > starts], ends[ends > starts]
+
+    def _alone(self, points: np.ndarray, last: np.ndarray, ends_token: np.ndarray) -> None:
+        """The same for one long stretch."""
+        state, table = self._none, [self._none]
+        for point in points.tolist():
+            state = self._step.of_one(state, point)
+            piece = self._match.of_one(state, 0)
+            while not self._compatible.of_one(table[-self._sizes[piece]], piece):
+                piece = self._match.of_one(piece, 1)
+            table.append(piece)
+
+        last[:], end = table[1:], len(points)
         while end:
-            if piece := last[end]:
-                ids.append(self._ids[piece])
-            else:
-                piece = text[end - 1]
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            end -= len(piece)
-        return ids[::-1].tobytes()
-
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Replay the merges of both tokens in order, and see whether one across them comes first."""
-        left, right = self._histories[pair[0]], self._histories[pair[1]]
-        if not left or not right:
+            ends_token[end - 1] = True
+            end -= self._sizes[table[end]]
+
+    def _next_state(self, state: int, point: int) -> int:
+        text = self._states[state] + chr(point)
+        while text not in self._state_ids:
+            text = text[1:]
+        return self._state_ids[text]
+
+    def _longest_piece(self, state: int, skip: int) -> int:
+        """The longest piece that ends a state's text without its first `skip` characters."""
+        text = self._states[state][skip:]
+        while text and text not in self._ids:
+            text = text[1:]
+        return self._state_ids[text]
+
+    def _stay_apart(self, left_id: int, right_id: int) -> bool:
+        """Replay the merges of both tokens in order, and see if one across them comes first."""
+        if right_id == self._none:
+            return True
+        right = self._history(right_id)
+        if left_id == self._none or not right:
             return bool(right)
-        i = j = 0
+        left, i, j = self._history(left_id), 0, 0
         while True:
             (left_next, _, left_edge), (right_next, right_edge, _) = left[i], right[j]
             across = self._scores.get(left_edge + right_edge, -math.inf)
@@ -100,18 +175,52 @@ class PrefixTableEncoder:
                 return True
             i, j = (i + 1, j) if left_next >= right_next else (i, j + 1)
 
-    def _merge_history(self, token: str) -> list[tuple[float, str, str]]:
+    def _merge_history(self, token: int) -> list[tuple[float, str, str]]:
         """Each state on the way to a token: the next merge's score, the first and last symbol.
 
         The history is empty if merging the token's characters does not end in the token.
         """
-        symbols, states = list(token), []
-        while symbols:
+        symbols, states = list(self._pieces[token]), []
+        while True:
             scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
             best = max(scores, default=-math.inf)
             states.append((best, symbols[0], symbols[-1]))
             if best == -math.inf:
-                break
+                return states if len(symbols) == 1 else []
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return states if len(symbols) == 1 else []
+
+
+class _Memo:
+    """A function of two integers whose recent results are kept in tables of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function = function
+        self._keys = np.full(1 << _SLOT_BITS, -1)
+        self._values = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.of_one = lru_cache(1 << 16)(function)
+
+    def of_all(self, left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+        keys = _pairs(left, right)
+        slots = _slots(keys)
+        values, missing = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
+        if len(missing):
+            new, places = np.unique(keys[missing], return_inverse=True)
+            arguments = (part.tolist() for part in np.divmod(new, 1 << 32))
+            computed = np.fromiter(map(self._function, *arguments), np.int32)
+            values[missing] = computed[places]
+            free, firsts = np.unique(_slots(new), return_index=True)
+            self._keys[free], self._values[free] = new[firsts], computed[firsts]
+        return values
+
+
+def _pairs(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+    return np.left_shift(left, 32, dtype=np.int64) | right
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)

@@ -6,14 +6,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rowferry.functions.columns import column
-from rowferry.llm.blocks import Ragged, map_blocks
+from rowferry.llm.blocks import map_blocks, share
 from rowferry.llm.expressions import text_of
 from rowferry.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 from rowferry.llm.prefix_table import PrefixTableEncoder
 
+# Each distinct word of a block is encoded once. A block takes some 40 times its size in memory.
+_BLOCK_BYTES = 4 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -25,9 +27,9 @@ def encode(
     A null or empty text has no ids. Texts are encoded whole, in linear time. Each row gets its own
     answer, whether its id is null or repeats; other columns are ignored, and no rows give no rows.
     """
-    codec = _Codec(docs.sparkSession, model)
-    texts = _texts(docs, id_col, text_col)
-    return map_blocks(texts, lambda block: [codec.encode(block)], "ids array<int>")
+    codec = share(docs.sparkSession, _Codec(model))
+    texts, schema = _texts(docs, id_col, text_col), "ids array<int>"
+    return map_blocks(texts, lambda block: [codec.value.encode(block)], schema, _BLOCK_BYTES)
 
 
 def decode(
@@ -38,23 +40,23 @@ def decode(
     Control ids and null ids leave no trace, and a null list is an empty text. Each byte that is
     not part of a character becomes U+FFFD. An id outside the vocabulary fails the job.
     """
-    codec = _Codec(encoded.sparkSession, model)
+    codec = share(encoded.sparkSession, _Codec(model))
     ids = encoded.select(column(id_col).alias("doc_id"), column(ids_col).cast("array<int>"))
-    return map_blocks(ids, lambda block: [codec.decode(block)], "decoded string")
+    return map_blocks(ids, lambda block: [codec.value.decode(block)], "decoded string")
 
 
 def encode_and_decode(
     docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Like `encode`, with the text that the ids decode to: what a model will really be shown."""
-    codec = _Codec(docs.sparkSession, model)
+    codec = share(docs.sparkSession, _Codec(model))
 
     def there_and_back(block: pa.Array) -> list:
-        ids = codec.encode(block)
-        return [ids, codec.decode(ids)]
+        ids = codec.value.encode(block)
+        return [ids, codec.value.decode(ids)]
 
     texts = _texts(docs, id_col, text_col)
-    return map_blocks(texts, there_and_back, "ids array<int>, decoded string")
+    return map_blocks(texts, there_and_back, "ids array<int>, decoded string", _BLOCK_BYTES)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -62,14 +64,10 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 class _Codec:
-    """A broadcast vocabulary, from which each task builds its own tables when it first needs them."""
-
-    def __init__(self, spark: SparkSession, model: PieceModel):
-        self._shared = spark.sparkContext.broadcast(vars(model))
+    """A vocabulary, from which each worker builds its own tables when it first needs them."""
 
-    @cached_property
-    def _model(self) -> PieceModel:
-        return PieceModel(**self._shared.value)
+    def __init__(self, model: PieceModel):
+        self._model = model
 
     @cached_property
     def _encoder(self) -> PrefixTableEncoder:
@@ -90,9 +88,7 @@ class _Codec:
         return pa.array(map(surface, self._model.pieces, self._model.types), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encoder.encode(text) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return Ragged.of_sizes(ids, [len(row) // ids.itemsize for row in packed]).to_arrow()
+        return self._encoder.encode(texts)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         flat = lists.flatten()
@@ -100,7 +96,8 @@ class _Codec:
         owners = pc.list_parent_indices(lists).filter(flat.is_valid()).to_numpy()
         # Bytes do not form a character across a control id, so texts are decoded in runs.
         control = self._is_control[ids]
-        starts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | np.diff(control, prepend=False))
+        opens_text = np.diff(owners, prepend=-1) != 0
+        starts = np.flatnonzero(opens_text | np.diff(control, prepend=False))
         runs = pa.ListArray.from_arrays(np.append(starts, len(ids)), self._surfaces.take(ids))
         texts = [[] for _ in range(len(lists))]
         for start, data in zip(starts, pc.binary_join(runs, b"").to_pylist()):

@@ -1,8 +1,8 @@
 import itertools
 import os
 import random
-from array import array
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,17 +29,20 @@ TEXTS = [
 
 def merged_one_by_one(text, scores):
     symbols = list(text)
-    while options := [(scores[a + b], -i) for i, (a, b) in enumerate(itertools.pairwise(symbols)) if a + b in scores]:
+    while True:
+        pairs = map("".join, itertools.pairwise(symbols))
+        options = [(scores[pair], -at) for at, pair in enumerate(pairs) if pair in scores]
+        if not options:
+            return symbols
         at = -max(options)[1]
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
-    return symbols
 
 
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(MODEL.pieces) | st.text(max_size=3) | st.just("  "), max_size=12))
 def test_any_text_encodes_as_in_the_library(pieces):
     text = "".join(pieces)
-    assert array("i", ENCODER.encode(text)).tolist() == LIBRARY.encode(text)
+    assert ENCODER.encode(pa.array([text])).to_pylist() == [LIBRARY.encode(text)]
 
 
 def test_vocabularies_with_ties_and_unreachable_pieces_encode_as_plain_merging_does():
@@ -48,9 +51,9 @@ def test_vocabularies_with_ties_and_unreachable_pieces_encode_as_plain_merging_d
         longer = ("".join(rng.choices("ab", k=rng.randint(2, 5))) for _ in range(14))
         scores = {piece: rng.randint(-4, 0) for piece in ["a", "b", *longer]}
         model = PieceModel(tuple(scores), tuple(scores.values()), (NORMAL,) * len(scores), False)
-        text = "".join(rng.choices("ab", k=30))
-        ids = array("i", PrefixTableEncoder(model).encode(text))
-        assert [model.pieces[i] for i in ids] == merged_one_by_one(text, scores)
+        texts = ["".join(rng.choices("ab", k=size)) for size in (30, 30, 80)]
+        for text, ids in zip(texts, PrefixTableEncoder(model).encode(pa.array(texts)).to_pylist()):
+            assert [model.pieces[i] for i in ids] == merged_one_by_one(text, scores)
 
 
 def test_the_report_matches_the_library(spark, corpus, with_documents):
@@ -67,7 +70,9 @@ def test_any_ids_decode_as_in_the_library(frame):
     rng = random.Random(0)
     tricky = [0, 1, 2, 259, 29871, 278, 262, *(3 + byte for byte in " é😀▁".encode())]
     lists = [rng.choices(tricky, k=rng.randint(0, 6)) for _ in range(3000)]
-    rows = frame("doc_id bigint, ids array<int>", [*enumerate(lists), (-1, None), (-2, [None, 278])])
+    rows = frame(
+        "doc_id bigint, ids array<int>", [*enumerate(lists), (-1, None), (-2, [None, 278])]
+    )
     expected = [*enumerate(map(LIBRARY.decode, lists)), (-1, ""), (-2, LIBRARY.decode([278]))]
     assert bag(decode(rows, MODEL)) == bag(expected)
 
