@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column
-from rowferry.llm.blocks import in_blocks, map_blocks, utf8_bytes
+from rowferry.llm.blocks import in_blocks, map_blocks, share, utf8_bytes
 from rowferry.llm.expressions import text_of
 
 UNDETERMINED = "und"
@@ -85,10 +85,10 @@ def identify_languages(
     read whole. Each row gets its own answer, whether its id is null or repeats; other columns
     are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
+    shared = share(docs.sparkSession, model)
     return map_blocks(
         docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text")),
-        lambda texts: _identify(texts, LanguageModel(*shared.value), penalty_per_word),
+        lambda texts: _identify(texts, shared.value, penalty_per_word),
         "lang_pred string, score double, mixture array<struct<lang string, share double>>",
         _BLOCK_CELLS // max(len(model.languages), 4),
     )

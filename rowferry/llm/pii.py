@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import column
-from rowferry.llm.blocks import map_blocks
+from rowferry.llm.blocks import map_blocks, share
 from rowferry.llm.expressions import text_of
 from rowferry.llm.pii_patterns import Span, pattern_spans
 from rowferry.llm.segments import MAY_HOLD_ANCHOR
@@ -76,10 +76,10 @@ def find_personal_data(
     tie, the one that ends first wins. Each row gets its own answer, whether its id is null or
     repeats; other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = share(docs.sparkSession, model)
     return map_blocks(
         docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text")),
-        lambda texts: [_spans(texts, SemiCrf(**shared.value))],
+        lambda texts: [_spans(texts, shared.value)],
         f"spans array<struct<{_SPAN}, by_pattern boolean>>",
         limit=1 << 20,
     )
