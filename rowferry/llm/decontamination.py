@@ -65,9 +65,7 @@ def find_contamination(
     row gets its own answer, whether its id is null or repeats. Other columns are ignored. No
     documents give no rows, and under an empty benchmark all are clean.
     """
-    leaks = _leaks(docs, benchmark, tiling, id_col, text_col)
-    keys = materialize(docs.select(row_key(id_col, text_col)))
-    return lookup(keys, leaks, ["row_key"]).select(
+    return _verdicts(docs, benchmark, tiling, id_col, text_col).select(
         "row_key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -85,26 +83,28 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
-    leaks = _leaks(docs, benchmark, tiling, id_col, text_col).select("row_key")
+    verdicts = _verdicts(docs, benchmark, tiling, id_col, text_col)
+    leaks = materialize(verdicts.where("n_items > 0").select("row_key").distinct())
     rows = packed(docs, row_key(id_col, text_col))
     return join_wide(rows, leaks, ["row_key"], "left_anti").select("row.*")
 
 
-def _leaks(
+def _verdicts(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling, id_col: str, text_col: str
 ) -> DataFrame:
-    """One stored row for each distinct document that leaks anything."""
+    """A stored row per document: its row_key and what it leaks, which is null if nothing."""
     spark = docs.sparkSession
     with scratch_scope(spark) as keep:
         items = materialize(_tokenized_items(benchmark, tiling.min_match))
         seeds = materialize(_telling_seeds(items, tiling))
         bloom = spark.sparkContext.broadcast(build_filter(seeds.select("seed")))
-        excerpts = map_blocks(
+        scanned = map_blocks(
             docs.select(row_key(id_col, text_col), text_of(text_col).alias("text")),
             lambda texts: _excerpts(texts, bloom.value, tiling.min_match),
             "positions array<int>, tokens array<bigint>, seeds array<bigint>",
         )
-        excerpts = materialize(excerpts.where(F.size("seeds") > 0).dropDuplicates(["row_key"]))
+        scanned = materialize(scanned)
+        excerpts = materialize(scanned.where(F.size("seeds") > 0).dropDuplicates(["row_key"]))
 
         hits = excerpts.select("row_key", F.explode(F.array_distinct("seeds")).alias("seed"))
         seeded = lookup(hits, seeds.where("telling"), ["seed"], "inner")
@@ -117,7 +117,8 @@ def _leaks(
         totals = F.count("*").alias("n_items"), F.min(ranked).alias("best")
         by_doc = leaked.groupBy("row_key").agg(*totals)
         coverage = (-F.col("best.worse")).alias("coverage")
-        return keep(by_doc.select("row_key", "n_items", "best.item_id", coverage, "best.tiles"))
+        leaks = by_doc.select("row_key", "n_items", "best.item_id", coverage, "best.tiles")
+        return keep(lookup(scanned.select("row_key"), materialize(leaks), ["row_key"]))
 
 
 def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
