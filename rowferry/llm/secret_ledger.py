@@ -19,8 +19,8 @@ from rowferry.llm.secret_rules import DEFAULT_RULES, SecretRule
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialize, scratch_scope
 
-_RULES = """array<struct<
-    version bigint, kind string, pattern string, marker string, value_group int, min_chars int>>"""
+_RULES = """array<struct<version bigint, kind string, pattern string, markers array<string>,
+    value_group int, min_chars int>>"""
 _ENTRIES = """blob binary, rule_versions array<bigint>, findings array<struct<
     start int, end int, kind string, byte_start int, byte_end int, rule_version bigint>>"""
 
@@ -92,11 +92,12 @@ class SecretLedger:
         with scratch_scope(self.spark):
             seen = self.entries().groupBy("blob").agg(_union("rule_versions").alias("seen"))
             behind = F.col("seen").isNull() | (F.size(F.array_except(current, "seen")) > 0)
-            blobs = addressed.select("blob").distinct()
-            due = materialize(blobs.join(seen, "blob", "left").where(behind))
-            if not due.isEmpty():
+            present = addressed.select("blob").distinct()
+            due = materialize(present.join(seen, "blob", "left").where(behind))
+            if due_count := due.count():
                 texts = versions.select(_blob(text_col), text_of(text_col).alias("text"))
-                self._new_entries(_one_text_each(texts, due)).write.parquet(self.path, "append")
+                blobs = _one_text_each(texts, due, mostly_seen=2 * due_count < addressed.count())
+                self._new_entries(blobs).write.parquet(self.path, "append")
 
         valid = F.filter("findings", lambda found: F.array_contains(current, found["rule_version"]))
         entries = self.entries().select("blob", valid.alias("findings"))
@@ -106,11 +107,11 @@ class SecretLedger:
     def _new_entries(self, blobs: DataFrame) -> DataFrame:
         table = constant([vars(rule) | {"version": rule.version} for rule in self.rules], _RULES)
         seen, text = F.coalesce("seen", F.array()), F.col("text")
-        unseen = F.filter(table, lambda rule: ~F.array_contains(seen, rule["version"]))
-        marked = F.filter(unseen, lambda rule: text.contains(rule["marker"]))
+        fresh = F.filter(table, lambda rule: ~F.array_contains(seen, rule["version"]))
+        marked = F.filter(fresh, lambda rule: F.exists(rule["markers"], lambda m: text.contains(m)))
         findings = F.flatten(F.transform(marked, lambda rule: _findings(text, rule)))
         return blobs.select(
-            "blob", unseen["version"].alias("rule_versions"), findings.alias("findings")
+            "blob", fresh["version"].alias("rule_versions"), findings.alias("findings")
         )
 
 
@@ -123,12 +124,12 @@ def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays)))
 
 
-def _one_text_each(texts: DataFrame, due: DataFrame) -> DataFrame:
+def _one_text_each(texts: DataFrame, due: DataFrame, mostly_seen: bool) -> DataFrame:
     """The due blobs with their texts. Copies are merged before they are shuffled.
 
     If few blobs are due, as in most later runs, only their texts are shuffled at all.
     """
-    if fits_broadcast(due, 1 + F.coalesce(F.array_size("seen"), F.lit(0)) / 4):
+    if mostly_seen and fits_broadcast(due, 1 + F.zeroifnull(F.array_size("seen"))):
         return texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
     return texts.dropDuplicates(["blob"]).join(due, "blob")
 

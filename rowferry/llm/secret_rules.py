@@ -10,12 +10,12 @@ class SecretRule:
     """A Java regular expression whose leftmost, non-overlapping matches are findings.
 
     A match is dropped if its group `value_group` has fewer than `min_chars` characters. The rule
-    is only tried on texts that hold its `marker`, which must be part of every match.
+    is only tried on texts that hold one of its `markers`, so every match must.
     """
 
     kind: str
     pattern: str
-    marker: str = ""
+    markers: tuple[str, ...] = ("",)
     value_group: int = 0
     min_chars: int = 1
 
@@ -30,29 +30,31 @@ GENERIC_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        markers=(":", "="),
         value_group=2,
         min_chars=6,
     ),
-    SecretRule("access", r"AKIA[A-Z0-9]{16,}", "AKIA"),
+    SecretRule("access", r"AKIA[A-Z0-9]{16,}", ("AKIA",)),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
 _PEM = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 
 PROVIDER_RULES = (
-    SecretRule("private_key", rf"-----BEGIN{_PEM}[A-Za-z0-9+/=\s\\]*+-----END{_PEM}", "-----BEGIN"),
-    SecretRule("aws_session", r"\bASIA[A-Z0-9]{16}\b", "ASIA"),
-    SecretRule("azure_storage", r"AccountKey=[A-Za-z0-9+/]{86}==", "AccountKey="),
-    SecretRule("google_api", r"AIza[\w-]{35}", "AIza"),
-    SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{60,})", "_"),
-    SecretRule("gitlab", r"glpat-[\w-]{20,}", "glpat-"),
-    SecretRule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}", "xox"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}", "k_live_"),
-    SecretRule("sendgrid", r"SG\.[\w-]{22}\.[\w-]{43}", "SG."),
-    SecretRule("npm", r"\bnpm_[A-Za-z0-9]{36}", "npm_"),
-    SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", ".eyJ"),
-    SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*", "Bearer "),
-    SecretRule("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", "://"),
+    SecretRule("private_key", rf"-----BEGIN{_PEM}[A-Za-z0-9+/=\s\\]*+-----END{_PEM}", ("-----",)),
+    SecretRule("aws_session", r"\bASIA[A-Z0-9]{16}\b", ("ASIA",)),
+    SecretRule("azure_storage", r"AccountKey=[A-Za-z0-9+/]{86}==", ("AccountKey=",)),
+    SecretRule("google_api", r"AIza[\w-]{35}", ("AIza",)),
+    SecretRule("github", r"\bgh[pousr]_\w{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
+    SecretRule("github_fine_grained", r"\bgithub_pat_\w{60,}", ("github_pat_",)),
+    SecretRule("gitlab", r"glpat-[\w-]{20,}", ("glpat-",)),
+    SecretRule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}", ("xox",)),
+    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}", ("k_live_",)),
+    SecretRule("sendgrid", r"SG\.[\w-]{22}\.[\w-]{43}", ("SG.",)),
+    SecretRule("npm", r"\bnpm_[A-Za-z0-9]{36}", ("npm_",)),
+    SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", (".eyJ",)),
+    SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*", ("Bearer ",)),
+    SecretRule("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", ("://",)),
 )
 
 DEFAULT_RULES = GENERIC_RULES + PROVIDER_RULES

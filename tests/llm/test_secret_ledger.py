@@ -21,6 +21,7 @@ SAMPLES = {
     "azure_storage": f"AccountKey={'X' * 86}==",
     "google_api": "AIza" + "X" * 35,
     "github": "ghp_" + "X" * 36,
+    "github_fine_grained": "github_pat_" + "X" * 82,
     "gitlab": "glpat-" + "X" * 20,
     "slack": "xoxb-" + "X" * 12,
     "stripe": "sk_live_" + "X" * 24,
