@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import JobRefused
-from rowferry.functions.columns import column, is_true
+from rowferry.functions.columns import column
 from rowferry.functions.values import exact_text, from_exact_text
 from rowferry.operators.mapping import cut_times
 from rowferry.plans.hooks import leaves_empty
@@ -50,11 +50,10 @@ def run_incrementally(transfer: Transfer) -> None:
         keeper = target.state_keeper()
         marks = keeper.state.get("marks", {})
         report.old_mark = old = marks.get(name)
-        beyond = transfer.rows
-        if old is not None:
-            beyond = beyond.where(value > from_exact_text(old, kind))
-        new = beyond.agg(F.coalesce(exact_text(F.max(value), kind), F.lit(old))).first()[0]
-        transfer.rows = beyond.where(~is_true(value > from_exact_text(new, kind))).drop(MARK)
+        beyond = F.lit(True) if old is None else value > from_exact_text(old, kind)
+        greatest = F.coalesce(exact_text(F.max(value), kind), F.lit(old))
+        new = transfer.rows.where(beyond).agg(greatest).first()[0]
+        transfer.narrow(beyond & (value.isNull() | (value <= from_exact_text(new, kind))))
         transfer.run()
         keeper.set_state(marks={**marks, name: new})
     report.new_mark = new

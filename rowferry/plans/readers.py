@@ -1,5 +1,6 @@
 """The source that a job's reader names: Parquet tables, CSV files or a database."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.definition import TableDefinition
 from rowferry.errors import JobRefused
 from rowferry.filesystem import Location
 from rowferry.functions.columns import column, columns
@@ -33,15 +35,20 @@ class Source(NamedTuple):
     Attributes:
         rows: The job's columns, followed by `CURSOR` and `MARK` if it names them.
         keyed: The order column is said to be unique: by a live source's catalog, else by the job.
-        live: Reading twice may give different rows, so they must be copied out once.
+        waves: For a database, the same rows in portions that are to be read one after another.
         unreadable: Records that could not be made into rows.
     """
 
     rows: DataFrame
     keyed: bool
-    live: bool = False
+    waves: Callable[[], Iterator[DataFrame]] | None = None
     unreadable: DataFrame | None = None
 
+    @property
+    def live(self) -> bool:
+        """Whether reading twice may give different rows, so that they must be copied out once."""
+        return self.waves is not None
+
     @property
     def columns(self) -> list[str]:
         return [name for name in self.rows.columns if name not in (CURSOR, MARK)]
@@ -99,11 +106,13 @@ def _open_database(spark: SparkSession, job: Job) -> Source:
     """A job's word that a column is unique counts only if the catalog confirms it."""
     reader, scan = job.reader, job.reader.scan
     database = Database.from_parameter(spark, reader.kind, reader.parameter)
-    rows = database.read(
+    ranges = database.ranges(
         scan, job.channels, reader.batch_size, reader.order_column, reader.balanced
     )
-    if scan.query:
-        return Source(rows, keyed=False, live=True)
-    declared = database.describe(scan.table)
+    declared = TableDefinition(StructType()) if scan.query else database.describe(scan.table)
     unique = [key.name.lower() for key in declared.keys if key.name in declared.required]
-    return Source(rows, reader.primary_key.lower() in unique, live=True)
+    return Source(
+        ranges.whole(),
+        keyed=reader.primary_key.lower() in unique,
+        waves=lambda: (_chosen_columns(wave, reader) for wave in ranges.waves()),
+    )

@@ -28,11 +28,11 @@ from rowferry.operators.screening import (
 from rowferry.plans.hooks import changes_target, leaves_empty, run_hooks
 from rowferry.plans.job import Job
 from rowferry.plans.meter import RunMeter
-from rowferry.plans.readers import CURSOR, POSITION, open_source
+from rowferry.plans.readers import CURSOR, MARK, POSITION, open_source
 from rowferry.plans.report import RunReport
 from rowferry.plans.writers import open_target
 from rowferry.sources.stored import StoredTable
-from rowferry.workspace import materialize, materialize_counted
+from rowferry.workspace import materialize, materialize_counted, materialize_in_turn
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,8 @@ class Transfer:
         definition = self.target.definition
         open_columns = [name for name in definition.columns if name != job.writer.batch_column]
         self._mapped = map_by_position(self.source.columns, job.writer.columns, open_columns)
-        carried = self.source.rows.columns[len(self._mapped) :]
-        self.rows = self.source.rows.toDF(*self._mapped, *carried)
+        self._wanted: Column | None = None
+        self.rows = self._shaped(self.source.rows)
         self._keys = definition.keys_within(self._mapped)
         self.mode = job.writer.mode if self._keys else "insert"
         # An insert may take no key value that is held, and an update none held by another row.
@@ -78,6 +78,11 @@ class Transfer:
             return True
         return self.keyed and isinstance(self.rows.schema[CURSOR].dataType, IntegralType)
 
+    def narrow(self, condition: Column) -> None:
+        """Before the run: take only the rows whose `MARK` meets a condition."""
+        self._wanted = condition
+        self.rows = self._shaped(self.source.rows)
+
     def run(self) -> None:
         """Load everything in one go."""
         report = self.report
@@ -100,7 +105,8 @@ class Transfer:
     def extract(self, rows: DataFrame) -> DataFrame:
         """Fix the rows and their load order for all later steps."""
         if self.source.live:
-            rows = materialize(rows)
+            portions = map(self._shaped, self.source.waves()) if rows is self.rows else [rows]
+            rows = materialize_in_turn(self.spark, portions)
         return self._with_position(rows) if self._keys else rows
 
     def admit(
@@ -236,6 +242,11 @@ class Transfer:
         unchanged = name and all(isinstance(schema[name].dataType, LongType) for schema in schemas)
         return name if unchanged and self.keyed else POSITION
 
+    def _shaped(self, read: DataFrame) -> DataFrame:
+        """Source rows under the target's column names, and only the wanted ones."""
+        rows = read.toDF(*self._mapped, *read.columns[len(self._mapped) :])
+        return rows if self._wanted is None else rows.where(self._wanted).drop(MARK)
+
     def _with_position(self, rows: DataFrame) -> DataFrame:
         """Rows with distinct positions that rise in the job's order, or else in read order."""
         if self.ordered_as_read:

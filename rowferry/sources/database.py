@@ -7,10 +7,10 @@ statements, bounds and catalog lookups.
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from itertools import pairwise
-from typing import Any, Self
+from itertools import batched, pairwise
+from typing import Any, NamedTuple, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -45,6 +45,22 @@ _BOUNDED_TEXT = {"1", "12", "-15", "-9"}
 _SELECT_LIST = re.compile(r"\s*select\s+(?P<items>[^()']+?)\s+from\s+(?P<rest>.+)", re.I | re.S)
 
 
+class KeyRanges(NamedTuple):
+    """A scan as SQL conditions, and two ways to read them with at most `readers` connections."""
+
+    read: Callable[[list[str]], DataFrame]
+    conditions: list[str]
+    readers: int
+
+    def whole(self) -> DataFrame:
+        """All rows at once, where each task reads its share of the ranges in turn."""
+        return self.read(self.conditions).coalesce(self.readers)
+
+    def waves(self) -> Iterator[DataFrame]:
+        """All rows in portions with one range per task, so that a lost task repeats only that."""
+        return (self.read(list(some)) for some in batched(self.conditions, self.readers))
+
+
 class Database:
     """A database and one of its schemas. The password is handed to JDBC and to nothing else."""
 
@@ -108,11 +124,21 @@ class Database:
         split_by: str | None = None,
         balanced: bool = False,
     ) -> DataFrame:
-        """A scan's rows before its column list is applied, read in parallel parts.
+        """A scan's rows before its column list is applied: all `ranges`, `readers` at a time."""
+        return self.ranges(scan, readers, fetch_size, split_by, balanced).whole()
 
-        The parts are ranges of `split_by`, else of the table's key, else of the first column that
-        the database can order. They cover every row, null keys included, and there is one for
-        every `ROWS_PER_RANGE` rows. `readers` limits how many are open at once.
+    def ranges(
+        self,
+        scan: Scan,
+        readers: int,
+        fetch_size: int,
+        split_by: str | None = None,
+        balanced: bool = False,
+    ) -> KeyRanges:
+        """Cut a scan into one range per reader, or per `ROWS_PER_RANGE` rows if those are more.
+
+        The ranges are of `split_by`, else of the table's key, else of the first column that the
+        database can order. They cover every row, null keys included.
 
         Args:
             balanced: Read an integer key alone first, and cut it at its quantiles instead of
@@ -124,32 +150,25 @@ class Database:
             split_by = keys[0].columns[0] if keys else schema.names[0]
         (name,) = resolve_columns([split_by], schema.names)
 
-        def read_parts(conditions: list[str] | None = None, **options: Any) -> DataFrame:
-            reader = self._reader().options(fetchsize=fetch_size, **options)
+        def read(conditions: list[str]) -> DataFrame:
+            reader = self._reader().options(fetchsize=fetch_size)
             return reader.jdbc(self._url, relation, predicates=conditions)
 
         total = int(self.run(f"SELECT COUNT(*) FROM {relation}")[0])
-        parts = max(readers, -(-total // self.ROWS_PER_RANGE))
-        for field in sorted(schema, key=lambda f: (f.name != name, not _has_widths(f.dataType))):
+        parts = min(max(readers, -(-total // self.ROWS_PER_RANGE)), total)
+        preferred = sorted(schema, key=lambda f: (f.name != name, not _is_integer(f.dataType)))
+        for field in preferred if parts > 1 else ():
             key = self.dialect.quote(field.name)
-            if min(total, parts) < 2:
-                break
-            if not _has_widths(field.dataType):
-                if cuts := self._cuts_by_stepping(relation, field, max(total // parts, 1)):
-                    return read_parts(_between_cuts(key, cuts[: parts - 1])).coalesce(readers)
-                continue
-            low, high = self.run(f"SELECT MIN({key}), MAX({key}) FROM {relation}")
-            if low == high:
-                continue
-            bounds = {"lowerBound": low, "upperBound": high, "numPartitions": parts}
-            rows = read_parts(partitionColumn=field.name, **bounds).coalesce(readers)
-            if balanced and not isinstance(field.dataType, DateType):
+            if not _is_integer(field.dataType):
+                cuts = self._cuts_by_stepping(relation, field, total // parts)[: parts - 1]
+            elif (cuts := self._cuts_by_width(relation, key, parts)) and balanced:
+                rows = KeyRanges(read, _between_cuts(key, cuts), readers).whole()
                 cuts = sorted(set(rows.agg(quantile_cuts(field.name, parts)).first()[0]))
-                return read_parts(_between_cuts(key, cuts)).coalesce(readers)
-            return rows
+            if cuts:
+                return KeyRanges(read, _between_cuts(key, cuts), readers)
         if total > self.ROWS_PER_RANGE:
             raise JobRefused(f"{scan.table} has {total} rows and no column to split them on")
-        return read_parts()
+        return KeyRanges(read, ["1 = 1"], readers)
 
     def current_schema(self) -> str | None:
         """The schema, or failing that the database, in which names without one are looked up."""
@@ -214,6 +233,14 @@ class Database:
         finally:
             self.run(f"DROP TABLE {self.qualified(stage)}")
 
+    def _cuts_by_width(self, relation: str, key: str, parts: int) -> list[int]:
+        """The ends of all but the last of so many equally wide ranges of an integer column."""
+        ends = self.run(f"SELECT MIN({key}), MAX({key}) FROM {relation}")
+        if ends[0] == ends[1]:
+            return []
+        low, high = map(int, ends)
+        return sorted({low + (high - low) * number // parts for number in range(1, parts)})
+
     def _cuts_by_stepping(self, relation: str, field: StructField, step: int) -> list[str]:
         """SQL constants for every `step`th value of a column, in the database's own order.
 
@@ -221,7 +248,7 @@ class Database:
         the database cannot order the column.
         """
         key, cuts = self.dialect.quote(field.name), []
-        if not isinstance(field.dataType, (StringType, DecimalType, *_TIMES)):
+        if not isinstance(field.dataType, (StringType, DecimalType, DateType, *_TIMES)):
             return cuts
         while True:
             beyond = f"{key} > {cuts[-1]}" if cuts else f"{key} IS NOT NULL"
@@ -237,6 +264,8 @@ class Database:
             cuts.append(cut)
 
     def _constant(self, text: str, data_type: DataType) -> str:
+        if isinstance(data_type, DateType):
+            return f"{{d '{text}'}}"
         if isinstance(data_type, _TIMES):
             return self.dialect.time_constant(text)
         return self.dialect.text_constant(text) if isinstance(data_type, StringType) else text
@@ -321,8 +350,7 @@ def _between_cuts(key: str, cuts: Sequence[int | str]) -> list[str]:
     return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
 
 
-def _has_widths(data_type: DataType) -> bool:
-    """Whether Spark can cut the type into equally wide ranges by itself."""
+def _is_integer(data_type: DataType) -> bool:
     if isinstance(data_type, DecimalType):
         return data_type.scale == 0 and data_type.precision <= 18
-    return isinstance(data_type, (IntegralType, DateType))
+    return isinstance(data_type, IntegralType)

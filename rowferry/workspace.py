@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,14 +53,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     with ScratchFolder(spark, shared_folder(spark)) as folder:
         token = _scratch.set(folder.path)
         try:
-            yield lambda rows: _store(rows, enclosing)
+            yield lambda rows: _store([rows], enclosing)
         finally:
             _scratch.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return them as stored."""
-    return _store(rows, _scratch.get() or shared_folder(rows.sparkSession))
+    return materialize_in_turn(rows.sparkSession, [rows])
+
+
+def materialize_in_turn(spark: SparkSession, portions: Iterable[DataFrame]) -> DataFrame:
+    """Like `materialize` for the union of one or more portions, computed one after the other."""
+    return _store(portions, _scratch.get() or shared_folder(spark))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -69,7 +74,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def _store(rows: DataFrame, parent: str) -> DataFrame:
+def _store(portions: Iterable[DataFrame], parent: str) -> DataFrame:
     folder = f"{parent}/rows-{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    for number, rows in enumerate(portions):
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.mode("append" if number else "error").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -15,6 +15,7 @@ from rowferry.jobs.exchange.queries import JOB_FILES, cross_dialect_copy
 from rowferry.plans.hooks import leaves_empty
 from rowferry.plans.job import load_job, parse_job
 from rowferry.plans.runner import run_job
+from rowferry.plans.transfer import Transfer
 from rowferry.sources.database import SQL_ERRORS, Database, embedded_database
 from rowferry.sources.database_writes import fill_table
 from rowferry.sources.dialects import dialect_named
@@ -104,6 +105,7 @@ def test_balanced_ranges_bridge_a_wide_gap_in_the_keys(database):
     [
         ("varchar(9)", "'o''%02d'"),
         ("timestamp", "'2024-01-01 00:00:%02d.5'"),
+        ("date", "'20%02d-01-01'"),
         ("decimal(30,2)", "%d.25"),
     ],
 )
@@ -134,6 +136,15 @@ def test_a_job_over_its_limits_does_not_truncate(database, copy, hooks, reader):
     assert (report.outcome, people(database)) == ("over_limit", bag(START))
 
 
+def test_a_large_source_is_copied_out_with_one_range_per_task(database, copy, monkeypatch):
+    monkeypatch.setattr(Database, "ROWS_PER_RANGE", 2)
+    rows = [(key, f"n{key}", 1) for key in range(10, 20)]
+    with spying_on(Transfer, "_shaped") as shaped:
+        copy(rows, writer={"preSql": ["truncate table people"]}, speed={"channel": 2})
+    waves = [call.args[1].rdd.getNumPartitions() for call in shaped.call_args_list[1:]]
+    assert (waves, people(database)) == ([2, 2, 1], bag(rows))
+
+
 def test_hooks_that_empty_the_target_are_recognised():
     assert leaves_empty(['TRUNCATE "public".users RESTART IDENTITY CASCADE;'], "users", "public")
     assert leaves_empty(["delete from shop.public.users", "select 1"], "users", "public")
