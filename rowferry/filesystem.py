@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_rows(self) -> int:
+        """The row count in this Parquet file's footer."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._files.getConf(), self._path)) as file:
+            return file.getRecordCount()
+
     def create(self, content: bytes) -> None:
         """Create this file so that it appears whole. Raises FileExistsError if it is there."""
         draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")

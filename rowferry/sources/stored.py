@@ -58,6 +58,8 @@ class StoredTable:
     """
 
     MAX_FOLDERS = 64
+    # The footers of so few files are read sooner than a Spark job starts.
+    MAX_FOOTERS = 32
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -253,12 +255,19 @@ class StoredTable:
 
     def _count_files(self, folder: str, schema: StructType) -> list[tuple[str, str, int]]:
         """For each file with rows under a folder: its parent's name, its own and its row count."""
+        location = Location(self.spark, folder)
+        names = [name for name in location.names() if not name.startswith(("_", "."))]
+        if len(names) <= self.MAX_FOOTERS and all(name.endswith(".parquet") for name in names):
+            paths = [f"{folder}/{name}" for name in names] if location.is_folder() else [folder]
+            sizes = {path: Location(self.spark, path).parquet_rows() for path in paths}
+            return [(*path.split("/")[-2:], rows) for path, rows in sizes.items() if rows]
         counts = _rows_by_name(self._read_rows([folder], schema).select(_file_name()))
         return sorted((*name.split("/"), count) for name, count in counts.items())
 
     def _shared_files(self, source: str, schema: StructType) -> tuple[DataFile, ...]:
         location = Location(self.spark, source)
-        source, counts = location.absolute(), self._count_files(source, schema)
+        source = location.absolute()
+        counts = self._count_files(source, schema)
         if not location.is_folder():
             return tuple(DataFile(source, count) for _, _, count in counts)
         if any("=" in name for name in location.names()):
