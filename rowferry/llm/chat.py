@@ -10,6 +10,7 @@ text stays untouched, and no text can forge a turn. Everything here is Spark SQL
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import any_of, column
 from rowferry.llm.expressions import computed_once, let, record, text_of
+from rowferry.llm.joins import join_wide
+from rowferry.workspace import materialize
 
 _OPENER = "<|"
 _AMPERSAND, _CONTROL, _LINE_BREAK = ("&", "&amp;"), (_OPENER, "&lt;|"), ("\n", "&#10;")
@@ -55,8 +58,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text) as training texts with a loss mask.
 
-    Returns conv_id, part, formatted, loss_spans and escaped_turns. A span is the start and the
-    exclusive end, in code points, of a text that the model is trained on. A conversation is cut
+    Returns conv_id, part, n_parts, formatted, loss_spans and escaped_turns. A span is the start and
+    the exclusive end, in code points, of a text that the model is trained on. A conversation is cut
     into parts of `turns_per_part` turn numbers, so a huge one is spread over many tasks; its parts
     in order are its whole text. Every part is parsed once more, and a mismatch fails the job.
 
@@ -65,19 +68,22 @@ def format_conversations(
     Texts may have any length. Other columns are ignored, and no rows give no rows.
     """
     sources = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("conversation"),
         F.floor(column("turn") / turns_per_part).alias("part"),
         "turn",
         record(role=text_of("role"), text=text_of("text")).alias("source"),
     )
     rendered = computed_once(sources, "rendered", _render_faithfully(F.col("source"), template))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "source")
+    in_order = Window.partitionBy("conversation", "part").orderBy("turn", "source")
     end = F.sum(F.length("rendered.turn")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     placed = rendered.withColumn("end", end)
-    parts = placed.groupBy("conv_id", "part").agg(
+    parts = placed.groupBy("conversation", "part").agg(
         F.sort_array(F.collect_list(F.struct("end", "source", "rendered"))).alias("turns"),
         F.count_if("rendered.escaped").alias("escaped_turns"),
     )
+    listed = sources.select("conversation", "part").distinct()
+    divided = materialize(listed.groupBy("conversation").count().where("count > 1"))
+    parts = join_wide(parts, divided, ["conversation"], "left", like=listed)
 
     def verified(text: Column) -> Column:
         same = parse_turns(text, template) == F.col("turns.source")
@@ -89,8 +95,9 @@ def format_conversations(
 
     learned = F.filter("turns", lambda turn: turn["source"]["role"].isin(*template.loss_roles))
     return parts.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
+        F.coalesce("count", F.lit(1)).alias("n_parts"),
         let(F.array_join("turns.rendered.turn", ""), verified).alias("formatted"),
         F.transform(learned, loss_span).alias("loss_spans"),
         "escaped_turns",
@@ -143,5 +150,5 @@ def _render_faithfully(source: Column, template: ChatTemplate) -> Column:
     return F.coalesce(*(attempt(*escapes) for escapes in _ATTEMPTS))
 
 
-def _replace(content: Column, pairs) -> Column:
+def _replace(content: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, content)

@@ -32,32 +32,27 @@ _FOLDS = 5
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text as read back from the output.
 
-    SHA-256 cannot be computed in pieces, so this alone brings a conversation's parts together.
+    SHA-256 cannot be computed in pieces, so a conversation in several parts is brought together.
     """
     formatted = F.col("formatted")
     parts = computed_once(chat.format_conversations(turns), "turns", chat.parse_turns(formatted))
+    parts = computed_once(parts, "loss", chat.masked_text(formatted, F.col("loss_spans")))
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    read_back = record(
-        part=F.col("part"),
-        turns=F.array_join(lines, ""),
-        loss=chat.masked_text(formatted, F.col("loss_spans")),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
+
+    def digest(text: Column) -> Column:
+        piece = F.when(F.col("n_parts") == 1, F.sha2(text, 256)).otherwise(text)
+        pieces = F.sort_array(F.collect_list(record(part=F.col("part"), piece=piece)))
+        joined = F.array_join(pieces["piece"], "")
+        return F.when(F.count("*") == 1, joined).otherwise(F.sha2(joined, 256))
+
+    return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
         F.sum("escaped_turns").alias("escaped_turns"),
     )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "escaped_turns",
-    )
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
