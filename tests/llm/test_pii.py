@@ -21,6 +21,7 @@ TEXTS = [
     "😀 a.b@c.example_d@e.org, 10.0.0.255 1.2.3.256 0001.2.3.4.5 4111 1111 1111 1111",
     "4111111111111112 +1 (555) 010-9999 +12 34 +4111111111111111",
 ]
+CARD_SHAPED_OR_PHONE = r"[0-9]{16}|\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}"
 
 
 def plain_patterns(text):
@@ -142,7 +143,12 @@ def test_the_report_keeps_all_matches_and_leaves_clean_texts_alone(spark, corpus
         return doc_id, *counts, sha256(",".join("%s:%d:%d" % span for span in spans))
 
     assert bag(row[:6] for row in report) == bag(expected(*row) for row in rows)
-    assert sum(sha256(row.spans) != row.base_sha256 for row in report) <= 0.01 * len(rows)
+    supplied = dict(enumerate(corpus.values(), len(TEXTS)))
+    for row in (row for row in report if row.doc_id in supplied):
+        text, listed = supplied[row.doc_id], re.findall(r"(\w+):(\d+):(\d+)", row.spans)
+        spans = {(kind, int(start), int(end)) for kind, start, end in listed}
+        for _, start, end in spans - set(plain_patterns(text)):
+            assert re.fullmatch(CARD_SHAPED_OR_PHONE, text[start:end])
 
 
 def test_a_huge_token_and_an_empty_table(spark, documents, model, with_documents):
