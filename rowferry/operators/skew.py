@@ -36,7 +36,8 @@ def lookup(
     on = list(on)
     if will_be_broadcast(table):
         return rows.join(table, on, how)
-    key_hash = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in on])
+    schema = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[column(name).try_cast(schema[name].dataType) for name in on])
     hot_keys = _hot_keys_by_pieces(rows if like is None else like, key_hash)
     if not hot_keys:
         return rows.join(table, on, how)
