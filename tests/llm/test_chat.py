@@ -56,11 +56,11 @@ def test_only_conflicting_content_is_escaped(frame):
     assert row.escaped_turns == 2
 
 
-def test_the_parts_of_a_long_conversation_make_up_its_text(frame):
+def test_the_parts_of_a_long_conversation_make_up_its_text(frame, no_broadcast):
     turns = frame(TURNS, [(1, n, "user", f"made-up turn {n}") for n in range(10)])
     template = ChatTemplate("<|open|>", "<|close|>")
     parts = format_conversations(turns, template, turns_per_part=3).orderBy("part").collect()
-    assert len(parts) == 4
+    assert [part.n_parts for part in parts] == [4] * 4
     whole = format_conversations(turns, template).first()
     assert "".join(part.formatted for part in parts) == whole.formatted
 

@@ -60,7 +60,7 @@ def test_links_that_leaders_miss_are_found_across_tiles(documents, monkeypatch,
     assert bag(group_near_duplicates(documents(rows))) == bag(by_comparing_all_pairs(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(documents):
+def test_exactly_one_row_of_each_group_stays(documents, either_join):
     long, other = " ".join(made_up_words(100_000, 0)), "some other words"
     stay = [(1, long), (5, other), (6, None), (6, None), (7, ""), (None, "without an id")]
     docs = documents([*stay, (2, long + " more"), (None, long), (5, other), (9, other.upper())])
