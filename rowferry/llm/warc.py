@@ -9,6 +9,8 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +37,8 @@ _FIELDS = {
     "segment": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-_RECORDS = pa.schema(dict.fromkeys([*_FIELDS, "fault"], pa.string()) | {"block": pa.binary()})
+_TEXTS = [*_FIELDS, "finished_file", "fault"]
+_RECORDS = pa.schema(dict.fromkeys(_TEXTS, pa.string()) | {"block": pa.binary()})
 _CAPTURE = list(_FIELDS)[:7]
 
 
@@ -95,23 +98,20 @@ def write_archives(
     Location(pages.sparkSession, path).change_suffixes(".txt", ".warc.gz")
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
+def read_captures(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """One row per response and revisit in a folder of plain or gzipped archives.
 
     The columns are record_type, record_id, page_id, url, captured_at, declared_digest,
     refers_to_record, payload and fault. Revisits have no payload. Nothing is dropped in silence:
     a response whose segments or framing are wrong, continuations without a first segment, and the
-    unreadable rest of a file each give a row with a `fault` and no payload. A task holds one
-    compressed file at a time.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    fields = ", ".join(f"{name} string" for name in _FIELDS)
-    parsed = files.mapInArrow(_parse_files, f"{fields}, fault string, block binary")
-    numbers = {n: F.col(n).try_cast("long") for n in ("page_id", "segment", "total_length")}
-    kind = F.col("record_type")
-    wanted = kind.isin("response", "revisit", "continuation") | F.col("fault").isNotNull()
-    records = materialize(parsed.where(wanted).withColumns(numbers))
+    malformed rest of a file each give a row with a `fault` and no payload. A .gz file of any size
+    is streamed record by record; any other is held whole by one task.
 
+    Args:
+        salvage: End a .gz file with a fault where it cannot be read or decompressed. Otherwise that
+            fails the task, so that Spark tries again after a passing error of the store.
+    """
+    records, kind = _stored_records(spark, path, salvage), F.col("record_type")
     is_part = F.col("segment").isNotNull() | is_true(kind == "continuation")
     whole = records.where(~is_part).select(*_CAPTURE, "fault", "block")
     blocks = whole.unionByName(_reassembled(records.where(is_part)))
@@ -153,6 +153,31 @@ def summarize_captures(captures: DataFrame) -> DataFrame:
     )
 
 
+def _stored_records(spark: SparkSession, path: str, salvage: bool) -> DataFrame:
+    """The responses, revisits and continuations, and a row for each file that ends in a fault."""
+    file, piece = F.col("_metadata.file_path"), F.col("value").cast("binary")
+    # Spark never splits a .gz file among tasks, so its pieces arrive together and in order.
+    lenient = spark.read.option("ignoreCorruptFiles", salvage)
+    streamed = lenient.text(path, lineSep=warc_records.RECORD_BREAK.decode())
+    whole = spark.read.text(path, wholetext=True)
+    gzipped, named = file.endswith(".gz"), (file.alias("file"), piece.alias("piece"))
+    pieces = streamed.where(gzipped).select(*named).union(whole.where(~gzipped).select(*named))
+
+    texts = ", ".join(f"{name} string" for name in _TEXTS)
+    parsed = pieces.mapInArrow(_parse_files, f"{texts}, block binary")
+    numbers = {n: F.col(n).try_cast("long") for n in ("page_id", "segment", "total_length")}
+    wanted = F.col("record_type").isin("response", "revisit", "continuation")
+    finished = F.col("finished_file")
+    stored = materialize(parsed.where(wanted | finished.isNotNull()).withColumns(numbers))
+    records = stored.where(wanted | F.col("fault").isNotNull())
+    if not salvage:
+        return records
+    listed = spark.read.format("binaryFile").load(path).select(file.alias("file"))
+    unread = listed.join(stored.select(finished.alias("file")).dropna(), "file", "left_anti")
+    faults = unread.select(F.concat("file", F.lit(": no record can be read")).alias("fault"))
+    return records.unionByName(faults, allowMissingColumns=True)
+
+
 def _reassembled(segments: DataFrame) -> DataFrame:
     """Each first segment with its continuations. A group is the distinct parts of one record."""
     is_continuation = F.col("record_type") == "continuation"
@@ -200,18 +225,21 @@ def _gzip_members(
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per record, and after those of each file one that names it, with its fault if any."""
+    pieces = (row for block in in_blocks(batches) for row in zip(*block.to_pydict().values()))
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(*batch.columns):
-            try:
-                for fields, block in warc_records.parse_archive(content.as_py()):
-                    rows.append((*map(fields.get, _FIELDS.values()), None, block))
-                    size += len(block) + sum(map(len, fields.values()))
-                    if size >= BLOCK_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
-                        rows, size = [], 0
-            except warc_records.MalformedRecord as error:
-                rows.append((*[None] * len(_FIELDS), f"{path}: {error}", None))
+    for file, own in groupby(pieces, itemgetter(0)):
+        fault = None
+        try:
+            for fields, block in warc_records.parse_archive(piece for _, piece in own):
+                rows.append((*map(fields.get, _FIELDS.values()), None, None, block))
+                size += len(block) + sum(map(len, fields.values()))
+                if size >= BLOCK_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+                    rows, size = [], 0
+        except warc_records.MalformedRecord as error:
+            fault = f"{file}: {error}"
+        rows.append((*[None] * len(_FIELDS), file, fault, None))
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
 

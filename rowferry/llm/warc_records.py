@@ -5,11 +5,14 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 PAGE_ID = "WARC-Page-ID"
 
+RECORD_BREAK = b"\nWARC/1."
+"""What stands between any two records. A block may hold it too, so only lengths tell the ends."""
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _HTTP_HEAD = (
@@ -76,20 +79,27 @@ def revisit_record(capture: dict, digest: str, first_page_id: int | None) -> byt
     return _record("revisit", record_id(capture[PAGE_ID], digest), capture | fields, _HTTP_HEAD)
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_archive(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzipped archive.
 
-    Raises MalformedRecord where the archive is damaged or cut off.
+    The archive comes whole or split at `RECORD_BREAK`, and pieces are taken only as they are
+    needed. Raises MalformedRecord where it is damaged or cut off.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(_Rejoined(pieces))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    line_ends_due = 0
     try:
         for line in stream:
             if line.strip():
                 yield _parse_record(line, stream)
+                line_ends_due = 2
+            else:
+                line_ends_due -= line.count(b"\n")
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         raise MalformedRecord(f"damaged gzip data: {error}") from error
+    if line_ends_due > 0:
+        raise MalformedRecord("archive breaks off after a record")
 
 
 def http_payload(block: bytes) -> bytes:
@@ -112,6 +122,24 @@ def http_payload(block: bytes) -> bytes:
     raise MalformedRecord("broken chunked framing")
 
 
+class _Rejoined(io.RawIOBase):
+    """Pieces as one stream, with `RECORD_BREAK` between them."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO(next(self._pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._current.readinto(buffer)
+        if count or (piece := next(self._pieces, None)) is None:
+            return count
+        self._current = io.BytesIO(RECORD_BREAK + piece)
+        return self._current.readinto(buffer)
+
+
 def _record(kind: str, own_id: str, fields: dict, block: bytes) -> bytes:
     fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, **fields, "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

@@ -1,5 +1,6 @@
 import gzip
 import zlib
+from itertools import chain, islice, repeat
 from pathlib import Path
 
 import pytest
@@ -53,7 +54,7 @@ def test_segments_in_different_files_come_back_whole(spark, frame, work, either_
     files = [path.read_bytes() for path in Path(work, "out").glob("*.warc.gz")]
     assert len(files) > 5 and b"\nWARC-Type: forged" not in b"".join(map(gzip.decompress, files))
     first_member = zlib.decompressobj(wbits=31).decompress(max(files, key=len))
-    assert len(list(warc_records.parse_archive(first_member))) == 1
+    assert len(list(warc_records.parse_archive([first_member]))) == 1
 
 
 def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
@@ -91,6 +92,37 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     )
 
 
+def test_broken_compression_fails_the_read_unless_it_is_salvaged(spark, tmp_path):
+    # These files are corrupted on purpose.
+    def members(page_id):
+        return b"".join(map(gzip.compress, segments(page_id)))
+
+    (tmp_path / "cut.warc.gz").write_bytes(members(1) + members(2)[:200])
+    (tmp_path / "not gzip.warc.gz").write_bytes(b"made-up bytes that are no gzip member")
+    (tmp_path / "sound.warc.gz").write_bytes(members(3))
+    (tmp_path / "unmarked.warc").write_bytes(members(4))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_captures(spark, str(tmp_path))
+    found = read_captures(spark, str(tmp_path), salvage=True).collect()
+    assert bag((row.page_id, row.fault and row.fault.split("/")[-1]) for row in found) == bag(
+        [
+            *((page_id, None) for page_id in (1, 3, 4)),
+            (None, "cut.warc.gz: archive breaks off after a record"),
+            (None, "not%20gzip.warc.gz: no record can be read"),
+        ]
+    )
+
+
+def test_an_endless_archive_is_parsed_piece_by_piece():
+    # Made up for the test: a page that quotes a whole record.
+    html = b"\r\n\r\n" + segments(2)[0]
+    capture = warc_records.capture_fields(1, None, DATE)
+    (record,) = warc_records.response_records(capture, "digest", html, 4096, 4096)
+    first, *cycle, _ = (record * 2).split(warc_records.RECORD_BREAK)
+    parsed = warc_records.parse_archive(chain([first], chain.from_iterable(repeat(cycle))))
+    assert [warc_records.http_payload(block) for _, block in islice(parsed, 5)] == [html] * 5
+
+
 def test_chunk_extensions_trailers_and_plain_bodies():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
     chunked = b"A;note=1\r\n0123456789\r\n1\r\n!\r\n0\r\nExpires: 0\r\n\r\n"
