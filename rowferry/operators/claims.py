@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.definition import UniqueKey
-from rowferry.functions.columns import column
+from rowferry.functions.columns import any_of, column
 from rowferry.operators.skew import lookup, will_be_broadcast
 from rowferry.workspace import materialize, materialize_counted
 
@@ -56,14 +56,27 @@ def shared_claims(rows: DataFrame, keys: Sequence[UniqueKey], position: str) ->
     return lookup(contested, materialize(values.where("n > 1").drop("n")), CLAIM, "inner")
 
 
-def with_shared_hashes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parts of both sides that include all rows whose key_hash the other side has too."""
+def with_shared_hashes(
+    left: DataFrame, right: DataFrame, identity: Sequence[Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Parts of both sides that include all rows whose key_hash the other side has too.
+
+    Args:
+        identity: Values that are never null. A hash whose rows all agree in them may be left out.
+    """
     ours, theirs = (side.select("key_hash").distinct() for side in (left, right))
     if will_be_broadcast(theirs):
         return left.join(theirs, "key_hash", "left_semi"), right
     if will_be_broadcast(ours):
         return left, right.join(ours, "key_hash", "left_semi")
-    shared = materialize(ours.join(theirs, "key_hash"))
+    parts = {f"part_{number}": part for number, part in enumerate(identity)}
+    ours, theirs = (
+        rows.withColumns(parts).select("key_hash", *parts, F.lit(side).alias("side"))
+        for side, rows in enumerate((left, right))
+    )
+    matters = _varies("side") & any_of(map(_varies, parts)) if parts else _varies("side")
+    by_hash = ours.union(theirs).groupBy("key_hash").agg(matters.alias("matters"))
+    shared = materialize(by_hash.where("matters").select("key_hash"))
     return _narrowed(left, shared), _narrowed(right, shared)
 
 
@@ -82,6 +95,10 @@ def losers(claimed: DataFrame, winning: DataFrame) -> DataFrame:
     return claimed.join(winning, ["owner", "key_no"], "left_anti").select("owner")
 
 
+def _varies(name: str) -> Column:
+    return F.min(name) != F.max(name)
+
+
 def _narrowed(claimed: DataFrame, hashes: DataFrame) -> DataFrame:
     """Only the claims with these hashes, unless choosing them would itself shuffle them all.
 

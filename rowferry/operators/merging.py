@@ -76,9 +76,16 @@ def displaced_keys(
     primary_key: Sequence[str],
     position: str,
 ) -> DataFrame:
-    """The primary key of each target row that shares one of the keys with an incoming row."""
+    """The primary key of each target row that shares one of the keys with an incoming row.
+
+    A row that shares them only with new versions of itself may be left out. In a reload those are
+    nearly all, and their key texts are then never shuffled.
+    """
+    owner, keyed = F.struct(*columns(primary_key)), set(primary_key) <= set(incoming.columns)
     held, taken = with_shared_hashes(
-        claims(target, keys, F.struct(*columns(primary_key))), claims(incoming, keys, position)
+        claims(target, keys, owner),
+        claims(incoming, keys, owner if keyed else position),
+        identity=[F.col("owner")[name] for name in primary_key] if keyed else (),
     )
     return lookup(held, taken.select(CLAIM).distinct(), CLAIM, "left_semi").select("owner.*")
 

@@ -69,7 +69,8 @@ def replace_rows(
             survivors = surviving_rows(rows, keys, position)
             survivors = _completed(table, survivors.distinct() if repeats else survivors, load_time)
             if further_keys and definition.primary_key and table.files():
-                table.replace_keys(_removed_by(rows, table, further_keys, position), survivors)
+                removed = _removed_by(rows, table, further_keys, position, repeats)
+                table.replace_keys(removed, survivors)
             else:
                 table.merge(survivors)
         else:
@@ -136,16 +137,19 @@ def _upserted(
 
 
 def _removed_by(
-    rows: DataFrame, table: StoredTable, further_keys: Sequence[UniqueKey], position: str
+    rows: DataFrame,
+    table: StoredTable,
+    further_keys: Sequence[UniqueKey],
+    position: str,
+    repeats: bool,
 ) -> DataFrame:
     """The primary keys that rows take from the table, whether or not they survive themselves."""
     key = list(table.definition.primary_key)
+    displaced = displaced_keys(table.read(), rows, further_keys, key, position)
     if not set(key) <= set(rows.columns):
-        return displaced_keys(table.read(), rows, further_keys, key, position)
-    own = rows.select(columns(key)).distinct()
-    needed = dict.fromkeys([*key, *(name for unique in further_keys for name in unique.columns)])
-    others = table.read().select(columns(needed)).join(own, key, "left_anti")
-    return own.union(displaced_keys(others, rows, further_keys, key, position))
+        return displaced
+    own = rows.select(columns(key))
+    return (own if position in key and not repeats else own.distinct()).union(displaced)
 
 
 def _completed(table: StoredTable, rows: DataFrame, load_time: datetime | None) -> DataFrame:

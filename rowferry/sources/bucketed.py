@@ -31,10 +31,10 @@ class BucketedTable(StoredTable):
         hit = {(bucket % buckets, buckets) for (bucket,) in finest for buckets in layouts}
         return tuple(file for file in files if (file.bucket, file.buckets) in hit)
 
-    def files_holding(self, values: DataFrame) -> tuple[DataFile, ...]:
+    def _hits(self, values: DataFrame) -> dict[DataFile, int]:
         if set(self.definition.primary_key) <= set(values.columns):
-            return self.files_near(values)
-        return super().files_holding(values)
+            return dict.fromkeys(self.files_near(values), 0)
+        return super()._hits(values)
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[DataFile, ...]:
         buckets = min(1 << (self.count() // self.ROWS_PER_BUCKET).bit_length(), self.MAX_BUCKETS)

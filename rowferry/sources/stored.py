@@ -131,13 +131,7 @@ class StoredTable:
 
     def files_holding(self, values: DataFrame) -> tuple[DataFile, ...]:
         """Files that include all with a row that agrees with a row of `values` in its columns."""
-        files = self.files()
-        if len(files) < 2:
-            return files
-        held = self.read().select(*columns(values.columns), _file_name())
-        if set(values.columns) == set(self.definition.primary_key):
-            return tuple(self._tally(held.join(values, values.columns, "left_semi")))
-        return tuple(self._tally(lookup(held, values, values.columns, "left_semi")))
+        return tuple(self._hits(values))
 
     def read(
         self, files: Sequence[DataFile] | None = None, remarks: Sequence[StructField] = ()
@@ -204,7 +198,7 @@ class StoredTable:
         with self.transaction():
             matching = self.read().where(condition)
             hits = self._tally(matching.select(_file_name())) if self.files() else {}
-            if partly := [file for file, count in hits.items() if count < file.rows]:
+            if partly := _partly_hit(hits):
                 self.rewrite(partly, self.read(partly).where(~is_true(condition)))
             self._swap(hits, ())
             return sum(hits.values())
@@ -215,16 +209,19 @@ class StoredTable:
         self.replace_keys(keys if removed_keys is None else keys.unionByName(removed_keys), rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove some primary keys and add rows whose keys are then free, in one write."""
+        """Remove some primary keys and add rows whose keys are then free, in one write.
+
+        Of a file that is found to lose all its rows, only the keys are read.
+        """
         with self.transaction():
             key = list(self.definition.primary_key)
             if not key:
                 raise JobRefused("merging into a stored table needs a primary key")
             if len(self.files()) > 1:
                 keys = materialize(keys)
-            if affected := self.files_holding(keys):
-                others = self.read(affected).join(keys, key, "left_anti")
-                self.rewrite(affected, self._conform(rows).unionByName(others))
+            if hits := self._hits(keys):
+                others = self.read(_partly_hit(hits)).join(keys, key, "left_anti")
+                self.rewrite(tuple(hits), self._conform(rows).unionByName(others))
             else:
                 self.append(rows)
 
@@ -276,6 +273,16 @@ class StoredTable:
             return StoredTable._write_files(self, rows, self._new_folder())
         return tuple(DataFile(f"{source}/{name}", count) for _, name, count in counts)
 
+    def _hits(self, values: DataFrame) -> dict[DataFile, int]:
+        """Each of the `files_holding` some values, with the rows that are known to hold one."""
+        files = self.files()
+        if len(files) < 2:
+            return dict.fromkeys(files, 0)
+        held = self.read().select(*columns(values.columns), _file_name())
+        if set(values.columns) == set(self.definition.primary_key):
+            return self._tally(held.join(values, values.columns, "left_semi"))
+        return self._tally(lookup(held, values, values.columns, "left_semi"))
+
     def _tally(self, named: DataFrame) -> dict[DataFile, int]:
         """The number of these rows in each file that has any."""
         by_name = {"/".join(file.path.split("/")[-2:]): file for file in self.files()}
@@ -355,5 +362,9 @@ def _rows_by_name(named: DataFrame) -> dict[str, int]:
     return {unquote(name): count for name, count in named.groupBy("_file").count().collect()}
 
 
+def _partly_hit(hits: Mapping[DataFile, int]) -> list[DataFile]:
+    return [file for file, count in hits.items() if count < file.rows]
+
+
 def _total(files: Sequence[DataFile]) -> int:
     return sum(file.rows for file in files)

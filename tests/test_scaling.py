@@ -107,6 +107,20 @@ def test_a_small_change_set_leaves_a_large_targets_keys_unshuffled(spark, frame)
     assert "Exchange" not in plan.partition("Range (0")[0]
 
 
+def test_a_large_reload_compares_only_the_logins_that_change_hands(spark):
+    def users(login):
+        rows = spark.range(50_000).selectExpr(
+            "id AS seq", "id div 2 AS id", "string(id % 2) AS site", f"md5(string({login})) login"
+        )
+        return materialize(rows)
+
+    # One login moves to another site under the same id, and one to another id on the same site.
+    stored, incoming = users("id"), users("CASE id WHEN 1 THEN 0 WHEN 12 THEN 10 ELSE id END")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50KB"):
+        displaced = displaced_keys(stored, incoming, [UniqueKey(("login",))], ["id", "site"], "seq")
+        assert bag(displaced) == bag([(0, "0"), (5, "0")])
+
+
 def test_a_hot_key_in_a_jobs_own_join_is_split(spark, work, no_broadcast):
     spark.range(ROWS, numPartitions=8).selectExpr(
         "id AS cons_id", "id % 2 * id AS cust_id", "'0' AS status_code", "9 AS contract_cap"

@@ -67,6 +67,18 @@ def test_a_merge_writes_once_and_only_the_files_that_hold_its_keys(frame, sliced
     assert len(list(Path(sliced.path).glob("rows-*"))) == 2
 
 
+@pytest.mark.parametrize("replaced, carried_over", [(25, [2]), (100, [])])
+def test_a_merge_carries_nothing_over_from_files_that_it_empties(
+    frame, sliced, replaced, carried_over
+):
+    paths = [file.path for file in sliced.files()]
+    with spying_on(StoredTable, "_write_rows") as write:
+        sliced.merge(frame(SCHEMA, [("new", key) for key in range(replaced)]))
+    read = {Path(name).name for name in write.call_args.args[1].inputFiles()}
+    assert [n for n, path in enumerate(paths) if Path(path).name in read] == carried_over
+    assert bag(sliced.read()) == bag(("new" if n < replaced else "old", n) for n in range(100))
+
+
 def test_a_delete_rewrites_only_files_that_keep_some_of_their_rows(sliced):
     before = sliced.files()
     assert sliced.delete_where(F.col("id") >= 75) == 25
