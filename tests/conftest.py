@@ -19,6 +19,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         # Checksum files double the cost of the many tiny writes.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Some tests lose shuffle files far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from unittest import mock
 
 import duckdb
@@ -40,6 +43,32 @@ def spying_on(kind: type, method: str):
     return mock.patch.object(kind, method, autospec=True, side_effect=getattr(kind, method))
 
 
+@contextmanager
+def losing_shuffle_files(spark):
+    """A block in which Spark is told, once per job, that the machine with its shuffles is gone."""
+    context, jobs, done = spark._jsc.sc(), spark.sparkContext.statusTracker(), Event()
+    host = context.env().blockManager().blockManagerId().host()
+    clock = spark.range(1).selectExpr("reflect('java.lang.System', 'nanoTime')").repartition(2)
+    shuffled_at = clock.collect()
+
+    def lose():
+        seen = set()
+        while not done.wait(0.05):
+            if started := set(jobs.getActiveJobsIds()) - seen:
+                seen |= started
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+
+    assert clock.collect() == shuffled_at
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losing.result()
+    assert clock.collect() != shuffled_at, "no shuffle file was lost"
+
+
 def fold(text: str | None) -> str | None:
     return None if text is None else text.lower().rstrip(" ")
 

@@ -12,7 +12,7 @@ from rowferry.operators.insertion import refused_inserts
 from rowferry.operators.merging import surviving_rows
 from rowferry.plans.loading import replace_rows
 from rowferry.sources.stored import StoredTable
-from tests.support import bag, collide, flood_fill, fold, insert_one_by_one
+from tests.support import bag, collide, flood_fill, fold, insert_one_by_one, losing_shuffle_files
 
 SCHEMA = "pos bigint, id int, name string, mail string"
 LOGINS = (UniqueKey(("name",), folded=True), UniqueKey(("mail",), folded=True))
@@ -62,10 +62,10 @@ def test_clusters_that_need_contraction(frame, no_broadcast):
     assert bag(clusters) == bag(flood_fill({row[0]: keys_of(row) for row in rows}))
 
 
-def test_successive_replace_loads_equal_one_statement_per_row(spark, frame, work, either_join):
+def check_replaces(spark, frame, work, loads):
     definition = TableDefinition(StructType.fromDDL(SCHEMA), ("id",), LOGINS)
     table, expected = StoredTable.create(spark, work, definition), []
-    for load in (tangle(3, range(600), 500), tangle(4, range(5), 500), tangle(5, range(200), 500)):
+    for load in loads:
         for row in load:
             expected = [held for held in expected if not collide(keys_of(held), keys_of(row))]
             expected.append(row)
@@ -73,6 +73,16 @@ def test_successive_replace_loads_equal_one_statement_per_row(spark, frame, work
         assert bag(table.read()) == bag(expected)
 
 
+def test_successive_replace_loads_equal_one_statement_per_row(spark, frame, work, either_join):
+    loads = tangle(3, range(600), 500), tangle(4, range(5), 500), tangle(5, range(200), 500)
+    check_replaces(spark, frame, work, loads)
+
+
+def test_replace_loads_survive_lost_shuffle_files(spark, frame, work, no_broadcast):
+    with losing_shuffle_files(spark):
+        check_replaces(spark, frame, work, [tangle(seed, range(300), 500) for seed in (8, 9)])
+
+
 def test_a_displaced_row_still_displaces(frame):
     rows = [(1, 1, "a", "x"), (2, 2, "A ", "y"), (3, 3, "c", "Y")]
     assert bag(surviving_rows(frame(SCHEMA, rows), KEYS, "pos")) == bag(rows[2:])
