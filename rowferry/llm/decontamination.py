@@ -86,7 +86,7 @@ def drop_contaminated(
     verdicts = _verdicts(docs, benchmark, tiling, id_col, text_col)
     leaks = materialize(verdicts.where("n_items > 0").select("row_key").distinct())
     rows = packed(docs, row_key(id_col, text_col))
-    return join_wide(rows, leaks, ["row_key"], "left_anti").select("row.*")
+    return join_wide(rows, leaks, ["row_key"], "left_anti", like=verdicts).select("row.*")
 
 
 def _verdicts(

@@ -84,7 +84,7 @@ def _winners(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
             .agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        labels = _component_of_each_candidate(texts, nodes, similarity)
+        labels = _component_of_each_candidate(texts, sketched, nodes, similarity)
         grouped = materialize(nodes.select("node", "fingerprint", "row_key").join(labels, "node"))
         least = materialize(grouped.groupBy("label").agg(F.min("row_key").alias("winner")))
         led = lookup(grouped, least, ["label"], "inner").select("fingerprint", "winner")
@@ -104,15 +104,16 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _component_of_each_candidate(
-    texts: DataFrame, nodes: DataFrame, similarity: Similarity
+    texts: DataFrame, sketched: DataFrame, nodes: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """A (node, label) row for each node that shares a bucket with another."""
     stars = materialize(_stars(nodes))
     ends = stars.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     candidates = materialize(nodes.select("node", "row_key", "size").join(ends, "node"))
+    with_texts = join_wide(texts, candidates, ["row_key"], "inner", like=sketched)
     sets = materialize(
         map_blocks(
-            join_wide(texts, candidates, ["row_key"], "inner").select("node", "size", "text"),
+            with_texts.select("node", "size", "text"),
             lambda block: [shingle_sets(block, similarity.shingle_words).to_arrow()],
             "shingles array<bigint>",
         ).dropDuplicates(["node"])
@@ -121,7 +122,10 @@ def _component_of_each_candidate(
     own_label = F.coalesce("label", "node").alias("label")
     labels = materialize(candidates.join(linked, "node", "left").select("node", own_label))
 
-    contested = join_wide(sets, materialize(_in_mixed_stars(stars, labels)), ["node"], "inner")
+    mixed = materialize(_in_mixed_stars(stars, labels))
+    if mixed.isEmpty():
+        return labels
+    contested = materialize(join_wide(sets, mixed, ["node"], "inner"))
     merged = component_labels(links_between_components(contested, similarity))
     relabelled = lookup(labels, materialize(merged).toDF("label", "merged"), ["label"])
     return relabelled.select("node", F.coalesce("merged", "label").alias("label"))
