@@ -12,7 +12,7 @@ from rowferry.llm.near_duplicates import drop_near_duplicates, group_near_duplic
 from rowferry.llm.queries import near_duplicate_report
 from rowferry.llm.sketching import fast_sketches, shingle_sets
 from tests.llm.support import made_up_words, with_odd_rows
-from tests.support import bag, run_sql
+from tests.support import bag, losing_shuffle_files, run_sql
 
 
 def shingles_of(text):
@@ -60,6 +60,12 @@ def test_links_that_leaders_miss_are_found_across_tiles(documents, monkeypatch,
     assert bag(group_near_duplicates(documents(rows))) == bag(by_comparing_all_pairs(rows))
 
 
+def test_groups_survive_lost_shuffle_files(spark, documents):
+    rows = with_odd_rows(hard_texts())
+    with losing_shuffle_files(spark):
+        assert bag(group_near_duplicates(documents(rows))) == bag(by_comparing_all_pairs(rows))
+
+
 def test_exactly_one_row_of_each_group_stays(documents, either_join):
     long, other = " ".join(made_up_words(100_000, 0)), "some other words"
     stay = [(1, long), (5, other), (6, None), (6, None), (7, ""), (None, "without an id")]

@@ -11,7 +11,7 @@ from rowferry.llm import warc_records
 from rowferry.llm.queries import archive_round_trip
 from rowferry.llm.warc import ArchiveLayout, read_captures, summarize_captures, write_archives
 from tests.llm.support import sha256
-from tests.support import bag, run_sql
+from tests.support import bag, losing_shuffle_files, run_sql
 
 PAGES = "page_id bigint, url string, html string"
 DATE = "2020-01-01T00:00:00Z"
@@ -28,6 +28,12 @@ def test_the_round_trip_matches_its_sql(spark, corpus_dir):
     assert report.columns == names and bag(report) == bag(expected)
 
 
+def test_the_round_trip_survives_lost_shuffle_files(spark, corpus_dir, no_broadcast):
+    _, expected = run_sql(corpus_dir, sql_definition(archive_round_trip))
+    with losing_shuffle_files(spark):
+        assert bag(archive_round_trip(spark, corpus_dir)) == bag(expected)
+
+
 def test_segments_in_different_files_come_back_whole(spark, frame, work, either_join):
     # Made up for the test: payloads that look like framing, and ones around the revisit limit.
     tricky = "é\0\r\n0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n😀" * 20
