Split texts at separators to scan licences with less CPU

Symptom: The licence scan (license_report) took 441 CPU seconds per GB, also for texts that name no licence.
Evidence: Timed step by step, about nine tenths of the CPU went into extracting every word with a negated class of character ranges.
Fix: Split the text at a plain list of separator characters and drop the empty ends. Words, rules and detections are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 373 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2753 -> 990 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 199 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,7 +26,8 @@ from rowferry.llm.expressions import (
     text_of,
 )
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table. Ranges are slower, and negated ones far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _RULES = "array<struct<label string, kind string, confidence double, pattern string>>"
 _SHORTHANDS = {
     "LIC": "licen[cs]e",
@@ -87,7 +88,7 @@ def scan_licenses(
     # The Kelvin sign is the one character beyond A-Z whose lower case is plain ASCII.
     text = F.replace(text_of(text_col), F.lit("\N{KELVIN SIGN}"), F.lit("\ufffd"))
     rows = docs.select(column(id_col).alias("doc_id"), F.lower(text).alias("text"))
-    rows = computed_once(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    rows = computed_once(rows, "words", F.array_remove(F.split("text", f"[{_SEPARATORS}]+"), ""))
     rows = computed_once(rows, "detections", let(_detect(F.col("words"), rules), _resolve))
     standing = F.filter("detections", lambda d: ~d["suppressed"] & d["label"].isNotNull())
     return rows.select(

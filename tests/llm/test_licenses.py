@@ -105,5 +105,21 @@ def test_the_report_counts_every_place_of_the_plain_phrases(spark, corpus, with_
     assert not runs_python(report) and "Exchange" not in plan_of(report)
 
 
+def test_words_are_cut_at_separators_instead_of_matched(spark, corpus_dir):
+    plan = plan_of(license_report(spark, corpus_dir))
+    assert "split(text" in plan
+    assert "regexp_extract_all(text" not in plan
+
+
+def test_only_ascii_separators_part_words_and_none_makes_an_empty_word(documents):
+    # Made up for the test: each character before, between and after the words of a notice.
+    marks = [*map(chr, range(0x100)), "\N{KELVIN SIGN}", "\N{LINE SEPARATOR}", "İ", "😀"]
+    rows = with_odd_rows([*(f"{m}MIT{m}{m}License{m}" for m in marks), *marks])
+    found = scan_licenses(documents(rows)).collect()
+    assert bag((row.doc_id, row.n_words, *detections(row)) for row in found) == bag(
+        (doc_id, len(words_of(text)), *every_rule_on(text, RULES)) for doc_id, text in rows
+    )
+
+
 def test_no_documents_give_no_rows(documents):
     assert scan_licenses(documents([])).collect() == []
