Shuffle a row's texts as one value in reconcile_keyless

Symptom: reconcile_keyless wrote and read 58.3 MB of shuffle for 11 MB of input.
Evidence: Its one exchange carries nearly every row (254,778 of 256,319) at 229 bytes each. Of the 38 columns 27 are texts, mostly short codes, and Spark gives each its own offset and padding.
Fix: compare_bags groups by the joined texts and splits them again only for rows that differ. Texts that hold a separator mark or broken UTF-8 stay apart, so values still compare exactly.
Effect: at 1 GB of input CPU 188 -> 186 s, shuffle 0.60 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 504 -> 386 s, shuffle 3.61 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 285 -> 151 MB; with hot keys, at 1 GB of input CPU 248 -> 200 s, shuffle 0.59 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEPARATOR, _NULL_MARK = "\x1f", "\x1e"
+
 # Spark has no function for Unicode normalisation, but it ships this class for its collations.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -28,3 +30,15 @@ def longer_than(text: Column, limit: int) -> Column:
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern matches all of the text. `$` would let a final line break pass."""
     return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def join_texts(texts: Column) -> Column:
+    """An array of texts as one text, or null if `split_texts` could not give them back exactly."""
+    content, joined = F.concat_ws(" ", texts), F.array_join(texts, _SEPARATOR, _NULL_MARK)
+    has_mark = content.contains(_SEPARATOR) | content.contains(_NULL_MARK)
+    return F.when(F.is_valid_utf8(content) & ~has_mark, joined)
+
+
+def split_texts(joined: Column) -> Column:
+    """The texts, nulls included, that `join_texts` joined."""
+    return F.transform(F.split(joined, _SEPARATOR), lambda text: F.when(text != _NULL_MARK, text))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowferry.functions.columns import column, columns, first_that_holds
-from rowferry.functions.text import fold_case
+from rowferry.functions.text import fold_case, join_texts, split_texts
 from rowferry.functions.values import checksum, row_hashes
 from rowferry.operators.skew import lookup
 from rowferry.workspace import materialize
@@ -45,8 +45,30 @@ def count_copies(source: DataFrame, target: DataFrame, names: Sequence[str]) ->
 
 
 def compare_bags(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows, in the target's columns, that the two sides hold a different number of times."""
-    return count_copies(source, target, target.columns).where("source_copies <> target_copies")
+    """The rows, in the target's columns, that the two sides hold a different number of times.
+
+    Even a one-letter text takes 16 bytes of a shuffled row, so a row's texts are counted as one
+    joined value. Those that cannot be joined without loss are counted as they are.
+    """
+    texts = [n for n, kind in target.dtypes if kind == "string" and (n, kind) in source.dtypes]
+    differs = F.col("source_copies") != F.col("target_copies")
+    if len(texts) < 2:
+        return count_copies(source, target, target.columns).where(differs)
+    others = [name for name in target.columns if name not in texts]
+    values = F.array(*columns(texts))
+
+    def compact(rows: DataFrame) -> DataFrame:
+        joined = rows.withColumn("_joined", join_texts(values))
+        apart = F.when(F.col("_joined").isNull(), values)
+        return joined.select(*columns(others), "_joined", apart.alias("_apart"))
+
+    return (
+        count_copies(compact(source), compact(target), [*others, "_joined", "_apart"])
+        .where(differs)
+        .withColumn("_texts", F.coalesce("_apart", split_texts(F.col("_joined"))))
+        .withColumns({name: F.col("_texts")[place] for place, name in enumerate(texts)})
+        .select(*columns(target.columns), "source_copies", "target_copies")
+    )
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
