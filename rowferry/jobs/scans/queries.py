Shuffle two narrow copies of a change in query_scan_grouped

Symptom: query_scan_grouped wrote and read 48.9 MB of shuffle for 37 MB of input, of which it needs four columns.
Evidence: Two distinct counts beside other measures make Spark expand every row into three wide ones: 744,493 rows became 1,643,962 in the first exchange.
Fix: The job's default query now lists each change once by seq and once by email, groups by value and then counts per user. A busy user stays spread over all tasks; only the id column is read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 183 -> 171 s, shuffle 0.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 515 -> 412 s, shuffle 3.17 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 164 -> 165 s, shuffle 0.49 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -17,10 +17,21 @@ ACCOUNTS_WITH_OWNERS = """
     from consumers c left join src_users u on u.id = c.cust_id
     where c.status_code = '0' or c.status_code = '1'
 """
+# For two distinct counts beside other measures, Spark makes three wide copies of each row. Two
+# narrower ones suffice, and grouping them by value first spreads a busy user over all tasks.
 CHANGES_PER_USER = """
-    select id, count(*) as deliveries, count(distinct seq) as changes,
-           count(distinct email) as emails, max(updated_at) as last_updated_at
-    from user_changes
+    with seq_or_email as (
+        select id, null as seq, email, 1 as deliveries, updated_at from user_changes
+        union all
+        select id, seq, null as email, 0 as deliveries, null as updated_at from user_changes
+    ), per_value as (
+        select id, seq, email, sum(deliveries) as deliveries, max(updated_at) as updated_at
+        from seq_or_email
+        group by id, seq, email
+    )
+    select id, sum(deliveries) as deliveries, count(seq) as changes,
+           count(email) as emails, max(updated_at) as last_updated_at
+    from per_value
     group by id
 """
 

@@ -2,13 +2,19 @@
 
 import re
 from contextlib import ExitStack
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowferry.definition import TableDefinition, UniqueKey
 from rowferry.jobs.reconciliation.queries import estimate_drift_by_sample
-from rowferry.jobs.scans.queries import page_by_cursor, query_scan_join, scan_columns_where
+from rowferry.jobs.scans.queries import (
+    page_by_cursor,
+    query_scan_grouped,
+    query_scan_join,
+    scan_columns_where,
+)
 from rowferry.jobs.tables import USERS_BY_LOGIN
 from rowferry.operators.merging import displaced_keys, surviving_rows
 from rowferry.operators.ordering import number_rows
@@ -140,6 +146,31 @@ def test_a_hot_key_in_a_jobs_own_join_is_split(spark, work, no_broadcast):
     assert "skew=true" in plan_of(joined)
 
 
+def test_changes_and_emails_are_counted_apart_and_spread_by_value(spark, folders):
+    plan = re.sub(r"#\d+L?", "", plan_of(query_scan_grouped(spark, folders["supplied"])))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert keys == ["id", "id, seq, email"]
+    assert "Expand" not in plan
+
+
+def test_counting_apart_keeps_nulls_and_repeats_right(spark, frame, work):
+    early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    # Made up for the test: a repeated row, one seq with two emails, and nulls in every column.
+    changes = [
+        *[(1, 1, "a", early)] * 2,
+        (1, 1, "A", late),
+        (1, 2, "a", None),
+        (1, 3, None, early),
+        (2, None, None, None),
+        (None, 1, "", early),
+        (None, 4, " ", None),
+    ]
+    schema = "id bigint, seq bigint, email string, updated_at timestamp_ntz"
+    frame(schema, changes).write.parquet(f"{work}/user_changes.parquet")
+    assert bag(query_scan_grouped(spark, work)) == bag([(1, 5, 3, 2, late), (None, 2, 2, 2, early)])
+    assert bag(query_scan_grouped(spark, work, where="emails = 0")) == bag([(2, 1, 0, 0, None)])
+
+
 def test_a_late_row_does_not_widen_the_scan_of_earlier_deliveries(spark, work):
     table = StoredTable.holding(spark.range(1_000), work)
     table.append(spark.range(1_000, 2_000))
